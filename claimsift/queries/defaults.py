@@ -1,0 +1,20 @@
+"""Settings that the ready-made queries use unless the caller passes others."""
+
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from claimsift.plans.claims_table import ClaimsTable
+from claimsift.sources.scratch import new_folder
+from claimsift.sources.tables import read_claims
+
+# The moment that a query takes as now. It is fixed, so that a second run gives the same result.
+RUN_TIME = datetime(2026, 2, 1)
+
+# Models learn from incidents before this day and are applied to the rest.
+TRAINING_CUTOFF = date(2025, 7, 1)
+
+
+def working_table(spark: SparkSession, data_dir: str, out_dir: str | None) -> ClaimsTable:
+    """A writable claims table at ``out_dir`` that starts out as the claims of ``data_dir``."""
+    return ClaimsTable(spark, out_dir or new_folder(spark, "table"), read_claims(spark, data_dir))
