@@ -5,10 +5,11 @@ Here a text is read as the first element of the array ``[text, seal]``, where th
 text's own hash. The seal comes back as the second element only if the text is exactly one value.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.text import choose, glue
+from claimsift.functions.evaluation import once
+from claimsift.functions.text import glue
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -41,32 +42,36 @@ def is_json(text: Column) -> Column:
     return F.get(elements, 1).eqNullSafe(_seal(text))
 
 
-def parse_strict(text: Column) -> Column:
-    """The text as a variant; null unless it is one JSON value without repeated member names."""
-    pair = F.try_parse_json(_sealed(text))
-    intact = F.try_variant_get(pair, "$[1]", "string") == _seal(text)
-    return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column ``name``: the parsed text, to be read with ``read_as``.
 
+    It is null unless the text is exactly one JSON value without repeated member names. This takes
+    a DataFrame because within a single expression Spark would run the parser twice.
+    """
+    pair = F.col(name)
+    intact = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
+    parsed = rows.withColumn(name, once(F.try_parse_json(_sealed(text))))
+    return parsed.withColumn(name, F.when(intact, pair))
 
-def member(value: Column, name: str) -> Column:
-    """An object's member as a variant; null if it is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
 
+def read_as(parsed: Column, data_type: str) -> Column:
+    """A parsed text as the given type; whatever part of it has another shape is null.
 
-def elements(value: Column) -> Column:
-    """An array's elements as variants; null if the value is no array."""
-    return value.try_cast("array<variant>")
+    Leaves of type ``variant`` keep their JSON type, for the functions below to tell apart.
+    """
+    return F.try_variant_get(parsed, "$[0]", data_type)
 
 
-def members(value: Column) -> Column:
-    """An object's members as a map from name to variant; null if the value is no object."""
-    return value.try_cast("map<string,variant>")
+def object_of(*names: str) -> str:
+    """The type that reads the named members of an object."""
+    return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
 
 
 def kind_of(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
     variant_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    return choose(variant_type, _KIND_BY_VARIANT_TYPE)
+    kinds = F.create_map(*(F.lit(text) for pair in _KIND_BY_VARIANT_TYPE.items() for text in pair))
+    return kinds[variant_type]
 
 
 def is_string(value: Column) -> Column:

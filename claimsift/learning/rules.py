@@ -4,6 +4,7 @@ Both fits need only counts per pattern of fired rules, so the claims are scanned
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,14 @@ def learn_rule_weights(flagged: DataFrame, penalty: float = 0.0005) -> DataFrame
 
     coefficients = [None] * fired.shape[1]
     if 0 < frauds.sum() < claims.sum():
-        coefficients = _fit_logistic(fired, claims, frauds, penalty).tolist()
-    rows = zip(coefficients, (claims @ fired).tolist(), (frauds @ fired).tolist())
-    return flagged.sparkSession.createDataFrame(
-        [(rule_no, *row) for rule_no, row in enumerate(rows)],
-        "rule_no bigint, coefficient double, fired_count bigint, fraud_count bigint",
-    )
+        coefficients = _fit_logistic(fired, claims, frauds, penalty)
+    weights = {
+        "rule_no": np.arange(len(coefficients), dtype=np.int64),
+        "coefficient": pa.array(coefficients, pa.float64()),
+        "fired_count": claims @ fired,
+        "fraud_count": frauds @ fired,
+    }
+    return flagged.sparkSession.createDataFrame(pa.table(weights))
 
 
 def _fit_logistic(
@@ -64,14 +67,14 @@ def calibrate_score(triaged: DataFrame) -> DataFrame:
     """Per score in percent: a probability of reported fraud that never falls as the score rises."""
     outcomes = outcomes_by_score(triaged).drop("fraud_amount")
     # A score has two decimals, so there are at most 101 rows.
-    levels = outcomes.collect()
+    levels = outcomes.toArrow()
     points = triaged.sparkSession.createDataFrame(levels, outcomes.schema).withColumns(
         {
             "score": F.col("score_pct").cast("double"),
             "rate": F.col("fraud_count") / F.col("labelled_count"),
         }
     )
-    if not levels:
+    if levels.num_rows == 0:
         return points.select(*outcomes.columns, F.col("rate").alias("fraud_probability"))
     isotonic = IsotonicRegression(
         featuresCol="score",

@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import json_text
-from claimsift.functions.evaluation import once
-from claimsift.functions.json_text import boolean_of, member, number_of, string_of
+from claimsift.functions.json_text import boolean_of, number_of, read_as, string_of
 from claimsift.functions.numbers import differs
 from claimsift.operators.scoring import scored
 from claimsift.operators.workload import overrode_without_reason
 from claimsift.rulebook import TIERS
 from claimsift.schema import SCORE, TIER
 
+# The member names under which a rule's name, weight and outcome may stand, the preferred first.
+_NAME = ("rule_name", "rule")
+_WEIGHT = ("weight", "score")
+_FIRED = ("fired", "triggered")
+
 
 def each_problem(checks: Mapping[str, Column]) -> Column:
     """A generator with one row, ``problem``, for each named check that is true."""
@@ -25,34 +29,32 @@ def each_problem(checks: Mapping[str, Column]) -> Column:
     return F.explode(F.array_remove(found, "")).alias("problem")
 
 
-def _rule(entry: Column) -> Column:
-    """An entry of a rule list. Each fact may stand under either of two member names."""
-    name = [string_of(member(entry, key)) for key in ("rule_name", "rule")]
-    weight = [number_of(member(entry, key)) for key in ("weight", "score")]
-    fired = [boolean_of(member(entry, key)) for key in ("fired", "triggered")]
-    return F.struct(
-        F.coalesce(*name, F.lit("Unknown")).alias("rule_name"),
-        F.coalesce(*weight).alias("weight"),
-        F.coalesce(*fired, F.lit(False)).alias("fired"),
-    )
+def _with_path(claims: DataFrame) -> DataFrame:
+    return json_text.with_parsed(claims, "path", F.col("ai_decision_path"))
 
 
-def _with_path(claims: DataFrame) -> DataFrame:
-    return claims.withColumn("path", once(json_text.parse_strict(F.col("ai_decision_path"))))
+def _rule_entries() -> Column:
+    """The path's rule list, each entry narrowed to the members that ``_rule`` reads."""
+    entries = f"array<{json_text.object_of(*_NAME, *_WEIGHT, *_FIRED)}>"
+    nested = read_as(F.col("path"), f"struct<rules_fired: {entries}>").rules_fired
+    return F.coalesce(nested, read_as(F.col("path"), entries))
 
 
-def _rule_list() -> Column:
-    path = F.col("path")
-    return json_text.elements(F.coalesce(member(path, "rules_fired"), path))
+def _rule(entry: Column) -> dict[str, Column]:
+    return {
+        "rule_name": F.coalesce(*(string_of(entry[key]) for key in _NAME), F.lit("Unknown")),
+        "weight": F.coalesce(*(number_of(entry[key]) for key in _WEIGHT)),
+        "fired": F.coalesce(*(boolean_of(entry[key]) for key in _FIRED), F.lit(False)),
+    }
 
 
 def decision_path_rules(claims: DataFrame) -> DataFrame:
     """One row per claim and rule of its stored decision path."""
     return (
         _with_path(claims.where(F.col("ai_decision_path") != ""))
-        .select("claim_id", F.posexplode(_rule_list()).alias("place", "entry"))
-        .withColumn("rule", _rule(F.col("entry")))
-        .select("claim_id", (F.col("place") + 1).cast("bigint").alias("rule_no"), "rule.*")
+        .select("claim_id", F.posexplode(_rule_entries()).alias("rule_no", "entry"))
+        .withColumns({"rule_no": F.col("rule_no").cast("bigint") + 1, **_rule(F.col("entry"))})
+        .drop("entry")
     )
 
 
@@ -65,7 +67,7 @@ def decision_path_entries(claims: DataFrame) -> DataFrame:
     is_list = text.rlike(r"\A\s*\[") & json_text.is_json(text)
     entries = (
         _with_path(claims.where((text != "") & ~is_list))
-        .withColumn("members", json_text.members(F.col("path")))
+        .withColumn("members", read_as(F.col("path"), "map<string, variant>"))
         .select(
             "claim_id",
             F.when(F.col("members").isNull(), text).alias("raw"),
@@ -89,8 +91,9 @@ def audit_trail_problems(claims: DataFrame) -> DataFrame:
     def is_empty(name: str) -> Column:
         return F.col(name).isNull() | (F.col(name) == "")
 
-    def add_if_fired(total: Column, rule: Column) -> Column:
-        return total + F.zeroifnull(F.when(rule.fired, rule.weight))
+    def add_if_fired(total: Column, entry: Column) -> Column:
+        rule = _rule(entry)
+        return total + F.zeroifnull(F.when(rule["fired"], rule["weight"]))
 
     has_rules = (F.size("rules") > 0).eqNullSafe(True)
     explained = F.least(F.aggregate("rules", F.lit(0.0), add_if_fired), F.lit(1.0))
@@ -106,6 +109,6 @@ def audit_trail_problems(claims: DataFrame) -> DataFrame:
     }
     return (
         _with_path(scored(claims))
-        .withColumn("rules", F.transform(_rule_list(), _rule))
+        .withColumn("rules", _rule_entries())
         .select("claim_id", each_problem(checks), SCORE, "ai_prompt_version")
     )

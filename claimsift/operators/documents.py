@@ -19,10 +19,10 @@ def with_documents(claims: DataFrame, checklist: Sequence[str] = KEY_DOCUMENTS)
     The documents are the strings of the JSON array in ``submitted_docs``; any other content gives
     none. Names compare exactly, and ``missing`` keeps the checklist's order.
     """
-    listed = json_text.elements(F.col("documents"))
+    listed = json_text.read_as(F.col("documents"), "array<variant>")
     names = F.filter(listed, json_text.is_string).cast("array<string>")
     return (
-        claims.withColumn("documents", json_text.parse_strict(F.col("submitted_docs")))
+        json_text.with_parsed(claims, "documents", F.col("submitted_docs"))
         .withColumn("documents", once(F.coalesce(names, F.array())))
         .withColumn("missing", F.array_except(F.lit(list(checklist)), "documents"))
         .withColumns(

@@ -12,16 +12,20 @@ from claimsift.operators.scoring import unscored
 from claimsift.schema import RESULT_COLUMNS, SCORE
 
 
-def eligible(claims: DataFrame) -> DataFrame:
-    """The backlog rows whose result can be merged, with the ``table_rows`` that it would update."""
-    identified = claims.where(F.col("claim_id").isNotNull())
-    repeated_ids = (
-        identified.groupBy("claim_id")
+def _rows_by_id(claims: DataFrame) -> DataFrame:
+    return (
+        claims.where(F.col("claim_id").isNotNull())
+        .groupBy("claim_id")
         .agg(F.count("*").alias("table_rows"), F.count_if(F.col(SCORE).isNull()).alias("waiting"))
-        .where(F.col("table_rows") > 1)
     )
+
+
+def eligible(claims: DataFrame) -> DataFrame:
+    """The backlog rows whose result can be merged, with the ``table_rows`` that it would update."""
+    backlog = unscored(claims).where(F.col("claim_id").isNotNull())
+    repeated_ids = _rows_by_id(claims).where(F.col("table_rows") > 1)
     return (
-        join_on(unscored(identified), repeated_ids, ["claim_id"], "left")
+        join_on(backlog, repeated_ids, ["claim_id"], "left")
         .fillna({"table_rows": 1, "waiting": 1})
         .where(F.col("waiting") == 1)
         .drop("waiting")
@@ -30,8 +34,10 @@ def eligible(claims: DataFrame) -> DataFrame:
 
 def next_batch(claims: DataFrame, batch_size: int | None = 10) -> DataFrame:
     """The eligible claims with the smallest ids; all of them if ``batch_size`` is None."""
-    waiting = eligible(claims)
-    return waiting if batch_size is None else waiting.orderBy("claim_id").limit(batch_size)
+    if batch_size is None:
+        return eligible(claims)
+    ids = _rows_by_id(claims).where(F.col("waiting") == 1).orderBy("claim_id").limit(batch_size)
+    return join_on(unscored(claims), ids.drop("waiting"), ["claim_id"])
 
 
 def results_by_id(results: DataFrame) -> DataFrame:

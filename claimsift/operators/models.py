@@ -17,6 +17,7 @@ from claimsift.operators.scoring import with_audit_trail, with_column_rules, wit
 from claimsift.rulebook import COLUMN_RULE_FLAGS, STANDARD, Rulebook
 from claimsift.schema import AMOUNT, RESULT_COLUMNS
 from claimsift.sources.backends import Backend
+from claimsift.sources.scratch import materialize
 
 # All that it takes to ask about a claim and to score it from the answer. ``last_reply_id`` is the
 # latest logged reply that the claim has used up, and null before its first attempt.
@@ -53,6 +54,9 @@ class Model(Protocol):
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add ``reply_id``, ``ai_model_used`` and ``ai_raw``, which is null for no answer."""
 
+    def narrowed_to(self, requests: DataFrame) -> "Model":
+        """An equivalent model for a caller that will ask about these claims only."""
+
 
 @dataclass(frozen=True)
 class LiveModel:
@@ -73,6 +77,9 @@ class LiveModel:
         spread = requests.repartition(tasks).withColumn("reply_id", F.lit(None).cast("bigint"))
         return complete(spread, self.backend, self.name, self.calls_in_flight)
 
+    def narrowed_to(self, requests: DataFrame) -> Model:
+        return self
+
 
 @dataclass(frozen=True)
 class LoggedModel:
@@ -82,15 +89,20 @@ class LoggedModel:
     reads_prompts = False
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        next_replies = first_per_key(self._unused(requests), ["claim_id"], ["reply_id"])
+        answers = next_replies.withColumnRenamed("model_name", "ai_model_used")
+        return join_on(requests, answers, ["claim_id"], "left")
+
+    def narrowed_to(self, requests: DataFrame) -> Model:
+        return LoggedModel(materialize(self._unused(requests), "replies"))
+
+    def _unused(self, requests: DataFrame) -> DataFrame:
         asked = requests.groupBy("claim_id").agg(F.max("last_reply_id").alias("used"))
-        unused = join_on(self.replies, asked, ["claim_id"]).where(
-            F.col("used").isNull() | (F.col("reply_id") > F.col("used"))
-        )
-        answers = unused.select(
-            "claim_id", "reply_id", F.col("model_name").alias("ai_model_used"), "ai_raw"
+        return (
+            join_on(self.replies, asked, ["claim_id"])
+            .where(F.col("used").isNull() | (F.col("reply_id") > F.col("used")))
+            .select("claim_id", "reply_id", "model_name", "ai_raw")
         )
-        next_answers = first_per_key(answers, ["claim_id"], ["reply_id"])
-        return join_on(requests, next_answers, ["claim_id"], "left")
 
 
 def with_request(claims: DataFrame, model: Model, rulebook: Rulebook = STANDARD) -> DataFrame:

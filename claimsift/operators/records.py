@@ -72,67 +72,73 @@ def normalize_nulls(
     )
 
 
-def _violation(field: Field) -> Column:
-    """What is wrong with a field's text, or null if it is null or fits its column."""
-    name = field.name
+def _finding(field: Field) -> str:
+    """SQL for '<column>: <problem>' if a field's text does not fit its column, else null."""
+    name, problem = field.name, f"bad_{field.kind}"
     if field.kind == "text":
-        problem, broken = "too_long", F.expr(f"length({name}) > {field.width}")
+        problem, broken = "too_long", f"length({name}) > {field.width}"
     elif field.kind == "json":
-        problem, broken = "bad_json", F.col(name).isNotNull() & ~is_json(F.col(name))
+        broken = f"{name} IS NOT NULL AND NOT {name}_is_json"
     else:
         value = f"try_cast({name} AS {field.spark_type})"
         unusable = f"abs({value}) = double('inf')" if field.kind == "double" else f"{value} IS NULL"
         malformed = rf"{name} NOT RLIKE r'\A(?:{_FORMAT_BY_KIND[field.kind]})\z'"
-        problem = f"bad_{field.kind}"
-        broken = F.expr(f"{name} IS NOT NULL AND ({malformed} OR {unusable})")
-    return F.when(broken, _report(name, problem, name))
+        broken = f"{name} IS NOT NULL AND ({malformed} OR {unusable})"
+    return f"IF({broken}, '{name}: {problem}', NULL)"
 
 
-def _report(column_name: str, problem: str, raw_value: str) -> Column:
-    return F.expr(
-        f"struct('{column_name}' AS column_name, '{problem}' AS problem, {raw_value} AS raw_value)"
-    )
-
-
-def check_records(records: DataFrame) -> DataFrame:
-    """Every record but the headers, with its typed claims columns and its list of ``violations``."""
-    fields = normalize_nulls(split_fields(records.where(~is_header())))
-    violations = F.when(
-        F.col("complete"), F.array_compact(F.array(*map(_violation, CLAIM_FIELDS)))
-    ).otherwise(F.array(_report("*", "field_count", "string(NULL)")))
-    typed = (
-        f"try_cast({field.name} AS {field.spark_type}) AS {field.name}" for field in CLAIM_FIELDS
-    )
-    return fields.withColumn("violations", once(violations)).selectExpr(
-        *records.columns, *typed, "violations"
+def _judge_fields(records: DataFrame) -> DataFrame:
+    """Every record but the headers, with its fields as text and its ``reject_reason``."""
+    json_columns = (field.name for field in CLAIM_FIELDS if field.kind == "json")
+    findings = f"concat_ws(', ', {', '.join(map(_finding, CLAIM_FIELDS))})"
+    return (
+        normalize_nulls(split_fields(records.where(~is_header())))
+        .withColumns({f"{name}_is_json": is_json(F.col(name)) for name in json_columns})
+        .withColumn("findings", F.expr(findings))
+        .withColumn("reject_reason", F.expr("IF(complete, nullif(findings, ''), '*: field_count')"))
     )
 
 
-def with_reject_reason(checked: DataFrame, require_id: bool = False) -> DataFrame:
-    """Replace ``violations`` by ``reject_reason``, such as 'age: bad_bigint'.
+def check_records(records: DataFrame, require_id: bool = False) -> DataFrame:
+    """Every record but the headers, with its typed claims columns and its ``reject_reason``.
 
-    An accepted record has no reason, and no longer carries its text.
+    The reason lists all offending fields, as in 'age: bad_bigint, auto_make: too_long'. It is null
+    for an accepted record, which also no longer carries its text.
     """
-    problems = F.transform("violations", lambda found: glue(found.column_name, ": ", found.problem))
-    reason = F.when(F.size("violations") > 0, F.array_join(problems, ", "))
+    reason = "reject_reason"
     if require_id:
-        reason = reason.when(F.col("claim_id").isNull(), "claim_id: missing")
-    kept_text = F.when(F.col("reject_reason").isNotNull(), F.col("record_text"))
-    judged = checked.withColumn("reject_reason", reason).drop("violations")
-    return judged.withColumn("record_text", kept_text)
+        reason = "coalesce(reject_reason, IF(claim_id IS NULL, 'claim_id: missing', NULL))"
+    return _judge_fields(records).selectExpr(
+        *(name for name in records.columns if name != "record_text"),
+        *(f"try_cast({field.name} AS {field.spark_type}) {field.name}" for field in CLAIM_FIELDS),
+        f"IF({reason} IS NULL, NULL, record_text) AS record_text",
+        f"{reason} AS reject_reason",
+    )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The records without a reject reason, as claims with the columns that tell their origin."""
-    return judged.where(F.col("reject_reason").isNull()).drop("record_text", "reject_reason")
+    return checked.where(F.col("reject_reason").isNull()).drop("record_text", "reject_reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The records with a reject reason, as they were sent."""
-    return judged.where(F.col("reject_reason").isNotNull()).drop(*CLAIM_COLUMNS)
+    return checked.where(F.col("reject_reason").isNotNull()).drop(*CLAIM_COLUMNS)
 
 
 def schema_violations(records: DataFrame) -> DataFrame:
     """One row per offending field, or per record with the wrong number of fields."""
-    found = check_records(records).select("*", F.inline("violations"))
-    return found.select("file_name", "record_no", "column_name", "claim_id", "problem", "raw_value")
+    text_by_column = F.expr(f"map({', '.join(f'{name!r}, {name}' for name in CLAIM_COLUMNS)})")
+    column_name, problem = (F.substring_index("finding", ": ", side) for side in (1, -1))
+    return (
+        _judge_fields(records)
+        .withColumn("finding", F.explode(F.split("reject_reason", ", ")))
+        .select(
+            "file_name",
+            "record_no",
+            column_name.alias("column_name"),
+            "claim_id",
+            problem.alias("problem"),
+            text_by_column[column_name].alias("raw_value"),
+        )
+    )

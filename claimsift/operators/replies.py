@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import json_text
-from claimsift.functions.evaluation import once
 from claimsift.functions.times import month_of
 from claimsift.operators.keyed import first_per_key, join_on
 from claimsift.schema import SCORE
@@ -21,39 +20,33 @@ VERDICT_COLUMNS = ("narrative_inconsistent", "ai_initial_notes", "ai_recommended
 
 
 def with_reply_json(replies: DataFrame) -> DataFrame:
-    """Add the variant ``reply_json``, the flag ``parsed``, and ``parsed_by``.
+    """Add the parsed ``reply_json``, the flag ``parsed``, and ``parsed_by``.
 
     Models wrap their JSON in code fences or prose. If the whole text is no JSON value ('direct'),
     the part from its first '{' to its last '}' is tried ('fallback') before giving up ('none').
     """
-    raw, whole, braced = F.col("ai_raw"), F.col("_whole"), F.col("_braced")
-    span = F.regexp_extract(raw, r"(?s)\A[^{]*+(\{.*\})", 1)
-    reading = F.struct(
-        whole.isNotNull().alias("direct"),
-        F.coalesce(whole, json_text.parse_strict(braced)).alias("json"),
-    )
-    parsed = F.col("_reading.json").isNotNull()
+    raw, whole, part = F.col("ai_raw"), F.col("_whole"), F.col("_part")
+    braced = F.when(whole.isNull(), F.regexp_extract(raw, r"(?s)\A[^{]*+(\{.*\})", 1))
+    method = F.when(whole.isNotNull(), "direct").when(part.isNotNull(), "fallback")
     return (
-        replies.withColumn("_whole", json_text.parse_strict(raw))
-        .withColumn("_braced", F.when(whole.isNull(), span))
-        .withColumn("_reading", once(reading))
+        replies.transform(json_text.with_parsed, "_whole", raw)
+        .withColumn("_braced", braced)
+        .transform(json_text.with_parsed, "_part", F.col("_braced"))
         .withColumns(
             {
-                "reply_json": F.col("_reading.json"),
-                "parsed": parsed,
-                "parsed_by": F.when(F.col("_reading.direct"), "direct")
-                .when(parsed, "fallback")
-                .otherwise("none"),
+                "reply_json": F.coalesce(whole, part),
+                "parsed": whole.isNotNull() | part.isNotNull(),
+                "parsed_by": method.otherwise("none"),
             }
         )
-        .drop("_whole", "_braced", "_reading")
+        .drop("_whole", "_braced", "_part")
     )
 
 
 def _is_affirmative(value: Column) -> Column:
     return F.coalesce(
         json_text.number_of(value) != 0,
-        F.lower(value.try_cast("string")).isin(*TRUE_WORDS),
+        value.try_cast("string").rlike(rf"(?i)\A({'|'.join(TRUE_WORDS)})\z"),
         F.lit(False),
     )
 
@@ -64,20 +57,18 @@ def with_reply_fields(replies: DataFrame) -> DataFrame:
     All are null for a reply that did not parse. The model's own score and tier are only for
     monitoring: the stored ones always come from the rules.
     """
-
-    def field(name: str) -> Column:
-        return json_text.member(F.col("reply_json"), name)
-
-    verdict = _is_affirmative(field("narrative_inconsistent"))
-    return replies.withColumns(
-        {
-            "narrative_inconsistent": F.when(F.col("parsed"), verdict),
-            "ai_initial_notes": field("ai_initial_notes").try_cast("string"),
-            "ai_recommended_action": field("ai_recommended_action").try_cast("string"),
-            "model_score": json_text.number_of(field("fraud_score")),
-            "model_tier": json_text.string_of(field("triage_category")),
-        }
-    ).drop("reply_json")
+    shape = json_text.object_of(*VERDICT_COLUMNS, "fraud_score", "triage_category")
+    reply = F.col("reply_json")
+    verdict = _is_affirmative(reply.narrative_inconsistent)
+    fields = {
+        "narrative_inconsistent": F.when(F.col("parsed"), verdict),
+        "ai_initial_notes": reply.ai_initial_notes.try_cast("string"),
+        "ai_recommended_action": reply.ai_recommended_action.try_cast("string"),
+        "model_score": json_text.number_of(reply.fraud_score),
+        "model_tier": json_text.string_of(reply.triage_category),
+    }
+    picked = replies.withColumn("reply_json", json_text.read_as(reply, shape))
+    return picked.withColumns(fields).drop("reply_json")
 
 
 def read_replies(replies: DataFrame) -> DataFrame:

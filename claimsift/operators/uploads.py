@@ -46,15 +46,15 @@ def upload_file_report(records: DataFrame) -> DataFrame:
     counts = (
         check_records(records)
         .groupBy("file_name")
-        .agg(F.count("*").alias("sent"), F.count_if(F.size("violations") == 0).alias("good"))
+        .agg(F.count("*").alias("sent"), F.count("reject_reason").alias("refused"))
     )
     named = join_on(join_on(files, originals, ["digest"]), counts, ["file_name"], "left")
-    return named.fillna({"sent": 0, "good": 0}).select(
+    return named.fillna({"sent": 0, "refused": 0}).select(
         "file_name",
         "uploaded_at",
         F.col("sent").alias("record_count"),
-        F.col("good").alias("accepted_count"),
-        (F.col("sent") - F.col("good")).alias("rejected_count"),
+        (F.col("sent") - F.col("refused")).alias("accepted_count"),
+        F.col("refused").alias("rejected_count"),
         F.nullif(F.col("original"), F.col("file_name")).alias("copy_of"),
     )
 

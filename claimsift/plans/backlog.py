@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 _QUEUED_COLUMNS = (*REQUEST_COLUMNS, "table_rows")
 
+# Once only retries are left, a model's log is cut down to their replies every so many batches.
+_NARROW_EVERY = 4
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -98,6 +101,8 @@ def process_backlog(
             last_id = max(last_id, tally.last_id)
             fresh = queue.where(F.col("claim_id") > last_id).orderBy("claim_id")
             requests = requests.unionByName(fresh.limit(tally.claims_scored))
+        elif batch_no % _NARROW_EVERY == 1:
+            model = model.narrowed_to(requests)
 
 
 def process_batch(table: ClaimsTable, model: Model, batch_size: int = 10, **options) -> RunSummary:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators.merge import merge_results
 from claimsift.rulebook import RULE_FLAGS
-from claimsift.schema import AMOUNT, CLAIM_COLUMNS, RESULT_COLUMNS, TABLE_SCHEMAS, layout_of
+from claimsift.schema import AMOUNT, RESULT_COLUMNS, TABLE_SCHEMAS, layout_of
 from claimsift.sources.commits import CommittedTable
+from claimsift.sources.tables import read_table
 
 _BATCH_SCHEMA = f"""
     run_no bigint, batch_no bigint, {layout_of(("claim_id", AMOUNT, *RESULT_COLUMNS))},
@@ -20,7 +21,8 @@ class ClaimsTable:
     readers see it merged in. Replacing the table starts a new snapshot without batches. The jobs
     keep their side tables, such as the quarantine, under the same ``path``.
 
-    ``seed`` is an existing table that serves as the snapshot until the first one is written.
+    Until the first snapshot is written, ``seed`` serves as one. It defaults to the plain Parquet
+    table ``claims.parquet`` under ``path``, which is never changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None) -> None:
@@ -40,13 +42,10 @@ class ClaimsTable:
     def read(self) -> DataFrame:
         """The claims as they stand, with all committed scores."""
         version = self._version()
-        if version == 0 and self._seed is None:
-            raise FileNotFoundError(f"no claims have been loaded into {self.path}")
-        claims = self._snapshots.read([version]) if version else self._seed
-        batches = self._batches_on(version)
-        if batches.numbers():
-            claims = merge_results(claims, batches.read_all().where("parsed"))
-        return claims.selectExpr(*CLAIM_COLUMNS)
+        claims, batches = self._snapshot(version), self._batches_on(version)
+        if not batches.numbers():
+            return claims
+        return merge_results(claims, batches.read_all().where("parsed")).drop("updated")
 
     def replace(self, claims: DataFrame) -> DataFrame:
         """Make ``claims`` the new snapshot, all or nothing, and return it read back.
@@ -59,5 +58,10 @@ class ClaimsTable:
     def _version(self) -> int:
         return max(self._snapshots.numbers(), default=0)
 
+    def _snapshot(self, version: int) -> DataFrame:
+        if version > 0:
+            return self._snapshots.read([version])
+        return read_table(self.spark, self.path, "claims") if self._seed is None else self._seed
+
     def _batches_on(self, version: int) -> CommittedTable:
         return CommittedTable(self.spark, f"{self.path}/batches/on-{version:08d}", _BATCH_SCHEMA)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimsift.operators.records import accepted, check_records, rejected, with_reject_reason
+from claimsift.operators.records import accepted, check_records, rejected
 from claimsift.operators.uploads import newest_uploads, upsert_claims
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.sources.landing import read_records
@@ -16,9 +16,9 @@ FILE_ARRIVAL = ("uploaded_at", "file_name", "record_no")
 
 def admit_records(records: DataFrame, table: ClaimsTable, require_id: bool = False) -> DataFrame:
     """The records that fit the schema, as claims. The others replace the table's quarantine."""
-    judged = materialize(with_reject_reason(check_records(records), require_id), "records")
-    table.side_table("quarantine").commit(rejected(judged))
-    return accepted(judged)
+    checked = materialize(check_records(records, require_id), "records")
+    table.side_table("quarantine").commit(rejected(checked))
+    return accepted(checked)
 
 
 def load_claims(landing_dir: str, table: ClaimsTable) -> DataFrame:

@@ -1,7 +1,42 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write tables also
-take ``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``; none changes
-``data_dir``. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, written
-independently, and the tests compare the two.
+take ``out_dir``. It defaults to a new folder under ``spark.checkpoint.dir``, which leaves
+``data_dir`` as it is; pass ``data_dir`` itself to have later queries see the changes.
+
+Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, and the tests compare
+the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "intake",
+    "documents",
+    "scoring",
+    "model",
+    "backlog",
+    "dashboards",
+    "portal",
+    "samples",
+    "decisions",
+    "audit",
+    "backtests",
+    "learning",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name: the public functions of the topic modules."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }

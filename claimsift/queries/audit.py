@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators import audit, investigation
-from claimsift.sources.tables import read_claims
+from claimsift.queries.context import read_claims
 
 
 def decision_path_rules(spark: SparkSession, data_dir: str) -> DataFrame:

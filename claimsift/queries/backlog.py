@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from claimsift.operators import dashboards, merge, scoring
 from claimsift.operators.models import LoggedModel
 from claimsift.plans import backlog
-from claimsift.queries.defaults import RUN_TIME, working_table
+from claimsift.queries.context import RUN_TIME, read_claims, working_table
 from claimsift.schema import AMOUNT, SCORE, TIER
-from claimsift.sources.tables import read_claims, read_table
+from claimsift.sources.tables import read_table
 
 
 def _logged_model(spark: SparkSession, data_dir: str) -> LoggedModel:

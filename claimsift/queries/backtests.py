@@ -6,8 +6,8 @@ from claimsift.learning import rules
 from claimsift.operators import backtests
 from claimsift.operators.scoring import triage_by_cues
 from claimsift.plans.review import write_rescored
-from claimsift.queries.defaults import working_table
-from claimsift.sources.tables import read_claims, read_table
+from claimsift.queries.context import read_claims, working_table
+from claimsift.sources.tables import read_table
 
 
 def _triaged(spark: SparkSession, data_dir: str) -> DataFrame:

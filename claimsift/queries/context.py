@@ -1,12 +1,11 @@
-"""Settings that the ready-made queries use unless the caller passes others."""
+"""What the ready-made queries share: their claims table and their default dates."""
 
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.sources.scratch import new_folder
-from claimsift.sources.tables import read_claims
 
 # The moment that a query takes as now. It is fixed, so that a second run gives the same result.
 RUN_TIME = datetime(2026, 2, 1)
@@ -15,6 +14,11 @@ RUN_TIME = datetime(2026, 2, 1)
 TRAINING_CUTOFF = date(2025, 7, 1)
 
 
+def read_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims of ``data_dir``, with whatever jobs have committed to that folder."""
+    return ClaimsTable(spark, data_dir).read()
+
+
 def working_table(spark: SparkSession, data_dir: str, out_dir: str | None) -> ClaimsTable:
     """A writable claims table at ``out_dir`` that starts out as the claims of ``data_dir``."""
     return ClaimsTable(spark, out_dir or new_folder(spark, "table"), read_claims(spark, data_dir))

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators import dashboards, estimates
-from claimsift.queries.defaults import RUN_TIME
-from claimsift.sources.tables import read_claims
+from claimsift.queries.context import RUN_TIME, read_claims
 
 AS_OF = RUN_TIME.date()
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators import decisions, workload
 from claimsift.plans import review
-from claimsift.queries.defaults import working_table
+from claimsift.queries.context import read_claims, working_table
 from claimsift.schema import ADJUSTER_COLUMNS
-from claimsift.sources.tables import read_claims, read_table
+from claimsift.sources.tables import read_table
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.operators import documents
-from claimsift.sources.tables import read_claims
+from claimsift.queries.context import read_claims
 
 
 def parse_submitted_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators import quality, records, uploads
 from claimsift.plans.intake import upsert_uploads
-from claimsift.queries.defaults import working_table
+from claimsift.queries.context import read_claims, working_table
 from claimsift.schema import AMOUNT, CLAIM_COLUMNS, INPUT_COLUMNS, SCORE, TIER
-from claimsift.sources.tables import as_claims, read_claims, read_table
+from claimsift.sources.tables import as_claims, read_table
 
 
 def scan_claims(

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from claimsift.learning import amounts, fraud, incident_type
 from claimsift.learning.holdout import ranking_quality, split_by_date
 from claimsift.operators.scoring import with_column_rules
-from claimsift.queries.defaults import TRAINING_CUTOFF
+from claimsift.queries.context import TRAINING_CUTOFF, read_claims
 from claimsift.schema import AMOUNT
 from claimsift.sources.commits import CommittedTable
 from claimsift.sources.scratch import new_folder
-from claimsift.sources.tables import read_claims
 
 log = logging.getLogger(__name__)
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from claimsift.operators import replies, scoring
 from claimsift.operators.models import REQUEST_COLUMNS, LiveModel, attempt_scoring, with_request
 from claimsift.operators.prompts import with_prompt
-from claimsift.queries.defaults import RUN_TIME, working_table
+from claimsift.queries.context import RUN_TIME, read_claims, working_table
 from claimsift.schema import AMOUNT, SCORE, TIER
 from claimsift.sources.backends import dry_run
-from claimsift.sources.tables import read_claims, read_table
+from claimsift.sources.tables import read_table
 
 STAND_IN = LiveModel(dry_run, "stand-in")
 

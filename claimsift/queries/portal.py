@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.operators import queue
+from claimsift.queries.context import read_claims
 from claimsift.rulebook import CRITICAL, HIGH
-from claimsift.sources.tables import read_claims, read_table
+from claimsift.sources.tables import read_table
 
 # Pairs of tier and incident type that adjusters commonly filter by.
 SAVED_FILTERS = (

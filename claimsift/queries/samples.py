@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from claimsift.operators import samples
 from claimsift.operators.scoring import scored
 from claimsift.plans import review
-from claimsift.queries.defaults import working_table
+from claimsift.queries.context import read_claims, working_table
 from claimsift.schema import AMOUNT, SCORE, TIER
-from claimsift.sources.tables import read_claims
 
 _RANKED = (TIER, "tier_rank", "claim_id", SCORE, AMOUNT)
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from claimsift.functions.rules import rule_pattern
 from claimsift.operators import scoring
 from claimsift.operators.narrative import with_narrative_check
-from claimsift.queries.defaults import RUN_TIME
+from claimsift.queries.context import RUN_TIME, read_claims
 from claimsift.rulebook import COLUMN_RULE_FLAGS
 from claimsift.schema import AMOUNT, SCORE, TIER
-from claimsift.sources.tables import read_claims, read_table
+from claimsift.sources.tables import read_table
 
 
 def unprocessed_claims(spark: SparkSession, data_dir: str) -> DataFrame:

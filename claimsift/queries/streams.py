@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from claimsift.operators.decisions import record_decisions
 from claimsift.operators.models import LoggedModel
-from claimsift.queries.defaults import RUN_TIME
+from claimsift.queries.context import RUN_TIME, read_claims
 from claimsift.schema import ADJUSTER_COLUMNS, AMOUNT, SCORE, TIER
 from claimsift.sources.commits import CommittedTable
 from claimsift.sources.scratch import new_folder
-from claimsift.sources.tables import read_claims, read_table, stream_table
+from claimsift.sources.tables import read_table, stream_table
 from claimsift.streaming import claims, decisions, drain, replies
 
 

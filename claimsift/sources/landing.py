@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # quote that was never closed, and its lines are passed on one by one to be judged on their own.
 MAX_RECORD_LINES = 20_000
 
-_FILE = ("path", "uploaded_at")
 _BLOCK = ["path", "block"]
 
 
@@ -26,11 +25,13 @@ def read_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     lines = _scan_blocks(_read_lines(spark, landing_dir))
     records = _join_lines(_number_records(lines, _block_starts(lines)))
     encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    text = F.col("text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.select(
         F.url_decode(encoded_name).alias("file_name"),
         "record_no",
         F.col("uploaded_at").cast("timestamp_ntz"),
-        F.rtrim("text", F.lit("\r")).alias("record_text"),
+        without_return.alias("record_text"),
     )
 
 
@@ -50,7 +51,7 @@ def _read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
+        (F.size(F.split(text, '"')) - 1).alias("quotes"),
         ((first_quote > 0) & ~follower.isin('"', ",", "\r", "")).alias("anchor"),
     )
 
@@ -113,14 +114,15 @@ def _number_records(lines: DataFrame, block_starts: DataFrame) -> DataFrame:
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record. Only the lines of multi-line records are shuffled again."""
-    record = [*_FILE, "record_no"]
+    record = ["path", "record_no"]
     place = F.struct("block", "line")
     runaway = F.count("*").over(Window.partitionBy(record)) > MAX_RECORD_LINES
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    texts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
     joined = (
         lines.where(~F.col("whole"))
         .withColumn("piece", F.when(runaway, place))
         .groupBy(*record, "piece")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .agg(F.max("uploaded_at").alias("uploaded_at"), F.array_join(texts, "\n").alias("text"))
+        .drop("piece")
     )
-    return lines.where("whole").select(*record, "text").unionByName(joined.drop("piece"))
+    return lines.where("whole").select(*joined.columns).union(joined)

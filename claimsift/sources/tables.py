@@ -10,11 +10,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the claims table."""
-    return read_table(spark, data_dir, "claims")
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimsift.operators.dashboards import dashboard_totals
 from claimsift.operators.models import REQUEST_COLUMNS, Model, attempt_scoring, with_request
-from claimsift.operators.records import accepted, check_records, rejected, with_reject_reason
+from claimsift.operators.records import accepted, check_records, rejected
 from claimsift.operators.scoring import unscored
 from claimsift.rulebook import STANDARD, Rulebook
 from claimsift.sources.commits import CommittedTable
@@ -19,15 +19,15 @@ def ingest_uploads(
 ) -> DataStreamWriter:
     """Append arriving records to ``claims`` if they fit the schema, else to ``quarantine``."""
 
-    def append(judged: DataFrame, batch_id: int) -> None:
-        judged.persist()
+    def append(checked: DataFrame, batch_id: int) -> None:
+        checked.persist()
         try:
-            claims.commit(accepted(judged), batch_id)
-            quarantine.commit(rejected(judged), batch_id)
+            claims.commit(accepted(checked), batch_id)
+            quarantine.commit(rejected(checked), batch_id)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
-    return with_reject_reason(check_records(records)).writeStream.foreachBatch(append)
+    return check_records(records).writeStream.foreachBatch(append)
 
 
 def score_arrivals(

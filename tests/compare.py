@@ -1,11 +1,10 @@
-"""Comparing a DataFrame with the result of DuckDB SQL over the same tables."""
+"""Comparing a query's result with that of DuckDB SQL over the same tables."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from claimsift.schema import TABLE_SCHEMAS
 
@@ -35,13 +34,13 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        wrong = {key: (got[key], value) for key, value in wanted.items() if not _same(got[key], value)}
+        wrong = {key: (got[key], wanted[key]) for key in wanted if not _same(got[key], wanted[key])}
         assert not wrong, f"(actual, expected) {wrong} in {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """Column names, column types and rows must agree; the order of rows is free."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type == wanted.type or pa.types.is_nested(wanted.type), f"{got} is not {wanted}"

@@ -1,23 +1,59 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from claimsift.session import build_session
+from tests.awkward import awkward_tables
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving time shows up code that leans on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a setting of the session for the rest of one test."""
+    with ExitStack() as undo:
+
+        def change(key: str, value: object) -> None:
+            before = spark.conf.get(key, None)
+            if before is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, before)
+            spark.conf.set(key, str(value))
+
+        yield change
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
