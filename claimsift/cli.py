@@ -64,7 +64,8 @@ def _triage(args: Namespace) -> None:
 def _score_offline(args: Namespace) -> None:
     """Score the backlog with cue phrases and templates instead of a model."""
     table = _table(args)
-    claims = table.replace(triage.with_backlog_scored(table.read(), _input(table, "narrative_cues")))
+    cues = _input(table, "narrative_cues")
+    claims = table.replace(triage.with_backlog_scored(table.read(), cues))
     remaining = backlog_count(claims).first().unscored_count
     _report(total_processed=claims.where("updated").count(), remaining=remaining)
 

@@ -27,7 +27,7 @@ REQUEST_COLUMNS = ("claim_id", AMOUNT, *COLUMN_RULE_FLAGS, "prompt", "last_reply
 def complete(
     prompts: DataFrame, backend: Backend, model_name: str, calls_in_flight: int = 1
 ) -> DataFrame:
-    """Call the backend with each row's ``prompt``; add ``ai_model_used`` and the trimmed ``ai_raw``.
+    """Call the backend with each row's ``prompt``; add ``ai_model_used`` and trimmed ``ai_raw``.
 
     Each task keeps up to ``calls_in_flight`` calls open, so above 1 the backend must be safe for
     threads. Every action on the result calls the model again: write it before using it twice.

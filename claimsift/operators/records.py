@@ -100,19 +100,24 @@ def _judge_fields(records: DataFrame) -> DataFrame:
 
 
 def check_records(records: DataFrame, require_id: bool = False) -> DataFrame:
-    """Every record but the headers, with its typed claims columns and its ``reject_reason``.
+    """Every record but the headers: as typed claims columns, or as its text and ``reject_reason``.
 
-    The reason lists all offending fields, as in 'age: bad_bigint, auto_make: too_long'. It is null
-    for an accepted record, which also no longer carries its text.
+    The reason lists all offending fields, as in 'age: bad_bigint, auto_make: too_long'.
     """
-    reason = "reject_reason"
+    judged = _judge_fields(records)
     if require_id:
-        reason = "coalesce(reject_reason, IF(claim_id IS NULL, 'claim_id: missing', NULL))"
-    return _judge_fields(records).selectExpr(
+        no_id = F.when(F.col("claim_id").isNull(), "claim_id: missing")
+        judged = judged.withColumn("reject_reason", F.coalesce("reject_reason", no_id))
+    typed = (
+        f"IF(reject_reason IS NULL, try_cast({field.name} AS {field.spark_type}), NULL) "
+        f"AS {field.name}"
+        for field in CLAIM_FIELDS
+    )
+    return judged.selectExpr(
         *(name for name in records.columns if name != "record_text"),
-        *(f"try_cast({field.name} AS {field.spark_type}) {field.name}" for field in CLAIM_FIELDS),
-        f"IF({reason} IS NULL, NULL, record_text) AS record_text",
-        f"{reason} AS reject_reason",
+        *typed,
+        "IF(reject_reason IS NULL, NULL, record_text) AS record_text",
+        "reject_reason",
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions import json_text
 from claimsift.functions.times import month_of
-from claimsift.operators.keyed import first_per_key, join_on
+from claimsift.operators.keyed import first_per_key
 from claimsift.schema import SCORE
 
 # The strings that count as a true verdict, in any case.
@@ -85,9 +85,10 @@ def first_readable(replies: DataFrame, *columns: str) -> DataFrame:
 
 def unanswered_claims(claims: DataFrame, replies: DataFrame) -> DataFrame:
     """The backlog claims without a readable reply, with their attempts and their last reply."""
-    read = read_replies(replies.where(F.col("claim_id").isNotNull()))
+    unreadable_text = F.when(~F.col("parsed"), F.col("ai_raw"))
     attempts = (
-        read.select("claim_id", "reply_id", "parsed", F.when(~read.parsed, read.ai_raw).alias("raw"))
+        read_replies(replies.where(F.col("claim_id").isNotNull()))
+        .select("claim_id", "reply_id", "parsed", unreadable_text.alias("raw"))
         .distinct()
         .groupBy("claim_id")
         .agg(

@@ -66,7 +66,7 @@ def newest_uploads(uploads: DataFrame, arrival: Sequence[str]) -> DataFrame:
 
 
 def upsert_claims(claims: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The claims after taking in ``uploads``, which has one row per id, with each row's ``outcome``.
+    """The claims after taking in ``uploads``, one per id, with each row's ``outcome``.
 
     A row whose facts changed takes the upload's values and loses its scoring, which sends it back
     to the backlog; its adjuster's decision stays. A different status alone is no change, because

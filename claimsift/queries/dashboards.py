@@ -44,7 +44,7 @@ def recently_processed(spark: SparkSession, data_dir: str, limit: int = 10) -> D
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme amounts per type and severity, to judge the amount limits by."""
+    """Typical and extreme amounts per type and severity, to check the amount limits against."""
     return estimates.amount_quantiles(read_claims(spark, data_dir))
 
 

@@ -55,7 +55,8 @@ PATHS = [
     "[1",
     '[{}, 3, null, [{"rule": "nested"}]]',
     '[{"rule_name": "A", "rule": "B", "score": 0.35, "triggered": true}]',
-    '[{"rule_name": 1, "rule": "B", "weight": "0.1", "score": 1e-1, "fired": 1, "triggered": true}]',
+    '[{"rule_name": 1, "rule": "B", "weight": "0.1", "score": 1e-1, "triggered": true}]',
+    '[{"fired": 1, "triggered": true}]',
     '[{"Rule": "A", "weight": null, "fired": true}, {"weight": true, "fired": "true"}]',
     '{"rules_fired": [{"rule": "A", "weight": 0.7, "fired": true}, {"score": 1, "fired": true}]}',
     '{"rules_fired": {"rule": "A"}, "": null, "a.b": "\\u00e9", "n": -2.5, "t": false}',

@@ -55,11 +55,12 @@ def in_place(rows: DataFrame, name: str) -> list:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write all declared tables to a folder; those that are not given are empty."""
+    """Write all declared tables that a folder lacks; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLE_SCHEMAS:
-        rows = arrow_table(name, tables.get(name, []))
-        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=100)
+        path = folder / f"{name}.parquet"
+        if not path.exists():
+            pq.write_table(arrow_table(name, tables.get(name, [])), path, row_group_size=100)
     return str(folder)
 
 

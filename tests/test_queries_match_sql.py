@@ -35,8 +35,10 @@ def results(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(results, data_dir, name):
-    assert_matches_sql(results[name].result(), data_dir, SQL[name])
+def test_query_matches_its_sql(results, data_dir, empty_dir, name):
+    result = results[name].result()
+    assert_matches_sql(result, data_dir, SQL[name])
+    assert result.num_rows > 0 or data_dir == empty_dir
 
 
 @pytest.mark.parametrize(
