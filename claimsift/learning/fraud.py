@@ -39,7 +39,7 @@ def _features() -> dict[str, Column]:
 
 
 def train_fraud_model(claims: DataFrame) -> PipelineModel:
-    """Fit the model to the labelled claims. Keep it with ``save`` and ``PipelineModel.load``."""
+    """Fit the model to the labelled claims."""
     training = claims.where(labelled())
     require_rows(training, "labelled claims")
     features = _features()

@@ -24,10 +24,11 @@ from claimsift.schema import AMOUNT, SCORE, TIER
 # What ``ai_model_used`` holds for claims that were scored without a model.
 NO_MODEL = "none (rules only)"
 
-# The columns that the rules, the prompt and the templates read.
+# The facts of a claim that are handed to scoring.
 SCORING_INPUTS = (
     "claim_id",
     "claimant_name",
+    "policy_number",
     "incident_date",
     "incident_type",
     "collision_type",
@@ -39,6 +40,9 @@ SCORING_INPUTS = (
     "witnesses",
     "police_report_available",
     AMOUNT,
+    "injury_claim_usd",
+    "property_claim_usd",
+    "vehicle_claim_usd",
     "auto_make",
     "auto_model",
     "auto_year",

@@ -34,7 +34,7 @@ def backlog_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_batch(spark: SparkSession, data_dir: str, batch_size: int = 10) -> DataFrame:
-    """The claims that the next batch would take, with the columns that scoring reads."""
+    """The claims that the next batch would take, with the facts that are handed to scoring."""
     batch = merge.next_batch(read_claims(spark, data_dir), batch_size)
     return batch.select(*scoring.SCORING_INPUTS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimsift.learning import amounts, fraud, incident_type
 from claimsift.learning.holdout import ranking_quality, split_by_date
+from claimsift.learning.store import save_model
 from claimsift.operators.scoring import with_column_rules
 from claimsift.queries.context import TRAINING_CUTOFF, read_claims
 from claimsift.schema import AMOUNT
@@ -27,7 +28,7 @@ def fraud_classifier(
     out_dir = out_dir or new_folder(spark, "model")
     earlier, later = split_by_date(read_claims(spark, data_dir), cutoff)
     model = fraud.train_fraud_model(earlier)
-    model.save(f"{out_dir}/fraud_model")
+    save_model(spark, model, f"{out_dir}/fraud_model")
     predicted = fraud.with_fraud_probability(later, model)
     quality = ranking_quality(with_column_rules(predicted), ["fraud_probability", "partial_score"])
     stored = CommittedTable(spark, f"{out_dir}/fraud_model_quality").commit(quality)
@@ -42,7 +43,7 @@ def narrative_type_classifier(
     claims = incident_type.of_known_type(read_claims(spark, data_dir))
     earlier, later = split_by_date(claims, cutoff)
     model = incident_type.train_type_model(earlier)
-    model.save(f"{out_dir or new_folder(spark, 'model')}/type_model")
+    save_model(spark, model, f"{out_dir or new_folder(spark, 'model')}/type_model")
     return incident_type.with_predicted_type(later, model).select(
         "claim_id", "incident_date", "incident_type", "predicted_type", "narrative_inconsistent"
     )
@@ -54,7 +55,7 @@ def expected_claim_amount(
     """Each later claim's amount against what such an incident costs. Stores ``amount_model``."""
     earlier, later = split_by_date(read_claims(spark, data_dir).where(F.col(AMOUNT) > 0), cutoff)
     model = amounts.train_amount_model(earlier)
-    model.save(f"{out_dir or new_folder(spark, 'model')}/amount_model")
+    save_model(spark, model, f"{out_dir or new_folder(spark, 'model')}/amount_model")
     return amounts.with_expected_amount(later, model).select(
         "claim_id", "incident_date", AMOUNT, "expected_amount_usd", "amount_ratio"
     )

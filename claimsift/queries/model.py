@@ -30,6 +30,12 @@ def build_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.select("claim_id", "facts", "narrative", "police_report", "prompt")
 
 
+def complete(spark: SparkSession, data_dir: str, model: LiveModel = STAND_IN) -> DataFrame:
+    """Each backlog claim's whole prompt beside a model's raw answer. Nothing is stored."""
+    prompts = build_prompt(spark, data_dir).select("claim_id", "prompt")
+    return model.answer(prompts).select("claim_id", "prompt", "ai_model_used", "ai_raw")
+
+
 def model_completion(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: LiveModel = STAND_IN
 ) -> DataFrame:

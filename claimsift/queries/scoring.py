@@ -15,7 +15,7 @@ from claimsift.sources.tables import read_table
 
 
 def unprocessed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog, narrowed to the columns that scoring reads."""
+    """The backlog, narrowed to the facts that are handed to scoring."""
     return scoring.unscored(read_claims(spark, data_dir)).selectExpr(*scoring.SCORING_INPUTS)
 
 

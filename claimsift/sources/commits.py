@@ -8,38 +8,33 @@ table can be rewritten from itself. One job at a time may write to a table.
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.sources.filesystem import create_empty_file, escape_glob, folders_holding
+from claimsift.sources import filesystem
 
 MARKER = "_COMMITTED"
 
 
-class CommittedTable:
-    """Numbered commits under one path.
+class Commits:
+    """Numbered folders under one path, each of which counts only once it is complete."""
 
-    Read ``latest()`` where each commit replaces the table, and ``read_all()`` where each appends.
-    With a declared ``schema``, a table without commits reads as empty instead of failing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
 
-    def _folders(self) -> dict[int, str]:
-        names = folders_holding(self.spark, self.path, MARKER)
+    def folders(self) -> dict[int, str]:
+        """The committed folders by number."""
+        names = filesystem.folders_holding(self.spark, self.path, MARKER)
         return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
 
     def numbers(self) -> list[int]:
         """The numbers of the commits, ascending."""
-        return sorted(self._folders())
+        return sorted(self.folders())
 
     @contextmanager
-    def transaction(self, rows: DataFrame, number: int | None = None) -> Iterator[DataFrame]:
-        """Write the rows and yield them read back; commit them unless the block raises.
+    def new_folder(self, number: int | None = None) -> Iterator[str]:
+        """Yield a path to write to, and commit it unless the block raises.
 
         ``number`` defaults to the next one. A number counts only the first time, so a stream
         that passes its batch id may repeat a batch after a crash without repeating rows.
@@ -47,11 +42,30 @@ class CommittedTable:
         taken = self.numbers()
         if number is None:
             number = max(taken, default=0) + 1
-        folder = f"{self.path}/{number:08d}-{uuid4().hex[:12]}"
-        rows.write.parquet(folder)
-        yield self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
+        folder = filesystem.unique_path(self.path, f"{number:08d}")
+        yield folder
+        if self.numbers() != taken:
+            raise RuntimeError(f"another job has committed to {self.path} in the meantime")
         if number not in taken:
-            create_empty_file(self.spark, f"{folder}/{MARKER}")
+            filesystem.create_empty_file(self.spark, f"{folder}/{MARKER}")
+
+
+class CommittedTable(Commits):
+    """Commits of rows. Read ``latest()`` if each replaces the table, ``read_all()`` if each adds.
+
+    With a declared ``schema``, a table without commits reads as empty instead of failing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+        super().__init__(spark, path)
+        self.schema = schema
+
+    @contextmanager
+    def transaction(self, rows: DataFrame, number: int | None = None) -> Iterator[DataFrame]:
+        """Write the rows and yield them read back; commit them unless the block raises."""
+        with self.new_folder(number) as folder:
+            rows.write.parquet(folder)
+            yield self.spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write and commit the rows, and return them read back."""
@@ -60,8 +74,8 @@ class CommittedTable:
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given commits."""
-        folders = self._folders()
-        chosen = [escape_glob(folders[number]) for number in numbers]
+        folders = self.folders()
+        chosen = [filesystem.escape_glob(folders[number]) for number in numbers]
         if self.schema is not None:
             return self.spark.read.schema(self.schema).parquet(*chosen)
         if not chosen:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -29,10 +30,15 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     filesystem.create(hadoop_path, False).close()
 
 
-def create_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application exits."""
-    filesystem, hadoop_path = _locate(spark, path)
-    if filesystem.exists(hadoop_path):
-        raise FileExistsError(path)
+def unique_path(parent: str, prefix: str) -> str:
+    """A path under ``parent`` that nothing has used before."""
+    return f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+
+
+def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name under ``parent``. It is removed when the application ends."""
+    folder = unique_path(parent, prefix)
+    filesystem, hadoop_path = _locate(spark, folder)
     filesystem.mkdirs(hadoop_path)
     filesystem.deleteOnExit(hadoop_path)
+    return folder

@@ -1,29 +1,61 @@
 """Reading a landing folder of CSV files as one row per record.
 
-Narratives hold quoted line breaks, and Spark's multi-line CSV reader gives each file to a single
-task however large it is. Here files are read as lines, in blocks of the usual split size. A line
-continues a record when an odd number of quotes precedes it, so each block is scanned on its own
-and a one-row summary of each block carries the count across the file.
+Narratives hold quoted line breaks, so a line continues a record when an odd number of quotes
+precedes it. Inside a quoted field, a quote is doubled or ends the field. A line whose first quote
+does neither is therefore an *anchor*: it starts a record whatever precedes it, which keeps one
+broken record from spoiling the rest of its file.
+
+Spark's multi-line CSV reader gives each file to a single task, however large it is. Here only a
+small file is cut up by one task. A large one is read in blocks of the usual split size; each block
+is scanned on its own, and a one-row summary of each carries the count of quotes across the file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# All declared widths together allow fewer line breaks than this. A longer record comes from a
-# quote that was never closed, and its lines are passed on one by one to be judged on their own.
+SMALL_FILE_BYTES = 32 * 2**20
+
+# All declared widths together allow fewer line breaks than this. A longer record in a large file
+# comes from a quote that was never closed, and its lines are passed on one by one.
 MAX_RECORD_LINES = 20_000
 
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
+_COMPRESSION_RATIO = 16
+
+_ANCHOR = r'[^"\n]*"[^",\r\n]'
+_QUOTED = rf'"(?:[^"\n]+|\n(?!{_ANCHOR}|\z))*+"?'
+_RECORD = rf'(?!\z)((?:[^"\n]+|{_QUOTED})*+)\n?'
+
 _BLOCK = ["path", "block"]
 
 
-def read_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, landing_dir: str, small_file_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
     """The records of all files below ``landing_dir``, headers included.
 
     Columns: ``file_name``, ``record_no`` (1 is the header), ``uploaded_at`` (the time the file
     was last written) and ``record_text``.
     """
-    lines = _scan_blocks(_read_lines(spark, landing_dir))
-    records = _join_lines(_number_records(lines, _block_starts(lines)))
+    file = F.col("_metadata")
+    growth = F.when(file.file_name.rlike(_COMPRESSED), _COMPRESSION_RATIO).otherwise(1)
+    is_small = file.file_size * growth <= small_file_bytes
+
+    def read(chosen_files: Column, **options: object) -> DataFrame:
+        rows = spark.read.text(landing_dir, recursiveFileLookup=True, **options)
+        return rows.where(chosen_files).select(
+            file.file_path.alias("path"),
+            file.file_modification_time.alias("uploaded_at"),
+            file.file_block_start.alias("block"),
+            F.col("value").alias("text"),
+        )
+
+    records = _cut_files(read(is_small, wholetext=True))
+    lines = read(~is_small, lineSep="\n")
+    if not lines.isEmpty():
+        lines = _scan_blocks(lines)
+        records = records.unionByName(_join_lines(_number_records(lines, _block_starts(lines))))
+
     encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -35,25 +67,11 @@ def read_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Lines with their place, their number of quotes and whether they surely start a record.
-
-    Inside a quoted field a quote is doubled or ends the field. A line whose first quote does
-    neither is therefore an ``anchor``: it starts a record whatever precedes it, which keeps one
-    broken record from spoiling the rest of its file.
-    """
-    text = F.col("value")
-    first_quote = F.instr(text, '"')
-    follower = F.substring(text, first_quote + 1, 1)
-    return spark.read.text(landing_dir, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
-        (F.size(F.split(text, '"')) - 1).alias("quotes"),
-        ((first_quote > 0) & ~follower.isin('"', ",", "\r", "")).alias("anchor"),
-    )
+def _cut_files(files: DataFrame) -> DataFrame:
+    """From one row per file to one row per record, without a shuffle."""
+    texts = F.regexp_extract_all("text", F.lit(_RECORD))
+    records = files.select("path", "uploaded_at", F.posexplode(texts).alias("record_no", "text"))
+    return records.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
 
 
 def _so_far(partition: list[str], order: str) -> WindowSpec:
@@ -72,10 +90,15 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
 
     From the block's first anchor on, lines are ``settled``: they do not depend on the supposition.
     """
+    marks = {
+        "line": F.monotonically_increasing_id(),
+        "quotes": F.size(F.split("text", '"')) - 1,
+        "anchor": F.col("text").rlike(rf"\A{_ANCHOR}"),
+    }
     so_far = _so_far(_BLOCK, "line")
-    return lines.withColumns(
-        {"open_quotes": _quotes_since_anchor(so_far), "settled": F.max("anchor").over(so_far)}
-    ).withColumn("continues", (F.col("open_quotes") - F.col("quotes")) % 2 == 1)
+    counts = {"open_quotes": _quotes_since_anchor(so_far), "settled": F.max("anchor").over(so_far)}
+    continues = (F.col("open_quotes") - F.col("quotes")) % 2 == 1
+    return lines.withColumns(marks).withColumns(counts).withColumn("continues", continues)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:

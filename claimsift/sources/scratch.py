@@ -1,11 +1,10 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.sources.filesystem import create_transient_folder, escape_glob
+from claimsift.sources.filesystem import create_transient_folder, escape_glob, unique_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,14 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/claimsift-{label}-{uuid4().hex}"
+    return unique_path(shared_folder(spark), f"claimsift-{label}")
 
 
 def transient_folder(spark: SparkSession, label: str) -> str:
     """Create a folder in the shared folder that lasts until the application ends."""
-    folder = new_folder(spark, label)
-    create_transient_folder(spark, folder)
-    return folder
+    return create_transient_folder(spark, shared_folder(spark), f"claimsift-{label}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

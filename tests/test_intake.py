@@ -20,10 +20,12 @@ from tests.tables import CUES, claim, csv_record, frame, upload, write_csv, writ
 
 BAD = object()
 
+whole_and_in_blocks = pytest.mark.parametrize("small_file_bytes", [landing.SMALL_FILE_BYTES, 0])
 
-def read_files(spark, folder) -> dict[str, list[str]]:
+
+def read_files(spark, folder, small_file_bytes) -> dict[str, list[str]]:
     files = {}
-    for row in sorted(landing.read_records(spark, str(folder)).collect()):
+    for row in sorted(landing.read_records(spark, str(folder), small_file_bytes).collect()):
         files.setdefault(row.file_name, []).append(row.record_text)
         assert row.record_no == len(files[row.file_name])
     return files
@@ -34,8 +36,13 @@ def random_text(random: Random) -> str:
     return "".join(random.choices(pieces, k=random.randrange(1, 12)))
 
 
-@pytest.mark.parametrize(("block_bytes", "line_end"), [(97, "\n"), (400, "\r\n"), (2**27, "\n")])
-def test_records_survive_being_cut_into_blocks(spark, configure, tmp_path, block_bytes, line_end):
+@pytest.mark.parametrize(
+    ("small_file_bytes", "block_bytes", "line_end"),
+    [(0, 97, "\n"), (0, 2**27, "\n"), (2000, 400, "\r\n"), (2**20, 97, "\n")],
+)
+def test_records_survive_however_their_files_are_cut(
+    spark, configure, tmp_path, small_file_bytes, block_bytes, line_end
+):
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
     random = Random(block_bytes)
 
@@ -47,26 +54,29 @@ def test_records_survive_being_cut_into_blocks(spark, configure, tmp_path, block
     files["a.csv"][70] = 'longer,than a block,"' + "line\n" * 100 + '"'
     for name, records in files.items():
         (tmp_path / name).write_bytes("".join(text + line_end for text in records).encode())
-    assert read_files(spark, tmp_path) == files
+    assert read_files(spark, tmp_path, small_file_bytes) == files
 
 
-def test_compressed_and_nested_files_are_read(spark, tmp_path):
+@whole_and_in_blocks
+def test_compressed_and_nested_files_are_read(spark, tmp_path, small_file_bytes):
     (tmp_path / "march").mkdir()
-    (tmp_path / "march" / "a.csv.gz").write_bytes(gzip.compress(b'head\n1,"two\nlines"\n2,end'))
-    assert read_files(spark, tmp_path) == {"a.csv.gz": ["head", '1,"two\nlines"', "2,end"]}
+    records = ["head", '1,"two\nlines"', "", "2,end"]
+    (tmp_path / "march" / "a.csv.gz").write_bytes(gzip.compress("\n".join(records).encode()))
+    assert read_files(spark, tmp_path, small_file_bytes) == {"a.csv.gz": records}
 
 
-def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path):
+@whole_and_in_blocks
+def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, small_file_bytes):
     records = ["head", '1,"cut off', '2,"fine"', "3,fine", '4,"two\nlines"', "5,fine"]
     (tmp_path / "a.csv").write_text("\n".join(records))
-    assert read_files(spark, tmp_path) == {"a.csv": records}
+    assert read_files(spark, tmp_path, small_file_bytes) == {"a.csv": records}
 
 
 def test_a_runaway_record_is_passed_on_line_by_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "MAX_RECORD_LINES", 5)
     lines = ["head", '0,a 5" dent', *(f"{number},plain" for number in range(1, 10))]
     (tmp_path / "a.csv").write_text("\n".join(lines))
-    texts = [row.record_text for row in landing.read_records(spark, str(tmp_path)).collect()]
+    texts = [row.record_text for row in landing.read_records(spark, str(tmp_path), 0).collect()]
     assert sorted(texts) == sorted(lines)
 
 

@@ -4,10 +4,10 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from claimsift.learning import amounts, fraud, incident_type
+from claimsift.learning.store import load_model
 from claimsift.operators.scoring import triage_by_cues, with_column_rules
 from claimsift.queries import backtests, learning
 from claimsift.queries.context import read_claims
@@ -76,7 +76,7 @@ def test_the_type_model_beats_guessing_the_commonest_type(spark, sample_dir, tmp
     assert right.mean() >= (rows.incident_type == commonest).mean() + 0.35
     assert (rows.narrative_inconsistent == ~right).all()
 
-    stored = PipelineModel.load(f"{tmp_path}/type_model")
+    stored = load_model(spark, f"{tmp_path}/type_model")
     texts = ["The car was stolen by a thief.", "THE CAR WAS STOLEN BY A THIEF.", "", None]
     new = frame(spark, "claims", [claim(claim_narrative=text) for text in texts])
     types = [row.predicted_type for row in incident_type.with_predicted_type(new, stored).collect()]
@@ -101,9 +101,9 @@ def test_stored_models_cope_with_null_unseen_and_extreme_values(spark, awkward_d
     amounts_claimed = [float("nan"), float("inf"), -1.0]
     odd = [claim(total_claim_amount_usd=amount, **extreme) for amount in amounts_claimed]
     new = frame(spark, "claims", [{}, claim(incident_type="Meteor"), *odd])
-    risks = fraud.with_fraud_probability(new, PipelineModel.load(f"{tmp_path}/fraud_model"))
+    risks = fraud.with_fraud_probability(new, load_model(spark, f"{tmp_path}/fraud_model"))
     assert all(0 <= row.fraud_probability <= 1 for row in risks.collect())
-    costs = amounts.with_expected_amount(new, PipelineModel.load(f"{tmp_path}/amount_model"))
+    costs = amounts.with_expected_amount(new, load_model(spark, f"{tmp_path}/amount_model"))
     assert all(0 < row.expected_amount_usd < 1e12 for row in costs.collect())
 
 

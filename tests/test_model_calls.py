@@ -4,6 +4,7 @@ import io
 import json
 import re
 import urllib.request
+from hashlib import sha256
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -75,6 +76,12 @@ def test_each_answer_stays_with_its_prompt(spark, calls_in_flight):
     assert answers == [None if number == 7 else f"m P{number}" for number in range(50)]
 
 
+def test_a_dry_run_answers_each_whole_prompt_with_its_digest(spark, awkward_dir):
+    rows = model.complete(spark, awkward_dir).collect()
+    assert len(rows) == model.build_prompt(spark, awkward_dir).count()
+    assert all(row.ai_raw == f"stand-in:{sha256(row.prompt.encode()).hexdigest()}" for row in rows)
+
+
 def test_live_scoring_calls_the_model_once_per_claim(spark, tmp_path):
     calls, verdict = tmp_path / "calls", f"Sure! {answer(True, 'Summary.', 'Advice.')}"
 

@@ -66,6 +66,7 @@ def test_only_queries_with_open_results_lack_sql():
     assert set(QUERIES) - set(STATED) == {
         "amount_quantiles_approx",
         "build_prompt",
+        "complete",
         "decision_path_entries",
         "distinct_policies_approx",
         "expected_claim_amount",

@@ -43,6 +43,12 @@ def test_a_commit_number_counts_once(spark, table):
     assert ids(table.read_all()) == [0]
 
 
+def test_the_slower_of_two_writers_is_refused(spark, table):
+    with pytest.raises(RuntimeError, match="another job"), table.transaction(spark.range(5)):
+        table.commit(spark.range(1))
+    assert ids(table.read_all()) == [0]
+
+
 def test_a_table_without_commits_is_empty_only_with_a_schema(spark, table):
     with pytest.raises(FileNotFoundError):
         table.latest()
