@@ -6,7 +6,9 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from claimsift.operators.dashboards import backlog_count, publish_views
@@ -15,6 +17,7 @@ from claimsift.operators.queue import claim_detail, find_claim
 from claimsift.plans import backlog, intake, review, triage
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.queries import catalog
+from claimsift.rulebook import STANDARD, Rulebook
 from claimsift.session import build_session
 from claimsift.sources.backends import ChatEndpoint
 from claimsift.sources.landing import read_records
@@ -29,6 +32,12 @@ def _input(table: ClaimsTable, name: str) -> DataFrame:
     return read_table(table.spark, table.path, name)
 
 
+def _require_files(args: Namespace) -> None:
+    """A mistyped or not yet filled folder must not replace the table by an empty one."""
+    if read_records(build_session(), args.landing_dir).isEmpty():
+        raise SystemExit(f"there are no claim files in {args.landing_dir}")
+
+
 def _report(**figures: object) -> None:
     print(json.dumps(figures))
 
@@ -42,6 +51,7 @@ def _emit(result: DataFrame, args: Namespace) -> None:
 
 def _load(args: Namespace) -> None:
     """Create or replace the claims table from a folder of CSV files."""
+    _require_files(args)
     table = _table(args)
     loaded = intake.load_claims(args.landing_dir, table)
     _report(loaded=loaded.count(), rejected=table.side_table("quarantine").latest().count())
@@ -57,15 +67,17 @@ def _upsert(args: Namespace) -> None:
 
 def _triage(args: Namespace) -> None:
     """Load CSV files, score them without a model and draw the review sample."""
+    _require_files(args)
     cues = _input(_table(args), "narrative_cues")
-    triage.triage_files(args.landing_dir, cues, args.data_dir).summary().show(truncate=False)
+    run = triage.triage_files(args.landing_dir, cues, args.data_dir, args.rulebook)
+    run.summary().orderBy("avg_fraud_score", ascending=False).show(truncate=False)
 
 
 def _score_offline(args: Namespace) -> None:
     """Score the backlog with cue phrases and templates instead of a model."""
     table = _table(args)
     cues = _input(table, "narrative_cues")
-    claims = table.replace(triage.with_backlog_scored(table.read(), cues))
+    claims = table.replace(triage.with_backlog_scored(table.read(), cues, args.rulebook))
     remaining = backlog_count(claims).first().unscored_count
     _report(total_processed=claims.where("updated").count(), remaining=remaining)
 
@@ -80,12 +92,20 @@ def _score(args: Namespace) -> None:
         model = LiveModel(backend, args.model, args.calls_in_flight)
     else:
         model = LoggedModel(_input(table, "model_replies"))
-    summary = backlog.process_backlog(table, model, args.batch_size, max_batches=args.max_batches)
+    summary = backlog.process_backlog(
+        table, model, args.batch_size, max_batches=args.max_batches, rulebook=args.rulebook
+    )
     _report(**asdict(summary))
     if summary.status == "ERROR":
         raise SystemExit(1)
 
 
+def _compact(args: Namespace) -> None:
+    """Fold the committed scoring batches into a new snapshot, which is faster to read."""
+    table = _table(args)
+    _report(claims=table.replace(table.read()).count())
+
+
 def _decide(args: Namespace) -> None:
     """Record the adjusters' decisions on the claims, and write their history."""
     table = _table(args)
@@ -147,6 +167,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _rulebook(path: str) -> Rulebook:
+    try:
+        return Rulebook.from_json(Path(path).read_text())
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 _OPERANDS = {
     "data_dir": "the folder of the claims table and the tables around it",
     "landing_dir": "the folder of CSV files",
@@ -167,10 +194,10 @@ def _parser() -> ArgumentParser:
             added.add_argument(operand, help=_OPERANDS[operand])
         return added
 
-    command("triage", _triage, "data_dir", "landing_dir")
+    whole_run = command("triage", _triage, "data_dir", "landing_dir")
     command("load", _load, "data_dir", "landing_dir")
     command("upsert", _upsert, "data_dir", "landing_dir")
-    command("score-offline", _score_offline, "data_dir")
+    score_offline = command("score-offline", _score_offline, "data_dir")
     score = command("score", _score, "data_dir")
     score.add_argument("--endpoint", help="URL of a chat completions endpoint")
     score.add_argument("--model", help="the model to ask for at the endpoint")
@@ -178,6 +205,11 @@ def _parser() -> ArgumentParser:
     score.add_argument("--calls-in-flight", type=_positive, default=8, help="per task (default: 8)")
     score.add_argument("--batch-size", type=_positive, help="claims per batch (default: all)")
     score.add_argument("--max-batches", type=_positive, help="stop after so many batches")
+    for scorer in (whole_run, score_offline, score):
+        scorer.add_argument(
+            "--rulebook", type=_rulebook, default=STANDARD, help="JSON file of weights and limits"
+        )
+    command("compact", _compact, "data_dir")
     command("decide", _decide, "data_dir")
     command("sample", _sample, "data_dir")
     command("show", _show, "data_dir", "claim_id")
@@ -196,4 +228,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimsift").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.run(args)
+    try:
+        args.run(args)
+    except AnalysisException as error:
+        raise SystemExit(error.getMessage()) from error

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def clock(now: datetime | None = None) -> Column:
     """``now`` as a zoneless timestamp, or the session's wall clock if it is not given."""
@@ -26,3 +28,13 @@ def month_of(moment: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds from ``start`` to ``end`` as a decimal, exact to the microsecond."""
     return (end - start).cast("decimal(18,6)")
+
+
+def as_instant(moment: Column) -> Column:
+    """A zoneless timestamp read as UTC. Watermarks accept only instants."""
+    return F.timestamp_seconds(seconds_between(clock(_EPOCH), moment))
+
+
+def as_zoneless(instant: Column) -> Column:
+    """The inverse of ``as_instant``."""
+    return clock(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

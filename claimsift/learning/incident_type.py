@@ -24,11 +24,10 @@ def train_type_model(claims: DataFrame) -> PipelineModel:
     require_rows(training, "claims of a known incident type")
     types = sorted(training.agg(F.collect_set("incident_type")).first()[0])
     label = F.array_position(F.lit(types), F.col("incident_type")) - 1.0
+    # Going through upper case first gives 'straße' and 'STRASSE' the same lower case.
+    text = "upper(concat_ws(' ', claim_narrative, police_report_text))"
     stages = [
-        SQLTransformer(
-            statement="SELECT *, concat_ws(' ', claim_narrative, police_report_text) AS text "
-            "FROM __THIS__"
-        ),
+        SQLTransformer(statement=f"SELECT *, {text} AS text FROM __THIS__"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\P{L}+", toLowercase=True),
         NGram(inputCol="words", outputCol="pairs", n=2),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),

@@ -62,8 +62,8 @@ class Model(Protocol):
 class LiveModel:
     """A model that is called from the executors.
 
-    ``tasks`` spreads the calls evenly over that many tasks, by default one per core of the
-    cluster. A lost task repeats its calls, so use more for a large batch.
+    The calls are spread evenly over ``tasks``: by default one per core of the cluster or per file
+    that the requests come from, whichever is more. A lost task repeats its calls.
     """
 
     backend: Backend
@@ -73,7 +73,8 @@ class LiveModel:
     reads_prompts = True
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        tasks = self.tasks or max(cores, len(requests.inputFiles()))
         spread = requests.repartition(tasks).withColumn("reply_id", F.lit(None).cast("bigint"))
         return complete(spread, self.backend, self.name, self.calls_in_flight)
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.operators import audit, investigation
+from claimsift.operators import audit, investigation, oversight
 from claimsift.queries.context import read_claims
+from claimsift.sources.tables import read_table
 
 
 def decision_path_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,17 @@ def audit_trail_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_trail_problems(read_claims(spark, data_dir))
 
 
+def notes_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts and incident types that stored notes state but that their claim does not."""
+    return oversight.unsupported_statements(read_claims(spark, data_dir))
+
+
+def unseen_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions that were submitted before anyone had opened the claim's details."""
+    submissions = read_table(spark, data_dir, "adjuster_decisions")
+    return oversight.unseen_decisions(submissions, read_table(spark, data_dir, "portal_requests"))
+
+
 def policy_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each claim: what the same policy claimed in the year before the incident."""
     return investigation.policy_claim_history(read_claims(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from claimsift.queries.shared_sql import (
     STATUSES,
+    VALID_SUBMISSIONS,
     blank,
     json_boolean,
     json_number,
@@ -9,6 +10,7 @@ from claimsift.queries.shared_sql import (
     standard_json,
     strict_json,
 )
+from claimsift.rulebook import INCIDENT_TYPES
 
 _PATHS = f"(SELECT *, {strict_json('ai_decision_path')} AS stored FROM claims)"
 
@@ -65,6 +67,34 @@ AUDIT_TRAIL_CHECK = f"""
         FROM {_RULES} WHERE ai_fraud_score IS NOT NULL)
     WHERE problem IS NOT NULL"""
 
+_DOLLARS = r"'\$(-?\d+(,\d\d\d)*(\.\d+)?)'"
+
+NOTES_FACT_CHECK = f"""
+    WITH noted AS (
+        SELECT *, concat_ws(chr(10), incident_type, claim_narrative, police_report_text) AS sources,
+            [total_claim_amount_usd, injury_claim_usd, property_claim_usd, vehicle_claim_usd] || [
+                replace(quoted, ',', '')::DOUBLE
+                FOR quoted IN regexp_extract_all(sources, {_DOLLARS}, 1)] AS amounts
+        FROM claims)
+    SELECT claim_id, ai_model_used, 'amount' AS fact, statement
+    FROM noted,
+        unnest(list_distinct(regexp_extract_all(ai_initial_notes, {_DOLLARS}, 1))) said(statement)
+    WHERE [known FOR known IN amounts
+        IF abs(replace(statement, ',', '')::DOUBLE - known) <= greatest(abs(known) / 20, 100)] = []
+    UNION ALL
+    SELECT claim_id, ai_model_used, 'incident_type', lower(name)
+    FROM noted, unnest({list(INCIDENT_TYPES)}) kinds(name)
+    WHERE ai_initial_notes ILIKE '%' || name || '%' AND sources NOT ILIKE '%' || name || '%'"""
+
+UNSEEN_DECISIONS = f"""
+    SELECT decision_id, claim_id, adjuster_id, decision, submitted_at,
+        (SELECT min(requested_at) FROM portal_requests r
+            WHERE r.claim_id = d.claim_id AND screen = 'detail') AS first_opened_at
+    FROM {VALID_SUBMISSIONS} d
+    WHERE NOT EXISTS (
+        FROM portal_requests r
+        WHERE r.claim_id = d.claim_id AND screen = 'detail' AND requested_at <= submitted_at)"""
+
 POLICY_CLAIM_HISTORY = """
     SELECT claim_id, policy_number, incident_date, count(*) OVER year_before AS prior_claims,
         coalesce(sum(total_claim_amount_usd) OVER year_before, 0) AS prior_amount_usd,

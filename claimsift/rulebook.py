@@ -1,5 +1,6 @@
 """The business settings of triage: fraud rules, tiers, key documents and decisions."""
 
+import json
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -87,5 +88,17 @@ class Rulebook:
         if min(self.weights) < 0:
             raise ValueError("weights must not be negative: a fired rule never lowers the score")
 
+    @classmethod
+    def from_json(cls, text: str) -> "Rulebook":
+        """Read a JSON object of the fields to change. It must name a ``version`` of its own."""
+        changes = json.loads(text, parse_float=Decimal)
+        if changes.get("version", cls.version) == cls.version:
+            raise ValueError(f"a changed rulebook needs a version other than {cls.version}")
+        for key in changes.keys() & {"weights", "odd_hours"}:
+            changes[key] = tuple(changes[key])
+        for key in changes.keys() & {"high_amount", "medium_amount"}:
+            changes[key] = float(changes[key])
+        return cls(**changes)
+
 
 STANDARD = Rulebook()

@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where the changes to a partition fit in memory, a merge need not sort the wide claims rows.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM never compiles a longer method, and code generated for 60 columns easily is longer.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that never drop late rows keep more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,9 +1,10 @@
 """Reading a landing folder of CSV files as one row per record.
 
 Narratives hold quoted line breaks, so a line continues a record when an odd number of quotes
-precedes it. Inside a quoted field, a quote is doubled or ends the field. A line whose first quote
-does neither is therefore an *anchor*: it starts a record whatever precedes it, which keeps one
-broken record from spoiling the rest of its file.
+precedes it. Two facts about well-formed CSV keep one broken record from spoiling the rest of its
+file. A quote in the middle of a word, as in 5" dent, is a *stray* and is not counted. And inside a
+quoted field a quote is doubled or ends the field, so a line whose first quote does neither is an
+*anchor*: it starts a record whatever precedes it.
 
 Spark's multi-line CSV reader gives each file to a single task, however large it is. Here only a
 small file is cut up by one task. A large one is read in blocks of the usual split size; each block
@@ -22,9 +23,11 @@ MAX_RECORD_LINES = 20_000
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
 _COMPRESSION_RATIO = 16
 
+_STRAY = r'"(?<=[^",\n]")(?=[^",\r\n])'
 _ANCHOR = r'[^"\n]*"[^",\r\n]'
-_QUOTED = rf'"(?:[^"\n]+|\n(?!{_ANCHOR}|\z))*+"?'
-_RECORD = rf'(?!\z)((?:[^"\n]+|{_QUOTED})*+)\n?'
+_PLAIN = rf'[^"\n]+|{_STRAY}'
+_QUOTED = rf'"(?:{_PLAIN}|\n(?!{_ANCHOR}|\z))*+"?'
+_RECORD = rf"(?!\z)((?:{_PLAIN}|{_QUOTED})*+)\n?"
 
 _BLOCK = ["path", "block"]
 
@@ -92,7 +95,7 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
     """
     marks = {
         "line": F.monotonically_increasing_id(),
-        "quotes": F.size(F.split("text", '"')) - 1,
+        "quotes": F.size(F.split("text", '"')) - 1 - F.regexp_count("text", F.lit(_STRAY)),
         "anchor": F.col("text").rlike(rf"\A{_ANCHOR}"),
     }
     so_far = _so_far(_BLOCK, "line")

@@ -3,7 +3,7 @@
 Each job takes streaming DataFrames and where to write, and returns a ``DataStreamWriter``. Pass
 it to ``drain`` to handle what has arrived and stop, or give it a checkpoint and a trigger of your
 own to keep it running. Every job resumes from its checkpoint without losing or repeating rows,
-and none drops a row for being late.
+and none drops a row for being late unless you give it a ``max_lateness``.
 """
 
 from pyspark.sql.streaming import DataStreamWriter

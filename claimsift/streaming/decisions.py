@@ -8,6 +8,7 @@ from claimsift.functions.times import SECONDS_PER_HOUR, seconds_between
 from claimsift.operators.decisions import PRECEDENCE, decisions_in_force, refused_decisions
 from claimsift.sources.commits import CommittedTable
 from claimsift.sources.scratch import materialize
+from claimsift.streaming.logs import each_once
 from claimsift.streaming.upserts import UpsertTable
 
 
@@ -39,7 +40,11 @@ def track_decisions(submissions: DataFrame, claims: DataFrame, out_dir: str) ->
 
 
 def match_openings(
-    submissions: DataFrame, requests: DataFrame, path: str, within_seconds: int = SECONDS_PER_HOUR
+    submissions: DataFrame,
+    requests: DataFrame,
+    path: str,
+    lookback_seconds: int = SECONDS_PER_HOUR,
+    max_lateness: str | None = None,
 ) -> DataStreamWriter:
     """Append to ``path`` each submission paired with the openings of its form shortly before it.
 
@@ -48,28 +53,28 @@ def match_openings(
     its submissions are never compared with its whole history.
     """
 
-    def slot_of(time: str) -> Column:
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return F.floor(F.floor(seconds_between(epoch, F.col(time))).cast("bigint") / within_seconds)
+    def slot_of(instant: Column) -> Column:
+        return F.floor(F.unix_seconds(instant) / lookback_seconds)
 
     named = F.col("claim_id").isNotNull()
+    opened, submitted = F.col("requested_at_instant"), F.col("submitted_at_instant")
     openings = (
         requests.where(named & (F.col("screen") == "decision"))
         .select("request_id", "claim_id", "requested_at")
-        .dropDuplicates(["request_id"])
-        .withColumn("slot", slot_of("requested_at"))
+        .transform(each_once, "request_id", "requested_at", max_lateness)
+        .withColumn("slot", slot_of(opened))
     )
-    own_slot = slot_of("submitted_at")
     forms = (
         submissions.where(named)
         .select("decision_id", "claim_id", "submitted_at")
-        .dropDuplicates(["decision_id"])
-        .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+        .transform(each_once, "decision_id", "submitted_at", max_lateness)
+        .withColumn("slot", F.explode(F.array(slot_of(submitted) - 1, slot_of(submitted))))
     )
+    lookback = F.expr(f"INTERVAL {lookback_seconds:d} SECONDS")
     seconds_open = seconds_between(F.col("requested_at"), F.col("submitted_at"))
     pairs = (
         forms.join(openings, ["claim_id", "slot"])
-        .where(seconds_open.between(0, within_seconds))
+        .where(opened.between(submitted - lookback, submitted))
         .select(
             "decision_id",
             "request_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimsift.functions.times import as_zoneless
 from claimsift.operators.keyed import first_per_key, join_on
 from claimsift.operators.merge import eligible
 from claimsift.operators.replies import VERDICT_COLUMNS, read_replies
@@ -13,6 +14,7 @@ from claimsift.operators.scoring import with_audit_trail, with_column_rules, wit
 from claimsift.rulebook import COLUMN_RULE_FLAGS, STANDARD, Rulebook
 from claimsift.schema import AMOUNT, RESULT_COLUMNS
 from claimsift.sources.scratch import materialize
+from claimsift.streaming.logs import each_once
 from claimsift.streaming.upserts import UpsertTable
 
 
@@ -73,7 +75,11 @@ def failure_table(spark: SparkSession, out_dir: str) -> UpsertTable:
 
 
 def monitor_failures(
-    replies: DataFrame, out_dir: str, length: str = "24 hours", slide: str = "6 hours"
+    replies: DataFrame,
+    out_dir: str,
+    length: str = "24 hours",
+    slide: str = "6 hours",
+    max_lateness: str | None = None,
 ) -> DataStreamWriter:
     """Keep the share of unreadable replies per model over sliding windows of ``replied_at``.
 
@@ -83,13 +89,13 @@ def monitor_failures(
     windows = (
         read_replies(replies)
         .select("reply_id", "model_name", "replied_at", "parsed")
-        .dropDuplicates(["reply_id"])
-        .groupBy(F.window("replied_at", length, slide), "model_name")
+        .transform(each_once, "reply_id", "replied_at", max_lateness)
+        .groupBy(F.window("replied_at_instant", length, slide), "model_name")
         .agg(F.count("*").alias("reply_count"), unparsed.alias("unparsed_count"))
         .select(
-            F.col("window.start").alias("window_start"),
+            as_zoneless(F.col("window.start")).alias("window_start"),
             "model_name",
-            F.col("window.end").alias("window_end"),
+            as_zoneless(F.col("window.end")).alias("window_end"),
             "reply_count",
             "unparsed_count",
             (F.col("unparsed_count") / F.col("reply_count")).alias("unparsed_rate"),

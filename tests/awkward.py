@@ -135,7 +135,7 @@ CLAIM_VALUES = {
     "num_docs_submitted": [0, 2, 8],
     "claim_narrative": TEXTS,
     "police_report_text": TEXTS,
-    "ai_initial_notes": ["", " ", "🚗" * 130],
+    "ai_initial_notes": ["", " ", "🚗" * 130, "A VEHICLE THEFT of $25,500, or $3.50, or $25,500."],
     "ai_triage_category": [*TIERS, *TIERS, "high_escalate", "All", "Ａ", "🚩"],
     "ai_fraud_score": [*[None] * 7, 0.0, 0.125, 0.35, 0.6, 0.8, 1.0, 1.2, -0.25],
     "ai_recommended_action": ["", "APPROVE it", "Escalate_to senior adjuster", "🚗" * 50],

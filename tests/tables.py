@@ -64,6 +64,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, name: str, rows: list[dict]) -> None:
+    """Let another file of a table arrive."""
+    table_dir = folder / f"{name}.parquet"
+    table_dir.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table_dir / f"{len(list(table_dir.iterdir()))}.parquet")
+
+
 def claim(claim_id: str | None = "C1", **changes) -> dict:
     """An unscored claim that fires no rule."""
     return {

@@ -31,6 +31,7 @@ def test_a_claim_from_upload_to_decision(run, spark, tmp_path):
     assert json.loads(run("load", data_dir, tmp_path / "monday")) == {"loaded": 2, "rejected": 1}
     summary = json.loads(run("score", data_dir, "--batch-size", 5, "--max-batches", 1))
     assert (summary["total_processed"], summary["remaining"]) == (1, 1)
+    assert json.loads(run("compact", data_dir)) == {"claims": 2}
     outcomes = json.loads(run("upsert", data_dir, tmp_path / "tuesday"))
     assert outcomes == {"unchanged": 2, "inserted": 1, "rejected": 0}
     assert json.loads(run("score-offline", data_dir)) == {"total_processed": 2, "remaining": 0}
@@ -43,6 +44,26 @@ def test_a_claim_from_upload_to_decision(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "kpis")).collect() == [(3, 0, 0, 3)]
 
 
+def test_triage_with_a_rulebook_from_a_file(run, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "data", narrative_cues=CUES)
+    write_csv(tmp_path / "landing" / "a.csv", [claim("a")])
+    rules = tmp_path / "rules.json"
+    rules.write_text('{"version": "v2", "high_amount": 500, "weights": [0, 0, 0.85, 0, 0, 1]}')
+    assert "Critical_Fraud" in run("triage", data_dir, tmp_path / "landing", "--rulebook", rules)
+
+    rules.write_text('{"high_amount": 500}')
+    with pytest.raises(SystemExit):
+        run("triage", data_dir, tmp_path / "landing", "--rulebook", rules)
+    assert "needs a version" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["load", "triage"])
+def test_an_empty_landing_folder_replaces_nothing(run, tmp_path, command):
+    with pytest.raises(SystemExit, match="no claim files"):
+        run(command, tmp_path / "data", tmp_path)
+    assert not (tmp_path / "data").exists()
+
+
 def test_queries_are_listed_with_their_purpose(run):
     assert "backlog_count              The number of claims that still wait" in run("queries")
 
@@ -54,6 +75,8 @@ def test_queries_are_listed_with_their_purpose(run):
         (["query", "queue_kpis", "--out-dir", "somewhere"], "writes no tables"),
         (["score", "--model", "m"], "go together"),
         (["show", "nobody"], "there is no claim"),
+        (["load", "/no/such/folder"], "does not exist"),
+        (["sql", "SELECT nothing FROM claims"], "cannot be resolved"),
     ],
 )
 def test_mistakes_get_a_plain_message(run, empty_dir, arguments, complaint):

@@ -66,15 +66,16 @@ def test_compressed_and_nested_files_are_read(spark, tmp_path, small_file_bytes)
 
 
 @whole_and_in_blocks
-def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, small_file_bytes):
+def test_a_misplaced_quote_spoils_only_its_own_record(spark, tmp_path, small_file_bytes):
     records = ["head", '1,"cut off', '2,"fine"', "3,fine", '4,"two\nlines"', "5,fine"]
+    records += ['6,a 5" dent', "7,fine"]
     (tmp_path / "a.csv").write_text("\n".join(records))
     assert read_files(spark, tmp_path, small_file_bytes) == {"a.csv": records}
 
 
 def test_a_runaway_record_is_passed_on_line_by_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "MAX_RECORD_LINES", 5)
-    lines = ["head", '0,a 5" dent', *(f"{number},plain" for number in range(1, 10))]
+    lines = ["head", '0,"never closed', *(f"{number},plain" for number in range(1, 10))]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     texts = [row.record_text for row in landing.read_records(spark, str(tmp_path), 0).collect()]
     assert sorted(texts) == sorted(lines)

@@ -1,19 +1,34 @@
 """Streams reach the batch result despite shuffled, repeated input, restarts and a crash."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
+from claimsift.plans.backlog import merge_scores
+from claimsift.plans.claims_table import ClaimsTable
 from claimsift.queries import streams, streams_sql
 from claimsift.queries.decisions import apply_decisions
 from claimsift.schema import CLAIM_COLUMNS
 from claimsift.sources.commits import CommittedTable
-from claimsift.streaming.decisions import refusal_table
+from claimsift.sources.tables import stream_table
+from claimsift.streaming import drain
+from claimsift.streaming.decisions import match_openings, refusal_table
+from claimsift.streaming.replies import failure_table, monitor_failures
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql
-from tests.tables import arrow_table, claim, csv_record, submission, upload, write_tables
+from tests.tables import (
+    NOON,
+    add_file,
+    answer,
+    claim,
+    csv_record,
+    reply,
+    submission,
+    upload,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "ingest_claims_stream": ["upload_records"],
@@ -32,9 +47,7 @@ def run_with_interruptions(spark, name: str, folder: Path):
 
     def deliver(half: int) -> None:
         for table in STREAMED_TABLES[name]:
-            (folder / f"{table}.parquet").mkdir(exist_ok=True)
-            rows = arrow_table(table, tables[table][half::2])
-            pq.write_table(rows, folder / f"{table}.parquet" / f"half-{half}.parquet")
+            add_file(folder, table, tables[table][half::2])
 
     deliver(0)
     data_dir = write_tables(folder, **tables)
@@ -62,6 +75,44 @@ def test_interruptions_do_not_change_the_result(results, awkward_dir, name):
     assert_matches_sql(results[name].result(), awkward_dir, getattr(streams_sql, name.upper()))
 
 
+def test_a_limit_on_lateness_ignores_only_what_is_later_than_that(spark, tmp_path):
+    data_dir = str(tmp_path)
+
+    def deliver_and_drain(days: list[int]) -> None:
+        times = {day: NOON + timedelta(days=day) for day in days}
+        opening = {"screen": "decision", "claim_id": "C1"}
+        logs = {
+            "model_replies": [reply(day, "C1", "?") | {"replied_at": times[day]} for day in days],
+            "adjuster_decisions": [submission(day, submitted_at=times[day]) for day in days],
+            "portal_requests": [
+                {"request_id": day, "requested_at": times[day], **opening} for day in days
+            ],
+        }
+        for table, rows in logs.items():
+            add_file(tmp_path, table, rows)
+        replies, submissions, requests = (stream_table(spark, data_dir, table) for table in logs)
+        drain(monitor_failures(replies, data_dir, max_lateness="14 days"), f"{data_dir}/first")
+        pairing = match_openings(submissions, requests, f"{data_dir}/pairs", max_lateness="14 days")
+        drain(pairing, f"{data_dir}/second")
+
+    deliver_and_drain([0, 100])
+    deliver_and_drain([50, 90, 100])
+    pairs = spark.read.parquet(f"{data_dir}/pairs").collect()
+    assert sorted(pair.decision_id for pair in pairs) == [0, 90, 100]
+    windows = failure_table(spark, data_dir).read().collect()
+    assert [window.reply_count for window in windows] == [1] * 12
+
+
+def test_streamed_scores_can_be_merged_and_leave_the_rest_in_the_backlog(spark, tmp_path):
+    replies = [reply(1, "a", answer()), reply(2, "b", "?")]
+    data_dir = write_tables(tmp_path, claims=[claim("a"), claim("b")], model_replies=replies)
+    streams.score_claims_stream(spark, data_dir, data_dir)
+    table = ClaimsTable(spark, data_dir)
+    merge_scores(table.side_table("arrival_scores").read_all().where("parsed"), table)
+    stamps = table.read().select("claim_id", "ai_prompt_version")
+    assert sorted(stamps.collect()) == [("a", "v1.0"), ("b", None)]
+
+
 def test_ingest_keeps_whole_claims_and_the_reason_for_a_rejection(spark, tmp_path):
     records = upload([csv_record(claim()), "too,short"])
     data_dir = write_tables(tmp_path, upload_records=records)
