@@ -16,17 +16,6 @@ _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "fal
 # Prose fails this cheap test of the first character, and is spared a parser exception.
 _VALUE_START = r'\A[ \t\r\n]*+[{\["0-9tfn-]'
 
-_KIND_BY_VARIANT_TYPE = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
-
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
@@ -62,26 +51,17 @@ def read_as(parsed: Column, data_type: str) -> Column:
     return F.try_variant_get(parsed, "$[0]", data_type)
 
 
-def object_of(*names: str) -> str:
-    """The type that reads the named members of an object."""
-    return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
-
-
-def kind_of(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    variant_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    kinds = F.create_map(*(F.lit(text) for pair in _KIND_BY_VARIANT_TYPE.items() for text in pair))
-    return kinds[variant_type]
-
-
-def is_string(value: Column) -> Column:
-    """Whether the value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def strings_in(parsed: Column) -> Column:
+    """The elements of a parsed array that are JSON strings; null if it is no array."""
+    return F.array_compact(read_as(parsed, "array<binary>").cast("array<string>"))
 
 
 def string_of(value: Column) -> Column:
-    """The decoded text of a JSON string; null for any other value."""
-    return F.when(is_string(value), value.try_cast("string"))
+    """The decoded text of a JSON string; null for any other value.
+
+    Every value casts to a string, but only a string casts to bytes.
+    """
+    return value.try_cast("binary").cast("string")
 
 
 def number_of(value: Column) -> Column:

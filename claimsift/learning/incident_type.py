@@ -36,7 +36,9 @@ def train_type_model(claims: DataFrame) -> PipelineModel:
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
     examples = training.select("claim_narrative", "police_report_text", label.alias("label"))
-    return Pipeline(stages=stages).fit(examples)
+    # Every task sends a full vector of counts per type, so there should be no more than needed.
+    cores = claims.sparkSession.sparkContext.defaultParallelism
+    return Pipeline(stages=stages).fit(examples.coalesce(cores))
 
 
 def with_predicted_type(claims: DataFrame, model: PipelineModel) -> DataFrame:

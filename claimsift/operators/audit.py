@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimsift.functions import json_text
 from claimsift.functions.json_text import boolean_of, number_of, read_as, string_of
 from claimsift.functions.numbers import differs
+from claimsift.functions.text import choose
 from claimsift.operators.scoring import scored
 from claimsift.operators.workload import overrode_without_reason
 from claimsift.rulebook import TIERS
@@ -22,6 +23,15 @@ _NAME = ("rule_name", "rule")
 _WEIGHT = ("weight", "score")
 _FIRED = ("fired", "triggered")
 
+_KIND_BY_FIRST_CHARACTER = {
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "[": "array",
+    "{": "object",
+}
+
 
 def each_problem(checks: Mapping[str, Column]) -> Column:
     """A generator with one row, ``problem``, for each named check that is true."""
@@ -35,7 +45,8 @@ def _with_path(claims: DataFrame) -> DataFrame:
 
 def _rule_entries() -> Column:
     """The path's rule list, each entry narrowed to the members that ``_rule`` reads."""
-    entries = f"array<{json_text.object_of(*_NAME, *_WEIGHT, *_FIRED)}>"
+    members = ", ".join(f"{key}: variant" for key in (*_NAME, *_WEIGHT, *_FIRED))
+    entries = f"array<struct<{members}>>"
     nested = read_as(F.col("path"), f"struct<rules_fired: {entries}>").rules_fired
     return F.coalesce(nested, read_as(F.col("path"), entries))
 
@@ -74,14 +85,19 @@ def decision_path_entries(claims: DataFrame) -> DataFrame:
             F.explode_outer("members").alias("entry_key", "value"),
         )
         .where(key.isNotNull() | F.col("raw").isNotNull())
+        .withColumn("value_json", F.to_json(value))
     )
-    return entries.select(
+    first = F.substring("value_json", 1, 1)
+    number = F.when(~first.isin("[", "{"), number_of(value))
+    kind = F.when(number.isNotNull(), "number").otherwise(choose(first, _KIND_BY_FIRST_CHARACTER))
+    as_text = F.when(F.col("value_kind").isin("string", "boolean"), value.cast("string"))
+    return entries.withColumn("value_kind", F.coalesce(kind, F.lit("raw"))).select(
         "claim_id",
         key,
-        F.coalesce(json_text.kind_of(value), F.lit("raw")).alias("value_kind"),
-        F.coalesce("raw", string_of(value), boolean_of(value).cast("string")).alias("text_value"),
-        number_of(value).alias("number_value"),
-        F.to_json(value).alias("value_json"),
+        "value_kind",
+        F.coalesce("raw", as_text).alias("text_value"),
+        number.alias("number_value"),
+        "value_json",
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import json_text
-from claimsift.functions.evaluation import once
 from claimsift.functions.numbers import sum_or_zero
 from claimsift.functions.text import or_default
 from claimsift.rulebook import KEY_DOCUMENTS
@@ -19,11 +18,10 @@ def with_documents(claims: DataFrame, checklist: Sequence[str] = KEY_DOCUMENTS)
     The documents are the strings of the JSON array in ``submitted_docs``; any other content gives
     none. Names compare exactly, and ``missing`` keeps the checklist's order.
     """
-    listed = json_text.read_as(F.col("documents"), "array<variant>")
-    names = F.filter(listed, json_text.is_string).cast("array<string>")
+    names = json_text.strings_in(F.col("documents"))
     return (
         json_text.with_parsed(claims, "documents", F.col("submitted_docs"))
-        .withColumn("documents", once(F.coalesce(names, F.array())))
+        .withColumn("documents", F.coalesce(names, F.array()))
         .withColumn("missing", F.array_except(F.lit(list(checklist)), "documents"))
         .withColumns(
             {

@@ -1,4 +1,8 @@
-"""Summaries from mergeable sketches: one pass, and a shuffle of sketches instead of rows."""
+"""Summaries that need not be exact: quantiles, distinct counts and frequent values.
+
+A large table has so many tasks that one task could not merge all their sketches. They are merged
+in lanes first, and only the lanes' sketches meet.
+"""
 
 from collections.abc import Sequence
 
@@ -7,26 +11,37 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.rules import reported_fraud
 from claimsift.functions.times import month_of
+from claimsift.operators.keyed import lane
 from claimsift.schema import AMOUNT
 
 HOTSPOT_ATTRIBUTES = ("policy_number", "insured_zip", "incident_city")
 
 
-def amount_quantiles(claims: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def amount_quantiles(claims: DataFrame, sketch_size: int = 2**14) -> DataFrame:
     """Median, 90th and 99th percentile amount by type and severity.
 
-    Each is an amount that occurs, and its rank is off by at most 1 / ``accuracy`` of the group.
+    Each is an amount that occurs. At the default size its rank is off by about 0.02% of the group.
     """
-    quantiles = F.percentile_approx(AMOUNT, [0.5, 0.9, 0.99], accuracy)
+    group = ["incident_type", "incident_severity"]
+    count, quantiles = F.col("amount_count"), F.col("quantiles")
+    # The sketch skips NaN, which Spark sorts above all numbers.
+    amount = F.nanvl(AMOUNT, F.lit(float("inf")))
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
     return (
         claims.where(F.col(AMOUNT).isNotNull())
-        .groupBy("incident_type", "incident_severity")
+        .select(*group, AMOUNT, lane().alias("lane"))
+        .groupBy(*group, "lane")
         .agg(
             F.count("*").alias("amount_count"),
-            quantiles[0].alias("p50_usd"),
-            quantiles[1].alias("p90_usd"),
-            quantiles[2].alias("p99_usd"),
+            F.kll_sketch_agg_double(amount, sketch_size).alias("sketch"),
+        )
+        .groupBy(group)
+        .agg(
+            F.sum(count).alias("amount_count"),
+            F.kll_sketch_get_quantile_double(merged, F.lit([0.5, 0.9, 0.99])).alias("quantiles"),
         )
+        .withColumns({"p50_usd": quantiles[0], "p90_usd": quantiles[1], "p99_usd": quantiles[2]})
+        .drop("quantiles")
     )
 
 
@@ -37,9 +52,11 @@ def distinct_policies(claims: DataFrame, log2_registers: int = 14) -> DataFrame:
     """
     # The sketch skips empty text, which is a policy number like any other, so it is fed a hash.
     policy = F.when(F.col("policy_number").isNotNull(), F.xxhash64("policy_number"))
-    finest = claims.groupBy(
-        "incident_state", month_of(F.col("incident_date")).alias("incident_month")
-    ).agg(F.count("*").alias("claims"), F.hll_sketch_agg(policy, log2_registers).alias("policies"))
+    finest = (
+        claims.withColumns({"incident_month": month_of(F.col("incident_date")), "lane": lane()})
+        .groupBy("incident_state", "incident_month", "lane")
+        .agg(F.count("*").alias("claims"), F.hll_sketch_agg(policy, log2_registers).alias("sketch"))
+    )
     grain = (
         F.when(F.grouping("incident_state") == 1, "total")
         .when(F.grouping("incident_month") == 1, "state")
@@ -50,7 +67,7 @@ def distinct_policies(claims: DataFrame, log2_registers: int = 14) -> DataFrame:
         .agg(
             grain.alias("grain"),
             F.sum("claims").alias("claim_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("policies")).alias("policy_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("policy_estimate"),
         )
         .select("grain", "incident_state", "incident_month", "claim_count", "policy_estimate")
     )
@@ -61,21 +78,15 @@ def fraud_hotspots(
 ) -> DataFrame:
     """The values of each attribute that account for at least ``min_share`` of reported fraud.
 
-    A frequent-items sketch that tracks m values miscounts by less than 3.5 / m of all rows. It is
-    sized to keep that below a tenth of ``min_share``, and the cut is lowered by as much. So no
-    value at the share is missed, and none below four fifths of it is listed.
+    The counts are exact. One task sees too few frauds for a frequent-items sketch to be smaller
+    than its plain counts, and plain counts are merged by many tasks at once.
     """
-    error = min_share / 10
-    cut = min_share - error
-    sizes = F.lit(int(2 / cut)), F.lit(int(3.5 / error) + 1)
-    sketches = claims.where(reported_fraud()).agg(
-        F.count("*").alias("fraud_total"),
-        *(F.call_function("approx_top_k", name, *sizes).alias(name) for name in attributes),
-    )
-    hotspots = F.inline("frequent").alias("hot_value", "estimated_count")
+    frauds = claims.where(reported_fraud())
     return (
-        sketches.unpivot("fraud_total", list(attributes), "attribute", "frequent")
-        .select("attribute", hotspots, "fraud_total")
+        frauds.unpivot([], list(attributes), "attribute", "hot_value")
         .where(F.col("hot_value").isNotNull())
-        .where(F.col("estimated_count") >= F.col("fraud_total") * cut)
+        .groupBy("attribute", "hot_value")
+        .agg(F.count("*").alias("estimated_count"))
+        .withColumn("fraud_total", frauds.agg(F.count("*")).scalar())
+        .where(F.col("estimated_count") / F.col("fraud_total") >= min_share)
     )

@@ -5,7 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TOP_K_LANES = 256
+_LANES = 512
+
+
+def lane() -> Column:
+    """A number that spreads a frequent key over tasks when it is added to the key.
+
+    It is the same for all rows of a task, so it does not weaken the task's own pre-aggregation.
+    """
+    return F.spark_partition_id() % _LANES
 
 
 def join_on(
@@ -63,6 +71,6 @@ def top_per_key(
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn(rank, position).where(F.col(rank) <= limit)
 
-    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _TOP_K_LANES)
+    in_lanes = rows.withColumn("_lane", lane())
     finalists = keep_best(in_lanes, *keys, "_lane").drop("_lane", rank)
     return keep_best(finalists, *keys).withColumn(rank, F.col(rank).cast("bigint"))

@@ -18,6 +18,10 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1")
 # What scoring takes from a reply.
 VERDICT_COLUMNS = ("narrative_inconsistent", "ai_initial_notes", "ai_recommended_action")
 
+_REPLY_SHAPE = """struct<
+    narrative_inconsistent: variant, fraud_score: variant, triage_category: variant,
+    ai_initial_notes: string, ai_recommended_action: string>"""
+
 
 def with_reply_json(replies: DataFrame) -> DataFrame:
     """Add the parsed ``reply_json``, the flag ``parsed``, and ``parsed_by``.
@@ -57,17 +61,16 @@ def with_reply_fields(replies: DataFrame) -> DataFrame:
     All are null for a reply that did not parse. The model's own score and tier are only for
     monitoring: the stored ones always come from the rules.
     """
-    shape = json_text.object_of(*VERDICT_COLUMNS, "fraud_score", "triage_category")
     reply = F.col("reply_json")
     verdict = _is_affirmative(reply.narrative_inconsistent)
     fields = {
         "narrative_inconsistent": F.when(F.col("parsed"), verdict),
-        "ai_initial_notes": reply.ai_initial_notes.try_cast("string"),
-        "ai_recommended_action": reply.ai_recommended_action.try_cast("string"),
+        "ai_initial_notes": reply.ai_initial_notes,
+        "ai_recommended_action": reply.ai_recommended_action,
         "model_score": json_text.number_of(reply.fraud_score),
         "model_tier": json_text.string_of(reply.triage_category),
     }
-    picked = replies.withColumn("reply_json", json_text.read_as(reply, shape))
+    picked = replies.withColumn("reply_json", json_text.read_as(reply, _REPLY_SHAPE))
     return picked.withColumns(fields).drop("reply_json")
 
 

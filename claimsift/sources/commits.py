@@ -25,13 +25,17 @@ class Commits:
 
     def folders(self) -> dict[int, str]:
         """The committed folders by number."""
-        names = filesystem.folders_holding(self.spark, self.path, MARKER)
+        names = filesystem.folders_holding(self.spark, self.path, "", MARKER)
         return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
 
     def numbers(self) -> list[int]:
         """The numbers of the commits, ascending."""
         return sorted(self.folders())
 
+    def has(self, number: int) -> bool:
+        """Whether a number is committed."""
+        return bool(filesystem.folders_holding(self.spark, self.path, f"{number:08d}-", MARKER))
+
     @contextmanager
     def new_folder(self, number: int | None = None) -> Iterator[str]:
         """Yield a path to write to, and commit it unless the block raises.
@@ -39,15 +43,16 @@ class Commits:
         ``number`` defaults to the next one. A number counts only the first time, so a stream
         that passes its batch id may repeat a batch after a crash without repeating rows.
         """
-        taken = self.numbers()
         if number is None:
-            number = max(taken, default=0) + 1
+            number = max(self.numbers(), default=0) + 1
+        repeated = self.has(number)
         folder = filesystem.unique_path(self.path, f"{number:08d}")
         yield folder
-        if self.numbers() != taken:
+        if repeated:
+            return
+        if self.has(number):
             raise RuntimeError(f"another job has committed to {self.path} in the meantime")
-        if number not in taken:
-            filesystem.create_empty_file(self.spark, f"{folder}/{MARKER}")
+        filesystem.create_empty_file(self.spark, f"{folder}/{MARKER}")
 
 
 class CommittedTable(Commits):

@@ -17,9 +17,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The sorted names of the folders directly under ``parent`` that hold the given file."""
-    filesystem, pattern = _locate(spark, f"{escape_glob(parent)}/*/{file_name}")
+def depth_of(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of a path."""
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).depth()
+
+
+def folders_holding(spark: SparkSession, parent: str, prefix: str, file_name: str) -> list[str]:
+    """The names of the folders in ``parent`` that start with ``prefix`` and hold the given file."""
+    filesystem, pattern = _locate(spark, f"{escape_glob(parent)}/{prefix}*/{file_name}")
     matches = filesystem.globStatus(pattern) or []
     return sorted(match.getPath().getParent().getName() for match in matches)
 

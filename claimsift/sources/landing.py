@@ -14,6 +14,8 @@ is scanned on its own, and a one-row summary of each carries the count of quotes
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimsift.sources.filesystem import depth_of
+
 SMALL_FILE_BYTES = 32 * 2**20
 
 # All declared widths together allow fewer line breaks than this. A longer record in a large file
@@ -37,8 +39,8 @@ def read_records(
 ) -> DataFrame:
     """The records of all files below ``landing_dir``, headers included.
 
-    Columns: ``file_name``, ``record_no`` (1 is the header), ``uploaded_at`` (the time the file
-    was last written) and ``record_text``.
+    Columns: ``file_name`` (the path within the folder), ``record_no`` (1 is the header),
+    ``uploaded_at`` (the time the file was last written) and ``record_text``.
     """
     file = F.col("_metadata")
     growth = F.when(file.file_name.rlike(_COMPRESSED), _COMPRESSION_RATIO).otherwise(1)
@@ -59,17 +61,22 @@ def read_records(
         lines = _scan_blocks(lines)
         records = records.unionByName(_join_lines(_number_records(lines, _block_starts(lines))))
 
-    encoded_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.select(
-        F.url_decode(encoded_name).alias("file_name"),
+        _relative_name(depth_of(spark, landing_dir)).alias("file_name"),
         "record_no",
         F.col("uploaded_at").cast("timestamp_ntz"),
         without_return.alias("record_text"),
     )
 
 
+def _relative_name(depth: int) -> Column:
+    """The URL in ``path`` as a plain path, without its first ``depth`` folders."""
+    encoded = F.regexp_replace("path", f"^[^:]+:(//[^/]*)?(/[^/]+){{0,{depth}}}/", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def _cut_files(files: DataFrame) -> DataFrame:
     """From one row per file to one row per record, without a shuffle."""
     texts = F.regexp_extract_all("text", F.lit(_RECORD))

@@ -44,7 +44,7 @@ def score_arrivals(
     """
 
     def score(requests: DataFrame, batch_id: int) -> None:
-        if batch_id in results.numbers():
+        if results.has(batch_id):
             return
         attempts = attempt_scoring(requests, model, rulebook, now).withColumn(
             "processing_status", F.coalesce("processing_status", "old_status")

@@ -26,19 +26,21 @@ class UpsertTable:
         precedence: Sequence[str] = ("batch_id",),
         fold_every: int = 32,
     ) -> None:
+        self.spark = spark
+        self.path = path
         self.keys = keys
         self.precedence = precedence
         self.fold_every = fold_every
-        self._folded = CommittedTable(spark, f"{path}/folded")
-        self._changes = CommittedTable(spark, f"{path}/changes")
+        self._folds = CommittedTable(spark, f"{path}/folds")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch's rows."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if len(self._unfolded()) + 1 < self.fold_every:
-            self._changes.commit(rows, batch_id)
+        changes = self._changes()
+        if len(changes.numbers()) + 1 < self.fold_every:
+            changes.commit(rows, batch_id)
         else:
-            self._folded.commit(self._winners(self.versions(rows)), batch_id)
+            self._folds.commit(self._winners(self.versions(rows)))
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -46,17 +48,16 @@ class UpsertTable:
 
     def versions(self, *more: DataFrame) -> DataFrame:
         """The stored rows with their ``batch_id``, some of them superseded. Needs no shuffle."""
-        parts = list(more)
-        if self._folded.numbers():
-            parts.append(self._folded.latest())
-        unfolded = self._unfolded()
-        if unfolded or not parts:
-            parts.append(self._changes.read(unfolded))
+        parts, changes = list(more), self._changes()
+        if self._folds.numbers():
+            parts.append(self._folds.latest())
+        if changes.numbers() or not parts:
+            parts.append(changes.read_all())
         return reduce(DataFrame.unionByName, parts)
 
-    def _unfolded(self) -> list[int]:
-        folded_through = max(self._folded.numbers(), default=-1)
-        return [number for number in self._changes.numbers() if number > folded_through]
+    def _changes(self) -> CommittedTable:
+        fold = max(self._folds.numbers(), default=0)
+        return CommittedTable(self.spark, f"{self.path}/changes/after-{fold:08d}")
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, self.precedence)

@@ -1,14 +1,15 @@
 """The sketches stay within their stated error of exact counts."""
 
+import math
 from bisect import bisect_left, bisect_right
 
 import pytest
 
-from claimsift.operators.estimates import HOTSPOT_ATTRIBUTES
+from claimsift.operators.estimates import HOTSPOT_ATTRIBUTES, amount_quantiles
 from claimsift.queries import dashboards
 from claimsift.sources.tables import as_claims
 from tests.compare import run_sql
-from tests.tables import write_tables
+from tests.tables import claim, frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,18 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     assert not groups
 
 
+def test_amounts_that_are_not_numbers_count_as_the_largest(spark):
+    amounts = {"mixed": [1.0, 2.0, 3.0, math.nan], "only": [math.nan]}
+    claims = [
+        claim(incident_type=name, total_claim_amount_usd=amount)
+        for name, values in amounts.items()
+        for amount in values
+    ]
+    mixed, only = sorted(amount_quantiles(frame(spark, "claims", claims)).collect())
+    assert (mixed.amount_count, mixed.p50_usd, mixed.p99_usd) == (4, 2.0, math.inf)
+    assert (only.amount_count, only.p50_usd) == (1, math.inf)
+
+
 def test_policy_estimates_are_within_five_percent(spark, data_dir):
     sql = """
         SELECT ['state_month', 'state', '', 'total'][grouping(incident_state, month) + 1],

@@ -62,7 +62,7 @@ def test_compressed_and_nested_files_are_read(spark, tmp_path, small_file_bytes)
     (tmp_path / "march").mkdir()
     records = ["head", '1,"two\nlines"', "", "2,end"]
     (tmp_path / "march" / "a.csv.gz").write_bytes(gzip.compress("\n".join(records).encode()))
-    assert read_files(spark, tmp_path, small_file_bytes) == {"a.csv.gz": records}
+    assert read_files(spark, tmp_path, small_file_bytes) == {"march/a.csv.gz": records}
 
 
 @whole_and_in_blocks
