@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -149,9 +150,11 @@ def _query(args: Namespace) -> None:
     query = _runnable_queries().get(args.name)
     if query is None:
         raise SystemExit(f"there is no query {args.name!r}; 'claimsift queries' lists them")
-    options = {"out_dir": args.out_dir} if args.out_dir else {}
-    if not options.keys() <= inspect.signature(query).parameters.keys():
+    parameters = inspect.signature(query).parameters
+    if args.out_dir and "out_dir" not in parameters:
         raise SystemExit(f"{args.name} writes no tables, so it takes no --out-dir")
+    offered = {"out_dir": args.out_dir, "now": args.now, "as_of": args.now.date()}
+    options = {name: value for name, value in offered.items() if name in parameters}
     _emit(query(build_session(), args.data_dir, **options), args)
 
 
@@ -216,6 +219,12 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, "data_dir", "statement")
     query = command("query", _query, "data_dir", "name")
     query.add_argument("--out-dir", help="where the query keeps its tables, models and checkpoints")
+    query.add_argument(
+        "--now",
+        type=datetime.fromisoformat,
+        default=datetime.now(UTC).replace(tzinfo=None),
+        help="the date and time to take as now (default: the clock, in UTC)",
+    )
     for reader in (sql, query):
         reader.add_argument("--output", help="write the result to this new Parquet folder")
         reader.add_argument("--rows", type=_positive, default=20, help="rows to show (default: 20)")

@@ -1,31 +1,19 @@
-"""From CSV records to typed claims: splitting, null tokens, and checks of types and widths.
+"""From CSV records to typed claims, checked against the declared schema.
 
 Records are rows with ``file_name``, ``record_no`` and ``record_text``; other columns pass through.
-The per-field expressions are SQL text, since building hundreds of Column objects takes longer
-than running them on a small upload.
+A record holds either the input columns or all columns of the claims table, in their order.
 """
 
-from collections.abc import Sequence
+import json
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions import csv_text
 from claimsift.functions.evaluation import once
-from claimsift.functions.json_text import is_json
 from claimsift.functions.text import glue
-from claimsift.schema import CLAIM_COLUMNS, CLAIM_FIELDS, INPUT_COLUMNS, Field
-
-# The ways in which claim files write a missing value, quoted or not.
-NULL_TOKENS = ("NULL", "null", "None", "")
-
-# Spark's casts also take padding, 'NaN', '1d' or '2024-1', so values must match these first.
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_FORMAT_BY_KIND = {
-    "bigint": r"[+-]?\d+",
-    "double": r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?",
-    "date": _DATE,
-    "timestamp": _DATE + r"([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?",
-}
+from claimsift.schema import CLAIM_COLUMNS, CLAIM_FIELDS, INPUT_COLUMNS
 
 
 def is_header() -> Column:
@@ -34,69 +22,50 @@ def is_header() -> Column:
 
 
 def split_fields(records: DataFrame) -> DataFrame:
-    """Add a text column for each claims column, and ``complete``: whether the field count fits.
+    """Every record but the headers, with its array of ``fields`` and the flag ``complete``.
 
-    A record has either the input fields or all fields. Spark's parser does not tell an empty
-    field from an absent one, so the record's hash is appended to show where it ends.
+    Null tokens have become nulls. A record is complete if it has the right number of fields.
     """
-    end_mark = F.xxhash64("record_text").cast("string")
-    layout = ", ".join(f"{name} string" for name in (*CLAIM_COLUMNS, "beyond"))
-    fields = F.from_csv(glue(F.col("record_text"), ",", end_mark), layout, {"escape": '"'})
-    first_optional = CLAIM_COLUMNS[len(INPUT_COLUMNS)]
-    only_inputs = F.col(first_optional).eqNullSafe(end_mark)
+    right_count = F.size("cells").isin(len(INPUT_COLUMNS), len(CLAIM_COLUMNS))
+    nothing_left_over = F.array_join("cells", ",") == F.col("record_text")
+    texts = F.transform("cells", csv_text.unquote)
     return (
-        records.withColumn("fields", once(fields))
-        .select(*records.columns, "fields.*")
-        .withColumns(
-            {
-                "complete": only_inputs | F.col("beyond").eqNullSafe(end_mark),
-                first_optional: F.when(~only_inputs, F.col(first_optional)),
-            }
-        )
-        .drop("beyond")
+        records.where(~is_header())
+        .withColumn("cells", once(csv_text.cells_of(F.col("record_text"))))
+        .withColumn("fields", F.transform(texts, csv_text.normalize_null))
+        .withColumn("complete", right_count & nothing_left_over)
+        .drop("cells")
     )
 
 
-def normalize_nulls(
-    rows: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS, tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """Turn the null tokens into nulls in the given text columns."""
-    listed = ", ".join(map(repr, tokens))
-    return rows.selectExpr(
-        *(
-            f"IF(`{name}` IN ({listed}), NULL, `{name}`) AS `{name}`"
-            if name in columns
-            else f"`{name}`"
-            for name in rows.columns
-        )
+def _violation(column_name: Column, problem: Column, raw_value: Column) -> Column:
+    return F.struct(
+        column_name.alias("column_name"), problem.alias("problem"), raw_value.alias("raw_value")
     )
 
 
-def _finding(field: Field) -> str:
-    """SQL for '<column>: <problem>' if a field's text does not fit its column, else null."""
-    name, problem = field.name, f"bad_{field.kind}"
-    if field.kind == "text":
-        problem, broken = "too_long", f"length({name}) > {field.width}"
-    elif field.kind == "json":
-        broken = f"{name} IS NOT NULL AND NOT {name}_is_json"
-    else:
-        value = f"try_cast({name} AS {field.spark_type})"
-        unusable = f"abs({value}) = double('inf')" if field.kind == "double" else f"{value} IS NULL"
-        malformed = rf"{name} NOT RLIKE r'\A(?:{_FORMAT_BY_KIND[field.kind]})\z'"
-        broken = f"{name} IS NOT NULL AND ({malformed} OR {unusable})"
-    return f"IF({broken}, '{name}: {problem}', NULL)"
-
-
-def _judge_fields(records: DataFrame) -> DataFrame:
-    """Every record but the headers, with its fields as text and its ``reject_reason``."""
-    json_columns = (field.name for field in CLAIM_FIELDS if field.kind == "json")
-    findings = f"concat_ws(', ', {', '.join(map(_finding, CLAIM_FIELDS))})"
-    return (
-        normalize_nulls(split_fields(records.where(~is_header())))
-        .withColumns({f"{name}_is_json": is_json(F.col(name)) for name in json_columns})
-        .withColumn("findings", F.expr(findings))
-        .withColumn("reject_reason", F.expr("IF(complete, nullif(findings, ''), '*: field_count')"))
+def _with_violations(records: DataFrame) -> DataFrame:
+    def check(text: Column, field: Column) -> Column:
+        problem = F.when(field.kind == "text", "too_long").otherwise(glue("bad_", field.kind))
+        offends = text.isNotNull() & ~csv_text.fits(text, field.kind, field.width)
+        return F.when(offends, _violation(field["name"], problem, text))
+
+    declared = F.from_json(
+        F.lit(json.dumps([asdict(field) for field in CLAIM_FIELDS])),
+        "array<struct<name: string, kind: string, width: int>>",
+    )
+    of_fields = F.array_compact(F.zip_with("fields", declared, check))
+    of_record = F.array(_violation(F.lit("*"), F.lit("field_count"), F.lit(None)))
+    violations = F.when(F.col("complete"), of_fields).otherwise(of_record)
+    return split_fields(records).withColumn("violations", once(violations))
+
+
+def schema_violations(records: DataFrame) -> DataFrame:
+    """One row per offending field, or per record with the wrong number of fields."""
+    found = _with_violations(records).select(
+        "file_name", "record_no", F.get("fields", 0).alias("claim_id"), F.inline("violations")
     )
+    return found.select("file_name", "record_no", "column_name", "claim_id", "problem", "raw_value")
 
 
 def check_records(records: DataFrame, require_id: bool = False) -> DataFrame:
@@ -104,20 +73,22 @@ def check_records(records: DataFrame, require_id: bool = False) -> DataFrame:
 
     The reason lists all offending fields, as in 'age: bad_bigint, auto_make: too_long'.
     """
-    judged = _judge_fields(records)
+    findings = F.transform("violations", lambda found: glue(found.column_name, ": ", found.problem))
+    reason = F.when(F.size("violations") > 0, F.array_join(findings, ", "))
     if require_id:
-        no_id = F.when(F.col("claim_id").isNull(), "claim_id: missing")
-        judged = judged.withColumn("reject_reason", F.coalesce("reject_reason", no_id))
+        reason = reason.when(F.get("fields", 0).isNull(), "claim_id: missing")
+    is_accepted = F.col("reject_reason").isNull()
     typed = (
-        f"IF(reject_reason IS NULL, try_cast({field.name} AS {field.spark_type}), NULL) "
-        f"AS {field.name}"
-        for field in CLAIM_FIELDS
+        f"try_cast(get(fields, {place}) AS {field.spark_type}) AS {field.name}"
+        for place, field in enumerate(CLAIM_FIELDS)
     )
-    return judged.selectExpr(
-        *(name for name in records.columns if name != "record_text"),
-        *typed,
-        "IF(reject_reason IS NULL, NULL, record_text) AS record_text",
-        "reject_reason",
+    origin = (name for name in records.columns if name != "record_text")
+    return (
+        _with_violations(records)
+        .withColumn("reject_reason", reason)
+        .withColumn("fields", F.when(is_accepted, F.col("fields")))
+        .withColumn("record_text", F.when(~is_accepted, F.col("record_text")))
+        .selectExpr(*typed, *origin, "record_text", "reject_reason")
     )
 
 
@@ -129,21 +100,3 @@ def accepted(checked: DataFrame) -> DataFrame:
 def rejected(checked: DataFrame) -> DataFrame:
     """The records with a reject reason, as they were sent."""
     return checked.where(F.col("reject_reason").isNotNull()).drop(*CLAIM_COLUMNS)
-
-
-def schema_violations(records: DataFrame) -> DataFrame:
-    """One row per offending field, or per record with the wrong number of fields."""
-    text_by_column = F.expr(f"map({', '.join(f'{name!r}, {name}' for name in CLAIM_COLUMNS)})")
-    column_name, problem = (F.substring_index("finding", ": ", side) for side in (1, -1))
-    return (
-        _judge_fields(records)
-        .withColumn("finding", F.explode(F.split("reject_reason", ", ")))
-        .select(
-            "file_name",
-            "record_no",
-            column_name.alias("column_name"),
-            "claim_id",
-            problem.alias("problem"),
-            text_by_column[column_name].alias("raw_value"),
-        )
-    )

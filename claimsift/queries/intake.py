@@ -28,9 +28,9 @@ def create_claims_table(
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input fields of uploaded records as text, with the null tokens turned into nulls."""
-    sent = read_table(spark, data_dir, "upload_records").where(~records.is_header())
-    fields = records.normalize_nulls(records.split_fields(sent).where("complete"))
-    return fields.select("record_id", *INPUT_COLUMNS)
+    split = records.split_fields(read_table(spark, data_dir, "upload_records"))
+    fields = (f"fields[{place}] AS {name}" for place, name in enumerate(INPUT_COLUMNS))
+    return split.where("complete").selectExpr("record_id", *fields)
 
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ class ChatEndpoint:
 
     ``key_variable`` names the environment variable that holds the access key on the executors,
     so that the key never becomes part of a plan or a log. Overload and network errors are retried
-    with growing pauses; any other error fails the call at once.
+    with growing pauses. If the server refuses a prompt as such, the refusal becomes the answer, so
+    that one oversized claim stays unscored instead of failing every batch. Other errors raise.
     """
 
     url: str
@@ -56,8 +57,13 @@ class ChatEndpoint:
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
         body = {"model": model_name, "messages": [{"role": "user", "content": prompt}]}
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                return json.load(response)["choices"][0]["message"]["content"]
+        except HTTPError as error:
+            if error.code not in (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE):
+                raise
+            return str(error)
 
 
 def _is_transient(error: OSError) -> bool:

@@ -17,7 +17,7 @@ def spark():
         # A zone with daylight saving time shows up code that leans on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

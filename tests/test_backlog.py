@@ -1,11 +1,13 @@
 """Working off the backlog. The model answers here are made up for the tests."""
 
 import json
+import os
 import re
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from claimsift.operators.models import LiveModel, LoggedModel
 from claimsift.operators.scoring import score_without_model, unscored
@@ -83,6 +85,20 @@ def test_a_failed_batch_leaves_no_trace_and_the_next_run_resumes(table_of, calls
     assert sorted(run.status for run in runs) == ["ERROR", "SUCCESS"]
 
 
+def test_a_lost_task_is_repeated_and_its_claims_are_committed_once(table_of):
+    good = answer()
+
+    def backend(_model_name, prompt):
+        if "C07" in prompt and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return good
+
+    table = table_of([*map(claim, IDS)])
+    summary = process_backlog(table, LiveModel(backend, "flaky", tasks=3), batch_size=None)
+    assert summary == RunSummary("SUCCESS", 25, 1, 0)
+    assert sorted(row.claim_id for row in table.batches().read_all().collect()) == IDS
+
+
 def test_a_result_goes_to_every_row_of_its_claim_but_needs_one_unscored_row(spark, table_of):
     old = claim("a", ai_fraud_score=0.9, ai_initial_notes="Old notes.")
     table = table_of([claim("a"), old, claim("twice"), claim("twice"), claim(None)])

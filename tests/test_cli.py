@@ -64,6 +64,11 @@ def test_an_empty_landing_folder_replaces_nothing(run, tmp_path, command):
     assert not (tmp_path / "data").exists()
 
 
+def test_a_query_takes_the_date_from_the_command_line(run, tmp_path):
+    data_dir = write_tables(tmp_path, claims=[claim(total_claim_amount_usd=6e4)])
+    assert " 365|" in run("query", data_dir, "high_value_pending", "--now", "2026-01-15")
+
+
 def test_queries_are_listed_with_their_purpose(run):
     assert "backlog_count              The number of claims that still wait" in run("queries")
 

@@ -31,8 +31,13 @@ def read_files(spark, folder, small_file_bytes) -> dict[str, list[str]]:
     return files
 
 
+def check(spark, texts: list[str]):
+    return check_records(frame(spark, "upload_records", upload(texts))).orderBy("record_no")
+
+
 def random_text(random: Random) -> str:
     pieces = ['"', '"', ",", "\n", "\n", "\r\n", "\r", " ", "\\", "#", "é", "word", "🚗"]
+    pieces += ["\0", "\ufeff", "\uffff"]
     return "".join(random.choices(pieces, k=random.randrange(1, 12)))
 
 
@@ -53,6 +58,7 @@ def test_records_survive_however_their_files_are_cut(
     files = {"a.csv": [record() for _ in range(150)], "b c+%41é.csv": [record() for _ in range(50)]}
     files["a.csv"][70] = 'longer,than a block,"' + "line\n" * 100 + '"'
     for name, records in files.items():
+        records.insert(0, "head")
         (tmp_path / name).write_bytes("".join(text + line_end for text in records).encode())
     assert read_files(spark, tmp_path, small_file_bytes) == files
 
@@ -87,8 +93,13 @@ def test_any_text_comes_back_as_it_was_written(spark):
     written = [{name: random_text(random) for name in names} for _ in range(1500)]
     styles = [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]
     texts = [csv_record(values, quoting=random.choice(styles)) for values in written]
-    checked = check_records(frame(spark, "upload_records", upload(texts)))
-    assert checked.orderBy("record_no").select(*written[0]).toArrow().to_pylist() == written
+    assert check(spark, texts).select(*names).toArrow().to_pylist() == written
+
+
+def test_records_with_other_field_counts_or_broken_quotes_are_rejected(spark):
+    texts = ["," * commas for commas in (0, 44, 46, 58, 60, 30_000)]
+    texts += ["," * 45 + '"cut off', "," * 46 + '"cut off', '"a"b' + "," * 45]
+    assert {row.reject_reason for row in check(spark, texts).collect()} == {"*: field_count"}
 
 
 def test_values_must_fit_their_columns(spark):
@@ -110,7 +121,7 @@ def test_values_must_fit_their_columns(spark):
         ("insured_zip", "00123", "00123"),
     ]
     texts = [csv_record({name: text}, CLAIM_COLUMNS) for name, text, _ in cases]
-    rows = sorted(check_records(frame(spark, "upload_records", upload(texts))).collect())
+    rows = check(spark, texts).collect()
     for (name, text, expected), row in zip(cases, rows, strict=True):
         if expected is BAD:
             assert row.reject_reason.startswith(f"{name}: "), text

@@ -139,6 +139,11 @@ def test_endpoint_retries_overload_and_network_errors(network):
     assert endpoint()("m", "hi") == "hello"
 
 
+def test_endpoint_passes_on_the_refusal_of_a_single_prompt(network):
+    network[0].append(status(413))
+    assert "413" in endpoint()("m", "hi")
+
+
 @pytest.mark.parametrize(("code", "attempts"), [(401, 1), (500, 3)])
 def test_endpoint_gives_up(network, code, attempts):
     network[0].extend(status(code) for _ in range(5))
