@@ -4,7 +4,7 @@ Nothing makes ``claim_id`` unique or present. A result goes to every row with it
 can be merged only if its id names exactly one unscored row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators.keyed import join_on
@@ -41,7 +41,7 @@ def next_batch(claims: DataFrame, batch_size: int | None = 10) -> DataFrame:
 
 
 def results_by_id(results: DataFrame) -> DataFrame:
-    """One row per id with its number of ``source_rows``. Only ids with one may be merged."""
+    """One row per id with its number of ``source_rows``."""
     return (
         results.groupBy("claim_id")
         .agg(F.count("*").alias("source_rows"), F.first(F.struct(*RESULT_COLUMNS)).alias("result"))
@@ -49,6 +49,11 @@ def results_by_id(results: DataFrame) -> DataFrame:
     )
 
 
+def unambiguous() -> Column:
+    """Whether a row of ``results_by_id`` may be merged."""
+    return F.col("source_rows") == 1
+
+
 def merge_results(claims: DataFrame, results: DataFrame) -> DataFrame:
     """The claims with ``results``, one per id, written over them, and the flag ``updated``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import sum_or_zero
-from claimsift.operators.merge import merge_results, next_batch, results_by_id
+from claimsift.operators.merge import merge_results, next_batch, results_by_id, unambiguous
 from claimsift.operators.models import REQUEST_COLUMNS, Model, attempt_scoring, with_request
 from claimsift.operators.scoring import unscored
 from claimsift.plans.claims_table import ClaimsTable
@@ -158,11 +158,10 @@ def merge_scores(results: DataFrame, table: ClaimsTable) -> MergeReport:
     An id with several results is ambiguous: it updates nothing and is listed in ``rejected_ids``.
     """
     by_id = materialize(results_by_id(results), "results")
-    ambiguous = F.col("source_rows") > 1
     rejected_ids = table.side_table("rejected_ids").commit(
-        by_id.where(ambiguous).select("claim_id", "source_rows")
+        by_id.where(~unambiguous()).select("claim_id", "source_rows")
     )
-    merged = table.replace(merge_results(table.read(), by_id.where(~ambiguous)))
+    merged = table.replace(merge_results(table.read(), by_id.where(unambiguous())))
     rows_updated = merged.where("updated").count()
     log.info("the merge updated %d rows", rows_updated)
     return MergeReport(merged, rows_updated, rejected_ids)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from claimsift.operators.dashboards import publish_views
 from claimsift.operators.keyed import join_on
-from claimsift.operators.merge import eligible, merge_results
+from claimsift.operators.merge import merge_results, results_by_id, unambiguous
 from claimsift.operators.quality import claim_key_audit
-from claimsift.operators.scoring import score_without_model
+from claimsift.operators.scoring import score_without_model, unscored
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.plans.intake import admit_records
 from claimsift.plans.review import write_review_sample
@@ -45,7 +45,8 @@ def with_backlog_scored(
     claims: DataFrame, cues: DataFrame, rulebook: Rulebook = STANDARD, now: datetime | None = None
 ) -> DataFrame:
     """All claims, the eligible part of the backlog being scored without a model."""
-    return merge_results(claims, score_without_model(eligible(claims), cues, rulebook, now))
+    results = results_by_id(score_without_model(unscored(claims), cues, rulebook, now))
+    return merge_results(claims, results.where(unambiguous()))
 
 
 def triage_files(

@@ -43,7 +43,7 @@ def merged_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows ``merge_scores`` would update, without writing anything."""
     claims = read_claims(spark, data_dir)
     results = merge.results_by_id(_results(claims, data_dir, RUN_TIME))
-    return merge.merged_row_count(claims, results.where(F.col("source_rows") == 1))
+    return merge.merged_row_count(claims, results.where(merge.unambiguous()))
 
 
 def merge_scores(

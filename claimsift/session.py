@@ -8,6 +8,7 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a very frequent key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where the changes to a partition fit in memory, a merge need not sort the wide claims rows.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams that never drop late rows keep more state than fits on the heap.

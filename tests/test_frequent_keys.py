@@ -67,11 +67,22 @@ def test_sorting_spreads_ties(skewed):
     assert largest_share(ordered.sort_spread(skewed, "key")) < 0.25
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_join_to_an_aggregate_splits_the_frequent_key(skewed, configure, how):
+@pytest.fixture
+def cluster_sized(configure):
+    """Limits so low that nothing is broadcast, and that the frequent keys count as skewed."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+
+
+def test_a_second_join_on_the_same_key_is_split_too(skewed, cluster_sized):
+    by_key = skewed.groupBy("key")
+    counted = join_on(skewed, by_key.count(), ["key"], "left")
+    assert largest_share(join_on(counted, by_key.max("id"), ["key"], "left")) < 0.15
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_join_to_an_aggregate_splits_the_frequent_key(skewed, cluster_sized, how):
     counts = skewed.groupBy("key").count()
     assert largest_share(skewed.join(counts, "key", how)) > 0.33
     assert largest_share(join_on(skewed, counts, ["key"], how)) < 0.15
