@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from claimsift.operators.dashboards import backlog_count, publish_views
 from claimsift.operators.models import LiveModel, LoggedModel
 from claimsift.operators.queue import claim_detail, find_claim
+from claimsift.operators.scoring import score_by_replies, unscored
 from claimsift.plans import backlog, intake, review, triage
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.queries import catalog
@@ -83,8 +84,17 @@ def _score_offline(args: Namespace) -> None:
     _report(total_processed=claims.where("updated").count(), remaining=remaining)
 
 
+def _score_replies(args: Namespace) -> None:
+    """Score the backlog in one pass, each claim from its first readable reply in the log."""
+    table = _table(args)
+    replies = _input(table, "model_replies")
+    results = score_by_replies(unscored(table.read()), replies, args.rulebook)
+    report = backlog.merge_scores(results, table)
+    _report(total_processed=report.rows_updated, ambiguous_ids=report.rejected_ids.count())
+
+
 def _score(args: Namespace) -> None:
-    """Score the backlog in committed batches, by a model endpoint or from the log of replies."""
+    """Score the backlog in committed batches, by a model endpoint or by replaying the log."""
     if bool(args.endpoint) != bool(args.model):
         raise SystemExit("--endpoint and --model go together")
     table = _table(args)
@@ -201,6 +211,7 @@ def _parser() -> ArgumentParser:
     command("load", _load, "data_dir", "landing_dir")
     command("upsert", _upsert, "data_dir", "landing_dir")
     score_offline = command("score-offline", _score_offline, "data_dir")
+    score_replies = command("score-replies", _score_replies, "data_dir")
     score = command("score", _score, "data_dir")
     score.add_argument("--endpoint", help="URL of a chat completions endpoint")
     score.add_argument("--model", help="the model to ask for at the endpoint")
@@ -208,7 +219,7 @@ def _parser() -> ArgumentParser:
     score.add_argument("--calls-in-flight", type=_positive, default=8, help="per task (default: 8)")
     score.add_argument("--batch-size", type=_positive, help="claims per batch (default: all)")
     score.add_argument("--max-batches", type=_positive, help="stop after so many batches")
-    for scorer in (whole_run, score_offline, score):
+    for scorer in (whole_run, score_offline, score_replies, score):
         scorer.add_argument(
             "--rulebook", type=_rulebook, default=STANDARD, help="JSON file of weights and limits"
         )

@@ -95,6 +95,10 @@ class LoggedModel:
         return join_on(requests, answers, ["claim_id"], "left")
 
     def narrowed_to(self, requests: DataFrame) -> Model:
+        """Copy out the replies still needed, unless scanning them all again is cheaper."""
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        if len(self.replies.inputFiles()) <= cores:
+            return self
         return LoggedModel(materialize(self._unused(requests), "replies"))
 
     def _unused(self, requests: DataFrame) -> DataFrame:

@@ -164,6 +164,16 @@ def triage_by_replies(
     return with_triage(join_on(flagged, verdicts, ["claim_id"]), rulebook)
 
 
+def score_by_replies(
+    claims: DataFrame,
+    replies: DataFrame,
+    rulebook: Rulebook = STANDARD,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Set all result columns of the given claims that have a readable reply in the log."""
+    return with_audit_trail(triage_by_replies(claims, replies, rulebook), rulebook, now)
+
+
 def model_disagreement(
     claims: DataFrame, replies: DataFrame, rulebook: Rulebook = STANDARD
 ) -> DataFrame:

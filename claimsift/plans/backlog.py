@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.numbers import sum_or_zero
 from claimsift.operators.merge import merge_results, next_batch, results_by_id, unambiguous
 from claimsift.operators.models import REQUEST_COLUMNS, Model, attempt_scoring, with_request
+from claimsift.operators.ordered import rank_all
 from claimsift.operators.scoring import unscored
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.rulebook import STANDARD, Rulebook
@@ -22,9 +23,6 @@ log = logging.getLogger(__name__)
 
 _QUEUED_COLUMNS = (*REQUEST_COLUMNS, "table_rows")
 
-# Once only retries are left, a model's log is cut down to their replies every so many batches.
-_NARROW_EVERY = 4
-
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -42,6 +40,35 @@ class RunSummary:
     message: str | None = None
 
 
+class _Queue:
+    """A run's requests, staged once and handed out in the order of their ids.
+
+    For batches of a limited size they are stored sorted and numbered, so that Parquet can skip
+    all but the next few.
+    """
+
+    def __init__(self, requests: DataFrame, batch_size: int | None) -> None:
+        self._staged = materialize(requests.select(*_QUEUED_COLUMNS), "backlog")
+        self._batch_size = batch_size
+        self._taken = 0
+        if batch_size is not None:
+            numbered = rank_all(self._staged, [F.col("claim_id")], "place")
+            self._staged = materialize(numbered, "numbered-backlog")
+
+    def first_batch(self) -> DataFrame:
+        return self._staged if self._batch_size is None else self._take(self._batch_size)
+
+    def batch_after(self, attempts: DataFrame, claims_scored: int) -> DataFrame:
+        """The failed attempts again, with a new request in place of each claim that was scored."""
+        retries = attempts.where(~F.col("parsed")).select(*_QUEUED_COLUMNS)
+        return retries if self._batch_size is None else retries.union(self._take(claims_scored))
+
+    def _take(self, size: int) -> DataFrame:
+        self._taken += size
+        wanted = F.col("place").between(self._taken - size + 1, self._taken)
+        return self._staged.where(wanted).drop("place")
+
+
 def process_backlog(
     table: ClaimsTable,
     model: Model,
@@ -58,9 +85,6 @@ def process_backlog(
     whose answer did not parse is asked again in the next batch. With ``batch_size=None`` the first
     batch takes the whole backlog, which is the setting for a large table. ``before_commit`` gets
     each batch's number and rows, and may raise to refuse it.
-
-    The table is read only at the start. After that a batch is the previous one's failures, topped
-    up with the next ids of the staged backlog.
     """
     if any(limit is not None and limit < 1 for limit in (batch_size, max_batches)):
         raise ValueError("batch_size and max_batches must be at least 1, or None for no limit")
@@ -71,11 +95,9 @@ def process_backlog(
 
     run_no = _last_run(batches) + 1
     waiting = next_batch(claims, batch_size * max_batches if batch_size and max_batches else None)
-    queue = _resume_requests(with_request(waiting, model, rulebook), batches)
-    queue = materialize(queue.orderBy("claim_id") if batch_size else queue, "backlog")
-
-    requests = queue.orderBy("claim_id").limit(batch_size) if batch_size else queue
-    processed, last_id = 0, ""
+    all_requests = _resume_requests(with_request(waiting, model, rulebook), batches)
+    queue = _Queue(all_requests, None if max_batches == 1 else batch_size)
+    requests, processed = queue.first_batch(), 0
     for batch_no in count(1):
         try:
             attempts = attempt_scoring(requests, model, rulebook, now).selectExpr(
@@ -96,12 +118,8 @@ def process_backlog(
         if remaining == 0 or tally.claims_scored == 0 or batch_no == max_batches:
             return _record(table, RunSummary("SUCCESS", processed, batch_no, remaining))
 
-        requests = written.where(~F.col("parsed")).select(*_QUEUED_COLUMNS)
-        if batch_size:
-            last_id = max(last_id, tally.last_id)
-            fresh = queue.where(F.col("claim_id") > last_id).orderBy("claim_id")
-            requests = requests.unionByName(fresh.limit(tally.claims_scored))
-        elif batch_no % _NARROW_EVERY == 1:
+        requests = queue.batch_after(written, tally.claims_scored)
+        if batch_size is None:
             model = model.narrowed_to(requests)
 
 
@@ -128,18 +146,17 @@ def _last_run(batches: CommittedTable) -> int:
 
 def _resume_requests(requests: DataFrame, batches: CommittedTable) -> DataFrame:
     """The requests, each set to go on after the attempts that earlier runs stored."""
-    if batches.numbers():
-        failures = batches.read_all().where(~F.col("parsed"))
-        used = failures.groupBy("claim_id").agg(F.max("last_reply_id").alias("last_reply_id"))
-        requests = requests.drop("last_reply_id").join(used, "claim_id", "left")
-    return requests.select(*_QUEUED_COLUMNS)
+    if not batches.numbers():
+        return requests
+    failures = batches.read_all().where(~F.col("parsed"))
+    used = failures.groupBy("claim_id").agg(F.max("last_reply_id").alias("last_reply_id"))
+    return requests.drop("last_reply_id").join(used, "claim_id", "left")
 
 
 def _tally(attempts: DataFrame) -> Row:
     return attempts.agg(
         F.count_if("parsed").alias("claims_scored"),
         sum_or_zero(F.when(F.col("parsed"), F.col("table_rows"))).alias("rows_updated"),
-        F.max("claim_id").alias("last_id"),
     ).first()
 
 

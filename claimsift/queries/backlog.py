@@ -19,8 +19,7 @@ def _logged_model(spark: SparkSession, data_dir: str) -> LoggedModel:
 
 def _results(claims: DataFrame, data_dir: str, now: datetime) -> DataFrame:
     replies = read_table(claims.sparkSession, data_dir, "model_replies")
-    triaged = scoring.triage_by_replies(scoring.unscored(claims), replies)
-    return scoring.with_audit_trail(triaged, now=now)
+    return scoring.score_by_replies(scoring.unscored(claims), replies, now=now)
 
 
 def _raise_on_error(summary: backlog.RunSummary) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimsift.sources.filesystem import depth_of
+from claimsift.sources.scratch import materialize
 
 SMALL_FILE_BYTES = 32 * 2**20
 
@@ -25,6 +26,7 @@ MAX_RECORD_LINES = 20_000
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
 _COMPRESSION_RATIO = 16
 
+# A record is plain text and quoted text up to a line end; only quoted text may span lines.
 _STRAY = r'"(?<=[^",\n]")(?=[^",\r\n])'
 _ANCHOR = r'[^"\n]*"[^",\r\n]'
 _PLAIN = rf'[^"\n]+|{_STRAY}'
@@ -58,8 +60,7 @@ def read_records(
     records = _cut_files(read(is_small, wholetext=True))
     lines = read(~is_small, lineSep="\n")
     if not lines.isEmpty():
-        lines = _scan_blocks(lines)
-        records = records.unionByName(_join_lines(_number_records(lines, _block_starts(lines))))
+        records = records.unionByName(_cut_blocks(lines))
 
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -84,6 +85,21 @@ def _cut_files(files: DataFrame) -> DataFrame:
     return records.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
 
 
+def _cut_blocks(lines: DataFrame) -> DataFrame:
+    """From one row per line to one row per record."""
+    # Writing the lines fixes their blocks. A second scan might split the files elsewhere, because
+    # the split size depends on how many executors there are at that moment.
+    scanned = materialize(_scan_blocks(lines), "lines")
+    supposed_wrongly = F.col("starts_inside") & ~F.col("settled")
+    numbered = scanned.join(_block_starts(scanned), _BLOCK).withColumns(
+        {
+            "record_no": F.col("records_before") + _starts_in_block(),
+            "whole": (F.col("continues") == supposed_wrongly) & (F.col("quotes") % 2 == 0),
+        }
+    )
+    return _join_lines(numbered)
+
+
 def _so_far(partition: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
@@ -99,6 +115,7 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
     """Tell whether each line ``continues`` a record, supposing that its block starts with one.
 
     From the block's first anchor on, lines are ``settled``: they do not depend on the supposition.
+    The records started so far are counted both under the supposition and under its opposite.
     """
     marks = {
         "line": F.monotonically_increasing_id(),
@@ -106,45 +123,41 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
         "anchor": F.col("text").rlike(rf"\A{_ANCHOR}"),
     }
     so_far = _so_far(_BLOCK, "line")
-    counts = {"open_quotes": _quotes_since_anchor(so_far), "settled": F.max("anchor").over(so_far)}
-    continues = (F.col("open_quotes") - F.col("quotes")) % 2 == 1
-    return lines.withColumns(marks).withColumns(counts).withColumn("continues", continues)
+    state = {"open_quotes": _quotes_since_anchor(so_far), "settled": F.max("anchor").over(so_far)}
+    starts = {
+        "starts_if_outside": F.count_if(~F.col("continues")).over(so_far),
+        "starts_if_inside": F.count_if(F.col("continues") != F.col("settled")).over(so_far),
+    }
+    return (
+        lines.withColumns(marks)
+        .withColumns(state)
+        .withColumn("continues", (F.col("open_quotes") - F.col("quotes")) % 2 == 1)
+        .withColumns(starts)
+    )
+
+
+def _starts_in_block() -> Column:
+    inside, outside = F.col("starts_if_inside"), F.col("starts_if_outside")
+    return F.when(F.col("starts_inside"), inside).otherwise(outside)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """Per block: whether it starts inside a quoted field, and how many records start before it."""
-    settled, continues = F.col("settled"), F.col("continues")
     blocks = lines.groupBy(_BLOCK).agg(
         F.max("anchor").alias("anchor"),
         F.max_by("open_quotes", "line").alias("quotes"),
-        F.count_if(~continues).alias("starts_if_outside"),
-        F.count_if(continues != settled).alias("starts_if_inside"),
+        *(F.max(name).alias(name) for name in ("starts_if_outside", "starts_if_inside")),
     )
     so_far = _so_far(["path"], "block")
     in_file = Window.partitionBy("path").orderBy("block")
-    starts = F.when(F.col("starts_inside"), F.col("starts_if_inside")).otherwise(
-        F.col("starts_if_outside")
-    )
     return (
         blocks.withColumn("ends_inside", _quotes_since_anchor(so_far) % 2 == 1)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
-        .withColumn("records_before", F.sum(starts).over(so_far) - starts)
+        .withColumn("records_before", F.sum(_starts_in_block()).over(so_far) - _starts_in_block())
         .select(*_BLOCK, "starts_inside", "records_before")
     )
 
 
-def _number_records(lines: DataFrame, block_starts: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, and mark the lines that are a ``whole`` record."""
-    supposed_wrongly = F.col("starts_inside") & ~F.col("settled")
-    starts = F.col("continues") == supposed_wrongly
-    return lines.join(block_starts, _BLOCK).withColumns(
-        {
-            "record_no": F.col("records_before") + F.count_if(starts).over(_so_far(_BLOCK, "line")),
-            "whole": starts & (F.col("quotes") % 2 == 0),
-        }
-    )
-
-
 def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record. Only the lines of multi-line records are shuffled again."""
     record = ["path", "record_no"]

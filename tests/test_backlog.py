@@ -5,6 +5,8 @@ import os
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import count
+from random import Random
 
 import pytest
 from pyspark import TaskContext
@@ -14,7 +16,8 @@ from claimsift.operators.scoring import score_without_model, unscored
 from claimsift.plans.backlog import RunSummary, merge_scores, process_backlog, process_batch
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.schema import CLAIM_COLUMNS, RESULT_COLUMNS
-from tests.tables import CUES, NOON, answer, claim, frame, reply
+from claimsift.sources.tables import read_table
+from tests.tables import CUES, NOON, add_file, answer, claim, columns, frame, reply
 
 IDS = [f"C{number:02d}" for number in range(25)]
 
@@ -124,6 +127,41 @@ def test_batch_size_and_restarts_do_not_change_the_table(spark, table_of):
     assert sorted(stepwise.read().collect()) == sorted(at_once.read().collect())
 
 
+def test_limited_batches_take_the_claims_that_a_plain_loop_takes(spark, table_of):
+    random = Random(3)
+    failures = {claim_id: random.choice([0, 0, 1, 2]) for claim_id in IDS}
+    model = logged(spark, *((key, ["?"] * times + [answer()]) for key, times in failures.items()))
+    table = table_of([*map(claim, reversed(IDS))])
+    summary = process_backlog(table, model, batch_size=12)
+
+    expected = []
+    for batch_no in count(1):
+        waiting = len(failures)
+        for claim_id in sorted(failures)[:12]:
+            expected.append((batch_no, claim_id, failures[claim_id] == 0))
+            failures[claim_id] -= 1
+        failures = {claim_id: left for claim_id, left in failures.items() if left >= 0}
+        if len(failures) in (0, waiting):
+            break
+    attempts = table.batches().read_all().select("batch_no", "claim_id", "parsed")
+    assert sorted(attempts.collect()) == expected
+    assert summary == RunSummary("SUCCESS", len(IDS) - len(failures), batch_no, len(failures))
+
+
+def test_retries_are_answered_from_a_narrowed_copy_of_a_large_log(spark, table_of, tmp_path):
+    texts = ["?", "?", answer(True), answer()]
+    replies = [reply(number, "slow", text) for number, text in enumerate(texts)]
+    for place in range(spark.sparkContext.defaultParallelism + 1):
+        add_file(tmp_path, "model_replies", [*replies, reply(100 + place, "quick", answer())])
+    model = LoggedModel(read_table(spark, str(tmp_path), "model_replies"))
+    retry = columns(spark, claim_id=["slow"], last_reply_id=[1])
+    narrowed = model.narrowed_to(retry)
+    assert {row.reply_id for row in narrowed.replies.collect()} == {2, 3}
+    assert narrowed.answer(retry).collect() == model.answer(retry).collect()
+    summary = process_backlog(table_of([claim("slow"), claim("quick")]), model, batch_size=None)
+    assert summary == RunSummary("SUCCESS", 1, 2, 1)
+
+
 def test_replacing_the_table_forgets_earlier_batches(spark, table_of):
     table = table_of([claim()])
     process_batch(table, logged(spark, ("C1", [answer()])))

@@ -44,6 +44,13 @@ def test_a_claim_from_upload_to_decision(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "kpis")).collect() == [(3, 0, 0, 3)]
 
 
+def test_scoring_from_the_log_skips_unreadable_replies(run, tmp_path):
+    replies = [reply(1, "a", "?"), reply(2, "a", answer()), reply(3, "twice", answer())]
+    claims = [claim("a"), claim("twice"), claim("twice")]
+    data_dir = write_tables(tmp_path, claims=claims, model_replies=replies)
+    assert json.loads(run("score-replies", data_dir)) == {"total_processed": 1, "ambiguous_ids": 1}
+
+
 def test_triage_with_a_rulebook_from_a_file(run, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "data", narrative_cues=CUES)
     write_csv(tmp_path / "landing" / "a.csv", [claim("a")])

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from claimsift.operators.models import LiveModel
 from claimsift.plans.backlog import merge_scores
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.queries import streams, streams_sql
@@ -14,6 +15,7 @@ from claimsift.schema import CLAIM_COLUMNS
 from claimsift.sources.commits import CommittedTable
 from claimsift.sources.tables import stream_table
 from claimsift.streaming import drain
+from claimsift.streaming.claims import score_arrivals
 from claimsift.streaming.decisions import match_openings, refusal_table
 from claimsift.streaming.replies import failure_table, monitor_failures
 from tests.awkward import awkward_tables
@@ -41,6 +43,14 @@ STREAMED_TABLES = {
 }
 
 
+def crash_before_acknowledging(folder: Path) -> None:
+    """Leave a stream's checkpoint as if it had died just after writing its first batch."""
+    acknowledgements = list(folder.glob("**/commits/*"))
+    assert acknowledgements
+    for file in acknowledgements:
+        file.unlink()
+
+
 def run_with_interruptions(spark, name: str, folder: Path):
     """Deliver half of the input, crash before its batch is acknowledged, then deliver the rest."""
     tables, query = awkward_tables(), getattr(streams, name)
@@ -52,10 +62,7 @@ def run_with_interruptions(spark, name: str, folder: Path):
     deliver(0)
     data_dir = write_tables(folder, **tables)
     query(spark, data_dir, str(folder / "out"))
-    acknowledgements = list(folder.glob("out/checkpoints/*/commits/*"))
-    assert acknowledgements
-    for file in acknowledgements:
-        file.unlink()
+    crash_before_acknowledging(folder)
     deliver(1)
     query(spark, data_dir, str(folder / "out"))
     return query(spark, data_dir, str(folder / "out")).toArrow()
@@ -103,6 +110,23 @@ def test_a_limit_on_lateness_ignores_only_what_is_later_than_that(spark, tmp_pat
     assert [window.reply_count for window in windows] == [1] * 12
 
 
+def test_a_committed_batch_is_not_sent_to_a_live_model_again(spark, tmp_path):
+    calls, good = tmp_path / "calls", answer()
+
+    def backend(_model_name, _prompt):
+        with calls.open("a") as log:
+            log.write("call\n")
+        return good
+
+    data_dir = write_tables(tmp_path, claims=[claim("a"), claim("b")])
+    results = CommittedTable(spark, f"{data_dir}/results")
+    job = score_arrivals(stream_table(spark, data_dir, "claims"), LiveModel(backend, "m"), results)
+    drain(job, f"{data_dir}/checkpoint")
+    crash_before_acknowledging(tmp_path)
+    drain(job, f"{data_dir}/checkpoint")
+    assert results.read_all().where("parsed").count() == len(calls.read_text().split()) == 2
+
+
 def test_streamed_scores_can_be_merged_and_leave_the_rest_in_the_backlog(spark, tmp_path):
     replies = [reply(1, "a", answer()), reply(2, "b", "?")]
     data_dir = write_tables(tmp_path, claims=[claim("a"), claim("b")], model_replies=replies)
