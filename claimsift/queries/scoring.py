@@ -29,9 +29,12 @@ def _triaged_by_cues(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.triage_by_cues(unprocessed_claims(spark, data_dir), cues)
 
 
-def _triaged_by_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    replies = read_table(spark, data_dir, "model_replies")
-    return scoring.triage_by_replies(unprocessed_claims(spark, data_dir), replies)
+def _triaged_by_replies(spark: SparkSession, data_dir: str, *texts: str) -> DataFrame:
+    return scoring.triage_by_replies(
+        unprocessed_claims(spark, data_dir),
+        read_table(spark, data_dir, "model_replies"),
+        reply_columns=("narrative_inconsistent", *texts),
+    )
 
 
 def rule_police_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,15 +129,15 @@ def recommended_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the backlog claims that the model has answered readably, each from its first answer."""
-    return _triaged_by_replies(spark, data_dir).select(
+    texts = ("ai_initial_notes", "ai_recommended_action")
+    return _triaged_by_replies(spark, data_dir, *texts).select(
         "claim_id",
         AMOUNT,
         "narrative_inconsistent",
         SCORE,
         TIER,
         "processing_status",
-        "ai_initial_notes",
-        "ai_recommended_action",
+        *texts,
         "ai_model_used",
     )
 
