@@ -1,41 +1,26 @@
 """Notes and recommended actions written from templates, for scoring without a model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimsift.functions.text import choose, dollars, first_sentence, glue
-from claimsift.rulebook import CRITICAL, HIGH, LOW, MEDIUM
+from claimsift.rulebook import MISSING, Action
 from claimsift.schema import AMOUNT
 
-MISSING = "<missing documents>"
-
-# The wording of the recommended action for each tier: its opening, which the list of submitted
-# documents follows, then its ending for a complete file and for one that lacks key documents.
-_SCHEDULE = "Schedule adjuster review call with claimant."
-_ESCALATE = "Escalate to senior adjuster. Do not process until fully reviewed."
-_SUSPEND = "Flag for Special Investigations Unit immediately. Suspend all claim processing."
-ACTION_WORDING = {
-    LOW: (
-        "Claim looks good for processing.",
-        "All key documents are present. Recommend approval subject to adjuster review.",
-        f"However the following documents are missing: {MISSING}. "
-        "Request from claimant before approving.",
-    ),
-    MEDIUM: ("Additional review needed.", _SCHEDULE, f"Missing documents: {MISSING}. {_SCHEDULE}"),
-    HIGH: ("Escalation required.", _ESCALATE, f"Missing documents: {MISSING}. {_ESCALATE}"),
-    CRITICAL: ("Fraud suspected.", _SUSPEND, _SUSPEND),
-}
-
 
-def recommended_action(tier: Column, submitted: Column, missing: Column) -> Column:
+def recommended_action(
+    tier: Column, submitted: Column, missing: Column, actions: Sequence[Action]
+) -> Column:
     """The tier's action, given the documents as text. ``missing`` is '' for a complete file."""
 
-    def fill(opening: str, if_complete: str, if_incomplete: str) -> Column:
-        gaps = F.replace(F.lit(if_incomplete), F.lit(MISSING), missing)
-        ending = F.when(missing == "", if_complete).otherwise(gaps)
-        return glue(f"{opening} Documents submitted: ", submitted, ". ", ending)
+    def fill(action: Action) -> Column:
+        gaps = F.replace(F.lit(action.if_incomplete), F.lit(MISSING), missing)
+        ending = F.when(missing == "", action.if_complete).otherwise(gaps)
+        return glue(f"{action.opening} Documents submitted: ", submitted, ". ", ending)
 
-    return choose(tier, {name: fill(*wording) for name, wording in ACTION_WORDING.items()})
+    return choose(tier, {action.tier: fill(action) for action in actions})
 
 
 def note_parts() -> dict[str, Column]:

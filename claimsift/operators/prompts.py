@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.text import glue, plain_amount
-from claimsift.functions.wording import ACTION_WORDING
 from claimsift.operators.documents import with_documents
 from claimsift.operators.scoring import with_column_rules
 from claimsift.rulebook import (
     COLUMN_RULE_FLAGS,
     CRITICAL,
     HIGH,
-    KEY_DOCUMENTS,
     LOW,
     MEDIUM,
     RULE_LABELS,
@@ -80,9 +78,9 @@ def _rule_results(rulebook: Rulebook) -> Column:
 
 def _tasks(rulebook: Rulebook) -> str:
     actions = "\n".join(
-        f'   - {tier}: open with "{opening}"; close with "{if_complete}" if the file is '
-        f'complete, and with "{if_incomplete}" if it is not.'
-        for tier, (opening, if_complete, if_incomplete) in ACTION_WORDING.items()
+        f'   - {action.tier}: open with "{action.opening}"; close with "{action.if_complete}" '
+        f'if the file is complete, and with "{action.if_incomplete}" if it is not.'
+        for action in rulebook.actions
     )
     return (
         "Do five things.\n"
@@ -98,7 +96,7 @@ def _tasks(rulebook: Rulebook) -> str:
         "4. Summary. In three or four sentences, give the type, severity and amount of the claim "
         "and whatever stands out in its texts. State nothing that is not written above.\n"
         '5. Action. Use the wording for the tier, with "Documents submitted: <documents>." in the '
-        f"middle. A complete file has {', '.join(KEY_DOCUMENTS)}.\n"
+        f"middle. A complete file has {', '.join(rulebook.key_documents)}.\n"
         f"{actions}\n\n"
         "Your whole answer is one JSON object with these members:\n"
         f"{json.dumps(_REPLY_FORMAT)}"
@@ -123,5 +121,5 @@ def with_prompt(claims: DataFrame, rulebook: Rulebook = STANDARD) -> DataFrame:
         glue("Five fraud rules have been checked already.\n", _rule_results(rulebook)),
         F.lit(_tasks(rulebook)),
     )
-    prepared = with_documents(with_column_rules(claims, rulebook))
+    prepared = with_documents(with_column_rules(claims, rulebook), rulebook.key_documents)
     return prepared.withColumns(parts).withColumn("prompt", prompt)

@@ -127,10 +127,13 @@ def with_initial_notes(claims: DataFrame) -> DataFrame:
     return parts.withColumn("ai_initial_notes", wording.initial_notes())
 
 
-def with_recommended_action(triaged: DataFrame) -> DataFrame:
-    """Set the recommended action from the tier's template and the claim's documents."""
-    action = wording.recommended_action(F.col(TIER), F.col("docs_list"), F.col("missing_docs"))
-    return with_documents(triaged).withColumn("ai_recommended_action", action)
+def with_recommended_action(triaged: DataFrame, rulebook: Rulebook = STANDARD) -> DataFrame:
+    """Set the recommended action from the tier's wording and the claim's documents."""
+    action = wording.recommended_action(
+        F.col(TIER), F.col("docs_list"), F.col("missing_docs"), rulebook.actions
+    )
+    documented = with_documents(triaged, rulebook.key_documents)
+    return documented.withColumn("ai_recommended_action", action)
 
 
 def triage_by_cues(claims: DataFrame, cues: DataFrame, rulebook: Rulebook = STANDARD) -> DataFrame:
@@ -143,8 +146,8 @@ def score_without_model(
     claims: DataFrame, cues: DataFrame, rulebook: Rulebook = STANDARD, now: datetime | None = None
 ) -> DataFrame:
     """Set all result columns of every given claim from cue phrases and templates."""
-    worded = with_recommended_action(with_initial_notes(triage_by_cues(claims, cues, rulebook)))
-    return with_audit_trail(worded, rulebook, now)
+    noted = with_initial_notes(triage_by_cues(claims, cues, rulebook))
+    return with_audit_trail(with_recommended_action(noted, rulebook), rulebook, now)
 
 
 def triage_by_replies(

@@ -1,6 +1,7 @@
 """The scoring queries, restated for DuckDB."""
 
-from claimsift.functions.wording import ACTION_WORDING, MISSING
+from dataclasses import astuple
+
 from claimsift.operators.scoring import NO_MODEL, SCORING_INPUTS
 from claimsift.queries.shared_sql import (
     BACKLOG,
@@ -15,7 +16,7 @@ from claimsift.queries.shared_sql import (
     stripped,
     tier,
 )
-from claimsift.rulebook import RULE_LABELS
+from claimsift.rulebook import MISSING, RULE_LABELS, STANDARD_ACTIONS
 
 _FLAGGED = flagged(BACKLOG)
 _TRIAGED = f"(FROM {BY_CUES} WHERE ai_fraud_score IS NULL)"
@@ -95,7 +96,7 @@ INITIAL_NOTES = f"""
         ) AS ai_initial_notes
     FROM {BACKLOG}"""
 
-_WORDING = ", ".join(str((name, *pieces)) for name, pieces in ACTION_WORDING.items())
+_WORDING = ", ".join(str(astuple(action)) for action in STANDARD_ACTIONS)
 
 RECOMMENDED_ACTION = f"""
     SELECT claim_id, new_tier AS ai_triage_category,

@@ -65,10 +65,54 @@ INCIDENT_TYPES = (
     "Weather Damage",
 )
 
+# Stands for the list of missing documents in the wording of an action.
+MISSING = "<missing documents>"
+
+
+@dataclass(frozen=True)
+class Action:
+    """A tier's recommended action: the opening, then the submitted documents, then an ending."""
+
+    tier: str
+    opening: str
+    if_complete: str
+    if_incomplete: str
+
+
+# The standard wording of the recommended action for each tier.
+STANDARD_ACTIONS = (
+    Action(
+        LOW,
+        "Claim looks good for processing.",
+        "All key documents are present. Recommend approval subject to adjuster review.",
+        f"However the following documents are missing: {MISSING}. "
+        "Request from claimant before approving.",
+    ),
+    Action(
+        MEDIUM,
+        "Additional review needed.",
+        "Schedule adjuster review call with claimant.",
+        f"Missing documents: {MISSING}. Schedule adjuster review call with claimant.",
+    ),
+    Action(
+        HIGH,
+        "Escalation required.",
+        "Escalate to senior adjuster. Do not process until fully reviewed.",
+        f"Missing documents: {MISSING}. "
+        "Escalate to senior adjuster. Do not process until fully reviewed.",
+    ),
+    Action(
+        CRITICAL,
+        "Fraud suspected.",
+        "Flag for Special Investigations Unit immediately. Suspend all claim processing.",
+        "Flag for Special Investigations Unit immediately. Suspend all claim processing.",
+    ),
+)
+
 
 @dataclass(frozen=True)
 class Rulebook:
-    """Weights and limits for scoring. ``version`` is stamped on every claim scored with them.
+    """The settings of scoring. ``version`` is stamped on every claim scored with them.
 
     Weights and score cuts are decimals, so that a sum of weights lands exactly on a cut.
     """
@@ -80,6 +124,8 @@ class Rulebook:
     high_amount: float = 70000.0
     medium_amount: float = 25000.0
     odd_hours: tuple[int, int] = (0, 5)
+    key_documents: tuple[str, ...] = KEY_DOCUMENTS
+    actions: tuple[Action, ...] = STANDARD_ACTIONS
     version: str = "v1.0"
 
     def __post_init__(self) -> None:
@@ -87,6 +133,8 @@ class Rulebook:
             raise ValueError(f"expected {len(RULE_FLAGS)} weights, got {len(self.weights)}")
         if min(self.weights) < 0:
             raise ValueError("weights must not be negative: a fired rule never lowers the score")
+        if sorted(action.tier for action in self.actions) != sorted(TIERS):
+            raise ValueError(f"expected one action for each of {', '.join(TIERS)}")
 
     @classmethod
     def from_json(cls, text: str) -> "Rulebook":
@@ -94,10 +142,12 @@ class Rulebook:
         changes = json.loads(text, parse_float=Decimal)
         if changes.get("version", cls.version) == cls.version:
             raise ValueError(f"a changed rulebook needs a version other than {cls.version}")
-        for key in changes.keys() & {"weights", "odd_hours"}:
+        for key in changes.keys() & {"weights", "odd_hours", "key_documents"}:
             changes[key] = tuple(changes[key])
         for key in changes.keys() & {"high_amount", "medium_amount"}:
             changes[key] = float(changes[key])
+        if "actions" in changes:
+            changes["actions"] = tuple(Action(**action) for action in changes["actions"])
         return cls(**changes)
 
 

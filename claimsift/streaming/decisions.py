@@ -32,9 +32,10 @@ def track_decisions(submissions: DataFrame, claims: DataFrame, out_dir: str) ->
     claim_ids = materialize(claims.select("claim_id").distinct(), "claim-ids")
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        refused.commit(refused_decisions(arrived, claim_ids), batch_id)
-        latest = decisions_in_force(arrived)
-        in_force.upsert(latest.join(claim_ids, "claim_id", "left_semi"), batch_id)
+        # Cutting the ids down to the batch's own first spares a small batch from shuffling all.
+        known = claim_ids.join(arrived.select("claim_id").distinct(), "claim_id", "left_semi")
+        refused.commit(refused_decisions(arrived, known), batch_id)
+        in_force.upsert(decisions_in_force(arrived).join(known, "claim_id"), batch_id)
 
     return submissions.writeStream.foreachBatch(update)
 

@@ -41,11 +41,12 @@ def score_replies(
     waiting = materialize(flagged.select("claim_id", AMOUNT, *COLUMN_RULE_FLAGS), "waiting")
 
     def rescore(arrived: DataFrame, batch_id: int) -> None:
-        seen.upsert(arrived, batch_id)
-        history = seen.versions()
-        mentioned = history.where(F.col("batch_id") == batch_id).select("claim_id").distinct()
-        verdicts = _first_verdicts(join_on(history, mentioned, ["claim_id"], "left_semi"))
-        triaged = with_triage(waiting.join(verdicts, "claim_id"), rulebook)
+        # Cutting the large tables down to the batch's claims first spares a small batch from
+        # shuffling them.
+        mentioned = seen.upsert(arrived, batch_id).select("claim_id").distinct()
+        verdicts = _first_verdicts(join_on(seen.versions(), mentioned, ["claim_id"], "left_semi"))
+        concerned = waiting.join(mentioned, "claim_id", "left_semi")
+        triaged = with_triage(concerned.join(verdicts, "claim_id"), rulebook)
         results = with_audit_trail(triaged, rulebook, now)
         scores.upsert(
             results.select("claim_id", "reply_id", *RESULT_COLUMNS, "failed_before"), batch_id

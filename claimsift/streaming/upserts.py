@@ -33,14 +33,14 @@ class UpsertTable:
         self.fold_every = fold_every
         self._folds = CommittedTable(spark, f"{path}/folds")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Commit a batch's rows."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Commit a batch's rows, and return what was stored of them."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         changes = self._changes()
         if len(changes.numbers()) + 1 < self.fold_every:
-            changes.commit(rows, batch_id)
-        else:
-            self._folds.commit(self._winners(self.versions(rows)))
+            return changes.commit(rows, batch_id)
+        folded = self._folds.commit(self._winners(self.versions(rows)))
+        return folded.where(F.col("batch_id") == batch_id)
 
     def read(self) -> DataFrame:
         """The current row of each key."""

@@ -7,7 +7,7 @@ import pytest
 
 from claimsift.operators.narrative import with_narrative_check
 from claimsift.operators.scoring import NO_MODEL, score_without_model, triage_by_cues
-from claimsift.rulebook import CRITICAL, HIGH, KEY_DOCUMENTS, LOW, MEDIUM, TIERS, Rulebook
+from claimsift.rulebook import CRITICAL, HIGH, KEY_DOCUMENTS, LOW, MEDIUM, MISSING, TIERS, Rulebook
 from claimsift.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.tables import CUES, NOON, claim, frame
@@ -104,10 +104,20 @@ def test_another_rulebook_changes_flags_cap_and_stamp(spark):
     assert (rows["two"].ai_fraud_score, rows["two"].ai_prompt_version) == (1.0, "v2")
 
 
-@pytest.mark.parametrize("weights", [(Decimal(1),) * 5, (Decimal(-1),) * 6])
-def test_unusable_weights_are_refused(weights):
+def test_checklist_and_wording_can_be_read_from_json(spark):
+    wording = {"opening": "Hi.", "if_complete": "Done.", "if_incomplete": f"Get {MISSING}."}
+    actions = [{"tier": tier, **wording} for tier in TIERS]
+    settings = json.dumps({"version": "v2", "key_documents": ["a", "b"], "actions": actions})
+    row = score(spark, [claim(submitted_docs='["a"]')], rulebook=Rulebook.from_json(settings))["C1"]
+    assert row.ai_recommended_action == "Hi. Documents submitted: a. Get b."
+
+
+@pytest.mark.parametrize(
+    "changes", [{"weights": (Decimal(1),) * 5}, {"weights": (Decimal(-1),) * 6}, {"actions": ()}]
+)
+def test_an_unusable_rulebook_is_refused(changes):
     with pytest.raises(ValueError):
-        Rulebook(weights)
+        Rulebook(**changes)
 
 
 def test_recommended_actions_name_the_documents(spark):
