@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from claimsift.functions import rules
 from claimsift.functions.numbers import TOLERANCE, sum_or_zero
+from claimsift.functions.search import leading_count
 from claimsift.functions.times import month_of
 from claimsift.operators.scoring import scored, triage_by_cues
 from claimsift.rulebook import CRITICAL, HIGH, RULE_FLAGS, STANDARD, Rulebook
@@ -134,10 +135,13 @@ def _scenario_pages(scenarios: DataFrame, size: int) -> Iterator[list[Row]]:
 def _page_impact(triaged: DataFrame, page: Sequence[Row], page_type: ArrayType) -> DataFrame:
     # Amounts that lie on the same side of every limit behave alike, so any one can stand for all.
     amount = F.col(AMOUNT)
-    passed = [amount > limit for limit in {row.high_amount for row in page}]
-    passed += [amount >= limit for limit in {row.medium_amount for row in page}]
+    high = sorted({row.high_amount for row in page} or [0.0])
+    medium = sorted({row.medium_amount for row in page} or [0.0])
     alike = triaged.groupBy(
-        F.col(TIER).alias("current_tier"), *RULE_FLAGS, F.array(*passed).alias("limits_passed")
+        F.col(TIER).alias("current_tier"),
+        *RULE_FLAGS,
+        leading_count(F.lit(high), len(high), lambda limit: amount > limit).alias("above"),
+        leading_count(F.lit(medium), len(medium), lambda limit: amount >= limit).alias("reached"),
     ).agg(
         F.count("*").alias("claims"),
         F.count_if(rules.reported_fraud()).alias("frauds"),

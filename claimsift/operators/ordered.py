@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimsift.functions.search import leading_count
 from claimsift.operators.keyed import join_on
 from claimsift.sources.scratch import materialize
 
@@ -24,7 +25,11 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _slice(keyed: DataFrame) -> tuple[DataFrame, Column]:
-    """Add ``_slice``, the number of cuts below the column ``_key``; also return the cuts."""
+    """Add ``_slice``, the number of cuts below the column ``_key``; also return the cuts.
+
+    There are about ``MAX_SLICES`` at most. A frequent key is among them several times, which
+    only leaves some slices empty.
+    """
     total = keyed.count()
     parallelism = keyed.sparkSession.sparkContext.defaultParallelism
     slices = min(max(total // ROWS_PER_SLICE, 2 * parallelism), MAX_SLICES)
@@ -33,15 +38,11 @@ def _slice(keyed: DataFrame) -> tuple[DataFrame, Column]:
     spaced = F.filter(
         F.sort_array(F.collect_list("_key")), lambda _, place: place % _SAMPLES_PER_SLICE == 0
     )
-    chosen = sample.agg(F.array_distinct(spaced).alias("cuts"))
+    chosen = sample.agg(spaced.alias("cuts"))
     text, count = chosen.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
     cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType, _EXACT_TIMES))
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) < F.col("_key"), below + step).otherwise(below)
-
-    halving_steps = F.lit([2**power for power in reversed(range(count.bit_length() or 1))])
-    return keyed.withColumn("_slice", F.aggregate(halving_steps, F.lit(0), advance)), cuts
+    below = leading_count(cuts, count, lambda cut: cut < F.col("_key"))
+    return keyed.withColumn("_slice", below), cuts
 
 
 def sort_spread(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.tables import write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up code that leans on the session's zone.
@@ -19,6 +20,8 @@ def spark():
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    # PySpark prepares for foreachBatch on first use, and not safely from several threads at once.
+    session.readStream.format("rate").load().writeStream.foreachBatch(print)
     return session
 
 

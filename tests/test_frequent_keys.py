@@ -23,12 +23,17 @@ def skewed(spark, configure):
     return spark.range(ROWS, numPartitions=16).selectExpr("id", key, "xxhash64(id) AS at")
 
 
+@pytest.fixture(params=[ordered.ROWS_PER_SLICE, 10], ids=["few slices", "many slices"])
+def slicing(request, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", request.param)
+
+
 def largest_share(rows) -> float:
     sizes = rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
     return sizes.max() / sizes.sum()
 
 
-def test_running_values_equal_those_of_a_window(skewed):
+def test_running_values_equal_those_of_a_window(skewed, slicing):
     value = F.when(F.col("id") % 7 > 0, F.col("id"))
     result = ordered.with_running(
         skewed,
@@ -54,7 +59,7 @@ def test_running_values_equal_those_of_a_window(skewed):
     assert largest_share(result) < 0.25
 
 
-def test_ranks_equal_those_of_a_window_and_ties_are_spread(skewed):
+def test_ranks_equal_those_of_a_window_and_ties_are_spread(skewed, slicing):
     result = ordered.rank_all(skewed, [F.col("key")], "position")
     expected = skewed.select(F.rank().over(Window.orderBy("key")), "*")
     rows = result.collect()
