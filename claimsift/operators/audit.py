@@ -4,14 +4,13 @@ Paths written today are objects with a ``rules_fired`` list. Retired rule sets l
 some under other member names, and hand edits left anything at all.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import json_text
 from claimsift.functions.json_text import boolean_of, number_of, read_as, string_of
 from claimsift.functions.numbers import differs
+from claimsift.functions.problems import each_problem
 from claimsift.functions.text import choose
 from claimsift.operators.scoring import scored
 from claimsift.operators.workload import overrode_without_reason
@@ -33,12 +32,6 @@ _KIND_BY_FIRST_CHARACTER = {
 }
 
 
-def each_problem(checks: Mapping[str, Column]) -> Column:
-    """A generator with one row, ``problem``, for each named check that is true."""
-    found = F.array(*(F.when(failed, name).otherwise("") for name, failed in checks.items()))
-    return F.explode(F.array_remove(found, "")).alias("problem")
-
-
 def _with_path(claims: DataFrame) -> DataFrame:
     return json_text.with_parsed(claims, "path", F.col("ai_decision_path"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import differs, sum_or_zero
-from claimsift.operators.audit import each_problem
+from claimsift.functions.problems import each_problem
 from claimsift.operators.documents import with_documents
 from claimsift.schema import AMOUNT, SCORE
 
