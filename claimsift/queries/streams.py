@@ -27,7 +27,7 @@ def ingest_claims_stream(
     loaded = CommittedTable(spark, f"{out_dir}/ingested_claims")
     quarantine = CommittedTable(spark, f"{out_dir}/ingest_quarantine")
     job = claims.ingest_uploads(stream_table(spark, data_dir, "upload_records"), loaded, quarantine)
-    drain(job, f"{out_dir}/checkpoints/ingest")
+    drain(spark, job, f"{out_dir}/checkpoints/ingest")
 
     origin = ("record_id", "file_name")
     shown = ("claim_id", "insured_zip", "incident_date", AMOUNT, "claim_narrative")
@@ -44,7 +44,7 @@ def score_claims_stream(
     results = CommittedTable(spark, f"{out_dir}/arrival_scores")
     model = LoggedModel(read_table(spark, data_dir, "model_replies"))
     job = claims.score_arrivals(stream_table(spark, data_dir, "claims"), model, results, now=now)
-    drain(job, f"{out_dir}/checkpoints/score_arrivals")
+    drain(spark, job, f"{out_dir}/checkpoints/score_arrivals")
     return results.read_all().select(
         "claim_id",
         "reply_id",
@@ -63,7 +63,7 @@ def claims_dashboard_stream(
     out_dir = out_dir or new_folder(spark, "stream")
     dashboard = CommittedTable(spark, f"{out_dir}/dashboard")
     job = claims.maintain_dashboard(stream_table(spark, data_dir, "claims"), dashboard)
-    drain(job, f"{out_dir}/checkpoints/dashboard")
+    drain(spark, job, f"{out_dir}/checkpoints/dashboard")
     return dashboard.latest()
 
 
@@ -74,7 +74,7 @@ def score_replies_stream(
     out_dir = out_dir or new_folder(spark, "stream")
     arriving = stream_table(spark, data_dir, "model_replies")
     job = replies.score_replies(arriving, read_claims(spark, data_dir), out_dir, now=now)
-    drain(job, f"{out_dir}/checkpoints/score_replies")
+    drain(spark, job, f"{out_dir}/checkpoints/score_replies")
     scores = replies.score_table(spark, out_dir).read()
     return scores.select(
         "claim_id", "reply_id", SCORE, TIER, "processing_status", "ai_model_used", "failed_before"
@@ -87,7 +87,7 @@ def reply_failures_stream(
     """Watch the share of unreadable replies over sliding 24-hour windows."""
     out_dir = out_dir or new_folder(spark, "stream")
     job = replies.monitor_failures(stream_table(spark, data_dir, "model_replies"), out_dir)
-    drain(job, f"{out_dir}/checkpoints/reply_failures")
+    drain(spark, job, f"{out_dir}/checkpoints/reply_failures")
     return replies.failure_table(spark, out_dir).read()
 
 
@@ -98,7 +98,8 @@ def apply_decisions_stream(
     out_dir = out_dir or new_folder(spark, "stream")
     table = read_claims(spark, data_dir)
     arriving = stream_table(spark, data_dir, "adjuster_decisions")
-    drain(decisions.track_decisions(arriving, table, out_dir), f"{out_dir}/checkpoints/decisions")
+    job = decisions.track_decisions(arriving, table, out_dir)
+    drain(spark, job, f"{out_dir}/checkpoints/decisions")
     decided = record_decisions(table, decisions.decision_table(spark, out_dir).read())
     return decided.where("updated").select("claim_id", "decision_id", *ADJUSTER_COLUMNS)
 
@@ -111,5 +112,5 @@ def decision_handling_stream(
     submissions = stream_table(spark, data_dir, "adjuster_decisions")
     requests = stream_table(spark, data_dir, "portal_requests")
     job = decisions.match_openings(submissions, requests, f"{out_dir}/handling")
-    drain(job, f"{out_dir}/checkpoints/handling")
+    drain(spark, job, f"{out_dir}/checkpoints/handling")
     return spark.read.parquet(f"{out_dir}/handling")

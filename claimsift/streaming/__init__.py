@@ -1,17 +1,37 @@
 """Structured Streaming jobs.
 
 Each job takes streaming DataFrames and where to write, and returns a ``DataStreamWriter``. Pass
-it to ``drain`` to handle what has arrived and stop, or give it a checkpoint and a trigger of your
-own to keep it running. Every job resumes from its checkpoint without losing or repeating rows,
-and none drops a row for being late unless you give it a ``max_lateness``.
+it to ``drain`` to handle what has arrived and stop, or to ``start`` to keep it running. Every job
+resumes from its checkpoint without losing or repeating rows, and none drops a row for being late
+unless you give it a ``max_lateness``.
 """
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def drain(job: DataStreamWriter, checkpoint_dir: str) -> None:
+
+def start(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
+    """Start a job, with one partition of state per core unless the session names a number.
+
+    Adaptive execution does not resize state, and the first run fixes the number for good. Spark's
+    default of 200 suits neither one machine nor a large cluster.
+    """
+    job = job.option("checkpointLocation", checkpoint_dir)
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        return job.start()
+    # A query copies the session's settings when it starts.
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return job.start()
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
+
+def drain(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> None:
     """Run a job over all input that its checkpoint has not seen, and return when it is done."""
-    query = job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    query = start(spark, job.trigger(availableNow=True), checkpoint_dir)
     try:
         query.awaitTermination()
     finally:

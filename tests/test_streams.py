@@ -98,9 +98,10 @@ def test_a_limit_on_lateness_ignores_only_what_is_later_than_that(spark, tmp_pat
         for table, rows in logs.items():
             add_file(tmp_path, table, rows)
         replies, submissions, requests = (stream_table(spark, data_dir, table) for table in logs)
-        drain(monitor_failures(replies, data_dir, max_lateness="14 days"), f"{data_dir}/first")
+        monitor = monitor_failures(replies, data_dir, max_lateness="14 days")
+        drain(spark, monitor, f"{data_dir}/first")
         pairing = match_openings(submissions, requests, f"{data_dir}/pairs", max_lateness="14 days")
-        drain(pairing, f"{data_dir}/second")
+        drain(spark, pairing, f"{data_dir}/second")
 
     deliver_and_drain([0, 100])
     deliver_and_drain([50, 90, 100])
@@ -121,12 +122,25 @@ def test_a_committed_batch_is_not_sent_to_a_live_model_again(spark, tmp_path):
     data_dir = write_tables(tmp_path, claims=[claim("a"), claim("b")])
     results = CommittedTable(spark, f"{data_dir}/results")
     job = score_arrivals(stream_table(spark, data_dir, "claims"), LiveModel(backend, "m"), results)
-    drain(job, f"{data_dir}/checkpoint")
+    drain(spark, job, f"{data_dir}/checkpoint")
     crash_before_acknowledging(tmp_path)
-    drain(job, f"{data_dir}/checkpoint")
+    drain(spark, job, f"{data_dir}/checkpoint")
     assert results.read_all().where("parsed").count() == len(calls.read_text().split()) == 2
 
 
+@pytest.mark.parametrize("named", [True, False])
+def test_state_follows_the_cores_unless_partitions_are_named(spark, configure, tmp_path, named):
+    setting = "spark.sql.shuffle.partitions"
+    configure(setting, 3)
+    if not named:
+        spark.conf.unset(setting)
+    data_dir = write_tables(tmp_path, claims=[claim()])
+    streams.claims_dashboard_stream(spark, data_dir, data_dir)
+    partitions = list(tmp_path.glob("checkpoints/dashboard/state/0/[0-9]*"))
+    assert len(partitions) == (3 if named else spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(setting, None) == ("3" if named else None)
+
+
 def test_streamed_scores_can_be_merged_and_leave_the_rest_in_the_backlog(spark, tmp_path):
     replies = [reply(1, "a", answer()), reply(2, "b", "?")]
     data_dir = write_tables(tmp_path, claims=[claim("a"), claim("b")], model_replies=replies)
