@@ -4,29 +4,24 @@ The method is from Bögeholz, Brand and Todor, "In-database connected component
 Each pass renames every vertex to the least hash among itself and its neighbours, and drops the
 edges that have become loops. The graph shrinks by a constant factor in expectation, so the passes
 are logarithmic in number even for a long chain. The hash of one 64-bit number is a permutation,
-so separate components never collide. The last passes would be all overhead, so once contraction
-has left only a few edges, one task settles them.
+so separate components never collide.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators.keyed import join_on
 from claimsift.sources.scratch import materialize
 
-FEW_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` of the undirected bigint edges ``(a, b)`` with its ``component``."""
     edges = materialize(edges.select("a", "b"), "edges")
     renamings = []
-    while not renamings or edges.count() > few_edges:
+    while not renamings or not edges.isEmpty():
         renamings.append(materialize(_least_neighbours(edges), "renaming"))
         edges = materialize(_contract(edges, renamings[-1]), "edges")
-    return _follow(renamings, _settle(edges))
+    return _follow(renamings)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -45,34 +40,17 @@ def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     )
 
 
-def _settle(few_edges: DataFrame) -> DataFrame:
-    """Label each vertex of a small graph with the least vertex of its component."""
-
-    def label(edges: pd.DataFrame) -> pd.DataFrame:
-        vertices, ends = np.unique(edges[["a", "b"]].to_numpy(), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(vertices))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        return pd.DataFrame({"vertex": vertices, "component": vertices[root]})
-
-    return few_edges.groupBy().applyInPandas(label, "vertex bigint, component bigint")
-
-
-def _follow(renamings: list[DataFrame], labels: DataFrame) -> DataFrame:
-    """Carry the labels of the contracted graph back through the renamings, the smallest first.
+def _follow(renamings: list[DataFrame]) -> DataFrame:
+    """Carry the last names back through the earlier renamings, the smallest first.
 
     A component that was finished early has no part in later passes. Its name is hashed once for
     each of them, as an isolated vertex's would have been, to keep it apart from the others.
     """
+    labels = renamings[-1].toDF("vertex", "component")
     finished = F.col("renamed")
-    for renaming in reversed(renamings):
+    for renaming in reversed(renamings[:-1]):
+        finished = F.xxhash64(finished)
         labels = join_on(renaming, labels.toDF("renamed", "component"), ["renamed"], "left").select(
             "vertex", F.coalesce("component", finished).alias("component")
         )
-        finished = F.xxhash64(finished)
     return labels

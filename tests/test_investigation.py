@@ -26,14 +26,13 @@ def components_by_search(edges) -> set[frozenset]:
     return found
 
 
-@pytest.mark.parametrize("few_edges", [0, 300, 100_000])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, few_edges):
+def test_components_of_a_chain_a_star_and_scattered_edges(spark):
     random = Random(0)
     edges = [(n, n + 1) for n in range(1000)] + [(-1, -n) for n in range(2, 1000)] + [(5000, 5000)]
     edges += [(random.randrange(2000, 4000), random.randrange(2000, 4000)) for _ in range(1000)]
     a, b = zip(*edges)
     members = defaultdict(list)
-    for row in connected_components(columns(spark, a=a, b=b), few_edges).collect():
+    for row in connected_components(columns(spark, a=a, b=b)).collect():
         members[row.component].append(row.vertex)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_by_search(edges)))
 
