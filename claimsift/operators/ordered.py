@@ -20,6 +20,8 @@ from claimsift.sources.scratch import materialize
 
 ROWS_PER_SLICE = 500_000
 MAX_SLICES = 20_000
+# Slices reach tasks by their hash, which evens out only if each task gets several.
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -31,8 +33,8 @@ def _slice(keyed: DataFrame) -> tuple[DataFrame, Column]:
     only leaves some slices empty.
     """
     total = keyed.count()
-    parallelism = keyed.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(total // ROWS_PER_SLICE, 2 * parallelism), MAX_SLICES)
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(total // ROWS_PER_SLICE, _SLICES_PER_TASK * tasks), MAX_SLICES)
     wanted = slices * _SAMPLES_PER_SLICE
     sample = keyed.select("_key").sample(wanted / max(total, wanted), seed=0).limit(2 * wanted)
     spaced = F.filter(
