@@ -1,115 +1,55 @@
 """Judging from cue phrases, without a model, whether a claim's texts fit its incident type."""
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
-from itertools import count
-from operator import add, or_
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.text import choose
-from claimsift.operators.keyed import join_on
+from claimsift.functions.evaluation import constant, let
+
+# The cue list travels with every task, so a longer one is refused.
+MAX_CUES = 100_000
 
-MAX_INLINE_CUES = 128
 
-# A long cue list is joined to the texts on this many leading characters of each cue.
-_ANCHOR_LENGTH = 8
+def _cue_list(cues: DataFrame) -> Column:
+    listed = cues.select("incident_type", F.lower("cue").alias("cue")).limit(MAX_CUES + 1).collect()
+    if len(listed) > MAX_CUES:
+        raise ValueError(f"there are more than {MAX_CUES} cue phrases")
+    entries = [row.asDict() for row in listed]
+    return constant(entries, "array<struct<incident_type: string, cue: string>>")
 
 
-def with_narrative_check(
-    claims: DataFrame, cues: DataFrame, max_inline_cues: int = MAX_INLINE_CUES
-) -> DataFrame:
+def with_narrative_check(claims: DataFrame, cues: DataFrame) -> DataFrame:
     """Add ``own_cues``, ``other_cues`` and the verdict ``narrative_inconsistent``.
 
     A cue hits if the narrative or the police report contains it, ignoring case. The verdict needs
     a clear contradiction: the claim's type has cues, none of them hits, and another type's does.
 
-    A short cue list is compiled into the scan, which needs no shuffle. A longer one is joined.
+    The cues stand beside each row as an array, so the claims are not shuffled.
     """
-    cues = cues.select("cue_id", "incident_type", F.lower("cue").alias("cue"))
-    listed = cues.limit(max_inline_cues + 1).collect()
-    if len(listed) <= max_inline_cues:
-        return _check_inline(claims, listed)
-    return _check_by_join(claims, cues)
+    listed = _cue_list(cues)
+    texts = F.array(F.lower("claim_narrative"), F.lower("police_report_text"))
 
+    def is_own(entry: Column) -> Column:
+        return entry.incident_type.eqNullSafe(F.col("incident_type"))
 
-def _check_inline(claims: DataFrame, cues: Sequence[Row]) -> DataFrame:
-    # With a separator that no cue contains, no cue can match across the two texts.
-    used = set().union(*(row.cue for row in cues))
-    separator = next(char for char in map(chr, count(1)) if char not in used)
-    texts = F.concat_ws(separator, F.lower("claim_narrative"), F.lower("police_report_text"))
+    def hits(lowered: Column, entry: Column) -> Column:
+        found = lowered[0].contains(entry.cue) | lowered[1].contains(entry.cue)
+        return (found & (entry.cue != "")).eqNullSafe(True)
 
-    hits_by_type = defaultdict(list)
-    for row in cues:
-        hit = F.col("_texts").contains(row.cue) if row.cue else F.lit(False)
-        hits_by_type[row.incident_type].append(hit)
-    any_hit = {name: reduce(or_, hits) for name, hits in hits_by_type.items()}
-    hit_count = {
-        name: reduce(add, (hit.cast("bigint") for hit in hits))
-        for name, hits in hits_by_type.items()
-    }
+    def hit_count(own: bool) -> Column:
+        def hitting(lowered: Column) -> Column:
+            return F.filter(listed, lambda entry: (is_own(entry) == own) & hits(lowered, entry))
+
+        return F.size(let(texts, hitting)).cast("bigint")
 
-    stated, zero = F.col("incident_type"), F.lit(0).cast("bigint")
-    own_cues = F.coalesce(choose(stated, hit_count), zero)
     # The verdict does not use the counts: it stops at the first cue that supports the stated type.
-    supported = F.coalesce(choose(stated, any_hit), F.lit(True))
-    checked = claims.withColumn("_texts", texts).withColumns(
+    def contradicted(lowered: Column) -> Column:
+        supported = F.exists(listed, lambda entry: is_own(entry) & hits(lowered, entry))
+        return ~supported & F.exists(listed, lambda entry: hits(lowered, entry))
+
+    return claims.withColumns(
         {
-            "own_cues": own_cues,
-            "other_cues": reduce(add, hit_count.values(), zero) - own_cues,
-            "narrative_inconsistent": ~supported & reduce(or_, any_hit.values(), F.lit(False)),
+            "own_cues": hit_count(own=True),
+            "other_cues": hit_count(own=False),
+            "narrative_inconsistent": F.exists(listed, is_own) & let(texts, contradicted),
         }
     )
-    return checked.drop("_texts")
-
-
-def _check_by_join(claims: DataFrame, cues: DataFrame) -> DataFrame:
-    story = ("incident_type", "claim_narrative", "police_report_text")
-    keyed = claims.withColumn("_story", F.sha2(F.to_json(F.struct(*story)), 256))
-    own = F.col("cue_type").eqNullSafe(F.col("incident_type"))
-    counts = (
-        _cue_hits(keyed.select("_story", *story).distinct(), cues.where(F.col("cue") != ""))
-        .groupBy("_story", "incident_type")
-        .agg(F.count_if(own).alias("own_cues"), F.count_if(~own).alias("other_cues"))
-    )
-    listed_types = cues.select("incident_type", F.lit(True).alias("listed")).distinct()
-    contradicted = F.col("listed") & (F.col("own_cues") == 0) & (F.col("other_cues") > 0)
-    verdicts = join_on(counts, listed_types, ["incident_type"], "left").select(
-        "_story", "own_cues", "other_cues", contradicted.alias("narrative_inconsistent")
-    )
-    return (
-        join_on(keyed, verdicts, ["_story"], "left")
-        .fillna({"own_cues": 0, "other_cues": 0, "narrative_inconsistent": False})
-        .drop("_story")
-    )
-
-
-def _cue_hits(stories: DataFrame, cues: DataFrame) -> DataFrame:
-    """One row per story and cue that it contains."""
-    anchored = cues.withColumnRenamed("incident_type", "cue_type").withColumn(
-        "anchor", F.substring("cue", 1, _ANCHOR_LENGTH)
-    )
-    longest, anchor_lengths = anchored.agg(
-        F.max(F.length("cue")), F.collect_set(F.length("anchor"))
-    ).first()
-
-    def passages(text: str) -> Column:
-        from_each_position = F.lit(f"(?s)(?=(.{{1,{longest or 1}}})).")
-        return F.coalesce(F.regexp_extract_all(F.lower(text), from_each_position), F.array())
-
-    openings = F.array(*(F.substring("passage", 1, length) for length in anchor_lengths or [1]))
-    candidates = stories.select(
-        "_story",
-        "incident_type",
-        F.explode(F.array_union(passages("claim_narrative"), passages("police_report_text"))).alias(
-            "passage"
-        ),
-    ).withColumn("anchor", F.explode(openings))
-    return (
-        join_on(candidates, anchored, ["anchor"])
-        .where(F.col("passage").startswith(F.col("cue")))
-        .select("_story", "incident_type", "cue_id", "cue_type")
-        .distinct()
-    )

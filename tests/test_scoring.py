@@ -159,5 +159,7 @@ def test_a_long_cue_list_gives_the_same_verdicts(spark, request, tables):
     claims = read_table(spark, data_dir, "claims")
     claims = claims.select("incident_type", "claim_narrative", "police_report_text")
     cues = read_table(spark, data_dir, "narrative_cues")
-    inline, joined = (with_narrative_check(claims, cues, limit).toArrow() for limit in (100, 2))
-    assert_same_rows(joined.to_pylist(), inline.to_pylist())
+    unused = [{"incident_type": "Parked Car", "cue": f"unused {n}"} for n in range(1000)]
+    many = with_narrative_check(claims, cues.union(frame(spark, "narrative_cues", unused)))
+    few = with_narrative_check(claims, cues)
+    assert_same_rows(many.toArrow().to_pylist(), few.toArrow().to_pylist())
