@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import random
+import re
 import sys
 import time
 import urllib.request
@@ -16,6 +17,9 @@ from pyspark import cloudpickle
 
 Backend = Callable[[str, str], str | None]
 
+# How servers word their refusal of a prompt that exceeds the model's context.
+_TOO_LONG = re.compile(rb"context[ _](length|size|window)|(prompt|input) is too long", re.IGNORECASE)
+
 
 def dry_run(model_name: str, prompt: str) -> str:
     """Answer with a digest of the prompt, padded as real answers often are.
@@ -31,8 +35,9 @@ class ChatEndpoint:
 
     ``key_variable`` names the environment variable that holds the access key on the executors,
     so that the key never becomes part of a plan or a log. Overload and network errors are retried
-    with growing pauses. If the server refuses a prompt as such, the refusal becomes the answer, so
-    that one oversized claim stays unscored instead of failing every batch. Other errors raise.
+    with growing pauses, or as the server asks. If it finds a prompt too long, that refusal becomes
+    the answer, so that one oversized claim stays unscored instead of failing every batch. All other
+    errors raise. ``json_mode`` asks the server to answer with nothing but a JSON object.
     """
 
     url: str
@@ -40,6 +45,9 @@ class ChatEndpoint:
     timeout_seconds: float = 120.0
     retries: int = 5
     first_pause_seconds: float = 1.0
+    temperature: float | None = None
+    max_tokens: int | None = None
+    json_mode: bool = False
 
     def __call__(self, model_name: str, prompt: str) -> str | None:
         for retry in range(self.retries):
@@ -48,7 +56,8 @@ class ChatEndpoint:
             except OSError as error:
                 if not _is_transient(error):
                     raise
-            time.sleep(self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.5))
+                pause = self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.5)
+                time.sleep(max(pause, min(_requested_pause(error), self.timeout_seconds)))
         return self._ask(model_name, prompt)
 
     def _ask(self, model_name: str, prompt: str) -> str | None:
@@ -56,16 +65,33 @@ class ChatEndpoint:
         if self.key_variable is not None:
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
         body = {"model": model_name, "messages": [{"role": "user", "content": prompt}]}
+        options = {
+            "temperature": self.temperature,
+            "max_tokens": self.max_tokens,
+            "response_format": {"type": "json_object"} if self.json_mode else None,
+        }
+        body |= {name: value for name, value in options.items() if value is not None}
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return json.load(response)["choices"][0]["message"]["content"]
         except HTTPError as error:
-            if error.code not in (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE):
+            if not _is_too_long(error):
                 raise
             return str(error)
 
 
+def _is_too_long(error: HTTPError) -> bool:
+    if error.code == HTTPStatus.BAD_REQUEST:
+        return bool(_TOO_LONG.search(error.read()))
+    return error.code == HTTPStatus.REQUEST_ENTITY_TOO_LARGE
+
+
+def _requested_pause(error: OSError) -> int:
+    seconds = (getattr(error, "headers", None) or {}).get("Retry-After", "")
+    return int(seconds) if seconds.isdecimal() else 0
+
+
 def _is_transient(error: OSError) -> bool:
     if isinstance(error, HTTPError):
         busy = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
@@ -73,6 +99,5 @@ def _is_transient(error: OSError) -> bool:
     return True
 
 
-# This is the only module whose code runs on executors. Sending it with the tasks spares a cluster
-# from installing the package.
+# This module runs on executors. Sending it with the tasks spares them from installing the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
