@@ -6,7 +6,7 @@ in lanes first, and only the lanes' sketches meet.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.rules import reported_fraud
@@ -27,21 +27,30 @@ def amount_quantiles(claims: DataFrame, sketch_size: int = 2**14) -> DataFrame:
     # The sketch skips NaN, which Spark sorts above all numbers.
     amount = F.nanvl(AMOUNT, F.lit(float("inf")))
     merged = F.kll_merge_agg_double("sketch", sketch_size)
+    ranks = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
+
+    def restored(quantile: Column, rank: float) -> Column:
+        among_nans = (F.col("infinite") == 0) | (rank * count > count - F.col("nans"))
+        return F.when((quantile == float("inf")) & among_nans, float("nan")).otherwise(quantile)
+
+    named = {name: restored(quantiles[at], ranks[name]) for at, name in enumerate(ranks)}
     return (
         claims.where(F.col(AMOUNT).isNotNull())
         .select(*group, AMOUNT, lane().alias("lane"))
         .groupBy(*group, "lane")
         .agg(
             F.count("*").alias("amount_count"),
+            F.count_if(F.isnan(AMOUNT)).alias("nans"),
+            F.count_if(F.col(AMOUNT) == float("inf")).alias("infinite"),
             F.kll_sketch_agg_double(amount, sketch_size).alias("sketch"),
         )
         .groupBy(group)
         .agg(
-            F.sum(count).alias("amount_count"),
-            F.kll_sketch_get_quantile_double(merged, F.lit([0.5, 0.9, 0.99])).alias("quantiles"),
+            *(F.sum(name).alias(name) for name in ("amount_count", "nans", "infinite")),
+            F.kll_sketch_get_quantile_double(merged, F.lit([*ranks.values()])).alias("quantiles"),
         )
-        .withColumns({"p50_usd": quantiles[0], "p90_usd": quantiles[1], "p99_usd": quantiles[2]})
-        .drop("quantiles")
+        .withColumns(named)
+        .drop("quantiles", "nans", "infinite")
     )
 
 

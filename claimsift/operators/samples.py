@@ -87,7 +87,7 @@ def varied_review_sample(claims: DataFrame, quotas: Sequence[Quota] = STANDARD_Q
 
 def tier_summary(scored_claims: DataFrame) -> DataFrame:
     """Per tier: the number of claims, their mean score to two decimals, and their amount range."""
-    hundredths = F.col(SCORE).try_cast("decimal(14,2)") * 100
+    hundredths = (F.col(SCORE).try_cast("decimal(26,2)") * 100).cast("decimal(26,0)")
     return scored_claims.groupBy(TIER).agg(
         F.count("*").alias("claim_count"),
         (divide_half_up(F.sum(hundredths), F.count(hundredths)) / 100).alias("avg_fraud_score"),
