@@ -5,9 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.numbers import divide_half_up
-from claimsift.functions.rules import reported_fraud
-from claimsift.functions.times import today
 from claimsift.operators.ordered import sort_spread
 from claimsift.operators.scoring import unscored
 from claimsift.rulebook import PENDING
@@ -15,18 +12,47 @@ from claimsift.schema import AMOUNT, SCORE, TIER
 
 PREVIEW_LENGTH = 120
 
+HIGH_VALUE = 50000.0
+
+# The overviews are written in SQL because views in the catalog are stored as their text.
+_DASHBOARD = f"""
+    SELECT incident_type, incident_severity, count(*) AS total_claims,
+        sum({AMOUNT}) AS total_value_usd, avg({AMOUNT}) AS avg_value_usd,
+        count_if(fraud_reported = 'Y') AS fraud_count,
+        (count_if(fraud_reported = 'Y') * 2000 + count(*)) DIV (count(*) * 2) / 10 AS fraud_pct,
+        count_if(processing_status = '{PENDING}') AS pending_count
+    FROM {{claims}} GROUP BY incident_type, incident_severity"""
+
+_HIGH_VALUE_PENDING = f"""
+    SELECT claim_id, claimant_name, incident_type, incident_severity, {AMOUNT},
+        incident_state, incident_city, fraud_reported,
+        bigint(datediff(coalesce(date({{as_of}}), current_date()), incident_date))
+            AS days_since_incident
+    FROM {{claims}} WHERE processing_status = '{PENDING}' AND {AMOUNT} > {{above_amount}}"""
+
+_FRAUD_RISK = f"""
+    SELECT claim_id, claimant_name, incident_type, {AMOUNT}, incident_state,
+        months_as_customer, witnesses, police_report_available, bodily_injuries
+    FROM {{claims}} WHERE fraud_reported = 'Y'"""
+
+
+def view_definitions(claims: str) -> dict[str, str]:
+    """The SQL of each overview by name, over the table or view named ``claims``."""
+    sorted_by = {
+        "claims_dashboard": (_DASHBOARD, "total_value_usd"),
+        "high_value_pending": (_HIGH_VALUE_PENDING, AMOUNT),
+        "fraud_risk": (_FRAUD_RISK, AMOUNT),
+    }
+    values = {"claims": claims, "as_of": "NULL", "above_amount": HIGH_VALUE}
+    return {
+        name: f"{text.format(**values)} ORDER BY {order} DESC"
+        for name, (text, order) in sorted_by.items()
+    }
+
 
 def dashboard_totals(claims: DataFrame) -> DataFrame:
     """Volume, value, reported fraud and pending work by type and severity; works on streams too."""
-    total, frauds = F.count("*"), F.count_if(reported_fraud())
-    return claims.groupBy("incident_type", "incident_severity").agg(
-        total.alias("total_claims"),
-        F.sum(AMOUNT).alias("total_value_usd"),
-        F.avg(AMOUNT).alias("avg_value_usd"),
-        frauds.alias("fraud_count"),
-        (divide_half_up(frauds * 1000, total) / 10).alias("fraud_pct"),
-        F.count_if(F.col("processing_status") == PENDING).alias("pending_count"),
-    )
+    return claims.sparkSession.sql(_DASHBOARD, claims=claims)
 
 
 def claims_dashboard(claims: DataFrame) -> DataFrame:
@@ -35,48 +61,27 @@ def claims_dashboard(claims: DataFrame) -> DataFrame:
 
 
 def high_value_pending(
-    claims: DataFrame, as_of: date | None = None, above_amount: float = 50000.0
+    claims: DataFrame, as_of: date | None = None, above_amount: float = HIGH_VALUE
 ) -> DataFrame:
     """Pending claims above an amount, largest first, with the days since their incident."""
-    waited = F.datediff(today(as_of), "incident_date").cast("bigint")
-    return (
-        claims.where((F.col("processing_status") == PENDING) & (F.col(AMOUNT) > above_amount))
-        .select(
-            "claim_id",
-            "claimant_name",
-            "incident_type",
-            "incident_severity",
-            AMOUNT,
-            "incident_state",
-            "incident_city",
-            "fraud_reported",
-            waited.alias("days_since_incident"),
-        )
-        .transform(sort_spread, F.desc(AMOUNT))
+    pending = claims.sparkSession.sql(
+        _HIGH_VALUE_PENDING.format(claims="{claims}", as_of=":as_of", above_amount=":amount"),
+        {"as_of": as_of, "amount": above_amount},
+        claims=claims,
     )
+    return sort_spread(pending, F.desc(AMOUNT))
 
 
 def fraud_risk(claims: DataFrame) -> DataFrame:
     """Claims reported as fraud, largest first, with the facts an investigator starts from."""
-    return (
-        claims.where(reported_fraud())
-        .select(
-            "claim_id",
-            "claimant_name",
-            "incident_type",
-            AMOUNT,
-            "incident_state",
-            "months_as_customer",
-            "witnesses",
-            "police_report_available",
-            "bodily_injuries",
-        )
-        .transform(sort_spread, F.desc(AMOUNT))
-    )
+    return sort_spread(claims.sparkSession.sql(_FRAUD_RISK, claims=claims), F.desc(AMOUNT))
 
 
 def publish_views(claims: DataFrame, as_of: date | None = None) -> list[str]:
-    """Make the three overviews available to SQL in this session, and return their names."""
+    """Make the overviews of these rows available to SQL in this session; return their names.
+
+    For views that follow a stored table and serve other sessions, see ``ClaimsTable.publish``.
+    """
     views = {
         "claims_dashboard": claims_dashboard(claims),
         "high_value_pending": high_value_pending(claims, as_of),

@@ -1,25 +1,67 @@
 """The stored claims table that the jobs work on."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.operators.merge import merge_results
+from claimsift.operators.dashboards import view_definitions
 from claimsift.rulebook import RULE_FLAGS
-from claimsift.schema import AMOUNT, RESULT_COLUMNS, TABLE_SCHEMAS, layout_of
-from claimsift.sources.commits import CommittedTable
+from claimsift.schema import (
+    ADJUSTER_COLUMNS,
+    AMOUNT,
+    CLAIM_COLUMNS,
+    RESULT_COLUMNS,
+    TABLE_SCHEMAS,
+    layout_of,
+)
+from claimsift.sources import filesystem, views
+from claimsift.sources.commits import MARKER, CommittedTable
 from claimsift.sources.tables import read_table
 
+_SNAPSHOT_SCHEMA = f"{TABLE_SCHEMAS['claims']}, reject_reason string, outcome string"
 _BATCH_SCHEMA = f"""
     run_no bigint, batch_no bigint, {layout_of(("claim_id", AMOUNT, *RESULT_COLUMNS))},
     {", ".join(f"{flag} boolean" for flag in RULE_FLAGS)}, table_rows bigint,
-    prompt string, reply_id bigint, last_reply_id bigint, ai_raw string, parsed boolean"""
+    reply_id bigint, ai_raw string, parsed boolean"""
+
+# Whether a decision overrides depends on the row's recommended action, and rows that share an id
+# can differ in that only as they do in the snapshot.
+_ROW_VARIANT = "xxhash64(claim.ai_recommended_action)"
+
+
+def _current_rows(snapshot: str, batches: str | None, decisions: str | None, *more: str) -> str:
+    """SQL that lays the committed changes over a snapshot, each given as the name of a relation."""
+    values = {name: f"claim.{name}" for name in CLAIM_COLUMNS}
+    source = f"{snapshot} claim"
+
+    def overwrite(columns: Sequence[str], change: str) -> None:
+        for name in columns:
+            values[name] = f"IF({change}.claim_id IS NULL, claim.{name}, {change}.{name}) AS {name}"
+
+    if batches:
+        overwrite(RESULT_COLUMNS, "score")
+        source += f" LEFT JOIN {batches} score ON score.parsed AND score.claim_id = claim.claim_id"
+    if decisions:
+        overwrite(ADJUSTER_COLUMNS, "decision")
+        # As in join_on, the hash among the keys lets adaptive execution split a frequent id.
+        source += f"""
+            LEFT JOIN (
+                SELECT claim_id, row_variant, latest.* FROM (
+                    SELECT claim_id, row_variant,
+                        max_by(struct({", ".join(ADJUSTER_COLUMNS)}), commit_no) AS latest
+                    FROM {decisions} WHERE reject_reason IS NULL GROUP BY claim_id, row_variant)
+            ) decision ON xxhash64(decision.claim_id) = xxhash64(claim.claim_id)
+                AND decision.claim_id = claim.claim_id AND decision.row_variant = {_ROW_VARIANT}"""
+    return f"SELECT {', '.join((*values.values(), *more))} FROM {source}"
 
 
 class ClaimsTable:
-    """A snapshot of the claims, plus the batches of scoring attempts committed since.
+    """A snapshot of the claims, plus the scoring batches and the decisions committed since.
 
-    A batch stores only its own claims, so its cost does not depend on the size of the table, and
-    readers see it merged in. Replacing the table starts a new snapshot without batches. The jobs
-    keep their side tables, such as the quarantine, under the same ``path``.
+    Such a commit stores only its own claims, so its size does not depend on that of the table, and
+    readers see it merged in. Replacing the table starts a new snapshot without them. The jobs keep
+    their side tables, such as the quarantine, under the same ``path``.
 
     Until the first snapshot is written, ``seed`` serves as one. It defaults to the plain Parquet
     table ``claims.parquet`` under ``path``, which is never changed.
@@ -29,7 +71,7 @@ class ClaimsTable:
         self.spark = spark
         self.path = path
         self._seed = seed
-        self._snapshots = CommittedTable(spark, f"{path}/claims", TABLE_SCHEMAS["claims"])
+        self._snapshots = self._part("claims", _SNAPSHOT_SCHEMA)
 
     def side_table(self, name: str) -> CommittedTable:
         """A table of the given name that is kept with the claims."""
@@ -37,31 +79,110 @@ class ClaimsTable:
 
     def batches(self) -> CommittedTable:
         """The scoring attempts on the current snapshot, one commit per batch."""
-        return self._batches_on(self._version())
-
-    def read(self) -> DataFrame:
-        """The claims as they stand, with all committed scores."""
+        return self._changes_on(self._version())["batches"]
+
+    def decisions(self) -> CommittedTable:
+        """The decisions recorded on the current snapshot, and those that were refused."""
+        return self._changes_on(self._version())["decisions"]
+
+    def attempts(self) -> DataFrame | None:
+        """The scoring attempts on this and all earlier snapshots; None before the first."""
+        folders = [
+            filesystem.escape_glob(folder)
+            for version in (0, *self._snapshots.numbers())
+            for folder in self._changes_on(version)["batches"].folders().values()
+        ]
+        return self.spark.read.schema(_BATCH_SCHEMA).parquet(*folders) if folders else None
+
+    def read(self, *traces: str) -> DataFrame:
+        """The claims as they stand, with all committed scores and decisions.
+
+        ``traces`` names further columns: the ``outcome`` of the upsert that wrote the snapshot,
+        whether a batch has ``scored_now``, and the ``row_variant`` by which decisions are stored.
+        """
         version = self._version()
-        claims, batches = self._snapshot(version), self._batches_on(version)
-        if not batches.numbers():
-            return claims
-        return merge_results(claims, batches.read_all().where("parsed")).drop("updated")
+        snapshot = self._snapshot(version)
+        changes = {
+            name: part.read_all() for name, part in self._changes_on(version).items() if part.has(1)
+        }
+        if not changes and not traces:
+            return snapshot.drop("outcome")
+        offered = {
+            "outcome": "claim.outcome" if version else "string(NULL)",
+            "scored_now": "score.claim_id IS NOT NULL" if "batches" in changes else "false",
+            "row_variant": _ROW_VARIANT,
+        }
+        names = (f"{{{name}}}" if name in changes else None for name in ("batches", "decisions"))
+        text = _current_rows("{snapshot}", *names, *(f"{offered[name]} AS {name}" for name in traces))
+        return self.spark.sql(text, snapshot=snapshot, **changes)
 
     def replace(self, claims: DataFrame) -> DataFrame:
         """Make ``claims`` the new snapshot, all or nothing, and return it read back.
 
         Columns beyond the declared ones are stored too, as a record of where each row came from
-        or what this write did to it. ``read`` leaves them out.
+        or what this write did to it. ``read`` leaves them out, and also any row that has a
+        ``reject_reason``.
         """
         return self._snapshots.commit(claims)
 
+    @contextmanager
+    def replacing(self, claims: DataFrame) -> Iterator[DataFrame]:
+        """Like ``replace``, but yield the written rows first; if the block raises, nothing counts."""
+        with self._snapshots.transaction(claims) as written:
+            yield written
+
+    def publish(self, database: str) -> list[str]:
+        """Create the overviews, and ``claims`` itself, as views in a database of the catalog.
+
+        They show every later commit to all sessions that share the catalog with the committing
+        job. Returns the names of the overviews.
+        """
+        if self._version() == 0:
+            self.replace(self.read())
+        folder = f"{self.path}/views/{database}"
+        views.create_database(self.spark, database, folder)
+        if database not in self._published_in():
+            filesystem.create_empty_file(self.spark, f"{folder}/{MARKER}")
+        self._point_view(database)
+        definitions = view_definitions(f"{database}.claims")
+        for name, text in definitions.items():
+            views.create_view(self.spark, f"{database}.{name}", text, self.path)
+        return list(definitions)
+
+    def _published_in(self) -> list[str]:
+        return filesystem.folders_holding(self.spark, f"{self.path}/views", "", MARKER)
+
+    def _point_view(self, database: str) -> None:
+        version = self._version()
+        snapshot = views.parquet_relation(self.spark, [self._snapshots.folders()[version]])
+        if "reject_reason" in self.spark.table(snapshot).columns:
+            snapshot = f"(SELECT * FROM {snapshot} WHERE reject_reason IS NULL)"
+        changes = (
+            views.parquet_relation(self.spark, list(part.folders().values()))
+            for part in self._changes_on(version).values()
+        )
+        text = _current_rows(snapshot, *changes)
+        views.create_view(self.spark, f"{database}.claims", text, self.path)
+
+    def _after_commit(self) -> None:
+        for database in self._published_in():
+            if views.shows(self.spark, f"{database}.claims", self.path):
+                self._point_view(database)
+
     def _version(self) -> int:
         return max(self._snapshots.numbers(), default=0)
 
     def _snapshot(self, version: int) -> DataFrame:
         if version > 0:
-            return self._snapshots.read([version])
+            stored = self._snapshots.read([version])
+            return stored.where("reject_reason IS NULL").drop("reject_reason")
         return read_table(self.spark, self.path, "claims") if self._seed is None else self._seed
 
-    def _batches_on(self, version: int) -> CommittedTable:
-        return CommittedTable(self.spark, f"{self.path}/batches/on-{version:08d}", _BATCH_SCHEMA)
+    def _changes_on(self, version: int) -> dict[str, CommittedTable]:
+        return {
+            "batches": self._part(f"batches/on-{version:08d}", _BATCH_SCHEMA),
+            "decisions": self._part(f"decisions/on-{version:08d}", None),
+        }
+
+    def _part(self, name: str, schema: str | None) -> CommittedTable:
+        return CommittedTable(self.spark, f"{self.path}/{name}", schema, self._after_commit)

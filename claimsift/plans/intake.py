@@ -21,9 +21,19 @@ def admit_records(records: DataFrame, table: ClaimsTable, require_id: bool = Fal
     return accepted(checked)
 
 
+def load_records(records: DataFrame, table: ClaimsTable) -> DataFrame:
+    """Create or replace the table and its quarantine from CSV records; return it read back.
+
+    The records are checked and written once, and the few rejected ones are copied out from there.
+    """
+    with table.replacing(check_records(records)) as checked:
+        table.side_table("quarantine").commit(rejected(checked))
+    return accepted(checked)
+
+
 def load_claims(landing_dir: str, table: ClaimsTable) -> DataFrame:
     """Create or replace the table from the CSV files in a folder, and return it read back."""
-    return table.replace(admit_records(read_records(table.spark, landing_dir), table))
+    return load_records(read_records(table.spark, landing_dir), table)
 
 
 def upsert_uploads(

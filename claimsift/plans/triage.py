@@ -1,9 +1,10 @@
 """The whole way from a folder of claim files to a scored table, its views and a review sample."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators.dashboards import publish_views
@@ -55,14 +56,16 @@ def triage_files(
     out_dir: str,
     rulebook: Rulebook = STANDARD,
     now: datetime | None = None,
+    name_of: Callable[[Column], Column] | None = None,
 ) -> Triage:
     """Load the CSV files of a folder, score them without a model, and publish the results.
 
     Writes ``claims``, ``quarantine``, ``id_problems`` and ``review_sample`` under ``out_dir`` and
-    publishes the three dashboard views. Another run replaces them all.
+    publishes the three dashboard views. Another run replaces them all. ``name_of`` is that of
+    ``read_records``.
     """
     table = ClaimsTable(cues.sparkSession, out_dir)
-    loaded = admit_records(read_records(table.spark, landing_dir), table)
+    loaded = admit_records(read_records(table.spark, landing_dir, name_of), table)
     id_problems = claim_key_audit(loaded.selectExpr(*CLAIM_COLUMNS))
     id_problems = table.side_table("id_problems").commit(id_problems)
     claims = table.replace(with_backlog_scored(loaded, cues, rulebook, now))

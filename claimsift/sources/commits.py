@@ -6,7 +6,7 @@ put in it. Nothing is ever deleted: a failed write leaves a folder that readers
 table can be rewritten from itself. One job at a time may write to a table.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,13 @@ MARKER = "_COMMITTED"
 class Commits:
     """Numbered folders under one path, each of which counts only once it is complete."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, on_commit: Callable[[], None] | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._on_commit = on_commit
+        self._latest_own: int | None = None
 
     def folders(self) -> dict[int, str]:
         """The committed folders by number."""
@@ -36,6 +40,12 @@ class Commits:
         """Whether a number is committed."""
         return bool(filesystem.folders_holding(self.spark, self.path, f"{number:08d}-", MARKER))
 
+    def next_number(self) -> int:
+        """The number that follows the latest commit. A series of commits lists the others once."""
+        if self._latest_own is None or self.has(self._latest_own + 1):
+            return max(self.numbers(), default=0) + 1
+        return self._latest_own + 1
+
     @contextmanager
     def new_folder(self, number: int | None = None) -> Iterator[str]:
         """Yield a path to write to, and commit it unless the block raises.
@@ -43,9 +53,9 @@ class Commits:
         ``number`` defaults to the next one. A number counts only the first time, so a stream
         that passes its batch id may repeat a batch after a crash without repeating rows.
         """
+        repeated = number is not None and self.has(number)
         if number is None:
-            number = max(self.numbers(), default=0) + 1
-        repeated = self.has(number)
+            number = self.next_number()
         folder = filesystem.unique_path(self.path, f"{number:08d}")
         yield folder
         if repeated:
@@ -53,6 +63,9 @@ class Commits:
         if self.has(number):
             raise RuntimeError(f"another job has committed to {self.path} in the meantime")
         filesystem.create_empty_file(self.spark, f"{folder}/{MARKER}")
+        self._latest_own = number
+        if self._on_commit is not None:
+            self._on_commit()
 
 
 class CommittedTable(Commits):
@@ -61,8 +74,14 @@ class CommittedTable(Commits):
     With a declared ``schema``, a table without commits reads as empty instead of failing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        on_commit: Callable[[], None] | None = None,
+    ) -> None:
+        super().__init__(spark, path, on_commit)
         self.schema = schema
 
     @contextmanager
@@ -77,12 +96,12 @@ class CommittedTable(Commits):
         with self.transaction(rows, number) as written:
             return written
 
-    def read(self, numbers: Iterable[int]) -> DataFrame:
-        """The rows of the given commits."""
+    def read(self, numbers: Iterable[int], schema: str | None = None) -> DataFrame:
+        """The rows of the given commits, with the declared columns unless others are named."""
         folders = self.folders()
         chosen = [filesystem.escape_glob(folders[number]) for number in numbers]
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*chosen)
+        if schema or self.schema:
+            return self.spark.read.schema(schema or self.schema).parquet(*chosen)
         if not chosen:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return self.spark.read.parquet(*chosen)

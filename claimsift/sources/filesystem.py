@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,11 +13,33 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
+def _glob(spark: SparkSession, pattern: str):
+    filesystem, hadoop_path = _locate(spark, pattern)
+    return filesystem.globStatus(hadoop_path) or []
+
+
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    filesystem, hadoop_path = _locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def paths_named(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within ``folder``, at any depth, whose last name matches a glob pattern."""
+    found = []
+    for depth in count(1):
+        level = escape_glob(folder.rstrip("/")) + "/*" * (depth - 1)
+        if not _glob(spark, level):
+            return sorted(found)
+        for match in _glob(spark, f"{level}/{pattern}"):
+            found.append("/".join(match.getPath().toString().split("/")[-depth:]))
+
+
 def depth_of(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of a path."""
     filesystem, hadoop_path = _locate(spark, path)
@@ -25,8 +48,7 @@ def depth_of(spark: SparkSession, path: str) -> int:
 
 def folders_holding(spark: SparkSession, parent: str, prefix: str, file_name: str) -> list[str]:
     """The names of the folders in ``parent`` that start with ``prefix`` and hold the given file."""
-    filesystem, pattern = _locate(spark, f"{escape_glob(parent)}/{prefix}*/{file_name}")
-    matches = filesystem.globStatus(pattern) or []
+    matches = _glob(spark, f"{escape_glob(parent)}/{prefix}*/{file_name}")
     return sorted(match.getPath().getParent().getName() for match in matches)
 
 

@@ -1,107 +1,91 @@
 """Reading a landing folder of CSV files as one row per record.
 
-Narratives hold quoted line breaks, so a line continues a record when an odd number of quotes
-precedes it. Two facts about well-formed CSV keep one broken record from spoiling the rest of its
-file. A quote in the middle of a word, as in 5" dent, is a *stray* and is not counted. And inside a
-quoted field a quote is doubled or ends the field, so a line whose first quote does neither is an
-*anchor*: it starts a record whatever precedes it.
-
-Spark's multi-line CSV reader gives each file to a single task, however large it is. Here only a
-small file is cut up by one task. A large one is read in blocks of the usual split size; each block
-is scanned on its own, and a one-row summary of each carries the count of quotes across the file.
+Narratives hold quoted line breaks, so a line continues a record when a quote is open before it
+and is closed on it or later. Three facts about well-formed CSV keep one broken record from spoiling
+the rest of its file. A quote in the middle of a word, as in 5" dent, is a *stray* and is not
+counted. Inside a quoted field a quote is doubled or ends the field, so a line whose first quote
+does neither is an *anchor*: it starts a record whatever precedes it. And a quote that is still open
+at an anchor or at the end of the file was never closed, so it joins no lines.
+
+Spark's multi-line CSV reader gives each file to a single task, however large it is. Here every
+file is read as lines, in blocks of the usual split size. Each block is scanned on its own, and a
+one-row summary of each carries the state of the quotes across the file.
 """
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimsift.sources.filesystem import depth_of
+from claimsift.sources.filesystem import depth_of, paths_named
 from claimsift.sources.scratch import materialize
 
-SMALL_FILE_BYTES = 32 * 2**20
+log = logging.getLogger(__name__)
+
+_COUNTED_QUOTE = r'"(?:(?<![^",\n]")|(?![^",\r\n]))'
+_ANCHOR = r'\A[^"]*+"[^",\r]'
+_BLOCK = ["path", "block"]
 
-# All declared widths together allow fewer line breaks than this. A longer record in a large file
-# comes from a quote that was never closed, and its lines are passed on one by one.
-MAX_RECORD_LINES = 20_000
 
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
-_COMPRESSION_RATIO = 16
+def skipped_files(spark: SparkSession, landing_dir: str) -> list[str]:
+    """The files and folders that are not read, because their names mark them as not ready."""
+    hidden = paths_named(spark, landing_dir, "{_*,.*,*._COPYING_}")
 
-# A record is plain text and quoted text up to a line end; only quoted text may span lines.
-_STRAY = r'"(?<=[^",\n]")(?=[^",\r\n])'
-_ANCHOR = r'[^"\n]*"[^",\r\n]'
-_PLAIN = rf'[^"\n]+|{_STRAY}'
-_QUOTED = rf'"(?:{_PLAIN}|\n(?!{_ANCHOR}|\z))*+"?'
-_RECORD = rf"(?!\z)((?:{_PLAIN}|{_QUOTED})*+)\n?"
+    def is_skipped(name: str) -> bool:
+        bookkeeping = name == "_SUCCESS" or name.endswith(".crc")
+        return not bookkeeping and not (name.startswith("_") and "=" in name)
 
-_BLOCK = ["path", "block"]
+    return [path for path in hidden if is_skipped(path.rpartition("/")[2])]
+
+
+def has_records(spark: SparkSession, landing_dir: str) -> bool:
+    """Whether any file below ``landing_dir`` holds a line."""
+    return not spark.read.text(landing_dir, recursiveFileLookup=True).isEmpty()
 
 
 def read_records(
-    spark: SparkSession, landing_dir: str, small_file_bytes: int = SMALL_FILE_BYTES
+    spark: SparkSession, landing_dir: str, name_of: Callable[[Column], Column] | None = None
 ) -> DataFrame:
     """The records of all files below ``landing_dir``, headers included.
 
     Columns: ``file_name`` (the path within the folder), ``record_no`` (1 is the header),
-    ``uploaded_at`` (the time the file was last written) and ``record_text``.
+    ``uploaded_at`` (the time the file was last written) and ``record_text``. A byte-order mark is
+    dropped. Any ``skipped_files`` are logged.
+
+    Where uploads land in pieces, ``name_of`` derives the upload's name from a piece's path. Pieces
+    of one name are read as one file, in the order of their paths. Each must end with a whole line.
     """
+    for path in skipped_files(spark, landing_dir):
+        log.warning("%s is not read, because its name marks it as hidden or unfinished", path)
     file = F.col("_metadata")
-    growth = F.when(file.file_name.rlike(_COMPRESSED), _COMPRESSION_RATIO).otherwise(1)
-    is_small = file.file_size * growth <= small_file_bytes
-
-    def read(chosen_files: Column, **options: object) -> DataFrame:
-        rows = spark.read.text(landing_dir, recursiveFileLookup=True, **options)
-        return rows.where(chosen_files).select(
-            file.file_path.alias("path"),
-            file.file_modification_time.alias("uploaded_at"),
-            file.file_block_start.alias("block"),
-            F.col("value").alias("text"),
-        )
-
-    records = _cut_files(read(is_small, wholetext=True))
-    lines = read(~is_small, lineSep="\n")
-    if not lines.isEmpty():
-        records = records.unionByName(_cut_blocks(lines))
+    lines = spark.read.text(landing_dir, recursiveFileLookup=True, lineSep="\n").select(
+        file.file_path.alias("path"),
+        file.file_modification_time.cast("timestamp_ntz").alias("uploaded_at"),
+        file.file_block_start.alias("block"),
+        F.col("value").alias("text"),
+    )
+    # Writing the lines fixes their blocks. A second scan might split the files elsewhere, because
+    # the split size depends on how many executors there are at that moment.
+    scanned = materialize(_scan_blocks(lines), "lines")
+    path = _relative_path(depth_of(spark, landing_dir))
+    blocks = _block_contexts(scanned, path if name_of is None else name_of(path))
 
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select(
-        _relative_name(depth_of(spark, landing_dir)).alias("file_name"),
-        "record_no",
-        F.col("uploaded_at").cast("timestamp_ntz"),
-        without_return.alias("record_text"),
+    return _join_lines(scanned.join(blocks, _BLOCK)).select(
+        "file_name", "record_no", "uploaded_at", without_return.alias("record_text")
     )
 
 
-def _relative_name(depth: int) -> Column:
+def _relative_path(depth: int) -> Column:
     """The URL in ``path`` as a plain path, without its first ``depth`` folders."""
     encoded = F.regexp_replace("path", f"^[^:]+:(//[^/]*)?(/[^/]+){{0,{depth}}}/", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _cut_files(files: DataFrame) -> DataFrame:
-    """From one row per file to one row per record, without a shuffle."""
-    texts = F.regexp_extract_all("text", F.lit(_RECORD))
-    records = files.select("path", "uploaded_at", F.posexplode(texts).alias("record_no", "text"))
-    return records.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
-
-
-def _cut_blocks(lines: DataFrame) -> DataFrame:
-    """From one row per line to one row per record."""
-    # Writing the lines fixes their blocks. A second scan might split the files elsewhere, because
-    # the split size depends on how many executors there are at that moment.
-    scanned = materialize(_scan_blocks(lines), "lines")
-    supposed_wrongly = F.col("starts_inside") & ~F.col("settled")
-    numbered = scanned.join(_block_starts(scanned), _BLOCK).withColumns(
-        {
-            "record_no": F.col("records_before") + _starts_in_block(),
-            "whole": (F.col("continues") == supposed_wrongly) & (F.col("quotes") % 2 == 0),
-        }
-    )
-    return _join_lines(numbered)
-
-
-def _so_far(partition: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(partition: list[str], *order: Column | str, last: int = 0) -> WindowSpec:
+    return Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
 def _quotes_since_anchor(so_far: WindowSpec) -> Column:
@@ -112,63 +96,85 @@ def _quotes_since_anchor(so_far: WindowSpec) -> Column:
 
 
 def _scan_blocks(lines: DataFrame) -> DataFrame:
-    """Tell whether each line ``continues`` a record, supposing that its block starts with one.
+    """Find the continuing lines of each block, both if it starts outside quotes and if inside.
 
-    From the block's first anchor on, lines are ``settled``: they do not depend on the supposition.
-    The records started so far are counted both under the supposition and under its opposite.
+    ``closes`` tells whether a quote that is open before a line gets closed. It is null in the
+    block's *tail*, after its last anchor or odd line, where only later blocks can tell.
     """
     marks = {
         "line": F.monotonically_increasing_id(),
-        "quotes": F.size(F.split("text", '"')) - 1 - F.regexp_count("text", F.lit(_STRAY)),
-        "anchor": F.col("text").rlike(rf"\A{_ANCHOR}"),
+        "quotes": F.regexp_count("text", F.lit(_COUNTED_QUOTE)),
+        "anchor": F.col("text").rlike(_ANCHOR),
     }
-    so_far = _so_far(_BLOCK, "line")
-    state = {"open_quotes": _quotes_since_anchor(so_far), "settled": F.max("anchor").over(so_far)}
-    starts = {
-        "starts_if_outside": F.count_if(~F.col("continues")).over(so_far),
-        "starts_if_inside": F.count_if(F.col("continues") != F.col("settled")).over(so_far),
+    so_far, from_end = _so_far(_BLOCK, "line"), _so_far(_BLOCK, F.desc("line"))
+    closes_here = F.when(F.col("anchor"), False).when(F.col("quotes") % 2 == 1, True)
+    state = {"open_quotes": _quotes_since_anchor(so_far), "anchored": F.max("anchor").over(so_far)}
+    is_open = (F.col("open_quotes") - F.col("quotes")) % 2 == 1
+    closes = F.col("closes").eqNullSafe(True)
+    continues = {
+        "continues_if_outside": closes & is_open,
+        "continues_if_inside": closes & (is_open == F.col("anchored")),
+    }
+    counts = {
+        "starts_if_outside": F.count_if(~F.col("continues_if_outside")).over(so_far),
+        "starts_if_inside": F.count_if(~F.col("continues_if_inside")).over(so_far),
+        "tail_lines": F.count_if(F.col("closes").isNull()).over(so_far),
     }
     return (
         lines.withColumns(marks)
+        .withColumn("closes", F.last(closes_here, ignorenulls=True).over(from_end))
         .withColumns(state)
-        .withColumn("continues", (F.col("open_quotes") - F.col("quotes")) % 2 == 1)
-        .withColumns(starts)
+        .withColumns(continues)
+        .withColumns(counts)
     )
 
 
-def _starts_in_block() -> Column:
-    inside, outside = F.col("starts_if_inside"), F.col("starts_if_outside")
-    return F.when(F.col("starts_inside"), inside).otherwise(outside)
+def _as_block_starts(name: str) -> Column:
+    inside, outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
+    return F.when(F.col("begins_inside"), inside).otherwise(outside)
+
+
+def _continuing_tail() -> Column:
+    return F.when(F.col("tail_continues"), F.col("tail_lines")).otherwise(0)
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside a quoted field, and how many records start before it."""
+def _records_started() -> Column:
+    return _as_block_starts("starts") - _continuing_tail()
+
+
+def _block_contexts(lines: DataFrame, file_name: Column) -> DataFrame:
+    """Per block: its ``file_name``, and what the file's other blocks mean for it."""
     blocks = lines.groupBy(_BLOCK).agg(
         F.max("anchor").alias("anchor"),
         F.max_by("open_quotes", "line").alias("quotes"),
+        F.min_by("closes", "line").alias("closes"),
         *(F.max(name).alias(name) for name in ("starts_if_outside", "starts_if_inside")),
+        F.max("tail_lines").alias("tail_lines"),
     )
-    so_far = _so_far(["path"], "block")
-    in_file = Window.partitionBy("path").orderBy("block")
+    so_far, earlier = (_so_far(["file_name"], *_BLOCK, last=last) for last in (0, -1))
+    later = _so_far(["file_name"], *map(F.desc, _BLOCK), last=-1)
+    context = {
+        "begins_inside": F.last("ends_inside").over(earlier),
+        "tail_continues": F.col("ends_inside") & F.last("closes", ignorenulls=True).over(later),
+    }
     return (
-        blocks.withColumn("ends_inside", _quotes_since_anchor(so_far) % 2 == 1)
-        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
-        .withColumn("records_before", F.sum(_starts_in_block()).over(so_far) - _starts_in_block())
-        .select(*_BLOCK, "starts_inside", "records_before")
+        blocks.withColumn("file_name", file_name)
+        .withColumn("ends_inside", _quotes_since_anchor(so_far) % 2 == 1)
+        .withColumns(context)
+        .withColumn("records_before", F.zeroifnull(F.sum(_records_started()).over(earlier)))
+        .select(*_BLOCK, "file_name", *context, "records_before")
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record. Only the lines of multi-line records are shuffled again."""
-    record = ["path", "record_no"]
-    place = F.struct("block", "line")
-    runaway = F.count("*").over(Window.partitionBy(record)) > MAX_RECORD_LINES
-    texts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    numbered = lines.withColumn("record_no", F.col("records_before") + _records_started())
+    continues = _as_block_starts("continues") | (_continuing_tail() > 0)
+    is_part = continues | (F.col("quotes") % 2 == 1)
+    texts = F.sort_array(F.collect_list(F.struct(*_BLOCK, "line", "text")))["text"]
     joined = (
-        lines.where(~F.col("whole"))
-        .withColumn("piece", F.when(runaway, place))
-        .groupBy(*record, "piece")
+        numbered.where(is_part)
+        .groupBy("file_name", "record_no")
         .agg(F.max("uploaded_at").alias("uploaded_at"), F.array_join(texts, "\n").alias("text"))
-        .drop("piece")
     )
-    return lines.where("whole").select(*joined.columns).union(joined)
+    return numbered.where(~is_part).select(*joined.columns).union(joined)

@@ -20,12 +20,15 @@ from tests.tables import CUES, claim, csv_record, frame, upload, write_csv, writ
 
 BAD = object()
 
-whole_and_in_blocks = pytest.mark.parametrize("small_file_bytes", [landing.SMALL_FILE_BYTES, 0])
 
+@pytest.fixture(params=[23, 2**27])
+def any_split_size(request, configure):
+    configure("spark.sql.files.maxPartitionBytes", request.param)
 
-def read_files(spark, folder, small_file_bytes) -> dict[str, list[str]]:
+
+def read_files(spark, folder, name_of=None) -> dict[str, list[str]]:
     files = {}
-    for row in sorted(landing.read_records(spark, str(folder), small_file_bytes).collect()):
+    for row in sorted(landing.read_records(spark, str(folder), name_of).collect()):
         files.setdefault(row.file_name, []).append(row.record_text)
         assert row.record_no == len(files[row.file_name])
     return files
@@ -41,12 +44,9 @@ def random_text(random: Random) -> str:
     return "".join(random.choices(pieces, k=random.randrange(1, 12)))
 
 
-@pytest.mark.parametrize(
-    ("small_file_bytes", "block_bytes", "line_end"),
-    [(0, 97, "\n"), (0, 2**27, "\n"), (2000, 400, "\r\n"), (2**20, 97, "\n")],
-)
+@pytest.mark.parametrize(("block_bytes", "line_end"), [(97, "\n"), (2**27, "\n"), (400, "\r\n")])
 def test_records_survive_however_their_files_are_cut(
-    spark, configure, tmp_path, small_file_bytes, block_bytes, line_end
+    spark, configure, tmp_path, block_bytes, line_end
 ):
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
     random = Random(block_bytes)
@@ -60,31 +60,54 @@ def test_records_survive_however_their_files_are_cut(
     for name, records in files.items():
         records.insert(0, "head")
         (tmp_path / name).write_bytes("".join(text + line_end for text in records).encode())
-    assert read_files(spark, tmp_path, small_file_bytes) == files
+    assert read_files(spark, tmp_path) == files
 
 
-@whole_and_in_blocks
-def test_compressed_and_nested_files_are_read(spark, tmp_path, small_file_bytes):
+def test_compressed_and_nested_files_are_read(spark, tmp_path, any_split_size):
     (tmp_path / "march").mkdir()
     records = ["head", '1,"two\nlines"', "", "2,end"]
     (tmp_path / "march" / "a.csv.gz").write_bytes(gzip.compress("\n".join(records).encode()))
-    assert read_files(spark, tmp_path, small_file_bytes) == {"march/a.csv.gz": records}
+    assert read_files(spark, tmp_path) == {"march/a.csv.gz": records}
 
 
-@whole_and_in_blocks
-def test_a_misplaced_quote_spoils_only_its_own_record(spark, tmp_path, small_file_bytes):
+def test_a_misplaced_quote_spoils_only_its_own_record(spark, tmp_path, any_split_size):
     records = ["head", '1,"cut off', '2,"fine"', "3,fine", '4,"two\nlines"', "5,fine"]
     records += ['6,a 5" dent', "7,fine"]
     (tmp_path / "a.csv").write_text("\n".join(records))
-    assert read_files(spark, tmp_path, small_file_bytes) == {"a.csv": records}
+    assert read_files(spark, tmp_path) == {"a.csv": records}
+
+
+@pytest.mark.parametrize("block_bytes", [30_000, 2**27])
+def test_no_record_is_lost_to_a_mark_a_long_field_or_an_open_quote(
+    spark, configure, tmp_path, block_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    plain = [f"{number},plain" for number in range(20_005)]
+    files = {
+        "marked.csv": ['"claim_id","age"', *plain[:5]],
+        "long.csv": ["head", '1,"[' + "\n    " * 20_001 + ']"', "2,end"],
+        "open.csv": ["head", '0,"never closed', *plain],
+        "open until the next.csv": ["head", '0,"never closed', *plain, '1,"two\nlines"'],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(records), "utf-8-sig")
+    assert read_files(spark, tmp_path) == files
+
+
+def test_pieces_of_one_upload_are_read_as_one_file(spark, tmp_path):
+    for name, text in {"a.csv.1": 'head\n1,"two\n', "a.csv.2": 'lines"\n2,end\n'}.items():
+        (tmp_path / name).write_text(text)
+    files = read_files(spark, tmp_path, lambda path: path.substr(1, 5))
+    assert files == {"a.csv": ["head", '1,"two\nlines"', "2,end"]}
 
 
-def test_a_runaway_record_is_passed_on_line_by_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_RECORD_LINES", 5)
-    lines = ["head", '0,"never closed', *(f"{number},plain" for number in range(1, 10))]
-    (tmp_path / "a.csv").write_text("\n".join(lines))
-    texts = [row.record_text for row in landing.read_records(spark, str(tmp_path), 0).collect()]
-    assert sorted(texts) == sorted(lines)
+def test_files_that_are_not_read_are_reported(spark, tmp_path, caplog):
+    hidden = ["_x.csv", "may/.y.csv", "z.csv._COPYING_"]
+    for name in (*hidden, "_SUCCESS", "may/a.csv"):
+        write_csv(tmp_path / name, [claim()])
+    assert landing.skipped_files(spark, str(tmp_path)) == hidden
+    assert list(read_files(spark, tmp_path)) == ["may/a.csv"]
+    assert "_x.csv is not read" in caplog.text
 
 
 def test_any_text_comes_back_as_it_was_written(spark):
