@@ -12,17 +12,19 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from claimsift.operators.audit import EXPLANATION_COLUMNS, with_explanation
 from claimsift.operators.dashboards import backlog_count, publish_views
-from claimsift.operators.models import LiveModel, LoggedModel
+from claimsift.operators.decisions import one_submission
+from claimsift.operators.models import LIVE_BATCH_SIZE, LiveModel, LoggedModel, Model
 from claimsift.operators.queue import claim_detail, find_claim
 from claimsift.operators.scoring import score_by_replies, unscored
-from claimsift.plans import backlog, intake, review, triage
+from claimsift.plans import backlog, cycle, intake, review, triage
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.queries import catalog
-from claimsift.rulebook import STANDARD, Rulebook
+from claimsift.rulebook import DECISIONS, STANDARD, Rulebook
 from claimsift.session import build_session
 from claimsift.sources.backends import ChatEndpoint
-from claimsift.sources.landing import read_records
+from claimsift.sources.landing import has_records, read_records, skipped_files
 from claimsift.sources.tables import read_table
 
 
@@ -36,7 +38,7 @@ def _input(table: ClaimsTable, name: str) -> DataFrame:
 
 def _require_files(args: Namespace) -> None:
     """A mistyped or not yet filled folder must not replace the table by an empty one."""
-    if read_records(build_session(), args.landing_dir).isEmpty():
+    if not has_records(build_session(), args.landing_dir):
         raise SystemExit(f"there are no claim files in {args.landing_dir}")
 
 
@@ -44,6 +46,13 @@ def _report(**figures: object) -> None:
     print(json.dumps(figures))
 
 
+def _left_out(table: ClaimsTable, args: Namespace) -> dict[str, object]:
+    """The number of rejected records, and the skipped files if there are any."""
+    figures = {"rejected": table.side_table("quarantine").latest().count()}
+    skipped = skipped_files(table.spark, args.landing_dir)
+    return figures | {"skipped_files": skipped} if skipped else figures
+
+
 def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -56,7 +65,7 @@ def _load(args: Namespace) -> None:
     _require_files(args)
     table = _table(args)
     loaded = intake.load_claims(args.landing_dir, table)
-    _report(loaded=loaded.count(), rejected=table.side_table("quarantine").latest().count())
+    _report(loaded=loaded.count(), **_left_out(table, args))
 
 
 def _upsert(args: Namespace) -> None:
@@ -64,7 +73,7 @@ def _upsert(args: Namespace) -> None:
     table = _table(args)
     claims = intake.upsert_uploads(read_records(table.spark, args.landing_dir), table)
     outcomes = dict(claims.groupBy("outcome").count().collect())
-    _report(**outcomes, rejected=table.side_table("quarantine").latest().count())
+    _report(**outcomes, **_left_out(table, args))
 
 
 def _triage(args: Namespace) -> None:
@@ -93,18 +102,38 @@ def _score_replies(args: Namespace) -> None:
     _report(total_processed=report.rows_updated, ambiguous_ids=report.rejected_ids.count())
 
 
-def _score(args: Namespace) -> None:
-    """Score the backlog in committed batches, by a model endpoint or by replaying the log."""
+def _model(args: Namespace, table: ClaimsTable) -> Model:
     if bool(args.endpoint) != bool(args.model):
         raise SystemExit("--endpoint and --model go together")
+    if not args.endpoint:
+        return LoggedModel(_input(table, "model_replies"))
+    options = {name: getattr(args, name) for name in ("temperature", "max_tokens", "json_mode")}
+    backend = ChatEndpoint(args.endpoint, args.key_variable, **options)
+    return LiveModel(backend, args.model, args.calls_in_flight)
+
+
+def _batch_size(args: Namespace) -> int | None:
+    return args.batch_size or (LIVE_BATCH_SIZE if args.endpoint else None)
+
+
+def _cycle(args: Namespace) -> None:
+    """Take in CSV files, score the backlog, record the decisions and draw the review sample."""
     table = _table(args)
-    if args.endpoint:
-        backend = ChatEndpoint(args.endpoint, args.key_variable)
-        model = LiveModel(backend, args.model, args.calls_in_flight)
-    else:
-        model = LoggedModel(_input(table, "model_replies"))
+    model, records = _model(args, table), read_records(table.spark, args.landing_dir)
+    submissions = _input(table, "adjuster_decisions")
+    claims = cycle.run_cycle(
+        table, records, model, submissions, batch_size=_batch_size(args), rulebook=args.rulebook
+    )
+    flags = (f"count_if({flag}) AS {flag}" for flag in ("scored_now", "decided_now", "in_review"))
+    _report(**claims.selectExpr("count(*) AS claims", *flags).first().asDict())
+
+
+def _score(args: Namespace) -> None:
+    """Score the backlog in committed batches, by a model endpoint or by replaying the log."""
+    table = _table(args)
+    model = _model(args, table)
     summary = backlog.process_backlog(
-        table, model, args.batch_size, max_batches=args.max_batches, rulebook=args.rulebook
+        table, model, _batch_size(args), max_batches=args.max_batches, rulebook=args.rulebook
     )
     _report(**asdict(summary))
     if summary.status == "ERROR":
@@ -112,7 +141,7 @@ def _score(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Fold the committed scoring batches into a new snapshot, which is faster to read."""
+    """Fold the committed scores and decisions into a new snapshot, which is faster to read."""
     table = _table(args)
     _report(claims=table.replace(table.read()).count())
 
@@ -126,17 +155,44 @@ def _decide(args: Namespace) -> None:
     _report(updated=updated, refused=table.side_table("refused_decisions").latest().count())
 
 
+def _record(args: Namespace) -> None:
+    """Record one adjuster's decision on one claim, without rewriting the table."""
+    table = _table(args)
+    form = one_submission(
+        table.spark, args.claim_id, args.adjuster, args.decision, args.remarks, args.override_reason
+    )
+    recorded = review.commit_decisions(form, table)
+    if refusal := recorded.first().reject_reason:
+        raise SystemExit(f"the decision was refused: {refusal}")
+    _report(updated=recorded.count())
+
+
+def _publish(args: Namespace) -> None:
+    """Create views in the catalog that follow the table. They need a shared catalog to last."""
+    _report(views=[f"{args.database}.{name}" for name in _table(args).publish(args.database)])
+
+
 def _sample(args: Namespace) -> None:
     """Create or replace the review sample."""
     _report(sampled=review.write_review_sample(_table(args)).count())
 
 
 def _show(args: Namespace) -> None:
-    """Show one claim as an adjuster sees it."""
-    rows = claim_detail(find_claim(_table(args).read(), args.claim_id))
-    if rows.isEmpty():
+    """Show one claim as an adjuster sees it, and the rules behind its score."""
+    explained = with_explanation(find_claim(_table(args).read(), args.claim_id))
+    rows = claim_detail(explained, *EXPLANATION_COLUMNS).take(args.rows + 1)
+    if not rows:
         raise SystemExit(f"there is no claim {args.claim_id!r}")
-    rows.show(truncate=False, vertical=True)
+    for row in rows[: args.rows]:
+        for name, value in row.asDict().items():
+            if name not in EXPLANATION_COLUMNS:
+                print(f"{name:25}{'' if value is None else value}")
+        print(row.path_text or f"{row.fired_count} rules fired, weighing {row.fired_weight:.2f}:")
+        for name, weight, fired in row.rules:
+            print(f"  [{'x' if fired else ' '}] {name} ({'N/A' if weight is None else weight})")
+        print()
+    if len(rows) > args.rows:
+        print("More rows have this id; see --rows.")
 
 
 def _sql(args: Namespace) -> None:
@@ -193,9 +249,26 @@ _OPERANDS = {
     "claim_id": "the id of the claim",
     "statement": "a Spark SQL statement",
     "name": "the name of the query",
+    "database": "the database of the catalog to hold the views",
 }
 
 
+def _add_model_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--endpoint", help="URL of a chat completions endpoint (default: replay the log)")
+    add("--model", help="the model to ask for at the endpoint")
+    add("--key-variable", help="environment variable that holds the access key")
+    add("--temperature", type=float, help="the model's sampling temperature")
+    add("--max-tokens", type=_positive, help="the longest answer to allow")
+    add("--json-mode", action="store_true", help="ask the server for nothing but JSON")
+    add("--calls-in-flight", type=_positive, default=8, help="per task (default: 8)")
+    add(
+        "--batch-size",
+        type=_positive,
+        help=f"claims per batch (default: {LIVE_BATCH_SIZE} with an endpoint, else all)",
+    )
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("claimsift", description="Triage auto insurance claims on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -213,20 +286,24 @@ def _parser() -> ArgumentParser:
     score_offline = command("score-offline", _score_offline, "data_dir")
     score_replies = command("score-replies", _score_replies, "data_dir")
     score = command("score", _score, "data_dir")
-    score.add_argument("--endpoint", help="URL of a chat completions endpoint")
-    score.add_argument("--model", help="the model to ask for at the endpoint")
-    score.add_argument("--key-variable", help="environment variable that holds the access key")
-    score.add_argument("--calls-in-flight", type=_positive, default=8, help="per task (default: 8)")
-    score.add_argument("--batch-size", type=_positive, help="claims per batch (default: all)")
+    whole_cycle = command("cycle", _cycle, "data_dir", "landing_dir")
+    for asker in (score, whole_cycle):
+        _add_model_options(asker)
     score.add_argument("--max-batches", type=_positive, help="stop after so many batches")
-    for scorer in (whole_run, score_offline, score_replies, score):
+    for scorer in (whole_run, score_offline, score_replies, score, whole_cycle):
         scorer.add_argument(
             "--rulebook", type=_rulebook, default=STANDARD, help="JSON file of weights and limits"
         )
     command("compact", _compact, "data_dir")
     command("decide", _decide, "data_dir")
+    record = command("record", _record, "data_dir", "claim_id")
+    record.add_argument("decision", choices=DECISIONS)
+    record.add_argument("--adjuster", required=True, help="who decides")
+    record.add_argument("--remarks", required=True, help="why")
+    record.add_argument("--override-reason", help="why this departs from the recommended action")
     command("sample", _sample, "data_dir")
-    command("show", _show, "data_dir", "claim_id")
+    command("publish", _publish, "data_dir", "database")
+    show = command("show", _show, "data_dir", "claim_id")
     sql = command("sql", _sql, "data_dir", "statement")
     query = command("query", _query, "data_dir", "name")
     query.add_argument("--out-dir", help="where the query keeps its tables, models and checkpoints")
@@ -238,6 +315,7 @@ def _parser() -> ArgumentParser:
     )
     for reader in (sql, query):
         reader.add_argument("--output", help="write the result to this new Parquet folder")
+    for reader in (show, sql, query):
         reader.add_argument("--rows", type=_positive, default=20, help="rows to show (default: 20)")
     command("queries", _queries)
     return parser
@@ -252,3 +330,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(args)
     except AnalysisException as error:
         raise SystemExit(error.getMessage()) from error
+    except cycle.StageFailed as error:
+        raise SystemExit(str(error)) from error

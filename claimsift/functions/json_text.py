@@ -5,10 +5,12 @@ Here a text is read as the first element of the array ``[text, seal]``, where th
 text's own hash. The seal comes back as the second element only if the text is exactly one value.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.evaluation import once
+from claimsift.functions.evaluation import let, once
 from claimsift.functions.text import glue
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -16,6 +18,10 @@ _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "fal
 # Prose fails this cheap test of the first character, and is spared a parser exception.
 _VALUE_START = r'\A[ \t\r\n]*+[{\["0-9tfn-]'
 
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# No other JSON value starts with this letter.
+_TAG = "s"
+
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
@@ -51,11 +57,6 @@ def read_as(parsed: Column, data_type: str) -> Column:
     return F.try_variant_get(parsed, "$[0]", data_type)
 
 
-def strings_in(parsed: Column) -> Column:
-    """The elements of a parsed array that are JSON strings; null if it is no array."""
-    return F.array_compact(read_as(parsed, "array<binary>").cast("array<string>"))
-
-
 def string_of(value: Column) -> Column:
     """The decoded text of a JSON string; null for any other value.
 
@@ -69,6 +70,36 @@ def number_of(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def boolean_of(value: Column) -> Column:
-    """JSON true or false; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def with_tagged(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column ``name``: the text with a tag opening each string, null unless it is JSON.
+
+    Unlike ``with_parsed``, this takes repeated member names, of which the last counts. The readers
+    that allow those hand out every value as bare text; the tag tells "1" from 1 afterwards.
+    """
+    tagged = F.regexp_replace(text, _STRING, f'"{_TAG}$1"')
+    return rows.withColumn(name, once(F.when(is_json(text), tagged)))
+
+
+def tagged_elements(tagged: Column) -> Column:
+    """The elements of a tagged array; null if it is no array."""
+    if_array = let(tagged, lambda text: F.when(text.rlike(r"\A\s*\["), text))
+    return F.from_json(if_array, "array<string>")
+
+
+def tagged_members(
+    tagged: Column, names: Sequence[str], read: Callable[[dict[str, Column]], Column]
+) -> Column:
+    """What ``read`` makes of the named members of a tagged object; all null if it is no object."""
+    layout = ", ".join(f"{_TAG}{name} string" for name in names)
+    parsed = F.from_json(F.when(tagged.rlike(r"\A\s*\{"), tagged), layout)
+    return let(parsed, lambda members: read({name: members[_TAG + name] for name in names}))
+
+
+def tagged_string(tagged: Column) -> Column:
+    """The text of a tagged element or member that is a string; null for any other value."""
+    return F.when(tagged.startswith(_TAG), F.substr(tagged, F.lit(2)))
+
+
+def tagged_boolean(tagged: Column) -> Column:
+    """A tagged element or member that is true or false; null for any other value."""
+    return F.when(tagged.isin("true", "false"), tagged == "true")

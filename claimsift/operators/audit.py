@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import json_text
-from claimsift.functions.json_text import boolean_of, number_of, read_as, string_of
+from claimsift.functions.evaluation import once
+from claimsift.functions.json_text import number_of, read_as, tagged_boolean, tagged_string
 from claimsift.functions.numbers import differs
 from claimsift.functions.problems import each_problem
-from claimsift.functions.text import choose
+from claimsift.functions.text import choose, or_default
 from claimsift.operators.scoring import scored
 from claimsift.operators.workload import overrode_without_reason
 from claimsift.rulebook import TIERS
@@ -22,6 +23,11 @@ _NAME = ("rule_name", "rule")
 _WEIGHT = ("weight", "score")
 _FIRED = ("fired", "triggered")
 
+# What a reviewer reads in place of a missing decision path.
+NO_PATH = "No AI decision path available."
+
+EXPLANATION_COLUMNS = ("rules", "fired_count", "fired_weight", "path_text")
+
 _KIND_BY_FIRST_CHARACTER = {
     '"': "string",
     "t": "boolean",
@@ -32,33 +38,48 @@ _KIND_BY_FIRST_CHARACTER = {
 }
 
 
-def _with_path(claims: DataFrame) -> DataFrame:
-    return json_text.with_parsed(claims, "path", F.col("ai_decision_path"))
-
+def _rule(members: dict[str, Column]) -> Column:
+    names = (tagged_string(members[key]) for key in _NAME)
+    return F.struct(
+        F.coalesce(*names, F.lit("Unknown")).alias("rule_name"),
+        F.coalesce(*(members[key].try_cast("double") for key in _WEIGHT)).alias("weight"),
+        F.coalesce(*(tagged_boolean(members[key]) for key in _FIRED), F.lit(False)).alias("fired"),
+    )
 
-def _rule_entries() -> Column:
-    """The path's rule list, each entry narrowed to the members that ``_rule`` reads."""
-    members = ", ".join(f"{key}: variant" for key in (*_NAME, *_WEIGHT, *_FIRED))
-    entries = f"array<struct<{members}>>"
-    nested = read_as(F.col("path"), f"struct<rules_fired: {entries}>").rules_fired
-    return F.coalesce(nested, read_as(F.col("path"), entries))
 
+def with_explanation(claims: DataFrame) -> DataFrame:
+    """Add what each row's stored decision path says: ``rules``, ``fired_count``, ``fired_weight``.
 
-def _rule(entry: Column) -> dict[str, Column]:
-    return {
-        "rule_name": F.coalesce(*(string_of(entry[key]) for key in _NAME), F.lit("Unknown")),
-        "weight": F.coalesce(*(number_of(entry[key]) for key in _WEIGHT)),
-        "fired": F.coalesce(*(boolean_of(entry[key]) for key in _FIRED), F.lit(False)),
+    Where no rule can be read, ``rules`` is empty and ``path_text`` holds the path as it is.
+    """
+    path, rules = F.col("path"), F.col("rules")
+    nested = json_text.tagged_members(path, ["rules_fired"], lambda found: found["rules_fired"])
+    read = F.transform(
+        json_text.tagged_elements(F.coalesce(nested, path)),
+        lambda entry: json_text.tagged_members(entry, (*_NAME, *_WEIGHT, *_FIRED), _rule),
+    )
+    fired = F.filter(rules, lambda rule: rule.fired)
+    weight = F.aggregate(F.array_compact(fired.weight), F.lit(0.0), lambda sum_, each: sum_ + each)
+    as_stored = F.when(F.size(rules) == 0, or_default(F.col("ai_decision_path"), NO_PATH))
+    summary = {
+        "fired_count": F.size(fired).cast("bigint"),
+        "fired_weight": weight,
+        "path_text": as_stored,
     }
+    return (
+        json_text.with_tagged(claims, "path", F.col("ai_decision_path"))
+        .withColumn("rules", once(F.coalesce(read, F.array())))
+        .withColumns(summary)
+        .drop("path")
+    )
 
 
 def decision_path_rules(claims: DataFrame) -> DataFrame:
     """One row per claim and rule of its stored decision path."""
     return (
-        _with_path(claims.where(F.col("ai_decision_path") != ""))
-        .select("claim_id", F.posexplode(_rule_entries()).alias("rule_no", "entry"))
-        .withColumns({"rule_no": F.col("rule_no").cast("bigint") + 1, **_rule(F.col("entry"))})
-        .drop("entry")
+        with_explanation(claims.where(F.col("ai_decision_path") != ""))
+        .select("claim_id", F.posexplode("rules").alias("place", "rule"))
+        .select("claim_id", (F.col("place").cast("bigint") + 1).alias("rule_no"), "rule.*")
     )
 
 
@@ -70,7 +91,7 @@ def decision_path_entries(claims: DataFrame) -> DataFrame:
     text, key, value = F.col("ai_decision_path"), F.col("entry_key"), F.col("value")
     is_list = text.rlike(r"\A\s*\[") & json_text.is_json(text)
     entries = (
-        _with_path(claims.where((text != "") & ~is_list))
+        json_text.with_parsed(claims.where((text != "") & ~is_list), "path", text)
         .withColumn("members", read_as(F.col("path"), "map<string, variant>"))
         .select(
             "claim_id",
@@ -100,12 +121,8 @@ def audit_trail_problems(claims: DataFrame) -> DataFrame:
     def is_empty(name: str) -> Column:
         return F.col(name).isNull() | (F.col(name) == "")
 
-    def add_if_fired(total: Column, entry: Column) -> Column:
-        rule = _rule(entry)
-        return total + F.zeroifnull(F.when(rule["fired"], rule["weight"]))
-
-    has_rules = (F.size("rules") > 0).eqNullSafe(True)
-    explained = F.least(F.aggregate("rules", F.lit(0.0), add_if_fired), F.lit(1.0))
+    has_rules = F.size("rules") > 0
+    explained = F.least("fired_weight", F.lit(1.0))
     checks = {
         "missing_stamp": F.col("ai_model_used").isNull()
         | F.col("ai_prompt_version").isNull()
@@ -116,8 +133,6 @@ def audit_trail_problems(claims: DataFrame) -> DataFrame:
         "unknown_tier": F.col(TIER).isNull() | ~F.col(TIER).isin(*TIERS),
         "unexplained_override": overrode_without_reason(),
     }
-    return (
-        _with_path(scored(claims))
-        .withColumn("rules", _rule_entries())
-        .select("claim_id", each_problem(checks), SCORE, "ai_prompt_version")
+    return with_explanation(scored(claims)).select(
+        "claim_id", each_problem(checks), SCORE, "ai_prompt_version"
     )

@@ -5,7 +5,9 @@ A submission has ``decision_id``, ``claim_id``, ``adjuster_id``, ``decision``, `
 an exact copy.
 """
 
-from pyspark.sql import Column, DataFrame
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.text import choose, is_blank, strip
@@ -18,6 +20,29 @@ from claimsift.schema import TIER
 PRECEDENCE = ("submitted_at", "decision_id")
 
 
+def one_submission(
+    spark: SparkSession,
+    claim_id: str,
+    adjuster_id: str,
+    decision: str,
+    remarks: str,
+    override_reason: str | None = None,
+) -> DataFrame:
+    """A form submitted just now. Its id is that moment in microseconds."""
+    moment = time.time_ns() // 1000
+    form = {
+        "decision_id": F.lit(moment),
+        "claim_id": F.lit(claim_id),
+        "adjuster_id": F.lit(adjuster_id),
+        "decision": F.lit(decision),
+        "remarks": F.lit(remarks),
+        "override_ai": F.lit("No" if override_reason is None else "Yes"),
+        "override_reason": F.lit(override_reason).cast("string"),
+        "submitted_at": F.timestamp_micros(F.lit(moment)).cast("timestamp_ntz"),
+    }
+    return spark.range(1, numPartitions=1).withColumns(form).drop("id")
+
+
 def validate_decisions(submissions: DataFrame) -> DataFrame:
     """Strip ``adjuster_id`` and add ``reject_reason``: the first that applies, or null."""
     reason = (
@@ -112,6 +137,19 @@ def apply_decisions(claims: DataFrame, submissions: DataFrame) -> DataFrame:
     return record_decisions(claims, decisions_in_force(submissions))
 
 
+def decision_changes(claims: DataFrame, submissions: DataFrame, *kept: str) -> DataFrame:
+    """Only the rows that ``apply_decisions`` overwrites: new values beside the replaced ones."""
+    form = F.col("form")
+    return join_on(claims, _as_forms(decisions_in_force(submissions)), ["claim_id"]).select(
+        "claim_id",
+        *kept,
+        "form.decision_id",
+        F.col("adjuster_final_decision").alias("replaced_decision"),
+        F.col("adjuster_reviewed_at").alias("replaced_reviewed_at"),
+        *(value.alias(name) for name, value in _adjuster_values(form).items()),
+    )
+
+
 def decision_agreement(submissions: DataFrame, claims: DataFrame) -> DataFrame:
     """Per valid submission and row of its claim: whether it agrees, and whether it overrides."""
     form = F.col("form")

@@ -18,10 +18,10 @@ def with_documents(claims: DataFrame, checklist: Sequence[str] = KEY_DOCUMENTS)
     The documents are the strings of the JSON array in ``submitted_docs``; any other content gives
     none. Names compare exactly, and ``missing`` keeps the checklist's order.
     """
-    names = json_text.strings_in(F.col("documents"))
+    names = F.transform(json_text.tagged_elements(F.col("documents")), json_text.tagged_string)
     return (
-        json_text.with_parsed(claims, "documents", F.col("submitted_docs"))
-        .withColumn("documents", F.coalesce(names, F.array()))
+        json_text.with_tagged(claims, "documents", F.col("submitted_docs"))
+        .withColumn("documents", F.coalesce(F.array_compact(names), F.array()))
         .withColumn("missing", F.array_except(F.lit(list(checklist)), "documents"))
         .withColumns(
             {

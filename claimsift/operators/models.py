@@ -7,21 +7,23 @@ from functools import partial
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.operators.keyed import first_per_key, join_on
-from claimsift.operators.prompts import with_prompt
+from claimsift.operators.keyed import join_on
+from claimsift.operators.prompts import PROMPT_PARTS, prompt_from, with_prompt_parts
 from claimsift.operators.replies import read_replies
 from claimsift.operators.scoring import with_audit_trail, with_column_rules, with_triage
 from claimsift.rulebook import COLUMN_RULE_FLAGS, STANDARD, Rulebook
 from claimsift.schema import AMOUNT, RESULT_COLUMNS
 from claimsift.sources.backends import Backend
-from claimsift.sources.scratch import materialize
 
-# All that it takes to ask about a claim and to score it from the answer. ``last_reply_id`` is the
-# latest logged reply that the claim has used up, and null before its first attempt.
-REQUEST_COLUMNS = ("claim_id", AMOUNT, *COLUMN_RULE_FLAGS, "prompt", "last_reply_id")
+# All that it takes to ask about a claim and to score it from the answer. What ``question`` holds is
+# up to the model.
+REQUEST_COLUMNS = ("claim_id", AMOUNT, *COLUMN_RULE_FLAGS, "question")
+
+# A failed batch loses its answers, so paid calls are committed in batches of this many claims.
+LIVE_BATCH_SIZE = 100_000
 
 
 def complete(
@@ -49,13 +51,16 @@ def complete(
 class Model(Protocol):
     """A source of answers about claims."""
 
-    reads_prompts: bool
+    # How often a request can be sent before it has to be made anew; None for no limit.
+    answers_per_request: int | None
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Add ``reply_id``, ``ai_model_used`` and ``ai_raw``, which is null for no answer."""
+    def with_request(
+        self, claims: DataFrame, rulebook: Rulebook, used: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the request columns. ``used`` has the ``last_reply_id`` of claims asked before."""
 
-    def narrowed_to(self, requests: DataFrame) -> "Model":
-        """An equivalent model for a caller that will ask about these claims only."""
+    def answer(self, requests: DataFrame, rulebook: Rulebook) -> DataFrame:
+        """Add ``reply_id``, ``ai_model_used`` and ``ai_raw``, which is null for no answer."""
 
 
 @dataclass(frozen=True)
@@ -70,54 +75,69 @@ class LiveModel:
     name: str
     calls_in_flight: int = 1
     tasks: int | None = None
-    reads_prompts = True
+    answers_per_request = None
+
+    def ask(self, rows: DataFrame, prompt: Column) -> DataFrame:
+        """Add each row's ``prompt`` and the answer to it.
+
+        The prompt is built after the rows are spread, so its fixed text is not shuffled.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        spread = rows.repartition(self.tasks or max(cores, len(rows.inputFiles())))
+        prompts = spread.withColumn("prompt", prompt)
+        return complete(prompts, self.backend, self.name, self.calls_in_flight)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        tasks = self.tasks or max(cores, len(requests.inputFiles()))
-        spread = requests.repartition(tasks).withColumn("reply_id", F.lit(None).cast("bigint"))
-        return complete(spread, self.backend, self.name, self.calls_in_flight)
+    def with_request(
+        self, claims: DataFrame, rulebook: Rulebook, used: DataFrame | None = None
+    ) -> DataFrame:
+        return with_prompt_parts(claims, rulebook).withColumn("question", F.struct(*PROMPT_PARTS))
 
-    def narrowed_to(self, requests: DataFrame) -> Model:
-        return self
+    def answer(self, requests: DataFrame, rulebook: Rulebook) -> DataFrame:
+        answered = self.ask(requests, prompt_from(F.col("question"), rulebook))
+        return answered.withColumn("reply_id", F.lit(None).cast("bigint"))
 
 
 @dataclass(frozen=True)
 class LoggedModel:
-    """A model that was called elsewhere: each request gets its claim's next reply in the log."""
+    """A model that was called elsewhere: each attempt gets its claim's next reply in the log.
+
+    A request carries the claim's next ``answers_per_request`` replies, so the log is read once for
+    that many attempts, and an attempt needs no shuffle.
+    """
 
     replies: DataFrame
-    reads_prompts = False
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        next_replies = first_per_key(self._unused(requests), ["claim_id"], ["reply_id"])
-        answers = next_replies.withColumnRenamed("model_name", "ai_model_used")
-        return join_on(requests, answers, ["claim_id"], "left")
-
-    def narrowed_to(self, requests: DataFrame) -> Model:
-        """Copy out the replies still needed, unless scanning them all again is cheaper."""
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        if len(self.replies.inputFiles()) <= cores:
-            return self
-        return LoggedModel(materialize(self._unused(requests), "replies"))
-
-    def _unused(self, requests: DataFrame) -> DataFrame:
-        asked = requests.groupBy("claim_id").agg(F.max("last_reply_id").alias("used"))
-        return (
-            join_on(self.replies, asked, ["claim_id"])
-            .where(F.col("used").isNull() | (F.col("reply_id") > F.col("used")))
-            .select("claim_id", "reply_id", "model_name", "ai_raw")
+    answers_per_request: int = 32
+
+    def with_request(
+        self, claims: DataFrame, rulebook: Rulebook, used: DataFrame | None = None
+    ) -> DataFrame:
+        log = self.replies.where(F.col("claim_id").isNotNull())
+        if used is not None:
+            log = join_on(log, used, ["claim_id"], "left")
+            log = log.where("last_reply_id IS NULL OR reply_id > last_reply_id")
+        parts = ("reply_id", "model_name", "ai_raw")
+        # Spark applies this limit in every task before it shuffles, however frequent a claim is.
+        attempt = F.row_number().over(Window.partitionBy("claim_id").orderBy("reply_id"))
+        upcoming = (
+            log.select("claim_id", *parts)
+            .distinct()
+            .withColumn("attempt", attempt)
+            .where(F.col("attempt") <= self.answers_per_request)
+            .groupBy("claim_id")
+            .agg(F.sort_array(F.collect_list(F.struct(*parts))).alias("question"))
+        )
+        return with_column_rules(claims, rulebook).join(upcoming, "claim_id", "left")
+
+    def answer(self, requests: DataFrame, rulebook: Rulebook) -> DataFrame:
+        reply = F.get("question", 0)
+        return requests.withColumns(
+            {
+                "reply_id": reply.reply_id,
+                "ai_model_used": reply.model_name,
+                "ai_raw": reply.ai_raw,
+                "question": F.slice("question", 2, self.answers_per_request),
+            }
         )
-
-
-def with_request(claims: DataFrame, model: Model, rulebook: Rulebook = STANDARD) -> DataFrame:
-    """Add the request columns for a first attempt at each claim."""
-    if model.reads_prompts:
-        prepared = with_prompt(claims, rulebook)
-    else:
-        no_prompt = F.lit(None).cast("string")
-        prepared = with_column_rules(claims, rulebook).withColumn("prompt", no_prompt)
-    return prepared.withColumn("last_reply_id", F.lit(None).cast("bigint"))
 
 
 def attempt_scoring(
@@ -128,15 +148,11 @@ def attempt_scoring(
     Adds ``reply_id``, ``ai_raw``, ``parsed``, ``narrative_inconsistent`` and the result columns.
     Where the answer did not parse the results are null, and the request is ready to be sent again.
     """
-    answered = read_replies(model.answer(requests))
+    answered = read_replies(model.answer(requests, rulebook))
     results = with_audit_trail(with_triage(answered, rulebook), rulebook, now)
-    parsed = F.col("parsed")
-    return results.withColumns(
-        {
-            "prompt": F.when(~parsed, F.col("prompt")),
-            "last_reply_id": F.coalesce("reply_id", "last_reply_id"),
-            **{name: F.when(parsed, F.col(name)) for name in RESULT_COLUMNS},
-        }
-    ).select(
-        *requests.columns, "reply_id", "ai_raw", "parsed", "narrative_inconsistent", *RESULT_COLUMNS
+    return results.selectExpr(
+        *(name for name in requests.columns if name != "question"),
+        "IF(parsed, NULL, question) AS question",
+        *("reply_id", "ai_raw", "parsed", "narrative_inconsistent"),
+        *(f"IF(parsed, {name}, NULL) AS {name}" for name in RESULT_COLUMNS),
     )

@@ -57,7 +57,8 @@ def rank_all(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
     """Sort the rows ascending by ``order`` and add their rank; equal rows share a rank.
 
     Rows equal to a cut form a band of their own. They all have the same rank, so a value that
-    is frequent enough to be sampled can be spread over many tasks.
+    is frequent enough to be sampled can be spread over many tasks. The rows are read several times,
+    so store them first.
     """
     key = F.struct(*(value.alias(f"by_{place}") for place, value in enumerate(order)))
     sliced, cuts = _slice(rows.withColumn("_key", key))

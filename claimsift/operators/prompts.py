@@ -5,6 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.rules import fired_weight
 from claimsift.functions.text import glue, plain_amount
 from claimsift.operators.documents import with_documents
 from claimsift.operators.scoring import with_column_rules
@@ -20,6 +21,8 @@ from claimsift.rulebook import (
 )
 from claimsift.schema import AMOUNT
 
+PROMPT_PARTS = ("facts", "narrative", "police_report")
+
 # What the prompt shows for a missing fact, narrative and police report.
 NO_FACT = "N/A"
 NO_NARRATIVE = "No narrative provided."
@@ -73,7 +76,8 @@ def _rule_results(rulebook: Rulebook) -> Column:
         )
         for flag, weight in zip(COLUMN_RULE_FLAGS, rulebook.weights)
     )
-    return F.concat_ws("\n", *lines, glue("Score so far: ", plain_amount(F.col("partial_score"))))
+    so_far = fired_weight(COLUMN_RULE_FLAGS, rulebook.weights).cast("double")
+    return F.concat_ws("\n", *lines, glue("Score so far: ", plain_amount(so_far)))
 
 
 def _tasks(rulebook: Rulebook) -> str:
@@ -103,23 +107,32 @@ def _tasks(rulebook: Rulebook) -> str:
     )
 
 
-def with_prompt(claims: DataFrame, rulebook: Rulebook = STANDARD) -> DataFrame:
-    """Add ``prompt`` and its parts ``facts``, ``narrative`` and ``police_report``.
-
-    One prompt asks for the verdict, the notes and the action, so a claim costs a single call.
-    """
+def with_prompt_parts(claims: DataFrame, rulebook: Rulebook = STANDARD) -> DataFrame:
+    """Add what a prompt tells of each claim: ``PROMPT_PARTS`` and the flags of the column rules."""
     parts = {
         "facts": _facts(),
         "narrative": F.coalesce("claim_narrative", F.lit(NO_NARRATIVE)),
         "police_report": F.coalesce("police_report_text", F.lit(NO_POLICE_REPORT)),
     }
-    sections = (glue(f"<{name}>\n", F.col(name), f"\n</{name}>") for name in parts)
-    prompt = F.concat_ws(
+    prepared = with_documents(with_column_rules(claims, rulebook), rulebook.key_documents)
+    return prepared.withColumns(parts)
+
+
+def prompt_from(parts: Column, rulebook: Rulebook = STANDARD) -> Column:
+    """The prompt around a struct of ``PROMPT_PARTS``, for a row with the column rules' flags.
+
+    One prompt asks for the verdict, the notes and the action, so a claim costs a single call.
+    """
+    return F.concat_ws(
         "\n\n",
         F.lit(_BRIEF),
-        *sections,
+        *(glue(f"<{name}>\n", parts[name], f"\n</{name}>") for name in PROMPT_PARTS),
         glue("Five fraud rules have been checked already.\n", _rule_results(rulebook)),
         F.lit(_tasks(rulebook)),
     )
-    prepared = with_documents(with_column_rules(claims, rulebook), rulebook.key_documents)
-    return prepared.withColumns(parts).withColumn("prompt", prompt)
+
+
+def with_prompt(claims: DataFrame, rulebook: Rulebook = STANDARD) -> DataFrame:
+    """Add ``prompt`` and its parts ``facts``, ``narrative`` and ``police_report``."""
+    prompt = prompt_from(F.struct(*PROMPT_PARTS), rulebook)
+    return with_prompt_parts(claims, rulebook).withColumn("prompt", prompt)

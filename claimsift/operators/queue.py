@@ -13,6 +13,7 @@ from claimsift.operators.ordered import rank_all, sort_spread
 from claimsift.operators.scoring import scored
 from claimsift.rulebook import CRITICAL, HIGH, LOW, STATUS_BY_TIER
 from claimsift.schema import AMOUNT, SCORE, TIER
+from claimsift.sources.scratch import materialize
 
 QUEUE_COLUMNS = (
     "claim_id",
@@ -42,7 +43,8 @@ def review_queue(claims: DataFrame) -> DataFrame:
     score, claim_id = F.col(SCORE), F.col("claim_id")
     # Ascending in these is descending in score, where NaN is highest, and puts null ids last.
     order = [~F.isnan(score), -score, claim_id.isNull(), claim_id]
-    return rank_all(scored(claims).select(*QUEUE_COLUMNS), order, "queue_position")
+    queue = materialize(scored(claims).select(*QUEUE_COLUMNS), "queue")
+    return rank_all(queue, order, "queue_position")
 
 
 def filter_queue(
@@ -105,8 +107,11 @@ def filtered_counts(requests: DataFrame, claims: DataFrame) -> DataFrame:
     return answered.drop(*filters).fillna({"claim_count": 0})
 
 
-def claim_detail(claims: DataFrame) -> DataFrame:
-    """Each claim's record as an adjuster reads it, with stand-ins for missing texts."""
+def claim_detail(claims: DataFrame, *also: str) -> DataFrame:
+    """Each claim's record as an adjuster reads it, with stand-ins for missing texts.
+
+    The columns named in ``also`` follow as they are.
+    """
     score = F.zeroifnull(SCORE)
     return claims.select(
         "claim_id",
@@ -131,6 +136,7 @@ def claim_detail(claims: DataFrame) -> DataFrame:
         or_default(F.col("ai_recommended_action"), NO_ACTION).alias("action_text"),
         or_default(F.col("claim_narrative"), NO_NARRATIVE).alias("narrative"),
         or_default(F.col("police_report_text"), NO_POLICE_REPORT).alias("police_report"),
+        *also,
     )
 
 

@@ -1,27 +1,29 @@
 """Jobs that score the backlog and commit the results to the claims table."""
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from itertools import count
+from itertools import count, islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import sum_or_zero
-from claimsift.operators.merge import merge_results, next_batch, results_by_id, unambiguous
-from claimsift.operators.models import REQUEST_COLUMNS, Model, attempt_scoring, with_request
+from claimsift.operators.merge import eligible, merge_results, results_by_id, unambiguous
+from claimsift.operators.models import REQUEST_COLUMNS, Model, attempt_scoring
 from claimsift.operators.ordered import rank_all
 from claimsift.operators.scoring import unscored
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.rulebook import STANDARD, Rulebook
-from claimsift.sources.commits import CommittedTable
 from claimsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_QUEUED_COLUMNS = (*REQUEST_COLUMNS, "table_rows")
+_QUEUED_COLUMNS = (*REQUEST_COLUMNS, "table_rows", "times_asked")
+# Claims that earlier runs asked about least go first, so even short runs get through the backlog.
+_QUEUE_ORDER = ("times_asked", "claim_id")
 
 
 @dataclass(frozen=True)
@@ -39,34 +41,92 @@ class RunSummary:
     failed_batch: int | None = None
     message: str | None = None
 
+    def raise_on_error(self) -> None:
+        """Raise if the run ended with a failed batch."""
+        if self.status == "ERROR":
+            raise RuntimeError(f"batch {self.failed_batch} was not committed: {self.message}")
+
+
+def _requests(table: ClaimsTable, model: Model, rulebook: Rulebook, limit: int | None) -> DataFrame:
+    """A request for each eligible claim, or the first ``limit``, after all stored attempts."""
+    waiting, attempts, used = eligible(table.read()), table.attempts(), None
+    if attempts is None:
+        waiting = waiting.withColumn("times_asked", F.lit(0))
+    else:
+        failures = attempts.where(~F.col("parsed")).groupBy("claim_id")
+        used = failures.agg(F.max("reply_id").alias("last_reply_id"))
+        asked = failures.agg(F.count("*").alias("times_asked"))
+        waiting = waiting.join(asked, "claim_id", "left").fillna({"times_asked": 0})
+    if limit is not None:
+        first = waiting.orderBy(*_QUEUE_ORDER).limit(limit).select("claim_id")
+        waiting = waiting.join(first, "claim_id", "left_semi")
+    return model.with_request(waiting, rulebook, used).select(*_QUEUED_COLUMNS)
+
+
+def _in_batches(requests: DataFrame, batch_size: int | None) -> Iterator[DataFrame]:
+    """The requests in queue order. They are stored numbered, so a batch reads only its own."""
+    if batch_size is not None:
+        requests = materialize(requests, "backlog")
+    if batch_size is None or (size := requests.count()) <= batch_size:
+        yield requests
+        return
+    order = [F.col(name) for name in _QUEUE_ORDER]
+    numbered = materialize(rank_all(requests, order, "place"), "numbered-backlog")
+    for first in range(1, size + 1, batch_size):
+        yield numbered.where(F.col("place").between(first, first + batch_size - 1)).drop("place")
+
+
+@dataclass
+class _Run:
+    """A run in progress, and what it has committed so far."""
+
+    table: ClaimsTable
+    model: Model
+    rulebook: Rulebook
+    now: datetime | None
+    before_commit: Callable[[int, DataFrame], None] | None
+    remaining: int
+    processed: int = 0
+    batches_run: int = 0
 
-class _Queue:
-    """A run's requests, staged once and handed out in the order of their ids.
-
-    For batches of a limited size they are stored sorted and numbered, so that Parquet can skip
-    all but the next few.
-    """
-
-    def __init__(self, requests: DataFrame, batch_size: int | None) -> None:
-        self._staged = materialize(requests.select(*_QUEUED_COLUMNS), "backlog")
-        self._batch_size = batch_size
-        self._taken = 0
-        if batch_size is not None:
-            numbered = rank_all(self._staged, [F.col("claim_id")], "place")
-            self._staged = materialize(numbered, "numbered-backlog")
-
-    def first_batch(self) -> DataFrame:
-        return self._staged if self._batch_size is None else self._take(self._batch_size)
-
-    def batch_after(self, attempts: DataFrame, claims_scored: int) -> DataFrame:
-        """The failed attempts again, with a new request in place of each claim that was scored."""
-        retries = attempts.where(~F.col("parsed")).select(*_QUEUED_COLUMNS)
-        return retries if self._batch_size is None else retries.union(self._take(claims_scored))
-
-    def _take(self, size: int) -> DataFrame:
-        self._taken += size
-        wanted = F.col("place").between(self._taken - size + 1, self._taken)
-        return self._staged.where(wanted).drop("place")
+    def __post_init__(self) -> None:
+        attempts = self.table.attempts()
+        last_run = None if attempts is None else attempts.agg(F.max("run_no")).first()[0]
+        self._run_no = (last_run or 0) + 1
+        self._batches = self.table.batches()
+
+    def sweep(self, requests: Iterator[DataFrame], max_batches: int | None) -> DataFrame | None:
+        """Commit the batches; return the requests to send again, or None if the run is over."""
+        first, remaining_before = self._batches.next_number(), self.remaining
+        for batch in requests:
+            self._commit(batch)
+            if self.batches_run == max_batches:
+                return None
+        if self.remaining in (0, remaining_before):
+            return None
+        commits = range(first, self._batches.next_number())
+        attempts = self._batches.read(commits, f"{batch.schema.toDDL()}, parsed boolean")
+        return attempts.where(~F.col("parsed")).drop("parsed")
+
+    def _commit(self, requests: DataFrame) -> None:
+        batch_no, tally = self.batches_run + 1, Observation()
+        attempts = (
+            attempt_scoring(requests, self.model, self.rulebook, self.now)
+            .selectExpr("*", f"bigint({self._run_no}) AS run_no", f"bigint({batch_no}) AS batch_no")
+            .observe(
+                tally,
+                F.count_if("parsed").alias("claims"),
+                sum_or_zero(F.when(F.col("parsed"), F.col("table_rows"))).alias("rows"),
+            )
+        )
+        with self._batches.transaction(attempts) as written:
+            if self.before_commit is not None:
+                self.before_commit(batch_no, written)
+        scored = tally.get
+        self.batches_run = batch_no
+        self.processed += scored["rows"]
+        self.remaining -= scored["claims"]
+        log.info("batch %d scored %d claims, %d remain", batch_no, scored["claims"], self.remaining)
 
 
 def process_backlog(
@@ -75,52 +135,40 @@ def process_backlog(
     batch_size: int | None = 10,
     *,
     max_batches: int | None = None,
+    max_sweeps: int | None = None,
     rulebook: Rulebook = STANDARD,
     now: datetime | None = None,
     before_commit: Callable[[int, DataFrame], None] | None = None,
 ) -> RunSummary:
-    """Score the backlog batch by batch until it is empty, a batch scores nothing, or one fails.
+    """Score the backlog until it is empty, a whole sweep scores nothing, or a batch fails.
 
-    Each batch is committed all or nothing, and a later run resumes from what is stored. A claim
-    whose answer did not parse is asked again in the next batch. With ``batch_size=None`` the first
-    batch takes the whole backlog, which is the setting for a large table. ``before_commit`` gets
+    A sweep asks once about every waiting claim, in batches of ``batch_size``, or in a single batch
+    if that is None. Claims whose answer did not parse wait for the next sweep. Each batch is
+    committed all or nothing, and a later run resumes from what is stored. ``before_commit`` gets
     each batch's number and rows, and may raise to refuse it.
     """
-    if any(limit is not None and limit < 1 for limit in (batch_size, max_batches)):
-        raise ValueError("batch_size and max_batches must be at least 1, or None for no limit")
-    claims, batches = table.read(), table.batches()
-    remaining = unscored(claims).count()
+    if any(limit is not None and limit < 1 for limit in (batch_size, max_batches, max_sweeps)):
+        raise ValueError("sizes and limits must be at least 1, or None for no limit")
+    remaining = unscored(table.read()).count()
     if remaining == 0:
         return _record(table, RunSummary("NO_WORK", message="no claim is waiting for a score"))
 
-    run_no = _last_run(batches) + 1
-    waiting = next_batch(claims, batch_size * max_batches if batch_size and max_batches else None)
-    all_requests = _resume_requests(with_request(waiting, model, rulebook), batches)
-    queue = _Queue(all_requests, None if max_batches == 1 else batch_size)
-    requests, processed = queue.first_batch(), 0
-    for batch_no in count(1):
-        try:
-            attempts = attempt_scoring(requests, model, rulebook, now).selectExpr(
-                "*", f"bigint({run_no}) AS run_no", f"bigint({batch_no}) AS batch_no"
-            )
-            with batches.transaction(attempts) as written:
-                tally = _tally(written)
-                if before_commit is not None:
-                    before_commit(batch_no, written)
-        except Exception as error:
-            log.error("batch %d failed and was not committed: %s", batch_no, error)
-            failure = RunSummary("ERROR", processed, batch_no - 1, remaining, batch_no, str(error))
-            return _record(table, failure)
-
-        processed += tally.rows_updated
-        remaining -= tally.claims_scored
-        log.info("batch %d scored %d claims, %d remain", batch_no, tally.claims_scored, remaining)
-        if remaining == 0 or tally.claims_scored == 0 or batch_no == max_batches:
-            return _record(table, RunSummary("SUCCESS", processed, batch_no, remaining))
-
-        requests = queue.batch_after(written, tally.claims_scored)
-        if batch_size is None:
-            model = model.narrowed_to(requests)
+    run = _Run(table, model, rulebook, now, before_commit, remaining)
+    # A lone batch is picked out of the backlog, which spares sorting and storing the rest.
+    limit, batch_size = (batch_size, None) if max_batches == 1 else (None, batch_size)
+    try:
+        for sweep_no in islice(count(), max_sweeps):
+            if sweep_no % (model.answers_per_request or math.inf) == 0:
+                requests = _requests(table, model, rulebook, limit)
+            requests = run.sweep(_in_batches(requests, batch_size), max_batches)
+            if requests is None:
+                break
+    except Exception as error:
+        failed = run.batches_run + 1
+        log.error("batch %d failed and was not committed: %s", failed, error)
+        summary = RunSummary("ERROR", run.processed, failed - 1, run.remaining, failed, str(error))
+        return _record(table, summary)
+    return _record(table, RunSummary("SUCCESS", run.processed, run.batches_run, run.remaining))
 
 
 def process_batch(table: ClaimsTable, model: Model, batch_size: int = 10, **options) -> RunSummary:
@@ -138,28 +186,6 @@ def _record(table: ClaimsTable, summary: RunSummary) -> RunSummary:
     return summary
 
 
-def _last_run(batches: CommittedTable) -> int:
-    if not batches.numbers():
-        return 0
-    return batches.read_all().agg(F.zeroifnull(F.max("run_no"))).first()[0]
-
-
-def _resume_requests(requests: DataFrame, batches: CommittedTable) -> DataFrame:
-    """The requests, each set to go on after the attempts that earlier runs stored."""
-    if not batches.numbers():
-        return requests
-    failures = batches.read_all().where(~F.col("parsed"))
-    used = failures.groupBy("claim_id").agg(F.max("last_reply_id").alias("last_reply_id"))
-    return requests.drop("last_reply_id").join(used, "claim_id", "left")
-
-
-def _tally(attempts: DataFrame) -> Row:
-    return attempts.agg(
-        F.count_if("parsed").alias("claims_scored"),
-        sum_or_zero(F.when(F.col("parsed"), F.col("table_rows"))).alias("rows_updated"),
-    ).first()
-
-
 @dataclass(frozen=True)
 class MergeReport:
     """The merged ``claims`` with their ``updated`` flag, and the ids that were turned down."""

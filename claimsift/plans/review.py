@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimsift.operators import decisions
 from claimsift.operators.backtests import rescore_retired
+from claimsift.operators.keyed import join_on
 from claimsift.operators.samples import STANDARD_QUOTAS, Quota, review_sample
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.rulebook import STANDARD, Rulebook
@@ -16,17 +18,36 @@ def write_review_sample(table: ClaimsTable, quotas: Sequence[Quota] = STANDARD_Q
     return table.side_table("review_sample").commit(review_sample(table.read(), quotas))
 
 
-def store_decisions(submissions: DataFrame, table: ClaimsTable) -> DataFrame:
+def store_decisions(
+    submissions: DataFrame, table: ClaimsTable, traces: Sequence[str] = ()
+) -> DataFrame:
     """Record each claim's latest valid decision, and return the table with its ``updated`` flags.
 
-    Submissions that are invalid or name an unknown claim go to ``refused_decisions``.
+    Submissions that are invalid or name an unknown claim go to ``refused_decisions``. This writes
+    a new snapshot, with the given ``traces`` of the old one; for a few, use ``commit_decisions``.
     """
-    claims = table.read()
+    claims = table.read(*traces)
     refused = decisions.refused_decisions(submissions, claims.select("claim_id").distinct())
     table.side_table("refused_decisions").commit(refused)
     return table.replace(decisions.apply_decisions(claims, submissions).drop("decision_id"))
 
 
+def commit_decisions(submissions: DataFrame, table: ClaimsTable) -> DataFrame:
+    """Record submissions in one small commit that leaves the rest of the table alone.
+
+    Returns the commit read back: each overwritten row with its new adjuster columns and what they
+    replaced, and each ``refused`` submission with its ``reject_reason``.
+    """
+    claims, commits = table.read("row_variant"), table.decisions()
+    changes = decisions.decision_changes(claims, submissions, "row_variant")
+    named = join_on(claims, submissions.select("claim_id").distinct(), ["claim_id"], "left_semi")
+    refused = decisions.refused_decisions(submissions, named.select("claim_id").distinct()).select(
+        "claim_id", "decision_id", "reject_reason", F.struct(*submissions.columns).alias("refused")
+    )
+    entries = changes.unionByName(refused, allowMissingColumns=True)
+    return commits.commit(entries.withColumn("commit_no", F.lit(commits.next_number())))
+
+
 def write_decision_history(submissions: DataFrame, table: ClaimsTable) -> DataFrame:
     """Create or replace ``decision_history``, which keeps what the claims table overwrites."""
     return table.side_table("decision_history").commit(decisions.decision_history(submissions))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.operators import audit, investigation, oversight
+from claimsift.operators import audit, investigation, oversight, timeline
 from claimsift.queries.context import read_claims
 from claimsift.sources.tables import read_table
 
@@ -22,6 +22,13 @@ def audit_trail_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_trail_problems(read_claims(spark, data_dir))
 
 
+def claim_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim's uploads, model answers, scoring, openings and decisions in the order of time."""
+    names = ("upload_records", "model_replies", "portal_requests", "adjuster_decisions")
+    logs = (read_table(spark, data_dir, name) for name in names)
+    return timeline.claim_timeline(read_claims(spark, data_dir), *logs)
+
+
 def notes_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts and incident types that stored notes state but that their claim does not."""
     return oversight.unsupported_statements(read_claims(spark, data_dir))

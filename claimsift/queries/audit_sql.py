@@ -1,12 +1,12 @@
 """The audit and investigation queries, restated for DuckDB."""
 
 from claimsift.queries.shared_sql import (
+    LOADED,
     STATUSES,
     VALID_SUBMISSIONS,
     blank,
-    json_boolean,
+    explained,
     json_number,
-    json_string,
     standard_json,
     strict_json,
 )
@@ -14,20 +14,7 @@ from claimsift.rulebook import INCIDENT_TYPES
 
 _PATHS = f"(SELECT *, {strict_json('ai_decision_path')} AS stored FROM claims)"
 
-_RULES = f"""(
-    SELECT *,
-        [
-            struct_pack(
-                rule_name := coalesce({json_string("entry", "$.rule_name")},
-                    {json_string("entry", "$.rule")}, 'Unknown'),
-                weight := coalesce({json_number("entry", "$.weight")},
-                    {json_number("entry", "$.score")}),
-                fired := coalesce({json_boolean("entry", "$.fired")},
-                    {json_boolean("entry", "$.triggered")}, false))
-            FOR entry IN coalesce(
-                json_extract(stored, '$[*]') || json_extract(stored, '$.rules_fired[*]'), [])
-        ] AS rules
-    FROM {_PATHS})"""
+_RULES = explained("claims")
 
 DECISION_PATH_RULES = f"""
     SELECT claim_id, generate_subscripts(rules, 1) AS rule_no, unnest(rules, recursive := true)
@@ -106,3 +93,20 @@ POLICY_CLAIM_HISTORY = """
             RANGE BETWEEN INTERVAL 365 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING),
         ever_before AS (PARTITION BY policy_number ORDER BY incident_date
             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+
+CLAIM_TIMELINE = f"""
+    WITH events(claim_id, kind_no, event_kind, event_at, source_id, detail) AS (
+        SELECT claim_id, 1, 'uploaded', uploaded_at, record_id, file_name FROM {LOADED}
+        UNION SELECT claim_id, 2, 'answered', replied_at, reply_id, model_name FROM model_replies
+        UNION SELECT claim_id, 3, 'scored', ai_processed_at, NULL, ai_triage_category FROM claims
+        UNION SELECT claim_id, 4, 'opened', requested_at, request_id, screen FROM portal_requests
+        UNION SELECT claim_id, 5, 'reviewed', adjuster_reviewed_at, NULL, adjuster_final_decision
+            FROM claims
+        UNION SELECT claim_id, 6, 'decided', submitted_at, decision_id, decision
+            FROM {VALID_SUBMISSIONS})
+    SELECT claim_id, row_number() OVER trail AS event_no, event_kind, event_at, source_id, detail,
+        (epoch_us(event_at) - lag(epoch_us(event_at)) OVER trail) // 1000000 AS gap_seconds,
+        (last_value(if(kind_no > 4, [detail], NULL) IGNORE NULLS) OVER trail)[1]
+            AS decision_in_force
+    FROM events WHERE claim_id IS NOT NULL AND event_at IS NOT NULL
+    WINDOW trail AS (PARTITION BY claim_id ORDER BY event_at, kind_no, source_id, detail)"""

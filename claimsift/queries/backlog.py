@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from claimsift.operators import dashboards, merge, scoring
 from claimsift.operators.models import LoggedModel
 from claimsift.plans import backlog
-from claimsift.queries.context import RUN_TIME, read_claims, working_table
+from claimsift.plans.cycle import run_cycle
+from claimsift.queries.context import RUN_TIME, UPLOAD_ARRIVAL, read_claims, working_table
 from claimsift.schema import AMOUNT, SCORE, TIER
 from claimsift.sources.tables import read_table
 
+_DRILL = "stopped by the recovery drill"
+
 
 def _logged_model(spark: SparkSession, data_dir: str) -> LoggedModel:
     return LoggedModel(read_table(spark, data_dir, "model_replies"))
@@ -22,11 +25,6 @@ def _results(claims: DataFrame, data_dir: str, now: datetime) -> DataFrame:
     return scoring.score_by_replies(scoring.unscored(claims), replies, now=now)
 
 
-def _raise_on_error(summary: backlog.RunSummary) -> None:
-    if summary.status == "ERROR":
-        raise RuntimeError(f"batch {summary.failed_batch} was not committed: {summary.message}")
-
-
 def backlog_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims that still wait for a score."""
     return dashboards.backlog_count(read_claims(spark, data_dir))
@@ -77,7 +75,7 @@ def process_batch(
     table = working_table(spark, data_dir, out_dir)
     before = scoring.unscored(table.read())
     summary = backlog.process_batch(table, _logged_model(spark, data_dir), batch_size, now=now)
-    _raise_on_error(summary)
+    summary.raise_on_error()
     attempts = table.batches().latest()
     batch = before.join(attempts, "claim_id", "left_semi")
     return merge.merge_results(batch, attempts.where("parsed")).select(
@@ -119,15 +117,44 @@ def resume_failed_run(
 
     def interrupt(batch_no: int, _attempts: DataFrame) -> None:
         if batch_no == failing_batch:
-            raise InterruptedError("stopped by the recovery drill")
+            raise InterruptedError(_DRILL)
 
     model = _logged_model(spark, data_dir)
     table = working_table(spark, data_dir, out_dir)
-    first = backlog.process_backlog(table, model, None, now=now, before_commit=interrupt)
-    if first.status == "ERROR":
+    run = backlog.process_backlog(table, model, None, now=now, before_commit=interrupt)
+    if run.message == _DRILL:
         table = working_table(spark, data_dir, table.path)
-        _raise_on_error(backlog.process_backlog(table, model, None, now=now))
+        run = backlog.process_backlog(table, model, None, now=now)
+    run.raise_on_error()
     committed = table.batches().read_all().where("parsed")
     return committed.select(
         "claim_id", "run_no", "batch_no", "reply_id", SCORE, TIER, "processing_status"
     )
+
+
+def claims_cycle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Take in uploads, score, record decisions and sample; show what became of every row."""
+    claims = run_cycle(
+        working_table(spark, data_dir, out_dir),
+        read_table(spark, data_dir, "upload_records"),
+        _logged_model(spark, data_dir),
+        read_table(spark, data_dir, "adjuster_decisions"),
+        arrival=UPLOAD_ARRIVAL,
+        now=now,
+    )
+    return claims.select(
+        "claim_id",
+        "outcome",
+        "scored_now",
+        "decided_now",
+        "in_review",
+        AMOUNT,
+        SCORE,
+        TIER,
+        "processing_status",
+        "ai_prompt_version",
+        "adjuster_final_decision",
+        "adjuster_overrode_ai",
+    )

@@ -4,8 +4,12 @@ from claimsift.operators.scoring import SCORING_INPUTS
 from claimsift.queries.shared_sql import (
     BACKLOG,
     BY_REPLIES,
+    DECIDED_CLAIMS,
     FIRST_READABLE,
+    UPSERTED,
     eligible,
+    over,
+    sampled,
     triaged,
 )
 
@@ -61,3 +65,29 @@ RESUME_FAILED_RUN = f"""{_WHOLE_RUN}
     SELECT claim_id, least(attempt, 2) AS run_no, greatest(attempt - 1, 1) AS batch_no, reply_id,
         new_score AS ai_fraud_score, new_tier AS ai_triage_category, new_status AS processing_status
     FROM scored"""
+
+
+def _merged(results: str) -> str:
+    """All columns of the claims with the results merged in, and the flag ``scored_now``."""
+    return f"""
+        WITH merging AS MATERIALIZED ({results})
+        SELECT *, false AS scored_now FROM claims ANTI JOIN merging USING (claim_id)
+        UNION ALL
+        SELECT claims.* REPLACE (
+            new_score AS ai_fraud_score, new_tier AS ai_triage_category,
+            new_status AS processing_status, notes AS ai_initial_notes,
+            advice AS ai_recommended_action, 'v1.0' AS ai_prompt_version), true
+        FROM claims JOIN merging USING (claim_id)"""
+
+
+MERGED_CLAIMS = _merged(f"FROM {_RESULTS}")
+
+CLAIMS_CYCLE = "FROM " + over(
+    over(UPSERTED, _merged(f"{_WHOLE_RUN} FROM scored")),
+    f"""
+    SELECT claim_id, stored.outcome, stored.scored_now, updated AS decided_now,
+        claim_id IN (SELECT claim_id FROM {sampled("claims")}) IS TRUE AS in_review,
+        total_claim_amount_usd, ai_fraud_score, ai_triage_category, processing_status,
+        stored.ai_prompt_version, adjuster_final_decision, adjuster_overrode_ai
+    FROM {DECIDED_CLAIMS}""",
+)

@@ -10,6 +10,9 @@ from claimsift.sources.scratch import new_folder
 # The moment that a query takes as now. It is fixed, so that a second run gives the same result.
 RUN_TIME = datetime(2026, 2, 1)
 
+# The order in which the rows of upload_records arrived.
+UPLOAD_ARRIVAL = ("uploaded_at", "record_id")
+
 # Models learn from incidents before this day and are applied to the rest.
 TRAINING_CUTOFF = date(2025, 7, 1)
 

@@ -1,11 +1,17 @@
 """Overviews of the claims table."""
 
-from datetime import date
+from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators import dashboards, estimates
-from claimsift.queries.context import RUN_TIME, read_claims
+from claimsift.operators.scoring import score_by_replies, unscored
+from claimsift.plans.backlog import merge_scores
+from claimsift.plans.intake import upsert_uploads
+from claimsift.queries.context import RUN_TIME, UPLOAD_ARRIVAL, read_claims, working_table
+from claimsift.schema import AMOUNT
+from claimsift.sources.tables import read_table
 
 AS_OF = RUN_TIME.date()
 
@@ -38,6 +44,46 @@ def register_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def _view_figures(reader: SparkSession, database: str, names: list[str], stage: str) -> DataFrame:
+    """The totals of each view at this moment."""
+
+    def totals(name: str) -> str:
+        claims, pending, value = ("1", "bigint(NULL)", AMOUNT)
+        if name == "claims_dashboard":
+            claims, value = "total_claims", "total_value_usd"
+            pending = "zeroifnull(sum(pending_count))"
+        return f"""
+            SELECT '{stage}' AS stage, '{name}' AS view_name, count(*) AS row_count,
+                zeroifnull(sum({claims})) AS claim_count, {pending} AS pending_count,
+                zeroifnull(sum({value})) AS value_usd
+            FROM {database}.{name}"""
+
+    return reader.sql(" UNION ALL ".join(map(totals, names)))
+
+
+def live_views(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str | None = None,
+    now: datetime = RUN_TIME,
+) -> DataFrame:
+    """Publish the views once, and total them from another session as uploads and scores commit."""
+    table = working_table(spark, data_dir, out_dir)
+    database = database or f"claims_{uuid4().hex}"
+    names, reader = table.publish(database), spark.newSession()
+    figures = table.side_table("view_figures")
+    first = figures.next_number()
+
+    figures.commit(_view_figures(reader, database, names, "published"))
+    upsert_uploads(read_table(spark, data_dir, "upload_records"), table, UPLOAD_ARRIVAL)
+    figures.commit(_view_figures(reader, database, names, "uploaded"))
+    replies = read_table(spark, data_dir, "model_replies")
+    merge_scores(score_by_replies(unscored(table.read()), replies, now=now), table)
+    figures.commit(_view_figures(reader, database, names, "scored"))
+    return figures.read(range(first, figures.next_number()))
+
+
 def recently_processed(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most recently processed claims with their audit fields, to verify a run."""
     return dashboards.recently_processed(read_claims(spark, data_dir), limit)

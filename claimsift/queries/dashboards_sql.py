@@ -1,5 +1,8 @@
 """The exact overviews, restated for DuckDB."""
 
+from claimsift.queries.backlog_sql import MERGED_CLAIMS
+from claimsift.queries.shared_sql import UPSERTED, over
+
 CLAIMS_DASHBOARD = """
     SELECT incident_type, incident_severity, count(*) AS total_claims,
         fsum(total_claim_amount_usd) AS total_value_usd,
@@ -26,6 +29,28 @@ REGISTER_VIEWS = f"""
     UNION ALL SELECT 'high_value_pending', count(*) FROM ({HIGH_VALUE_PENDING})
     UNION ALL SELECT 'fraud_risk', count(*) FROM ({FRAUD_RISK})"""
 
+
+def _figures(stage: str) -> str:
+    lists = {"high_value_pending": HIGH_VALUE_PENDING, "fraud_risk": FRAUD_RISK}
+    return f"""
+        SELECT '{stage}' AS stage, 'claims_dashboard' AS view_name, count(*) AS row_count,
+            coalesce(sum(total_claims), 0)::BIGINT AS claim_count,
+            coalesce(sum(pending_count), 0)::BIGINT AS pending_count,
+            coalesce(fsum(total_value_usd), 0) AS value_usd
+        FROM ({CLAIMS_DASHBOARD})""" + "".join(
+        f"""
+        UNION ALL SELECT '{stage}', '{name}', count(*), count(*), NULL,
+            coalesce(fsum(total_claim_amount_usd), 0)
+        FROM ({view})"""
+        for name, view in lists.items()
+    )
+
+
+_AFTER_UPLOAD = f"""
+    {_figures("uploaded")} UNION ALL FROM {over(f"({MERGED_CLAIMS})", _figures("scored"))}"""
+
+LIVE_VIEWS = f"{_figures('published')} UNION ALL FROM {over(UPSERTED, _AFTER_UPLOAD)}"
+
 RECENTLY_PROCESSED = """
     SELECT claim_id, ai_fraud_score, ai_triage_category, processing_status, ai_model_used,
         ai_prompt_version, ai_processed_at, ai_initial_notes[:120] AS notes_preview,

@@ -1,11 +1,14 @@
 """Adjusters' decisions, and reports on their work."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimsift.functions.times import month_of
 from claimsift.operators import decisions, workload
 from claimsift.plans import review
 from claimsift.queries.context import read_claims, working_table
 from claimsift.schema import ADJUSTER_COLUMNS
+from claimsift.sources.scratch import materialize
 from claimsift.sources.tables import read_table
 
 
@@ -44,6 +47,27 @@ def apply_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return decided.select("claim_id", "updated", "processing_status", *ADJUSTER_COLUMNS)
 
 
+def record_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record the submissions in one small commit per month, and show what each commit changed."""
+    table = working_table(spark, data_dir, out_dir)
+    dated = _submissions(spark, data_dir).withColumn("month", month_of(F.col("submitted_at")))
+    # Stored in order of months, so that each commit skips the pages of the others.
+    dated = materialize(dated.sortWithinPartitions("month"), "submissions")
+    months = sorted(month for (month,) in dated.select("month").distinct().collect())
+    first = table.decisions().next_number()
+    for month in months or [None]:
+        review.commit_decisions(dated.where(F.col("month") == month).drop("month"), table)
+    recorded = table.decisions().read_all().where(F.col("commit_no") >= first)
+    return recorded.where(F.col("reject_reason").isNull()).select(
+        month_of(F.col("adjuster_reviewed_at")).alias("commit_month"),
+        "claim_id",
+        "decision_id",
+        "replaced_decision",
+        "replaced_reviewed_at",
+        *ADJUSTER_COLUMNS,
+    )
+
+
 def decision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every version of each claim's decision, with the time it was in force."""
     table = working_table(spark, data_dir, out_dir)

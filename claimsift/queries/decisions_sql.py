@@ -33,6 +33,24 @@ RESOLVE_OVERRIDE = f"""
 APPLY_DECISIONS = f"""
     SELECT claim_id, updated, processing_status, COLUMNS('^adjuster_') FROM {DECIDED_CLAIMS}"""
 
+RECORD_DECISIONS = f"""
+    WITH winners AS (
+        SELECT DISTINCT ON (claim_id, commit_month) *,
+            date_trunc('month', submitted_at)::DATE AS commit_month
+        FROM {VALID_SUBMISSIONS} ORDER BY submitted_at DESC, decision_id DESC),
+    versions AS (
+        SELECT *, lag(winners) OVER (PARTITION BY claim_id ORDER BY commit_month) AS earlier
+        FROM winners)
+    SELECT commit_month, claim_id, decision_id,
+        coalesce(earlier.decision, c.adjuster_final_decision) AS replaced_decision,
+        coalesce(earlier.submitted_at, c.adjuster_reviewed_at) AS replaced_reviewed_at,
+        versions.adjuster_id, decision AS adjuster_final_decision, remarks AS adjuster_remarks,
+        if(override_ai = 'Yes' AND NOT ({AGREES_BY_TEXT}), 'Yes', 'No') AS adjuster_overrode_ai,
+        if(override_ai = 'Yes' AND NOT ({AGREES_BY_TEXT}), coalesce(override_reason, ''), '')
+            AS adjuster_override_reason,
+        submitted_at AS adjuster_reviewed_at
+    FROM versions JOIN claims c USING (claim_id)"""
+
 DECISION_HISTORY = f"""
     SELECT decision_id, claim_id, row_number() OVER versions AS version_no, adjuster_id, decision,
         lag(decision) OVER versions AS previous_decision, submitted_at AS valid_from,

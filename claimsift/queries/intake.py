@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators import quality, records, uploads
 from claimsift.plans.intake import upsert_uploads
-from claimsift.queries.context import read_claims, working_table
+from claimsift.queries.context import UPLOAD_ARRIVAL, read_claims, working_table
 from claimsift.schema import AMOUNT, CLAIM_COLUMNS, INPUT_COLUMNS, SCORE, TIER
 from claimsift.sources.tables import as_claims, read_table
 
@@ -27,7 +27,10 @@ def create_claims_table(
 
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input fields of uploaded records as text, with the null tokens turned into nulls."""
+    """The input fields of uploaded records as text, with the null tokens turned into nulls.
+
+    A record with a wrong number of fields has none that could be named, and is left out.
+    """
     split = records.split_fields(read_table(spark, data_dir, "upload_records"))
     fields = (f"fields[{place}] AS {name}" for place, name in enumerate(INPUT_COLUMNS))
     return split.where("complete").selectExpr("record_id", *fields)
@@ -49,7 +52,7 @@ def upsert_uploaded_claims(
     """Take new and corrected claims into the table, and show what became of each row."""
     table = working_table(spark, data_dir, out_dir)
     sent = read_table(spark, data_dir, "upload_records")
-    return upsert_uploads(sent, table, arrival=("uploaded_at", "record_id")).select(
+    return upsert_uploads(sent, table, UPLOAD_ARRIVAL).select(
         "claim_id",
         "outcome",
         "incident_date",

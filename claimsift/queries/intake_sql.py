@@ -1,6 +1,6 @@
 """The intake queries, restated for DuckDB."""
 
-from claimsift.queries.shared_sql import ACCEPTED, LOADED, RECORDS, documented
+from claimsift.queries.shared_sql import ACCEPTED, RECORDS, documented, UPSERTED
 from claimsift.schema import CLAIM_COLUMNS, CLAIM_FIELDS, INPUT_COLUMNS
 
 SCAN_CLAIMS = "FROM claims"
@@ -36,26 +36,11 @@ UPLOAD_FILE_REPORT = f"""
             file_name) AS copy_of
     FROM files"""
 
-_CHANGED = " OR ".join(
-    f"c.{name} IS DISTINCT FROM u.{name}" for name in INPUT_COLUMNS if name != "processing_status"
-)
-
 UPSERT_UPLOADED_CLAIMS = f"""
-    WITH uploads AS (
-        SELECT DISTINCT ON (claim_id) * FROM {LOADED} WHERE claim_id IS NOT NULL
-        ORDER BY uploaded_at DESC, record_id DESC),
-    compared AS (
-        SELECT c, u, u.claim_id IS NOT NULL AND ({_CHANGED}) AS changed
-        FROM claims c FULL JOIN uploads u ON c.claim_id = u.claim_id)
-    SELECT c.claim_id, 'unchanged' AS outcome, c.incident_date, c.total_claim_amount_usd,
-        c.witnesses, c.police_report_available, c.processing_status, c.ai_fraud_score,
-        c.ai_triage_category, c.adjuster_final_decision
-    FROM compared WHERE NOT changed
-    UNION ALL
-    SELECT u.claim_id, if(c.claim_id IS NULL, 'inserted', 'updated'), u.incident_date,
-        u.total_claim_amount_usd, u.witnesses, u.police_report_available, u.processing_status,
-        NULL, NULL, c.adjuster_final_decision
-    FROM compared WHERE changed"""
+    SELECT claim_id, outcome, incident_date, total_claim_amount_usd, witnesses,
+        police_report_available, processing_status, ai_fraud_score, ai_triage_category,
+        adjuster_final_decision
+    FROM {UPSERTED}"""
 
 DESCRIBE_CLAIMS = " UNION ALL ".join(
     f"""

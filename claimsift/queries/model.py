@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.operators import replies, scoring
-from claimsift.operators.models import REQUEST_COLUMNS, LiveModel, attempt_scoring, with_request
-from claimsift.operators.prompts import with_prompt
+from claimsift.operators.models import LIVE_BATCH_SIZE, LiveModel
+from claimsift.operators.prompts import PROMPT_PARTS, prompt_from, with_prompt, with_prompt_parts
+from claimsift.plans.backlog import process_backlog
 from claimsift.queries.context import RUN_TIME, read_claims, working_table
+from claimsift.rulebook import COLUMN_RULE_FLAGS
 from claimsift.schema import AMOUNT, SCORE, TIER
 from claimsift.sources.backends import dry_run
 from claimsift.sources.tables import read_table
@@ -32,18 +34,19 @@ def build_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete(spark: SparkSession, data_dir: str, model: LiveModel = STAND_IN) -> DataFrame:
     """Each backlog claim's whole prompt beside a model's raw answer. Nothing is stored."""
-    prompts = build_prompt(spark, data_dir).select("claim_id", "prompt")
-    return model.answer(prompts).select("claim_id", "prompt", "ai_model_used", "ai_raw")
+    parts = with_prompt_parts(_backlog(spark, data_dir))
+    parts = parts.select("claim_id", *PROMPT_PARTS, *COLUMN_RULE_FLAGS)
+    answers = model.ask(parts, prompt_from(F.struct(*PROMPT_PARTS)))
+    return answers.select("claim_id", "prompt", "ai_model_used", "ai_raw")
 
 
 def model_completion(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: LiveModel = STAND_IN
 ) -> DataFrame:
     """Send each backlog claim's facts and narrative to a model once, and store its answers."""
-    prompts = build_prompt(spark, data_dir).select(
-        "claim_id", F.concat_ws("\n", "facts", "narrative").alias("prompt")
-    )
-    answers = model.answer(prompts).select("claim_id", "ai_model_used", "ai_raw")
+    parts = with_prompt_parts(_backlog(spark, data_dir)).select("claim_id", "facts", "narrative")
+    answers = model.ask(parts, F.concat_ws("\n", "facts", "narrative"))
+    answers = answers.select("claim_id", "ai_model_used", "ai_raw")
     return working_table(spark, data_dir, out_dir).side_table("answers").commit(answers)
 
 
@@ -53,15 +56,18 @@ def score_claims_live_model(
     out_dir: str | None = None,
     *,
     model: LiveModel,
+    batch_size: int = LIVE_BATCH_SIZE,
     now: datetime = RUN_TIME,
 ) -> DataFrame:
     """Score the backlog with one call per claim to a model that judges, sums up and advises.
 
-    The answers are stored with the results. A claim whose answer did not parse has null results.
+    Answers and results are committed batch by batch, so a failure keeps those already paid for.
+    A claim whose answer did not parse has null results.
     """
-    requests = with_request(_backlog(spark, data_dir), model).select(*REQUEST_COLUMNS)
-    attempts = working_table(spark, data_dir, out_dir).side_table("attempts")
-    return attempts.commit(attempt_scoring(requests, model, now=now)).select(
+    table = working_table(spark, data_dir, out_dir)
+    process_backlog(table, model, batch_size, max_sweeps=1, now=now).raise_on_error()
+    attempts = table.batches().read_all()
+    return attempts.select(
         "claim_id",
         AMOUNT,
         "parsed",

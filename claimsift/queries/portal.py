@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.operators import queue
+from claimsift.operators.audit import EXPLANATION_COLUMNS, with_explanation
 from claimsift.queries.context import read_claims
 from claimsift.rulebook import CRITICAL, HIGH
+from claimsift.schema import SCORE, TIER
 from claimsift.sources.tables import read_table
 
 # Pairs of tier and incident type that adjusters commonly filter by.
@@ -71,6 +73,13 @@ def claim_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.opened_claims(_requests(spark, data_dir), read_claims(spark, data_dir))
 
 
+def explain_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each opened claim got its score, rule by rule, or else its stored path as it is."""
+    return with_explanation(claim_lookup(spark, data_dir)).select(
+        "claim_id", F.zeroifnull(SCORE).alias("fraud_score"), TIER, *EXPLANATION_COLUMNS
+    )
+
+
 def decision_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opening of the decision form, with the claim summary shown on it."""
     return queue.decision_context(_requests(spark, data_dir), read_claims(spark, data_dir))

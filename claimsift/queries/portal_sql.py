@@ -1,6 +1,6 @@
 """The portal queries, restated for DuckDB."""
 
-from claimsift.queries.shared_sql import QUEUE
+from claimsift.queries.shared_sql import QUEUE, explained
 
 _SHOWN = """
     claim_id, claimant_name, incident_type, incident_severity, total_claim_amount_usd,
@@ -76,3 +76,12 @@ UNKNOWN_CLAIMS = """
         SELECT claim_id, decision_id, submitted_at AS seen FROM adjuster_decisions)
     ANTI JOIN claims USING (claim_id)
     WHERE claim_id IS NOT NULL GROUP BY claim_id"""
+
+EXPLAIN_CLAIMS = f"""
+    SELECT claim_id, coalesce(ai_fraud_score, 0) AS fraud_score, ai_triage_category, rules,
+        len([1 FOR entry IN rules IF entry.fired]) AS fired_count,
+        coalesce(list_sum([entry.weight FOR entry IN rules IF entry.fired]), 0) AS fired_weight,
+        CASE WHEN len(rules) = 0
+            THEN coalesce(nullif(ai_decision_path, ''), 'No AI decision path available.')
+        END AS path_text
+    FROM {explained(f"({CLAIM_LOOKUP})")}"""

@@ -4,7 +4,7 @@ The statements read the tables as views under their own names. They aim to be pl
 fast, and spell out weights and limits so that a slip in the rulebook does not go unnoticed.
 """
 
-from claimsift.schema import CLAIM_FIELDS, Field
+from claimsift.schema import ADJUSTER_COLUMNS, CLAIM_FIELDS, INPUT_COLUMNS, SCORING_COLUMNS, Field
 
 SPACE = r"[\t-\r\x{85}\p{Z}]"
 
@@ -207,7 +207,7 @@ AGREES_BY_TEXT = """contains(
 
 DECIDED_CLAIMS = f"""(
     SELECT c.claim_id, c.processing_status, c.total_claim_amount_usd, c.fraud_reported,
-        c.ai_fraud_score, c.ai_triage_category, d.decision_id,
+        c.ai_fraud_score, c.ai_triage_category, c AS stored, d.decision_id,
         d.decision_id IS NOT NULL AS updated,
         d.override_ai = 'Yes' AND NOT ({AGREES_BY_TEXT}) AS overrides,
         if(updated, d.adjuster_id, c.adjuster_id) AS adjuster_id,
@@ -269,3 +269,45 @@ LOADED = f"""(
     SELECT record_id, file_name, uploaded_at,
         {", ".join(f"{_typed(field, place)} AS {field.name}" for place, field in _PLACED)}
     FROM {RECORDS} WHERE {ACCEPTED})"""
+
+_CHANGED = " OR ".join(
+    f"c.{name} IS DISTINCT FROM u.{name}" for name in INPUT_COLUMNS if name != "processing_status"
+)
+
+# All claims after taking in the uploads, with each row's ``outcome``.
+UPSERTED = f"""(
+    SELECT {", ".join(f"if(changed, u.{name}, c.{name}) AS {name}" for name in INPUT_COLUMNS)},
+        {", ".join(f"if(changed, NULL, c.{name}) AS {name}" for name in SCORING_COLUMNS)},
+        {", ".join(f"c.{name}" for name in ADJUSTER_COLUMNS)},
+        if(changed, if(c.claim_id IS NULL, 'inserted', 'updated'), 'unchanged') AS outcome
+    FROM (
+        SELECT c, u, u.claim_id IS NOT NULL AND ({_CHANGED}) AS changed
+        FROM claims c FULL JOIN (
+            SELECT DISTINCT ON (claim_id) * FROM {LOADED} WHERE claim_id IS NOT NULL
+            ORDER BY uploaded_at DESC, record_id DESC) u ON c.claim_id = u.claim_id))"""
+
+
+def over(claims: str, statement: str) -> str:
+    """A statement with other rows in place of the table ``claims``."""
+    return f"""(
+        WITH replacement AS MATERIALIZED (FROM {claims})
+        FROM (WITH claims AS (FROM replacement) FROM ({statement})))"""
+
+
+def explained(claims: str) -> str:
+    """Claims with the list ``rules`` of their stored decision path."""
+    return f"""(
+        SELECT *,
+            CASE WHEN {standard_json("ai_decision_path")} THEN ai_decision_path END AS stored,
+            [
+                struct_pack(
+                    rule_name := coalesce({json_string("entry", "$.rule_name")},
+                        {json_string("entry", "$.rule")}, 'Unknown'),
+                    weight := coalesce({json_number("entry", "$.weight")},
+                        {json_number("entry", "$.score")}),
+                    fired := coalesce({json_boolean("entry", "$.fired")},
+                        {json_boolean("entry", "$.triggered")}, false))
+                FOR entry IN coalesce(
+                    json_extract(stored, '$[*]') || json_extract(stored, '$.rules_fired[*]'), [])
+            ] AS rules
+        FROM {claims})"""

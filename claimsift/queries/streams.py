@@ -75,8 +75,7 @@ def score_replies_stream(
     arriving = stream_table(spark, data_dir, "model_replies")
     job = replies.score_replies(arriving, read_claims(spark, data_dir), out_dir, now=now)
     drain(spark, job, f"{out_dir}/checkpoints/score_replies")
-    scores = replies.score_table(spark, out_dir).read()
-    return scores.select(
+    return replies.read_scores(spark, out_dir).select(
         "claim_id", "reply_id", SCORE, TIER, "processing_status", "ai_model_used", "failed_before"
     )
 

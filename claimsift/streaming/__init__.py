@@ -9,24 +9,33 @@ unless you give it a ``max_lateness``.
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_SETTINGS = {
+    # Streams that never drop late rows keep more state than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
-    """Start a job, with one partition of state per core unless the session names a number.
+    """Start a job, with its state in RocksDB and one partition of it per core.
 
-    Adaptive execution does not resize state, and the first run fixes the number for good. Spark's
-    default of 200 suits neither one machine nor a large cluster.
+    Whatever the session has set itself goes first. Adaptive execution does not resize state, and
+    the first run fixes the number for good. Spark's default of 200 suits neither one machine nor a
+    large cluster.
     """
-    job = job.option("checkpointLocation", checkpoint_dir)
-    if spark.conf.get(_PARTITIONS, None) is not None:
-        return job.start()
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = _STATE_SETTINGS | partitions
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     # A query copies the session's settings when it starts.
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
-        return job.start()
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        return job.option("checkpointLocation", checkpoint_dir).start()
     finally:
-        spark.conf.unset(_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def drain(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> None:

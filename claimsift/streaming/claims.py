@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimsift.operators.dashboards import dashboard_totals
-from claimsift.operators.models import REQUEST_COLUMNS, Model, attempt_scoring, with_request
+from claimsift.operators.models import REQUEST_COLUMNS, Model, attempt_scoring
 from claimsift.operators.records import accepted, check_records, rejected
 from claimsift.operators.scoring import unscored
 from claimsift.rulebook import STANDARD, Rulebook
@@ -43,19 +43,18 @@ def score_arrivals(
     the stream will not offer it again and a later backlog run has to find it.
     """
 
-    def score(requests: DataFrame, batch_id: int) -> None:
+    def score(waiting: DataFrame, batch_id: int) -> None:
         if results.has(batch_id):
             return
+        requests = model.with_request(waiting, rulebook).select(
+            *REQUEST_COLUMNS, F.col("processing_status").alias("old_status")
+        )
         attempts = attempt_scoring(requests, model, rulebook, now).withColumn(
             "processing_status", F.coalesce("processing_status", "old_status")
         )
         results.commit(attempts.drop("old_status"), batch_id)
 
-    waiting = unscored(claims).where(F.col("claim_id").isNotNull())
-    requests = with_request(waiting, model, rulebook).select(
-        *REQUEST_COLUMNS, F.col("processing_status").alias("old_status")
-    )
-    return requests.writeStream.foreachBatch(score)
+    return unscored(claims).where(F.col("claim_id").isNotNull()).writeStream.foreachBatch(score)
 
 
 def maintain_dashboard(claims: DataFrame, dashboard: CommittedTable) -> DataStreamWriter:

@@ -17,10 +17,31 @@ from claimsift.sources.scratch import materialize
 from claimsift.streaming.logs import each_once
 from claimsift.streaming.upserts import UpsertTable
 
+# A claim's state is kept per range of this many reply ids, which bounds it for any one claim.
+REPLY_IDS_PER_RANGE = 1 << 20
 
-def score_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+
+def _score_changes(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/scores", ["claim_id", "id_range"])
+
+
+def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that ``score_replies`` keeps: one row of results per claim."""
-    return UpsertTable(spark, f"{out_dir}/scores", ["claim_id"])
+    ranges = _score_changes(spark, out_dir).read()
+    scores = first_per_key(ranges.where(F.col("reply_id").isNotNull()), ["claim_id"], ["reply_id"])
+    unreadable = ranges.where(F.col("reply_id").isNull()).select(
+        "claim_id", F.col("id_range").alias("failed_range"), F.col("failed_before").alias("failed")
+    )
+    earlier = (
+        join_on(unreadable, scores, ["claim_id"])
+        .where(F.col("failed_range") < F.col("id_range"))
+        .groupBy("claim_id")
+        .agg(F.sum("failed").alias("failed"))
+    )
+    failed_before = F.col("failed_before") + F.zeroifnull("failed")
+    return scores.join(earlier, "claim_id", "left").select(
+        "claim_id", "reply_id", *RESULT_COLUMNS, failed_before.alias("failed_before")
+    )
 
 
 def score_replies(
@@ -32,42 +53,38 @@ def score_replies(
 ) -> DataStreamWriter:
     """Score each waiting claim from its earliest readable reply, in whatever order replies come.
 
-    A late reply can change a claim's result at any time. So the replies seen are kept as rows of
-    a table, not as a list per claim, and each batch recomputes the claims that it mentions.
+    A late reply can change a claim's result at any time. So the stream's state holds each claim's
+    best reply and the ids of its failures, and a batch touches only the claims that it mentions.
     """
-    scores = score_table(claims.sparkSession, out_dir)
-    seen = UpsertTable(claims.sparkSession, f"{out_dir}/replies_seen", ["reply_id"])
+    changes = _score_changes(claims.sparkSession, out_dir)
     flagged = with_column_rules(eligible(claims), rulebook)
     waiting = materialize(flagged.select("claim_id", AMOUNT, *COLUMN_RULE_FLAGS), "waiting")
 
-    def rescore(arrived: DataFrame, batch_id: int) -> None:
-        # Cutting the large tables down to the batch's claims first spares a small batch from
-        # shuffling them.
-        mentioned = seen.upsert(arrived, batch_id).select("claim_id").distinct()
-        verdicts = _first_verdicts(join_on(seen.versions(), mentioned, ["claim_id"], "left_semi"))
-        concerned = waiting.join(mentioned, "claim_id", "left_semi")
-        triaged = with_triage(concerned.join(verdicts, "claim_id"), rulebook)
-        results = with_audit_trail(triaged, rulebook, now)
-        scores.upsert(
-            results.select("claim_id", "reply_id", *RESULT_COLUMNS, "failed_before"), batch_id
+    def rescore(changed: DataFrame, batch_id: int) -> None:
+        # Computing the batch first updates all state, and tells the join how small the batch is.
+        try:
+            changed.persist().count()
+            triaged = with_triage(waiting.join(changed, "claim_id"), rulebook)
+            results = with_audit_trail(triaged, rulebook, now)
+            columns = (*changes.keys, "reply_id", *RESULT_COLUMNS, "failed_before")
+            changes.upsert(results.select(*columns), batch_id)
+        finally:
+            changed.unpersist()
+
+    parsed, reply_id, best_id = F.col("parsed"), F.col("reply_id"), F.col("best.reply_id")
+    verdict = F.struct("reply_id", F.col("model_name").alias("ai_model_used"), *VERDICT_COLUMNS)
+    id_range = F.call_function("div", reply_id, F.lit(REPLY_IDS_PER_RANGE)).alias("id_range")
+    failed = F.filter("failures", lambda failure: best_id.isNull() | (failure < best_id))
+    states = (
+        read_replies(replies.where(F.col("claim_id").isNotNull()))
+        .groupBy("claim_id", id_range)
+        .agg(
+            F.min(F.when(parsed, verdict)).alias("best"),
+            F.collect_set(F.when(~parsed, reply_id)).alias("failures"),
         )
-
-    read = read_replies(replies.where(F.col("claim_id").isNotNull()))
-    model_used = F.col("model_name").alias("ai_model_used")
-    narrow = read.select("reply_id", "claim_id", "parsed", model_used, *VERDICT_COLUMNS)
-    return narrow.writeStream.foreachBatch(rescore)
-
-
-def _first_verdicts(replies: DataFrame) -> DataFrame:
-    """Each claim's earliest parsed reply, with the number of unparsed ones before it."""
-    verdicts = first_per_key(replies.where("parsed"), ["claim_id"], ["reply_id"])
-    failures = replies.where(~F.col("parsed")).select("claim_id", F.col("reply_id").alias("failed"))
-    counts = (
-        join_on(failures.distinct(), verdicts, ["claim_id"])
-        .groupBy("claim_id")
-        .agg(F.count_if(F.col("failed") < F.col("reply_id")).alias("failed_before"))
+        .select(*changes.keys, "best.*", F.size(failed).cast("bigint").alias("failed_before"))
     )
-    return verdicts.join(counts, "claim_id", "left").fillna({"failed_before": 0})
+    return states.writeStream.outputMode("update").foreachBatch(rescore)
 
 
 def failure_table(spark: SparkSession, out_dir: str) -> UpsertTable:

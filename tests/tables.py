@@ -40,7 +40,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """One of the declared tables; columns that a row leaves out are null."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
 def columns(spark: SparkSession, **values: list) -> DataFrame:

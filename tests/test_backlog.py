@@ -5,8 +5,10 @@ import os
 import re
 from collections import Counter
 from dataclasses import replace
-from itertools import count
+from itertools import batched
 from random import Random
+from unittest import mock
+from urllib.error import HTTPError
 
 import pytest
 from pyspark import TaskContext
@@ -16,8 +18,8 @@ from claimsift.operators.scoring import score_without_model, unscored
 from claimsift.plans.backlog import RunSummary, merge_scores, process_backlog, process_batch
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.schema import CLAIM_COLUMNS, RESULT_COLUMNS
-from claimsift.sources.tables import read_table
-from tests.tables import CUES, NOON, add_file, answer, claim, columns, frame, reply
+from claimsift.sources.backends import ChatEndpoint
+from tests.tables import CUES, NOON, answer, claim, frame, reply
 
 IDS = [f"C{number:02d}" for number in range(25)]
 
@@ -68,10 +70,32 @@ def test_a_claim_that_never_parses_is_retried_until_progress_stops(table_of, cal
     assert Counter(calls.read_text().split()) == Counter([*IDS[:5], "C02"])
 
 
-def test_a_batch_that_scores_nothing_ends_the_run(table_of, calls):
+def test_a_sweep_that_scores_nothing_ends_the_run(table_of, calls):
     summary = process_backlog(table_of([*map(claim, IDS)]), scripted(calls, mute=set(IDS)))
-    assert summary == RunSummary("SUCCESS", total_processed=0, batches_run=1, remaining=25)
-    assert sorted(calls.read_text().split()) == IDS[:10]
+    assert summary == RunSummary("SUCCESS", total_processed=0, batches_run=3, remaining=25)
+    assert sorted(calls.read_text().split()) == IDS
+
+
+def test_claims_that_never_parse_do_not_hold_up_the_others(table_of, calls):
+    table = table_of([*map(claim, IDS)])
+    summary = process_backlog(table, scripted(calls, mute=set(IDS[:10])), batch_size=10)
+    assert summary == RunSummary("SUCCESS", total_processed=15, batches_run=4, remaining=10)
+    assert sorted(row.claim_id for row in unscored(table.read()).collect()) == IDS[:10]
+
+
+def test_single_batches_go_on_to_claims_not_yet_asked(table_of, calls):
+    table, model = table_of([*map(claim, IDS)]), scripted(calls, mute=set(IDS[:10]))
+    assert [process_batch(table, model).remaining for _ in range(3)] == [25, 15, 10]
+
+
+def test_an_endpoint_that_refuses_every_request_is_an_error(table_of):
+    def refused(model_name, prompt):
+        refusal = HTTPError("https://model.invalid", 400, "unknown model", None, None)
+        with mock.patch("urllib.request.urlopen", side_effect=refusal):
+            return ChatEndpoint("https://model.invalid")(model_name, prompt)
+
+    summary = process_backlog(table_of([claim()]), LiveModel(refused, "m", tasks=1))
+    assert summary.status == "ERROR" and "unknown model" in summary.message
 
 
 def test_a_failed_batch_leaves_no_trace_and_the_next_run_resumes(table_of, calls):
@@ -134,32 +158,37 @@ def test_limited_batches_take_the_claims_that_a_plain_loop_takes(spark, table_of
     table = table_of([*map(claim, reversed(IDS))])
     summary = process_backlog(table, model, batch_size=12)
 
-    expected = []
-    for batch_no in count(1):
+    expected, batch_no, waiting = [], 0, None
+    while len(failures) not in (0, waiting):
         waiting = len(failures)
-        for claim_id in sorted(failures)[:12]:
-            expected.append((batch_no, claim_id, failures[claim_id] == 0))
-            failures[claim_id] -= 1
-        failures = {claim_id: left for claim_id, left in failures.items() if left >= 0}
-        if len(failures) in (0, waiting):
-            break
+        for batch in batched(sorted(failures), 12):
+            batch_no += 1
+            expected += [(batch_no, claim_id, failures[claim_id] == 0) for claim_id in batch]
+        failures = {claim_id: left - 1 for claim_id, left in failures.items() if left > 0}
     attempts = table.batches().read_all().select("batch_no", "claim_id", "parsed")
     assert sorted(attempts.collect()) == expected
     assert summary == RunSummary("SUCCESS", len(IDS) - len(failures), batch_no, len(failures))
 
 
-def test_retries_are_answered_from_a_narrowed_copy_of_a_large_log(spark, table_of, tmp_path):
-    texts = ["?", "?", answer(True), answer()]
-    replies = [reply(number, "slow", text) for number, text in enumerate(texts)]
-    for place in range(spark.sparkContext.defaultParallelism + 1):
-        add_file(tmp_path, "model_replies", [*replies, reply(100 + place, "quick", answer())])
-    model = LoggedModel(read_table(spark, str(tmp_path), "model_replies"))
-    retry = columns(spark, claim_id=["slow"], last_reply_id=[1])
-    narrowed = model.narrowed_to(retry)
-    assert {row.reply_id for row in narrowed.replies.collect()} == {2, 3}
-    assert narrowed.answer(retry).collect() == model.answer(retry).collect()
-    summary = process_backlog(table_of([claim("slow"), claim("quick")]), model, batch_size=None)
-    assert summary == RunSummary("SUCCESS", 1, 2, 1)
+def test_a_long_run_reads_further_replies_from_the_log(spark, table_of):
+    model = logged(spark, *((key, ["?"] * times + [answer()]) for times, key in enumerate(IDS[:5])))
+    model = replace(model, answers_per_request=2)
+    summary = process_backlog(table_of([*map(claim, IDS[:5])]), model, batch_size=None)
+    assert summary == RunSummary("SUCCESS", 5, 5, 0)
+
+
+def test_spent_replies_stay_spent_when_the_table_is_rewritten(spark, table_of):
+    def refuse_second(batch_no, _attempts):
+        assert batch_no != 2
+
+    claims = [claim("quick"), claim("slow")]
+    model = logged(spark, ("quick", [answer()]), ("slow", ["?", answer(True)]))
+    smooth, broken = table_of(claims, "smooth"), table_of(claims, "broken")
+    process_backlog(smooth, model, None, now=NOON)
+    assert process_backlog(broken, model, now=NOON, before_commit=refuse_second).failed_batch == 2
+    broken.replace(broken.read())
+    assert process_backlog(broken, model, None, now=NOON) == RunSummary("SUCCESS", 1, 1, 0)
+    assert sorted(broken.read().collect()) == sorted(smooth.read().collect())
 
 
 def test_replacing_the_table_forgets_earlier_batches(spark, table_of):

@@ -94,3 +94,20 @@ def test_queries_are_listed_with_their_purpose(run):
 def test_mistakes_get_a_plain_message(run, empty_dir, arguments, complaint):
     with pytest.raises(SystemExit, match=complaint):
         run(arguments[0], empty_dir, *arguments[1:])
+
+
+def test_a_cycle_then_a_single_decision_and_its_explanation(run, tmp_path):
+    data_dir = write_tables(tmp_path / "data", model_replies=[reply(1, "a", answer())])
+    write_csv(tmp_path / "landing" / "a.csv", [claim("a", witnesses=0), claim("b")])
+    counts = json.loads(run("cycle", data_dir, tmp_path / "landing"))
+    assert counts == {"claims": 2, "scored_now": 1, "decided_now": 0, "in_review": 1}
+
+    form = ("Reject", "--adjuster", "A7", "--remarks", "Staged.")
+    assert json.loads(run("record", data_dir, "a", *form)) == {"updated": 1}
+    assert "A7" in run("sql", data_dir, "SELECT adjuster_id FROM claims")
+    with pytest.raises(SystemExit, match="unknown_claim"):
+        run("record", data_dir, "nobody", *form)
+
+    shown = run("show", data_dir, "a")
+    assert "[x] Zero witnesses (0.15)" in shown and "[ ] Odd hour incident (0.1)" in shown
+    assert "No AI decision path available." in run("show", data_dir, "b")

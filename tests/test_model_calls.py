@@ -102,6 +102,20 @@ def test_live_scoring_calls_the_model_once_per_claim(spark, tmp_path):
     assert sorted(calls.read_text().split()) == ["a", "mute"]
 
 
+def test_a_late_failure_keeps_the_answers_of_earlier_batches(spark, tmp_path):
+    good = answer()
+
+    def backend(_model_name, prompt):
+        assert "Claim ID: c" not in prompt
+        return good
+
+    data_dir = write_tables(tmp_path, claims=[claim("a"), claim("b"), claim("c")])
+    with pytest.raises(RuntimeError, match="batch 2"):
+        live = LiveModel(backend, "m", tasks=1)
+        model.score_claims_live_model(spark, data_dir, data_dir, model=live, batch_size=2)
+    assert [row.claim_id for row in model.build_prompt(spark, data_dir).collect()] == ["c"]
+
+
 @pytest.fixture
 def network(monkeypatch):
     """Replaces the network: lists the errors to raise first, and the requests that were made."""
@@ -121,8 +135,8 @@ def endpoint(**options):
     return ChatEndpoint("https://model.invalid/v1/chat", first_pause_seconds=0, **options)
 
 
-def status(code):
-    return HTTPError("https://model.invalid", code, "", None, None)
+def status(code, body=b"", headers=None):
+    return HTTPError("https://model.invalid", code, "", headers, io.BytesIO(body))
 
 
 def test_endpoint_sends_the_prompt_and_the_key(network, monkeypatch):
@@ -139,12 +153,24 @@ def test_endpoint_retries_overload_and_network_errors(network):
     assert endpoint()("m", "hi") == "hello"
 
 
-def test_endpoint_passes_on_the_refusal_of_a_single_prompt(network):
-    network[0].append(status(413))
-    assert "413" in endpoint()("m", "hi")
+def test_endpoint_sends_its_options_and_waits_as_long_as_it_is_told(network, monkeypatch):
+    pauses = []
+    monkeypatch.setattr("time.sleep", pauses.append)
+    network[0].append(status(429, headers={"Retry-After": "7"}))
+    endpoint(temperature=0, max_tokens=50, json_mode=True)("m", "hi")
+    body = json.loads(network[1][-1].data)
+    assert (body["temperature"], body["max_tokens"]) == (0, 50)
+    assert body["response_format"] == {"type": "json_object"}
+    assert 7 in pauses
+
+
+@pytest.mark.parametrize(("code", "body"), [(413, b""), (400, b"maximum context length is 8")])
+def test_endpoint_passes_on_the_refusal_of_a_prompt_that_is_too_long(network, code, body):
+    network[0].append(status(code, body))
+    assert str(code) in endpoint()("m", "hi")
 
 
-@pytest.mark.parametrize(("code", "attempts"), [(401, 1), (500, 3)])
+@pytest.mark.parametrize(("code", "attempts"), [(400, 1), (401, 1), (500, 3)])
 def test_endpoint_gives_up(network, code, attempts):
     network[0].extend(status(code) for _ in range(5))
     with pytest.raises(HTTPError):

@@ -5,13 +5,16 @@ import re
 import pytest
 
 from claimsift.operators.backtests import scenario_impact
-from claimsift.operators.models import REQUEST_COLUMNS, attempt_scoring, with_request
+from claimsift.operators.models import REQUEST_COLUMNS, LoggedModel, attempt_scoring
 from claimsift.operators.records import accepted, check_records
 from claimsift.operators.scoring import score_without_model, triage_by_cues
 from claimsift.queries import backtests_sql, catalog
 from claimsift.queries.model import STAND_IN
+from claimsift.rulebook import STANDARD
+from claimsift.sources.scratch import materialize
 from claimsift.sources.tables import read_table
 from tests.compare import assert_matches_sql
+from tests.tables import frame
 
 
 @pytest.fixture
@@ -32,15 +35,33 @@ def table(spark, sample_dir):
     return lambda name: read_table(spark, sample_dir, name)
 
 
-def test_scoring_without_a_model_is_one_scan_in_the_jvm(plan_of, table):
-    plan = plan_of(score_without_model(table("claims"), table("narrative_cues")))
+@pytest.mark.parametrize("cue_count", [20, 1000])
+def test_scoring_without_a_model_is_one_scan_in_the_jvm(spark, plan_of, table, cue_count):
+    cues = [{"incident_type": "Parked Car", "cue": f"cue {n}"} for n in range(cue_count)]
+    plan = plan_of(score_without_model(table("claims"), frame(spark, "narrative_cues", cues)))
     assert plan.count("FileScan") == 1
     assert not re.search("Exchange|Join|Python", plan)
 
 
 def test_a_live_model_is_called_from_one_place_in_the_plan(plan_of, table):
-    requests = with_request(table("claims"), STAND_IN).select(*REQUEST_COLUMNS)
-    assert plan_of(attempt_scoring(requests, STAND_IN).where("parsed")).count("EvalPython") == 1
+    requests = STAND_IN.with_request(table("claims"), STANDARD).select(*REQUEST_COLUMNS)
+    plan = plan_of(attempt_scoring(requests, STAND_IN).where("parsed"))
+    assert plan.count("EvalPython") == 1
+    after_shuffle, before_shuffle = plan.split("Exchange")
+    assert "Do five things" in after_shuffle and "Do five things" not in before_shuffle
+
+
+def test_an_attempt_from_the_log_needs_neither_the_log_nor_a_shuffle(plan_of, table):
+    model = LoggedModel(table("model_replies"))
+    requests = model.with_request(table("claims"), STANDARD).select(*REQUEST_COLUMNS)
+    assert plan_of(requests).count("model_replies") == 1
+    assert re.search("WindowGroupLimit .*Partial", plan_of(requests))
+    attempt = attempt_scoring(materialize(requests, "requests"), model)
+    assert not re.search("Exchange|model_replies", plan_of(attempt))
+
+
+def test_the_queue_is_ranked_without_reading_the_claims_again(plan_of):
+    assert "claims.parquet" not in plan_of("review_queue")
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
@@ -52,10 +73,15 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    ("name", "parses"), [("score_claims", 2), ("missing_documents", 1), ("audit_trail_check", 1)]
+    ("name", "ways"),
+    [
+        ("score_claims", ["whole text", "between braces"]),
+        ("missing_documents", ["validity", "elements"]),
+        ("audit_trail_check", ["validity", "rule list", "elements", "members of a rule"]),
+    ],
 )
-def test_json_is_parsed_once_for_each_way_of_reading_it(plan_of, name, parses):
-    assert plan_of(name).count("parseJson") == parses
+def test_json_is_parsed_once_for_each_way_of_reading_it(plan_of, name, ways):
+    assert len(re.findall("parseJson|from_json", plan_of(name))) == len(ways)
 
 
 def test_a_filter_on_the_verdict_does_not_split_records_again(plan_of, table):

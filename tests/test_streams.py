@@ -14,10 +14,10 @@ from claimsift.queries.decisions import apply_decisions
 from claimsift.schema import CLAIM_COLUMNS
 from claimsift.sources.commits import CommittedTable
 from claimsift.sources.tables import stream_table
-from claimsift.streaming import drain
+from claimsift.streaming import drain, start
 from claimsift.streaming.claims import score_arrivals
 from claimsift.streaming.decisions import match_openings, refusal_table
-from claimsift.streaming.replies import failure_table, monitor_failures
+from claimsift.streaming.replies import REPLY_IDS_PER_RANGE, failure_table, monitor_failures
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql
 from tests.tables import (
@@ -182,3 +182,28 @@ def test_stream_and_batch_set_the_same_submissions_aside(spark, tmp_path):
             (5, "unknown_claim"),
             (6, "unknown_claim"),
         ]
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, awkward_dir, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert spark.conf.get(provider, None) is None
+    job = monitor_failures(stream_table(spark, awkward_dir, "model_replies"), str(tmp_path))
+    query = start(spark, job.trigger(availableNow=True), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
+    assert spark.conf.get(provider, None) is None
+
+
+def test_failures_count_across_ranges_of_reply_ids(spark, tmp_path):
+    def in_range(number: int, place: int, text: str) -> dict:
+        return reply(0, "C1", text) | {"reply_id": number * REPLY_IDS_PER_RANGE + place}
+
+    def deliver(*replies: dict) -> tuple:
+        add_file(tmp_path, "model_replies", list(replies))
+        data_dir = write_tables(tmp_path, claims=[claim()])
+        (score,) = streams.score_replies_stream(spark, data_dir, data_dir).collect()
+        return score.reply_id // REPLY_IDS_PER_RANGE, score.failed_before
+
+    failures = [in_range(number, place, "?") for number in range(4) for place in (1, 3)]
+    assert deliver(*failures, in_range(2, 2, answer())) == (2, 5)
+    assert deliver(failures[0], in_range(1, 2, answer())) == (1, 3)
