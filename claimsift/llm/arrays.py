@@ -1,24 +1,11 @@
 """Array expressions whose cost stays close to linear, however long the array is."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    Spark evaluates an expression inside a lambda anew for every element, and may move a column's
-    definition there. A lambda's own variable is safe from both.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def constant(value: object, spark_type: str) -> Column:
-    """Nested lists and dictionaries as one literal of the given type."""
-    return F.from_json(F.lit(json.dumps(value)), spark_type)
+from claimsift.functions.evaluation import let
 
 
 def index_range(start: Column | int, stop: Column) -> Column:

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimsift.llm.arrays import let, total
+from claimsift.functions.evaluation import let
+from claimsift.llm.arrays import total
 
 
 def _log_factorial(n: Column) -> Column:

@@ -9,7 +9,8 @@ The long lists of common words are thus scanned, but shuffled only for documents
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.arrays import between, index_range, let, total, with_reach
+from claimsift.functions.evaluation import let
+from claimsift.llm.arrays import between, index_range, total, with_reach
 from claimsift.llm.joins import likely_among, lookup_table
 from claimsift.llm.text import terms
 from claimsift.operators.keyed import join_on

@@ -15,7 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.arrays import between, constant, index_range, let, total
+from claimsift.functions.evaluation import constant, let
+from claimsift.llm.arrays import between, index_range, total
 from claimsift.llm.license_templates import TEMPLATES, Template
 from claimsift.llm.text import terms
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimsift.llm.arrays import index_range, let, running_max, running_sum, total
+from claimsift.functions.evaluation import let
+from claimsift.llm.arrays import index_range, running_max, running_sum, total
 from claimsift.llm.text import all_matches
 
 CANDIDATE = "identifier"

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.arrays import between, let, with_reach
+from claimsift.functions.evaluation import let
+from claimsift.llm.arrays import between, with_reach
 from claimsift.llm.joins import DOCUMENT_KEY, revise_documents, text_hash
 from claimsift.llm.mentions import CANDIDATE, mentions
 from claimsift.operators.keyed import join_on

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.arrays import index_range, let, total
+from claimsift.functions.evaluation import let
+from claimsift.llm.arrays import index_range, total
 from claimsift.llm.binomial import binomial_cdf, upper_bound
 from claimsift.llm.joins import lookup_table, text_hash
 from claimsift.llm.text import WORD, or_empty, words

@@ -10,7 +10,8 @@ Only digests and turn numbers are shuffled until the last join, and no step gath
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.arrays import between, index_range, let
+from claimsift.functions.evaluation import let
+from claimsift.llm.arrays import between, index_range
 from claimsift.llm.joins import likely_among
 from claimsift.llm.reply_order import depth_first
 from claimsift.llm.text import normalised

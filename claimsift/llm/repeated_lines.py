@@ -8,7 +8,8 @@ third of all documents share costs one row per task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.arrays import index_range, let, running_sum
+from claimsift.functions.evaluation import let
+from claimsift.llm.arrays import index_range, running_sum
 from claimsift.llm.joins import DOCUMENT_KEY, likely_among, text_hash
 from claimsift.llm.text import normalised
 from claimsift.operators.keyed import join_on
