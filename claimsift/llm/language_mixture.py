@@ -1,8 +1,6 @@
 """The arithmetic of language identification for one text. Runs inside Spark's tasks."""
 
 import math
-import sys
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,15 +16,6 @@ _SPACE = ord(" ")
 _MAX_STEPS = 200
 
 
-def folding_table() -> np.ndarray:
-    """For each code point: its lower case if it is a letter or a mark, and else a space."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    return np.fromiter(
-        (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else _SPACE for c in characters),
-        np.uint32,
-    )
-
-
 def ngram_buckets(text: str, folding: np.ndarray) -> Iterator[np.ndarray]:
     """The hashed n-grams that end at each character, by order and place, a chunk at a time."""
     padded = f"{' ' * (ORDERS - 1)}{text} "

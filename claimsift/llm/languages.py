@@ -18,12 +18,12 @@ from claimsift.llm import language_mixture
 from claimsift.llm.language_mixture import (
     BUCKETS,
     certainty,
-    folding_table,
     ngram_buckets,
     segment_scores,
     select_languages,
 )
 from claimsift.llm.tasks import derive, send_with_tasks
+from claimsift.llm.text_units import folding_table
 
 send_with_tasks(language_mixture)
 
@@ -32,6 +32,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # The share of each language's probability that is spread evenly, for n-grams it has not shown.
 _SMOOTHING = 0.01
+# The Unicode categories that tell languages apart: letters and marks.
+_SPELLING = "LM"
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class LanguageModel:
 
 def _count_ngrams(labelled: DataFrame, languages: list[str]) -> DataFrame:
     """The ``count`` per ``language`` and ``bucket``. Each task adds up its own texts first."""
-    folding = labelled.sparkSession.sparkContext.broadcast(folding_table())
+    folding = labelled.sparkSession.sparkContext.broadcast(folding_table(_SPELLING))
     numbers = {language: number for number, language in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +99,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     results, and no rows give none.
     """
     names = model.languages
-    tables = docs.sparkSession.sparkContext.broadcast((folding_table(), model.log_chances))
+    tables = docs.sparkSession.sparkContext.broadcast((folding_table(_SPELLING), model.log_chances))
 
     def identify(text: str | None) -> tuple:
         if not names or not any(map(str.isalpha, text or "")):

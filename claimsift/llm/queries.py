@@ -122,6 +122,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_removed"),
         total(lengths).alias("removed_chars"),
         F.array_join(offsets, ",").alias("removed_spans"),
+        F.col("n_repeated_units").alias("n_repeated_lines"),
+        "n_repeated_runs",
     )
 
 

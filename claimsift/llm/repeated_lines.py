@@ -1,99 +1,94 @@
 """Removal of the lines, or paragraphs, that a corpus has held before.
 
-Units are compared by a 128-bit digest of their letters and digits, so case, spacing and
-punctuation do not matter. The earliest occurrence of each is found by aggregation: a line that a
-third of all documents share costs one row per task.
+Units are compared by a 128-bit digest of their words, so case, spacing and punctuation do not
+matter. The earliest occurrence of each is found by aggregation: a line that a third of all
+documents share costs one row per task.
+
+A long passage that was pasted into the middle of a line makes no line repeat. So runs of words,
+placed by their content, are units too and go through the same grouping.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.evaluation import let
-from claimsift.llm.arrays import index_range, running_sum
+from claimsift.llm import text_units
 from claimsift.llm.joins import DOCUMENT_KEY, likely_among, text_hash
-from claimsift.llm.text import normalised
+from claimsift.llm.tasks import derive, send_with_tasks
+from claimsift.llm.text_units import Cutter, cut_out, folding_table
 from claimsift.operators.keyed import join_on
 from claimsift.sources.scratch import materialize
 
-# Where a text is cut. A unit keeps its line ends, so the units add up to the text.
-_CUTS = {"line": r"(?<=\n)", "paragraph": r"(?<=\n\n|\n\r\n)(?![\r\n])"}
+send_with_tasks(text_units)
 
+_UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)+")}
 
-def _later_occurrences(docs: DataFrame, cut: str, min_chars: int, rank: Column) -> DataFrame:
-    """Per document that has any: the ``places`` of its units that occurred before."""
-    content = F.col("content")
-    occurrences = materialize(
-        docs.select("doc_id", "text", text_hash(), rank.alias("rank"))
-        .select(
-            *DOCUMENT_KEY,
-            "rank",
-            F.posexplode(F.transform(F.split("text", cut), normalised)).alias("place", "content"),
-        )
-        .where(F.length(content) >= max(min_chars, 1))
-        .select(*DOCUMENT_KEY, "rank", "place", F.unhex(F.md5(content)).alias("digest")),
-        "units",
-    )
+
+def _occurrences(docs: DataFrame, cutter: Cutter, rank: Column) -> DataFrame:
+    folding = docs.sparkSession.sparkContext.broadcast(folding_table("LMN"))
+    return derive(
+        docs.select("doc_id", text_hash(), rank.alias("rank"), "text"),
+        lambda text: (cutter.units(text or "", folding.value),),
+        ["text"],
+        "units array<struct<start: int, end: int, is_run: boolean, digest: binary>>",
+    ).select(*DOCUMENT_KEY, "rank", F.inline("units"))
+
+
+def _later_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Per document that has any: its ``units`` that occurred before, and their numbers by kind."""
+    counts = occurrences.groupBy("digest").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("digest"), "repeated-units")
+    suspects = materialize(likely_among(occurrences, repeated, "digest"), "suspect-units")
+    place = (*DOCUMENT_KEY, "start")
     order = F.struct(
         F.col("rank").isNull().alias("unranked"),
         "rank",
         F.col("doc_id").isNull().alias("unnamed"),
-        *DOCUMENT_KEY,
-        "place",
-    )
-    repeated = materialize(
-        occurrences.groupBy("digest")
-        .agg(F.min(order).alias("earliest"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1),
-        "repeated-units",
+        *place,
     )
-    identity = (*DOCUMENT_KEY, "place")
-    removal = F.struct("place", F.col("earliest.doc_id").alias("kept_in"))
+    earliest = suspects.groupBy("digest", "is_run").agg(F.min(order).alias("earliest"))
+    removal = F.struct("start", "end", F.col("earliest.doc_id").alias("kept_in"), "is_run")
+    runs = F.size(F.filter("units", lambda unit: unit["is_run"])).cast("bigint")
     return (
-        join_on(likely_among(occurrences, repeated, "digest"), repeated, ["digest"])
-        .where(F.struct(*identity) != F.struct(*(f"earliest.{name}" for name in identity)))
+        join_on(suspects, earliest, ["digest", "is_run"])
+        .where(F.struct(*place) != F.struct(*(f"earliest.{name}" for name in place)))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(removal)).alias("places"))
+        .agg(F.sort_array(F.collect_set(removal)).alias("units"))
+        .withColumns({"n_repeated_units": F.size("units") - runs, "n_repeated_runs": runs})
     )
 
 
 def remove_repeats(
-    docs: DataFrame, unit: str = "line", min_chars: int = 30, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_chars: int = 30,
+    passage_words: int | None = 50,
+    rank: Column | None = None,
 ) -> DataFrame:
-    """Per row of ``docs(doc_id, text)``: the ``text`` that is left, and what was ``removed``.
+    """Per row of ``docs(doc_id, text)``: the ``text`` that is left, and the spans ``removed``.
 
-    Each removal has the ``start`` and ``end`` of the unit in the original text, in code points and
-    with its line end, and the document that it is ``kept_in``. The occurrence that stays is the
-    first by ``rank``, then by ``doc_id``, nulls last, then by place. Units with fewer than
-    ``min_chars`` characters after normalising, such as 'Yes.', repeat by chance and all stay.
+    A span has its ``start`` and ``end`` in the original text, in code points, and the document that
+    its first unit is ``kept_in``. The occurrence that stays is the first by ``rank``, then by
+    ``doc_id``, nulls last, then by place. Lines with fewer than ``min_chars`` characters after
+    normalising, such as 'Yes.', repeat by chance and are no units. Every repeated passage of
+    ``passage_words`` or more is removed but for a few words at its ends, and one of half that
+    length may be; with None, only whole lines or paragraphs go.
 
     Null and empty texts stay as they are. Rows equal in id and text are one document and get the
     same result; different texts under one id are ordered by their hash. No rows give none.
     """
-    if unit not in _CUTS:
-        raise ValueError(f"unit must be one of {sorted(_CUTS)}")
-    later = _later_occurrences(docs, _CUTS[unit], min_chars, F.lit(0) if rank is None else rank)
-    places = F.col("places")
-
-    def cut_out(units: Column) -> Column:
-        def spans(ends: Column) -> Column:
-            return F.transform(
-                places,
-                lambda each: F.struct(
-                    F.coalesce(F.get(ends, each["place"] - 1), F.lit(0)).alias("start"),
-                    F.get(ends, each["place"]).alias("end"),
-                    each["kept_in"].alias("kept_in"),
-                ),
-            )
-
-        staying = F.array_except(index_range(0, F.size(units)), places["place"])
-        return F.struct(
-            F.array_join(F.transform(staying, lambda at: F.get(units, at)), "").alias("text"),
-            let(running_sum(F.transform(units, F.length)), spans).alias("removed"),
-        )
-
-    untouched = F.struct("text", F.array().alias("removed"))
-    result = F.when(places.isNotNull(), let(F.split("text", _CUTS[unit]), cut_out))
+    if unit not in _UNIT_ENDS:
+        raise ValueError(f"unit must be one of {sorted(_UNIT_ENDS)}")
+    cutter = Cutter(_UNIT_ENDS[unit], min_chars, passage_words)
+    occurrences = _occurrences(docs, cutter, F.lit(0) if rank is None else rank)
+    later = _later_occurrences(materialize(occurrences, "units"))
     keyed = docs.select("doc_id", text_hash(), "text")
-    return join_on(keyed, later, DOCUMENT_KEY, "left", nulls_match=True).select(
-        "doc_id", F.inline(F.array(result.otherwise(untouched)))
+    marked = join_on(keyed, later, DOCUMENT_KEY, "left", nulls_match=True).drop("text_hash")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return derive(
+        marked.fillna({"n_repeated_units": 0, "n_repeated_runs": 0}),
+        cut_out,
+        ["text", "units"],
+        f"text string, removed array<struct<start: int, end: int, kept_in: {id_type}>>",
     )

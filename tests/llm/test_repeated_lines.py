@@ -1,5 +1,7 @@
 import re
 import unicodedata
+from collections import Counter
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,42 +12,69 @@ from tests.llm.corpus import assert_rows, documents, prose, read_rows
 
 
 def content_of(line: str) -> str:
-    kept = (char if unicodedata.category(char)[0] in "LMN" else " " for char in line.lower())
+    kept = (char.lower()[0] if unicodedata.category(char)[0] in "LMN" else " " for char in line)
     return " ".join("".join(kept).split())
 
 
+def in_order(docs: list[dict]) -> list[dict]:
+    return sorted(docs, key=lambda doc: (doc["doc_id"] is None, doc["doc_id"] or 0))
+
+
 def deduplicated_plainly(docs: list[dict]) -> list[dict]:
     first, results = {}, []
-    for doc in sorted(docs, key=lambda doc: (doc["doc_id"] is None, doc["doc_id"] or 0)):
-        left, removed = [], []
+    for doc in in_order(docs):
+        left, repeats = [], 0
         for line in re.finditer("[^\n]*\n|[^\n]+", doc["text"] or ""):
             content, place = content_of(line[0]), (doc["doc_id"], line.start())
             if len(content) < 30 or first.setdefault(content, place) == place:
                 left.append(line[0])
             else:
-                removed.append(line.span())
-        results.append(
-            {
-                "doc_id": doc["doc_id"],
-                "text": doc["text"] and "".join(left),
-                "n_removed": len(removed),
-                "removed_chars": sum(end - start for start, end in removed),
-                "removed_spans": ",".join(f"{start}:{end}" for start, end in removed),
-            }
-        )
+                repeats += 1
+        text = doc["text"] and "".join(left)
+        results.append({"doc_id": doc["doc_id"], "text": text, "n_repeated_units": repeats})
     return results
 
 
-def test_result_equals_one_pass_in_order(spark, corpus_dir):
+def test_removal_of_lines_equals_one_pass_in_order(spark, corpus_dir):
+    docs = queries.read_corpus_table(spark, corpus_dir, "documents")
     expected = deduplicated_plainly(read_rows(corpus_dir, "documents"))
-    assert_rows(queries.deduplicated_lines(spark, corpus_dir), expected)
+    assert_rows(remove_repeats(docs, passage_words=None), expected)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus"])
+def test_offsets_are_true_and_no_long_passage_is_left_twice(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    originals = {doc["doc_id"]: doc["text"] for doc in read_rows(data_dir, "documents")}
+    result = queries.deduplicated_lines(spark, data_dir).dropna().distinct()
+    passages = Counter()
+    for row in result.collect():
+        cuts = [0, *map(int, re.findall(r"\d+", row.removed_spans)), None]
+        assert row.text == "".join(originals[row.doc_id][a:b] for a, b in batched(cuts, 2))
+        assert row.removed_chars == len(originals[row.doc_id]) - len(row.text)
+        words = content_of(row.text).split()
+        passages.update(hash(tuple(words[at : at + 50])) for at in range(len(words) - 49))
+    assert max(passages.values()) == 1
+
+
+def test_a_passage_inside_a_line_is_caught_and_a_short_one_is_not(spark):
+    def host(number: int, passage: str) -> str:
+        return f"{prose(1000 + number, 30 + number % 7)} {passage} {prose(2000 + number, 30)}"
+
+    passages = [prose(n, 50) for n in range(100)] + [prose(n, 22) for n in range(100, 120)]
+    texts = [host(number, passage) for number, passage in enumerate(passages * 2)]
+    for row in remove_repeats(documents(spark, texts)).collect():
+        if 120 <= row.doc_id < 220:
+            ((start, end, kept_in),) = row.removed
+            assert kept_in == row.doc_id - 120 and texts[row.doc_id][start:end] in texts[kept_in]
+        else:
+            assert row.text == texts[row.doc_id]
 
 
 def test_the_best_ranked_paragraph_stays(spark):
     shared = f"{prose(0, 5)}\n{prose(1, 5)}"
     texts = [f"🚗\n\n{shared}\n\n\nend", f"{shared}\nmore", shared.replace("\n", ", ").title()]
     result = remove_repeats(documents(spark, texts), "paragraph", rank=-F.col("doc_id"))
-    assert sorted(result.collect()) == [
+    assert sorted(result.select("doc_id", "text", "removed").collect()) == [
         (0, "🚗\n\nend", [(3, len(shared) + 6, 2)]),
         (1, texts[1], []),
         (2, texts[2], []),
