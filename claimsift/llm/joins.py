@@ -10,7 +10,7 @@ from claimsift.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.claimsift.llm.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
-_FILTER_WORDS = 1 << 21
+_FILTER_WORDS = 1 << 19
 
 # What ties a result to its document, even where an id is null or stands beside several texts.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -34,7 +34,7 @@ def lookup_table(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
-    """A Bloom filter with one hash. Its 2^21 words of 64 bits bound the broadcast."""
+    """A Bloom filter with one hash. Its 2^19 words of 64 bits bound the broadcast."""
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
@@ -46,7 +46,8 @@ def _sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
 def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose ``key`` occurs in ``wanted`` and a few others, without shuffling ``rows``.
 
-    Use it to thin out the large side before an exact join.
+    Use it to thin out the large side before an exact join. From some ten million keys on, it lets
+    more and more rows through and leaves the work to that join.
     """
     return _sieve(rows, wanted, key, "left_semi")
 
