@@ -18,8 +18,8 @@ _LAYOUTS = {
 }
 # Every table gets these further columns, named as the operators name their own.
 CLASHING = (
-    "_bits _word component_id copies count digest document host kept message n_words place position "
-    "rank score size spans stratum taken term text_hash with.dot".split()
+    "_bits _word component_id copies count digest document host kept message n_words place "
+    "position rank score size spans stratum taken term text_hash with.dot".split()
 )
 
 
@@ -74,8 +74,8 @@ def edited(text: str, *places: int) -> str:
 def odd_tables() -> dict[str, list[tuple]]:
     """Nulls in every column, empty and very long texts, ties and repeated rows."""
     random = Random(0)
-    pieces = [*"aAÉéİ1 9+-.@,\n\t\r\x0b\xa0🚗#|", "4111 1111 1111 1111", "a@b.c", "1.2.3.4", "+1 555"]
-    pieces += ["CC BY-NC ", "under the MIT license", "go go "]
+    pieces = [*"aAÉéİ1 9+-.@,\n\t\r\x0b\xa0🚗#|", "4111 1111 1111 1111", "a@b.c", "1.2.3.4"]
+    pieces += ["+1 555", "CC BY-NC ", "under the MIT license", "go go "]
     texts = [
         None,
         "",
@@ -99,7 +99,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         for place, text in enumerate(texts)
     ]
     items = [(9, prose(2, 14)), (10, prose(2, 12)), (2, "One!"), (3, ""), (4, None), (5, "go go")]
-    pages = [(1, None, None), (2, "", ""), (None, "http://a.test", "<p>x"), (4, "::", "<b>" * 50_000)]
+    pages = [(1, None, None), (2, "", ""), (None, "http://a.test", "<p>x")]
+    pages.append((4, "::", "<b>" * 50_000))
     turns = [(1, 0, "user", "Hello there."), (1, None, None, None), (None, 3, "user", "")]
     return {
         "documents": [*docs, docs[12], docs[16], (None, prose(5), "en", "b"), (None,)],

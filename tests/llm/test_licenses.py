@@ -48,7 +48,7 @@ def test_base_phrases_equal_a_plain_search(spark, corpus_dir):
 def test_every_template_finds_its_own_wording_and_no_other_label(spark):
     texts = [f"{prose(0, 7)}\n * {each.wording.upper()} {prose(1, 5)}" for each in TEMPLATES]
     for template, matches in zip(TEMPLATES, matches_in(spark, texts), strict=True):
-        assert [(each.label, each.start, each.score) for each in matches] == [(template.label, 7, 1)]
+        assert [each[1:] for each in matches] == [(template.label, 7, 1)]
 
 
 def test_a_notice_may_be_reworded_but_not_in_its_key_phrases(spark):

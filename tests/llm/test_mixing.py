@@ -19,8 +19,9 @@ def shared_plainly(sizes: Counter) -> dict:
     weights, targets = {source: place % 3 + 1 for place, source in enumerate(ordered)}, {}
     while weights:
         level = Fraction(sizes.total() - sum(targets.values()), sum(weights.values()))
-        full = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
-        targets |= full or {source: level * weight for source, weight in weights.items()}
+        shares = {source: level * weight for source, weight in weights.items()}
+        full = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
+        targets |= full or shares
         weights = {source: weight for source, weight in weights.items() if source not in targets}
     return targets
 

@@ -55,9 +55,9 @@ def test_links_that_no_star_holds_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_stars", lambda members: stars(members).limit(0))
     random = Random(0)
     texts = [
-        edited(prose(seed, random.randint(90, 110)), *random.sample(range(90), random.randint(0, 4)))
+        edited(prose(seed, random.randint(90, 110)), *random.sample(range(90), edits))
         for seed in range(4)
-        for _ in range(60)
+        for edits in [0, 1, 2, 3, 4] * 12
     ]
     groups = {row["component_id"] for row in assert_grouped_rightly(spark, texts)}
     assert 4 < len(groups) < 120
@@ -71,7 +71,8 @@ def test_a_large_group_costs_few_comparisons(spark, monkeypatch):
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
-    copies = [f"{prose(0, 100)} {prose(seed, 3)}" for seed in range(1, 1500)] + [prose(0, 100)] * 500
+    copies = [f"{prose(0, 100)} {prose(seed, 3)}" for seed in range(1, 1500)]
+    copies += [prose(0, 100)] * 500
     sharing_a_passage = [f"{prose(-1, 100)} {prose(seed, 25)}" for seed in range(2000, 3000)]
     groups = group_near_duplicates(documents(spark, copies + sharing_a_passage))
     assert groups.where("kept").count() == 1001

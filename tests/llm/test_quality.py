@@ -73,7 +73,8 @@ def test_a_cutoff_that_is_safe_alone_fails_among_many_strata(spark):
     alone = cutoffs_for(spark, stratum("a"))["a"]
     assert (alone.cutoff, alone.good_rejected, alone.bad_rejected) == (1.0, 1, 20)
     assert 0.04 < alone.risk_bound < 0.05
-    assert {row.cutoff for row in cutoffs_for(spark, stratum("a") + stratum("b")).values()} == {None}
+    together = cutoffs_for(spark, stratum("a") + stratum("b"))
+    assert {row.cutoff for row in together.values()} == {None}
 
 
 def test_the_true_risk_is_within_the_budget_where_good_and_bad_overlap(spark):

@@ -20,7 +20,8 @@ THREAD = [
 
 
 def conversation(spark, texts):
-    return table(spark, "conversations", [(1, turn, "user", text) for turn, text in enumerate(texts)])
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    return table(spark, "conversations", rows)
 
 
 def walked_plainly(parents: dict[int, int | None]) -> dict[int, tuple[int, int]]:
@@ -42,7 +43,8 @@ def test_nested_and_rewrapped_quotes_lead_to_their_originals(spark):
 
 def test_a_thread_comes_in_reply_order_without_quotes(spark):
     threaded = thread_messages(conversation(spark, THREAD))
-    assert threaded.orderBy("position").select("turn", "parent_turn", "depth", "text").collect() == [
+    in_order = threaded.orderBy("position").select("turn", "parent_turn", "depth", "text")
+    assert in_order.collect() == [
         (0, None, 0, THREAD[0]),
         (1, 0, 1, THREAD[1]),
         (3, 1, 2, "I do."),
