@@ -113,7 +113,8 @@ class ClaimsTable:
             "row_variant": _ROW_VARIANT,
         }
         names = (f"{{{name}}}" if name in changes else None for name in ("batches", "decisions"))
-        text = _current_rows("{snapshot}", *names, *(f"{offered[name]} AS {name}" for name in traces))
+        more = (f"{offered[name]} AS {name}" for name in traces)
+        text = _current_rows("{snapshot}", *names, *more)
         return self.spark.sql(text, snapshot=snapshot, **changes)
 
     def replace(self, claims: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ class ClaimsTable:
 
     @contextmanager
     def replacing(self, claims: DataFrame) -> Iterator[DataFrame]:
-        """Like ``replace``, but yield the written rows first; if the block raises, nothing counts."""
+        """Like ``replace``, but yield the written rows, and commit unless the block raises."""
         with self._snapshots.transaction(claims) as written:
             yield written
 

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 Backend = Callable[[str, str], str | None]
 
 # How servers word their refusal of a prompt that exceeds the model's context.
-_TOO_LONG = re.compile(rb"context[ _](length|size|window)|(prompt|input) is too long", re.IGNORECASE)
+_TOO_LONG = re.compile(rb"(?i)context[ _](length|size|window)|(prompt|input) is too long")
 
 
 def dry_run(model_name: str, prompt: str) -> str:

@@ -85,7 +85,8 @@ def _relative_path(depth: int) -> Column:
 
 
 def _so_far(partition: list[str], *order: Column | str, last: int = 0) -> WindowSpec:
-    return Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    ordered = Window.partitionBy(partition).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, last)
 
 
 def _quotes_since_anchor(so_far: WindowSpec) -> Column:

@@ -33,7 +33,8 @@ def test_views_follow_every_commit_for_another_session(spark, tmp_path):
 
     def seen() -> tuple:
         counts = reader.sql("SELECT total_claims, pending_count FROM followed.claims_dashboard")
-        return (*counts.first(), reader.table("followed.claims").where("adjuster_id = 'A1'").count())
+        decided = reader.table("followed.claims").where("adjuster_id = 'A1'")
+        return (*counts.first(), decided.count())
 
     def refuse(_batch_no, _attempts):
         assert seen() == (2, 2, 0)
