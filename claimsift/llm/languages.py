@@ -22,7 +22,7 @@ from claimsift.llm.language_mixture import (
     segment_scores,
     select_languages,
 )
-from claimsift.llm.tasks import derive, send_with_tasks
+from claimsift.llm.tasks import derive, map_batches, send_with_tasks
 from claimsift.llm.text_units import folding_table
 
 send_with_tasks(language_mixture)
@@ -62,7 +62,7 @@ def _count_ngrams(labelled: DataFrame, languages: list[str]) -> DataFrame:
             )
 
     return (
-        labelled.mapInArrow(count, "language bigint, bucket bigint, count bigint")
+        map_batches(labelled, count, "language bigint, bucket bigint, count bigint")
         .groupBy("language", "bucket")
         .agg(F.sum("count").alias("count"))
     )

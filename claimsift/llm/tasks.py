@@ -9,12 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def send_with_tasks(module: ModuleType) -> None:
     """Let a module's code travel with the tasks, so that executors need not have it installed."""
     cloudpickle.register_pickle_by_value(module)
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow``, after setting the session's Arrow batches to 4 MB unless it names a size.
+
+    A batch is held several times over outside the heap, in the JVM and in Python. With whole texts
+    in it, Spark's default of 64 MB can exhaust a small executor.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return rows.mapInArrow(function, schema)
+
+
 def derive(
     rows: DataFrame, helper: Callable[..., tuple], inputs: Sequence[str], outputs: str
 ) -> DataFrame:
@@ -36,4 +53,4 @@ def derive(
                 columns = pa.array(list(results), arrow_type).flatten()
                 yield pa.record_batch([*(part[name] for name in passed), *columns], names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
