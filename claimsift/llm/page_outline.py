@@ -1,9 +1,8 @@
 """One web page as runs of text and the elements that span them. Runs inside Spark's tasks."""
 
 import re
-from collections import Counter
 from collections.abc import Iterable
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 
 import xxhash
@@ -27,8 +26,8 @@ _ENDED_BY = {
 }
 # Elements and ARIA roles that never hold an article's text.
 _FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
-    "svg template textarea title video".split()
+    "aside audio button canvas dialog footer iframe menu nav noscript object select svg template "
+    "video".split()
 )
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
@@ -45,90 +44,130 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits; none that long is a character.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Whatever is left open runs to the end of the page, as in a browser, so nothing is scanned twice.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?:[!?]|/(?![a-z]))[^>]*+>?
+           | (script|style|textarea|title)(?=[\s/>])(?![^>]*/>).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+           | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>? )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
 
 
 class Element:
     """An element that spans the runs from ``start`` up to ``end``."""
 
-    def __init__(self, tag: str, attributes: dict, parent: "Element | None", start: int):
-        self.tag, self.attributes = tag, attributes
-        self.start = self.end = start
-        self.is_main = tag == "main" or attributes.get("role") == "main"
+    chars = own_chars = link_chars = links = end = digest = 0
+    # Furniture by its tag or role, by its name or style, or unless it lies within the content.
+    declared = suspected = is_header = False
+
+    def __init__(self, tag: str, attributes: str, parent: "Element | None", start: int):
+        self.tag, self.start, self.is_main = tag, start, tag == "main"
+        kind = self._read(attributes) if attributes else ""
         self.in_content = self.is_main or tag == "article" or bool(parent and parent.in_content)
         self.block_tag = tag if tag in _BLOCK else parent.block_tag
         self.holds_main, self.holds_title = self.is_main, tag == "h1"
-        self.chars = self.own_chars = self.link_chars = self.links = self.digest = 0
         # The digest starts from the path, so a footer's line differs from an article's equal line.
-        kind = None if tag in ("html", "body") else _NAME.search(attributes.get("class", ""))
-        step = f"{tag}.{kind[0] if kind else ''}".encode()
-        self.path = xxhash.xxh64_intdigest(step, parent.path if parent else 0)
+        self.path = xxhash.xxh64_intdigest(f"{tag}.{kind}".encode(), parent.path if parent else 0)
         self.hasher = xxhash.xxh64(seed=self.path)
 
+    def _read(self, attributes: str) -> str:
+        """Note what the attributes tell of the element, and return the first word of its class."""
+        get = {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(attributes)}.get
+        self.is_main |= get("role") == "main"
+        if self.tag in ("html", "body"):
+            return ""
+        classes = _NAME.findall(get("class", ""))
+        names = {name.lower() for name in classes + _NAME.findall(get("id", ""))}
+        hidden = get("hidden") is not None or _HIDDEN.search(get("style", ""))
+        self.declared = get("role") in _FURNITURE_ROLES
+        self.suspected = bool(hidden or names & _FURNITURE_NAMES)
+        self.is_header = "header" in names
+        return classes[0] if classes else ""
+
     def is_furniture(self, page_chars: int) -> bool:
         """Whether the markup alone shows that this is no part of the article."""
-        get = self.attributes.get
-        if self.tag in _FURNITURE_TAGS or get("role") in _FURNITURE_ROLES:
-            return not self.holds_main
-        wraps_article = self.holds_main or (self.holds_title and 2 * self.chars > page_chars)
-        if wraps_article or self.tag in ("html", "body"):
+        if self.holds_main:
             return False
-        if "hidden" in self.attributes or _HIDDEN.search(get("style", "")):
+        if self.declared or self.tag in _FURNITURE_TAGS:
             return True
-        names = {name.lower() for name in _NAME.findall(f"{get('class', '')} {get('id', '')}")}
-        if self.tag == "form" or names & _FURNITURE_NAMES:
+        if (self.holds_title and 2 * self.chars > page_chars) or self.tag in ("html", "body"):
+            return False
+        if self.suspected or self.tag == "form":
             return True
-        is_header = self.tag == "header" or "header" in names
         is_menu = self.links > 1 and self.link_chars > 0.8 * self.chars and not self.holds_title
-        return (is_header or is_menu) and not self.in_content
+        return (is_menu or self.is_header or self.tag == "header") and not self.in_content
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Collects the runs, with None between blocks, and hashes each element as it ends."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.runs: list[str | None] = []
         self.elements: list[Element] = []
-        self.open = [Element("html", {}, None, 0)]
-        self.open_tags = Counter()
-
-    def handle_starttag(self, tag, attrs):
-        while tag in _ENDED_BY.get(self.open[-1].block_tag, ()):
-            self.handle_endtag(self.open[-1].block_tag)
+        self._open, self._open_tags, self._in_link = [Element("html", "", None, 0)], {}, False
+        parts = _MARKUP.split(html)
+        self._add_text(parts[0])
+        for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
+            if tag and tag[0] == "/":
+                self._end(tag[1:].lower())
+            elif tag:
+                self._start(tag.lower(), attributes)
+            if text:
+                self._add_text(text)
+        while self._open:
+            self._close_innermost()
+
+    def _start(self, tag: str, attributes: str) -> None:
+        while tag in _ENDED_BY.get(self._open[-1].block_tag, ()):
+            self._end(self._open[-1].block_tag)
         if tag in _BLOCK:
             self.runs.append(None)
-        if tag not in _VOID:
-            attributes = {name: value or "" for name, value in attrs}
-            self.open.append(Element(tag, attributes, self.open[-1], len(self.runs)))
-            self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        while self.open_tags[tag] and self.end_element().tag != tag:
-            pass
-        if tag in _BLOCK:
+        if tag == "a":
+            self._in_link = True
+            self._open[-1].links += 1
+        elif tag in _VOID or attributes.endswith("/"):
+            return
+        if attributes and not _TELLING_ATTRIBUTE.search(attributes):
+            attributes = ""
+        # Plain inline markup changes neither the text nor its blocks, and needs no element.
+        if attributes or tag in _BLOCK or tag in _FURNITURE_TAGS or self._open_tags.get(tag):
+            self._open.append(Element(tag, attributes, self._open[-1], len(self.runs)))
+            self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
+
+    def _end(self, tag: str) -> None:
+        if tag == "a":
+            self._in_link = False
+        if not self._open_tags.get(tag) and tag in _BLOCK:
             self.runs.append(None)
+        while self._open_tags.get(tag) and self._close_innermost().tag != tag:
+            pass
 
-    def handle_data(self, data):
-        self.runs.append(data)
-        element = self.open[-1]
-        if element.tag not in ("script", "style", "title"):
-            visible = data.encode().translate(None, b" \t\n\f\r")
-            element.hasher.update(visible)
-            element.chars += len(visible)
-            element.own_chars += len(visible)
-
-    def end_element(self) -> Element:
-        element = self.open.pop()
-        self.open_tags[element.tag] -= 1
+    def _add_text(self, text: str) -> None:
+        if "&" in text:
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+        self.runs.append(text)
+        element, visible = self._open[-1], text.strip()
+        element.hasher.update(visible.encode())
+        element.chars += len(visible)
+        element.own_chars += len(visible)
+        if self._in_link:
+            element.link_chars += len(visible)
+
+    def _close_innermost(self) -> Element:
+        element = self._open.pop()
         element.end = len(self.runs)
         element.digest = element.hasher.intdigest() >> 1
         self.elements.append(element)
         if element.tag in _BLOCK:
             self.runs.append(None)
-        if element.tag == "a":
-            element.links, element.link_chars = 1, element.chars
-        if self.open and element.chars:
-            parent = self.open[-1]
+            self._in_link &= not element.links
+        if self._open:
+            self._open_tags[element.tag] -= 1
+        if self._open and element.chars:
+            parent = self._open[-1]
             parent.hasher.update(element.hasher.digest())
             parent.chars += element.chars
             parent.own_chars += 0 if element.tag in _CONTAINERS else element.own_chars
@@ -138,21 +177,12 @@ class _Reader(HTMLParser):
             parent.holds_title |= element.holds_title
         return element
 
-    def parse_marked_section(self, i, report=1):
-        """Read ``<![...>`` as a comment, as browsers do; the base class raises on most of them."""
-        return self.parse_bogus_comment(i, report)
-
 
 class Outline:
     """A parsed page. Broken markup is read as far as it goes, and nesting may be of any depth."""
 
     def __init__(self, html: str | None):
-        reader = _Reader()
-        html = (html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
-        reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-        reader.close()
-        while reader.open:
-            reader.end_element()
+        reader = _Reader((html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         self._runs, self._elements = reader.runs, reader.elements
         page_chars = self._elements[-1].chars
         self._furniture = [each for each in self._elements if each.is_furniture(page_chars)]
@@ -191,14 +221,20 @@ class Outline:
         before = [0, *accumulate(self._covered(self._article or [fullest]))]
         return {each for each in self.subtrees() if before[each.end] > before[each.start]}
 
-    def text(self, without: Iterable[Element] = ()) -> str:
-        """The article's blocks, one to a line, less the furniture and the given subtrees."""
+    def _article_runs(self, without: Iterable[Element]) -> str:
         hidden = self._covered([*self._furniture, *without])
         wanted = self._covered(self._article or self._elements[-1:])
-        pieces = (
+        return "".join(
             "\n" if run is None else run.replace("\n", " ")
             for run, gone, inside in zip(self._runs, hidden, wanted)
             if run is None or (inside and not gone)
         )
-        blocks = (" ".join(block.split()) for block in "".join(pieces).split("\n"))
-        return "\n".join(filter(None, blocks))
+
+    def article_digest(self) -> int:
+        """A hash of the article alone, equal for its copies whatever furniture is around them."""
+        return xxhash.xxh64_intdigest(self._article_runs(()).replace("\n", "").encode()) >> 1
+
+    def text(self, without: Iterable[Element] = ()) -> str:
+        """The article's blocks, one to a line, less the furniture and the given subtrees."""
+        blocks = filter(None, self._article_runs(without).split("\n"))
+        return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))

@@ -10,7 +10,6 @@ Pages are parsed twice, once to count and once to cut, so that only digests are
 
 from dataclasses import dataclass
 
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +59,8 @@ def learn_templates(
 
     def digests(html: str | None) -> tuple:
         outline = Outline(html)
-        article = xxhash.xxh64_intdigest(outline.text().encode()) >> 1
-        return article, [_ANY_PAGE, *{subtree.digest for subtree in outline.subtrees()}]
+        subtrees = {subtree.digest for subtree in outline.subtrees()}
+        return outline.article_digest(), [_ANY_PAGE, *subtrees]
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
     counts = materialize(

@@ -25,14 +25,15 @@ def texts_of(spark, pages: list[tuple[str, str]]) -> list[str]:
         ("<header>h</header><nav>n</nav>a<aside>s</aside><form>f</form><footer>f</footer>", "a"),
         ('<p class="ad-top">x<p id="cookieNotice">y<p class="loaded">a<p hidden>z', "a"),
         ("x<article><header><h1>T</h1></header>a<div class=comments>c</div></article>y", "T\na"),
-        ("<main><p>The long story.</p><article>Teaser</article></main>x", "The long story.\nTeaser"),
+        ("<main><p>A long story.</p><article>Teaser</article></main>x", "A long story.\nTeaser"),
         ('<form><div class="with-sidebar"><main>a</main><div>s</div></div></form>', "a"),
         ("<div><a href=/>Home</a> <a href=/a>About</a></div><p>See <a href=/>it</a>.", "See it."),
-        ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div></i>f", "a\nb\nc\nd\ne\nf"),
+        ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div>f", "a\nb\nc\nd\ne\nf"),
         ("<![if x]>a<![odd>b &#" + "9" * 5000 + ";", "ab \N{REPLACEMENT CHARACTER}"),
+        ('<P title="a > b">1 < 2<svg/><span class=ad><span>x</span>y</span>!<a b="', "1 < 2!"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_alone(page, text):
     assert Outline(page).text() == text
