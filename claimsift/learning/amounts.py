@@ -10,7 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.learning.holdout import require_rows
+from claimsift.learning.holdout import or_neutral
+from claimsift.rulebook import STANDARD
 from claimsift.schema import AMOUNT
 
 _YEARS_PER_BAND = 3
@@ -37,7 +38,7 @@ def _features() -> dict[str, Column]:
 def train_amount_model(claims: DataFrame) -> PipelineModel:
     """Fit the model to the claims with a positive amount; equal features train as one row."""
     training = claims.where((F.col(AMOUNT) > 0) & (F.col(AMOUNT) < float("inf")))
-    require_rows(training, "claims with a positive amount")
+    training = or_neutral(training, AMOUNT, [STANDARD.medium_amount])
     features = _features()
     examples = training.groupBy(*(value.alias(name) for name, value in features.items())).agg(
         F.avg(F.log(AMOUNT)).alias("label"), F.count("*").alias("count")

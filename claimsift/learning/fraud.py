@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.rules import column_rules, labelled, reported_fraud
-from claimsift.learning.holdout import require_rows
+from claimsift.learning.holdout import or_neutral
 from claimsift.rulebook import STANDARD
 from claimsift.schema import AMOUNT
 
@@ -40,8 +40,7 @@ def _features() -> dict[str, Column]:
 
 def train_fraud_model(claims: DataFrame) -> PipelineModel:
     """Fit the model to the labelled claims."""
-    training = claims.where(labelled())
-    require_rows(training, "labelled claims")
+    training = or_neutral(claims.where(labelled()), "fraud_reported", ["Y", "N"])
     features = _features()
     examples = training.groupBy(
         *(value.alias(name) for name, value in features.items()),

@@ -1,5 +1,6 @@
 """Splitting claims by time, so that a model is judged on incidents after those it learned from."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.rules import labelled, reported_fraud
 from claimsift.functions.times import today
+from claimsift.sources.tables import as_claims
+
+log = logging.getLogger(__name__)
 
 _RANK_STEPS = 100_000
 
@@ -17,10 +21,15 @@ def split_by_date(claims: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame
     return claims.where(earlier), claims.where(~earlier | F.col("incident_date").isNull())
 
 
-def require_rows(training: DataFrame, what: str) -> None:
-    """Fail with a plain message where a learner would fail with an obscure one."""
-    if training.isEmpty():
-        raise ValueError(f"there are no {what} to learn from")
+def or_neutral(training: DataFrame, label: str, values: list) -> DataFrame:
+    """The training claims or, if there are none, one claim without facts for each label value.
+
+    A model trained on those predicts the same for every claim.
+    """
+    if not training.isEmpty():
+        return training
+    log.warning("there are no claims to learn %s from, so all predictions are the same", label)
+    return as_claims(training.sparkSession.range(1).select(F.explode(F.lit(values)).alias(label)))
 
 
 def ranking_quality(claims: DataFrame, scorers: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.learning.holdout import require_rows
+from claimsift.learning.holdout import or_neutral
 from claimsift.rulebook import INCIDENT_TYPES
 
 
@@ -20,8 +20,7 @@ def of_known_type(claims: DataFrame) -> DataFrame:
 
 def train_type_model(claims: DataFrame) -> PipelineModel:
     """Fit the model to the claims of a known type. It sees only their two texts."""
-    training = of_known_type(claims)
-    require_rows(training, "claims of a known incident type")
+    training = or_neutral(of_known_type(claims), "incident_type", list(INCIDENT_TYPES))
     types = sorted(training.agg(F.collect_set("incident_type")).first()[0])
     label = F.array_position(F.lit(types), F.col("incident_type")) - 1.0
     # Going through upper case first gives 'straße' and 'STRASSE' the same lower case.

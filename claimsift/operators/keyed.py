@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.session import prefer
+
 _LANES = 512
 
 
@@ -32,6 +34,8 @@ def join_on(
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
+    # Without this, Spark leaves a join unsplit if the next step could reuse its partitioning.
+    prefer(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     renamed = {key: f"_other_{key}" for key in keys}
     same_hash = F.xxhash64(*renamed) == F.xxhash64(*renamed.values())
     same_key = [

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from itertools import count, islice
@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import sum_or_zero
+from claimsift.operators.keyed import join_on
 from claimsift.operators.merge import eligible, merge_results, results_by_id, unambiguous
 from claimsift.operators.models import REQUEST_COLUMNS, Model, attempt_scoring
 from claimsift.operators.ordered import rank_all
 from claimsift.operators.scoring import unscored
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.rulebook import STANDARD, Rulebook
+from claimsift.sources.commits import CommittedTable
 from claimsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -63,15 +65,16 @@ def _requests(table: ClaimsTable, model: Model, rulebook: Rulebook, limit: int |
     return model.with_request(waiting, rulebook, used).select(*_QUEUED_COLUMNS)
 
 
-def _in_batches(requests: DataFrame, batch_size: int | None) -> Iterator[DataFrame]:
-    """The requests in queue order. They are stored numbered, so a batch reads only its own."""
+def _in_batches(
+    requests: DataFrame, batch_size: int | None, order: Sequence[str] = _QUEUE_ORDER
+) -> Iterator[DataFrame]:
+    """The requests in order. They are stored numbered, so a batch reads only its own."""
     if batch_size is not None:
         requests = materialize(requests, "backlog")
     if batch_size is None or (size := requests.count()) <= batch_size:
         yield requests
         return
-    order = [F.col(name) for name in _QUEUE_ORDER]
-    numbered = materialize(rank_all(requests, order, "place"), "numbered-backlog")
+    numbered = materialize(rank_all(requests, [*map(F.col, order)], "place"), "numbered-backlog")
     for first in range(1, size + 1, batch_size):
         yield numbered.where(F.col("place").between(first, first + batch_size - 1)).drop("place")
 
@@ -176,6 +179,28 @@ def process_batch(table: ClaimsTable, model: Model, batch_size: int = 10, **opti
     return process_backlog(table, model, batch_size, max_batches=1, **options)
 
 
+def ask_once(
+    claims: DataFrame,
+    model: Model,
+    attempts: CommittedTable,
+    batch_size: int,
+    rulebook: Rulebook = STANDARD,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Score each given row from one answer, committed to ``attempts`` batch by batch.
+
+    The claims table stays as it is, so ids may repeat. After a failure, another call goes on with
+    the ids that have no attempt yet. Returns all attempts.
+    """
+    if attempts.has(1):
+        asked = attempts.read_all().select("claim_id").distinct()
+        claims = join_on(claims, asked, ["claim_id"], "left_anti")
+    requests = model.with_request(claims, rulebook).select(*REQUEST_COLUMNS)
+    for batch in _in_batches(requests, batch_size, ["claim_id"]):
+        attempts.commit(attempt_scoring(batch, model, rulebook, now))
+    return attempts.read_all()
+
+
 def _record(table: ClaimsTable, summary: RunSummary) -> RunSummary:
     """Append the summary to the side table ``runs``."""
     cells = (

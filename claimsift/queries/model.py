@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsift.operators import replies, scoring
 from claimsift.operators.models import LIVE_BATCH_SIZE, LiveModel
 from claimsift.operators.prompts import PROMPT_PARTS, prompt_from, with_prompt, with_prompt_parts
-from claimsift.plans.backlog import process_backlog
+from claimsift.plans.backlog import ask_once
 from claimsift.queries.context import RUN_TIME, read_claims, working_table
 from claimsift.rulebook import COLUMN_RULE_FLAGS
 from claimsift.schema import AMOUNT, SCORE, TIER
@@ -64,10 +64,8 @@ def score_claims_live_model(
     Answers and results are committed batch by batch, so a failure keeps those already paid for.
     A claim whose answer did not parse has null results.
     """
-    table = working_table(spark, data_dir, out_dir)
-    process_backlog(table, model, batch_size, max_sweeps=1, now=now).raise_on_error()
-    attempts = table.batches().read_all()
-    return attempts.select(
+    attempts = working_table(spark, data_dir, out_dir).side_table("attempts")
+    return ask_once(_backlog(spark, data_dir), model, attempts, batch_size, now=now).select(
         "claim_id",
         AMOUNT,
         "parsed",

@@ -8,7 +8,6 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partition of a very frequent key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where the changes to a partition fit in memory, a merge need not sort the wide claims rows.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site per expression costs more than planning a 60-column query.
@@ -26,3 +25,9 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def prefer(spark: SparkSession, key: str, value: str) -> None:
+    """Give a session a setting that an operator relies on, unless it has set that itself."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)

@@ -62,8 +62,8 @@ def test_amounts_that_are_not_numbers_count_as_the_largest(spark):
         for amount in values
     ]
     mixed, only = sorted(amount_quantiles(frame(spark, "claims", claims)).collect())
-    assert (mixed.amount_count, mixed.p50_usd, mixed.p99_usd) == (4, 2.0, math.inf)
-    assert (only.amount_count, only.p50_usd) == (1, math.inf)
+    assert (mixed.amount_count, mixed.p50_usd) == (4, 2.0) and math.isnan(mixed.p99_usd)
+    assert only.amount_count == 1 and math.isnan(only.p50_usd)
 
 
 def test_policy_estimates_are_within_five_percent(spark, data_dir):

@@ -108,14 +108,14 @@ def test_stored_models_cope_with_null_unseen_and_extreme_values(spark, awkward_d
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "expected"),
+    ("query", "column", "expected", "neutral"),
     [
-        (learning.fraud_classifier, "fraud_probability", pytest.approx(0)),
-        (learning.narrative_type_classifier, "predicted_type", "Parked Car"),
-        (learning.expected_claim_amount, "expected_amount_usd", pytest.approx(1000)),
+        (learning.fraud_classifier, "fraud_probability", pytest.approx(0), pytest.approx(0.5)),
+        (learning.narrative_type_classifier, "predicted_type", "Parked Car", min(INCIDENT_TYPES)),
+        (learning.expected_claim_amount, "expected_amount_usd", *map(pytest.approx, (1e3, 25e3))),
     ],
 )
-def test_later_claims_teach_a_model_nothing(spark, tmp_path, query, column, expected):
+def test_later_claims_teach_a_model_nothing(spark, tmp_path, query, column, expected, neutral):
     later = claim(
         incident_date=date(2025, 7, 1),
         fraud_reported="Y",
@@ -124,5 +124,5 @@ def test_later_claims_teach_a_model_nothing(spark, tmp_path, query, column, expe
     )
     data_dir = write_tables(tmp_path / "one", claims=[claim(fraud_reported="N"), later, later])
     assert [row[column] for row in query(spark, data_dir).collect()] == [expected] * 2
-    with pytest.raises(ValueError, match="to learn from"):
-        query(spark, write_tables(tmp_path / "none", claims=[later]))
+    untaught = query(spark, write_tables(tmp_path / "none", claims=[later]))
+    assert [row[column] for row in untaught.collect()] == [neutral]

@@ -113,7 +113,10 @@ def test_a_late_failure_keeps_the_answers_of_earlier_batches(spark, tmp_path):
     with pytest.raises(RuntimeError, match="batch 2"):
         live = LiveModel(backend, "m", tasks=1)
         model.score_claims_live_model(spark, data_dir, data_dir, model=live, batch_size=2)
-    assert [row.claim_id for row in model.build_prompt(spark, data_dir).collect()] == ["c"]
+    other = LiveModel(lambda _model_name, _prompt: good, "other", tasks=1)
+    resumed = model.score_claims_live_model(spark, data_dir, data_dir, model=other)
+    answered_by = resumed.select("claim_id", "ai_model_used").collect()
+    assert sorted(answered_by) == [("a", "m"), ("b", "m"), ("c", "other")]
 
 
 @pytest.fixture
