@@ -8,7 +8,8 @@
    over several groups, an exact prefix filter finds the links that the star left out.
 
 A link is missed only if its two sets share no band. With the default bands, that happens to
-about two in 100,000 pairs right at the threshold, and far less often above it.
+about two in 100,000 pairs right at the threshold, and far less often above it. Step 4 costs
+little unless very many members of one bucket are all just short of the threshold with each other.
 """
 
 from dataclasses import dataclass

@@ -35,11 +35,14 @@ _FURNITURE_ROLES = set(
 )
 # Words by which a class or an id commonly names page furniture.
 _FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies disqus foot footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice overlay pager pagination paywall "
+    "popup promo recommended related replies reply respond share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
+# Names that tell what is beside an element or what it is about, as 'has-sidebar' and 'tag-cookies'.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits; none that long is a character.
@@ -64,7 +67,7 @@ class Element:
     declared = suspected = is_header = False
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", start: int):
-        self.tag, self.start, self.is_main = tag, start, tag == "main"
+        self.tag, self.attributes, self.start, self.is_main = tag, attributes, start, tag == "main"
         kind = self._read(attributes) if attributes else ""
         self.in_content = self.is_main or tag == "article" or bool(parent and parent.in_content)
         self.block_tag = tag if tag in _BLOCK else parent.block_tag
@@ -79,7 +82,7 @@ class Element:
         self.is_main |= get("role") == "main"
         if self.tag in ("html", "body"):
             return ""
-        classes = _NAME.findall(get("class", ""))
+        classes = _NAME.findall(_QUALIFIER.sub("", get("class", "")))
         names = {name.lower() for name in classes + _NAME.findall(get("id", ""))}
         hidden = get("hidden") is not None or _HIDDEN.search(get("style", ""))
         self.declared = get("role") in _FURNITURE_ROLES
@@ -189,7 +192,8 @@ class Outline:
         runs = zip(self._runs, self._covered(self._furniture))
         lengths = (0 if gone or not run else len(run.strip()) for run, gone in runs)
         self._chars_before = [0, *accumulate(lengths)]
-        self._article = self._marked_article()
+        self._marked = self._marked_article()
+        self._article = self._marked or self._titled_article()
 
     def _covered(self, elements: Iterable[Element]) -> list[int]:
         """For each run, how many of the elements span it."""
@@ -210,6 +214,15 @@ class Outline:
             return titled or articles
         return [each for each in self._elements if each.is_main and self._shown(each)]
 
+    def _titled_article(self) -> list[Element]:
+        """The innermost container with a title and most of the text, and those just like it."""
+        containers = [each for each in self._elements if each.tag in _CONTAINERS]
+        for found in containers:
+            if found.holds_title and 2 * self._shown(found) > self._chars_before[-1]:
+                likeness = (found.path, found.attributes)
+                return [each for each in containers if (each.path, each.attributes) == likeness]
+        return []
+
     def subtrees(self) -> list[Element]:
         """The blocks that hold text."""
         return [each for each in self._elements if each.chars and each.tag in _BLOCK]
@@ -218,7 +231,7 @@ class Outline:
         """The subtrees in or around the marked article, or else the container with most text."""
         containers = (each for each in self._elements if each.tag in _CONTAINERS)
         fullest = max(containers, key=lambda each: min(each.own_chars, self._shown(each)))
-        before = [0, *accumulate(self._covered(self._article or [fullest]))]
+        before = [0, *accumulate(self._covered(self._marked or [fullest]))]
         return {each for each in self.subtrees() if before[each.end] > before[each.start]}
 
     def _article_runs(self, without: Iterable[Element]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+from claimsift.session import prefer
 
 
 def send_with_tasks(module: ModuleType) -> None:
@@ -27,8 +27,7 @@ def map_batches(
     A batch is held several times over outside the heap, in the JVM and in Python. With whole texts
     in it, Spark's default of 64 MB can exhaust a small executor.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    prefer(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return rows.mapInArrow(function, schema)
 
 

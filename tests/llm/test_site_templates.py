@@ -31,9 +31,11 @@ def texts_of(spark, pages: list[tuple[str, str]]) -> list[str]:
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div>f", "a\nb\nc\nd\ne\nf"),
         ("<![if x]>a<![odd>b &#" + "9" * 5000 + ";", "ab \N{REPLACEMENT CHARACTER}"),
         ('<P title="a > b">1 < 2<svg/><span class=ad><span>x</span>y</span>!<a b="', "1 < 2!"),
+        ("<div class=a><h1>Title</h1>Text</div><div class=a>b</div><div id=c>c", "Title\nText\nb"),
+        ('<div class="post tag-cookies has-comments">a</div>', "a"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup_alone(page, text):
     assert Outline(page).text() == text
