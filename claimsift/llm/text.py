@@ -1,14 +1,21 @@
 """The ways in which the operators cut a text into words. A null text has no words."""
 
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase, digits, whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def _run_without(characters: Iterable[str]) -> str:
+    """Java tests characters that are listed singly several times faster than ranges of them."""
+    return "[^" + "".join(rf"\x{ord(character):02X}" for character in sorted(characters)) + "]+"
+
+
 # A run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = _run_without(whitespace)
 # A run of digits, small ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+TERM = _run_without(set(map(chr, range(128))) - set(digits + ascii_lowercase))
 
 
 def or_empty(text: Column | str) -> Column:
