@@ -9,7 +9,7 @@ The long lists of common words are thus scanned, but shuffled only for documents
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.evaluation import let
+from claimsift.functions.evaluation import let, once
 from claimsift.llm.arrays import between, index_range, total, with_reach
 from claimsift.llm.joins import likely_among, lookup_table
 from claimsift.llm.text import terms
@@ -97,7 +97,8 @@ def _intersect(index: DataFrame, planned: DataFrame, slop: int) -> DataFrame:
 def _surroundings(index: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
     """Add ``nearby``: the postings up to ``reach`` words from each anchor."""
     around = F.sequence(F.col("anchor") - reach, F.col("anchor") + reach)
-    places = anchors.withColumn("position", F.explode(around))
+    # Spark would take the places for as few as the anchors, and might broadcast them.
+    places = anchors.withColumn("position", F.explode(around)).hint("merge")
     suspects = likely_among(index, anchors, "doc_id")
     return (
         join_on(places, suspects, ["doc_id", "position"], nulls_match=True)
@@ -132,7 +133,7 @@ def search(
             "phrase",
             start.alias("start"),
             (start + F.size("phrase")).alias("end"),
-            F.array_max(F.transform("phrase", drift_of)).alias("drift"),
+            once(F.array_max(F.transform("phrase", drift_of))).alias("drift"),
         )
         .where(F.col("drift") <= slop)
     )
