@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimsift.functions.json_text import is_json
-from claimsift.functions.text import choose, glue
+from claimsift.functions.text import glue
+from claimsift.schema import Field
 
 # The ways in which claim files write a missing value, quoted or not.
 NULL_TOKENS = ("NULL", "null", "None", "")
@@ -16,10 +17,13 @@ NULL_TOKENS = ("NULL", "null", "None", "")
 _CELL = r'\G((?:"[^"]*")++|(?!")[^,]*),'
 
 # Spark's casts also take padding, 'NaN', '1d' or '2024-1', so values must match these first.
-_WHOLE_NUMBER = r"[+-]?\d+"
-_NUMBER = r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIMESTAMP = _DATE + r"([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?"
+_SPELLINGS = {
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?",
+    "date": _DATE,
+    "timestamp": _DATE + r"([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?",
+}
 
 
 def cells_of(record: Column) -> Column:
@@ -38,18 +42,12 @@ def normalize_null(text: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
-def fits(text: Column, kind: Column, width: Column) -> Column:
-    """Whether a non-null text is a value of the given kind of field."""
-
-    def written_as(pattern: str) -> Column:
-        return text.rlike(rf"\A{pattern}\z")
-
-    checks = {
-        "text": F.length(text) <= width,
-        "bigint": written_as(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(),
-        "double": written_as(_NUMBER) & (F.abs(text.try_cast("double")) < float("inf")),
-        "date": written_as(_DATE) & text.try_cast("date").isNotNull(),
-        "timestamp": written_as(_TIMESTAMP) & text.try_cast("timestamp_ntz").isNotNull(),
-        "json": is_json(text),
-    }
-    return choose(kind, checks)
+def fits(text: Column, field: Field) -> Column:
+    """Whether a non-null text is a value of the field."""
+    if field.kind == "text":
+        return F.length(text) <= field.width
+    if field.kind == "json":
+        return is_json(text)
+    value = text.try_cast(field.spark_type)
+    in_range = F.abs(value) < float("inf") if field.kind == "double" else value.isNotNull()
+    return text.rlike(rf"\A{_SPELLINGS[field.kind]}\z") & in_range

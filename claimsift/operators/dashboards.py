@@ -1,5 +1,6 @@
 """The standing overviews of the claims table, and their publication as SQL views."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,45 +15,78 @@ PREVIEW_LENGTH = 120
 
 HIGH_VALUE = 50000.0
 
-# The overviews are written in SQL because views in the catalog are stored as their text.
-_DASHBOARD = f"""
-    SELECT incident_type, incident_severity, count(*) AS total_claims,
-        sum({AMOUNT}) AS total_value_usd, avg({AMOUNT}) AS avg_value_usd,
-        count_if(fraud_reported = 'Y') AS fraud_count,
-        (count_if(fraud_reported = 'Y') * 2000 + count(*)) DIV (count(*) * 2) / 10 AS fraud_pct,
-        count_if(processing_status = '{PENDING}') AS pending_count
-    FROM {{claims}} GROUP BY incident_type, incident_severity"""
 
-_HIGH_VALUE_PENDING = f"""
-    SELECT claim_id, claimant_name, incident_type, incident_severity, {AMOUNT},
-        incident_state, incident_city, fraud_reported,
-        bigint(datediff(coalesce(date({{as_of}}), current_date()), incident_date))
-            AS days_since_incident
-    FROM {{claims}} WHERE processing_status = '{PENDING}' AND {AMOUNT} > {{above_amount}}"""
-
-_FRAUD_RISK = f"""
-    SELECT claim_id, claimant_name, incident_type, {AMOUNT}, incident_state,
-        months_as_customer, witnesses, police_report_available, bodily_injuries
-    FROM {{claims}} WHERE fraud_reported = 'Y'"""
+@dataclass(frozen=True)
+class _Overview:
+    """An overview as SQL expressions, which serve both a DataFrame and a view in the catalog."""
+
+    columns: tuple[str, ...]
+    condition: str = "true"
+    groups: tuple[str, ...] = ()
+    largest_first: str = AMOUNT
+
+    def of(self, claims: DataFrame) -> DataFrame:
+        chosen = claims.where(self.condition)
+        if self.groups:
+            return chosen.groupBy(*self.groups).agg(*map(F.expr, self.columns))
+        return chosen.selectExpr(*self.columns)
+
+    def sql(self, claims: str) -> str:
+        grouping = f"GROUP BY {', '.join(self.groups)}" if self.groups else ""
+        return f"""
+            SELECT {", ".join((*self.groups, *self.columns))} FROM {claims}
+            WHERE {self.condition} {grouping} ORDER BY {self.largest_first} DESC"""
+
+
+_IS_FRAUD, _IS_PENDING = "fraud_reported = 'Y'", f"processing_status = '{PENDING}'"
+
+_DASHBOARD = _Overview(
+    (
+        "count(*) AS total_claims",
+        f"sum({AMOUNT}) AS total_value_usd",
+        f"avg({AMOUNT}) AS avg_value_usd",
+        f"count_if({_IS_FRAUD}) AS fraud_count",
+        # Whole-number division rounds half up exactly, where rounding a quotient would round twice.
+        f"(count_if({_IS_FRAUD}) * 2000 + count(*)) DIV (count(*) * 2) / 10 AS fraud_pct",
+        f"count_if({_IS_PENDING}) AS pending_count",
+    ),
+    groups=("incident_type", "incident_severity"),
+    largest_first="total_value_usd",
+)
+
+_FRAUD_RISK = _Overview(
+    (
+        *("claim_id", "claimant_name", "incident_type", AMOUNT, "incident_state"),
+        *("months_as_customer", "witnesses", "police_report_available", "bodily_injuries"),
+    ),
+    _IS_FRAUD,
+)
+
+
+def _high_value(as_of: date | None = None, above_amount: float = HIGH_VALUE) -> _Overview:
+    today = "current_date()" if as_of is None else f"date('{as_of.isoformat()}')"
+    return _Overview(
+        (
+            *("claim_id", "claimant_name", "incident_type", "incident_severity", AMOUNT),
+            *("incident_state", "incident_city", "fraud_reported"),
+            f"bigint(datediff({today}, incident_date)) AS days_since_incident",
+        ),
+        f"{_IS_PENDING} AND {AMOUNT} > double('{float(above_amount)}')",
+    )
 
 
 def view_definitions(claims: str) -> dict[str, str]:
     """The SQL of each overview by name, over the table or view named ``claims``."""
-    sorted_by = {
-        "claims_dashboard": (_DASHBOARD, "total_value_usd"),
-        "high_value_pending": (_HIGH_VALUE_PENDING, AMOUNT),
-        "fraud_risk": (_FRAUD_RISK, AMOUNT),
-    }
-    values = {"claims": claims, "as_of": "NULL", "above_amount": HIGH_VALUE}
     return {
-        name: f"{text.format(**values)} ORDER BY {order} DESC"
-        for name, (text, order) in sorted_by.items()
+        "claims_dashboard": _DASHBOARD.sql(claims),
+        "high_value_pending": _high_value().sql(claims),
+        "fraud_risk": _FRAUD_RISK.sql(claims),
     }
 
 
 def dashboard_totals(claims: DataFrame) -> DataFrame:
     """Volume, value, reported fraud and pending work by type and severity; works on streams too."""
-    return claims.sparkSession.sql(_DASHBOARD, claims=claims)
+    return _DASHBOARD.of(claims)
 
 
 def claims_dashboard(claims: DataFrame) -> DataFrame:
@@ -64,17 +98,12 @@ def high_value_pending(
     claims: DataFrame, as_of: date | None = None, above_amount: float = HIGH_VALUE
 ) -> DataFrame:
     """Pending claims above an amount, largest first, with the days since their incident."""
-    pending = claims.sparkSession.sql(
-        _HIGH_VALUE_PENDING.format(claims="{claims}", as_of=":as_of", above_amount=":amount"),
-        {"as_of": as_of, "amount": above_amount},
-        claims=claims,
-    )
-    return sort_spread(pending, F.desc(AMOUNT))
+    return sort_spread(_high_value(as_of, above_amount).of(claims), F.desc(AMOUNT))
 
 
 def fraud_risk(claims: DataFrame) -> DataFrame:
     """Claims reported as fraud, largest first, with the facts an investigator starts from."""
-    return sort_spread(claims.sparkSession.sql(_FRAUD_RISK, claims=claims), F.desc(AMOUNT))
+    return sort_spread(_FRAUD_RISK.of(claims), F.desc(AMOUNT))
 
 
 def publish_views(claims: DataFrame, as_of: date | None = None) -> list[str]:

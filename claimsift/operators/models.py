@@ -55,9 +55,13 @@ class Model(Protocol):
     answers_per_request: int | None
 
     def with_request(
-        self, claims: DataFrame, rulebook: Rulebook, used: DataFrame | None = None
+        self, claims: DataFrame, rulebook: Rulebook, wanted: DataFrame | None = None
     ) -> DataFrame:
-        """Add the request columns. ``used`` has the ``last_reply_id`` of claims asked before."""
+        """Add the request columns.
+
+        Where the claims are only some of the backlog or were asked about before, ``wanted`` lists
+        each ``claim_id`` once, with the ``last_reply_id`` that it has used up or null.
+        """
 
     def answer(self, requests: DataFrame, rulebook: Rulebook) -> DataFrame:
         """Add ``reply_id``, ``ai_model_used`` and ``ai_raw``, which is null for no answer."""
@@ -88,7 +92,7 @@ class LiveModel:
         return complete(prompts, self.backend, self.name, self.calls_in_flight)
 
     def with_request(
-        self, claims: DataFrame, rulebook: Rulebook, used: DataFrame | None = None
+        self, claims: DataFrame, rulebook: Rulebook, wanted: DataFrame | None = None
     ) -> DataFrame:
         return with_prompt_parts(claims, rulebook).withColumn("question", F.struct(*PROMPT_PARTS))
 
@@ -109,11 +113,11 @@ class LoggedModel:
     answers_per_request: int = 32
 
     def with_request(
-        self, claims: DataFrame, rulebook: Rulebook, used: DataFrame | None = None
+        self, claims: DataFrame, rulebook: Rulebook, wanted: DataFrame | None = None
     ) -> DataFrame:
         log = self.replies.where(F.col("claim_id").isNotNull())
-        if used is not None:
-            log = join_on(log, used, ["claim_id"], "left")
+        if wanted is not None:
+            log = join_on(log, wanted, ["claim_id"])
             log = log.where("last_reply_id IS NULL OR reply_id > last_reply_id")
         parts = ("reply_id", "model_name", "ai_raw")
         # Spark applies this limit in every task before it shuffles, however frequent a claim is.

@@ -4,16 +4,12 @@ Records are rows with ``file_name``, ``record_no`` and ``record_text``; other co
 A record holds either the input columns or all columns of the claims table, in their order.
 """
 
-import json
-from dataclasses import asdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions import csv_text
 from claimsift.functions.evaluation import once
-from claimsift.functions.text import glue
-from claimsift.schema import CLAIM_COLUMNS, CLAIM_FIELDS, INPUT_COLUMNS
+from claimsift.schema import CLAIM_COLUMNS, CLAIM_FIELDS, INPUT_COLUMNS, Field
 
 
 def is_header() -> Column:
@@ -38,34 +34,38 @@ def split_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _violation(column_name: Column, problem: Column, raw_value: Column) -> Column:
-    return F.struct(
-        column_name.alias("column_name"), problem.alias("problem"), raw_value.alias("raw_value")
-    )
+def _findings() -> Column:
+    """What is wrong with a split record, as in 'age: bad_bigint, auto_make: too_long', or ''."""
 
+    def finding(place: int, field: Field) -> Column:
+        text = F.expr(f"get(fields, {place})")
+        problem = "too_long" if field.kind == "text" else f"bad_{field.kind}"
+        return F.when(text.isNotNull() & ~csv_text.fits(text, field), f"{field.name}: {problem}")
 
-def _with_violations(records: DataFrame) -> DataFrame:
-    def check(text: Column, field: Column) -> Column:
-        problem = F.when(field.kind == "text", "too_long").otherwise(glue("bad_", field.kind))
-        offends = text.isNotNull() & ~csv_text.fits(text, field.kind, field.width)
-        return F.when(offends, _violation(field["name"], problem, text))
+    of_fields = F.concat_ws(", ", *(finding(*placed) for placed in enumerate(CLAIM_FIELDS)))
+    return F.when(F.col("complete"), of_fields).otherwise("*: field_count")
 
-    declared = F.from_json(
-        F.lit(json.dumps([asdict(field) for field in CLAIM_FIELDS])),
-        "array<struct<name: string, kind: string, width: int>>",
-    )
-    of_fields = F.array_compact(F.zip_with("fields", declared, check))
-    of_record = F.array(_violation(F.lit("*"), F.lit("field_count"), F.lit(None)))
-    violations = F.when(F.col("complete"), of_fields).otherwise(of_record)
-    return split_fields(records).withColumn("violations", once(violations))
+
+def _with_findings(records: DataFrame) -> DataFrame:
+    return split_fields(records).withColumn("findings", once(_findings()))
 
 
 def schema_violations(records: DataFrame) -> DataFrame:
     """One row per offending field, or per record with the wrong number of fields."""
-    found = _with_violations(records).select(
-        "file_name", "record_no", F.get("fields", 0).alias("claim_id"), F.inline("violations")
+    place = F.array_position(F.lit(list(CLAIM_COLUMNS)), F.col("column_name")).cast("int") - 1
+    return (
+        _with_findings(records)
+        .where(F.col("findings") != "")
+        .select("*", F.expr("explode(str_to_map(findings, ', ', ': ')) AS (column_name, problem)"))
+        .select(
+            "file_name",
+            "record_no",
+            "column_name",
+            F.get("fields", 0).alias("claim_id"),
+            "problem",
+            F.get("fields", place).alias("raw_value"),
+        )
     )
-    return found.select("file_name", "record_no", "column_name", "claim_id", "problem", "raw_value")
 
 
 def check_records(records: DataFrame, require_id: bool = False) -> DataFrame:
@@ -73,8 +73,7 @@ def check_records(records: DataFrame, require_id: bool = False) -> DataFrame:
 
     The reason lists all offending fields, as in 'age: bad_bigint, auto_make: too_long'.
     """
-    findings = F.transform("violations", lambda found: glue(found.column_name, ": ", found.problem))
-    reason = F.when(F.size("violations") > 0, F.array_join(findings, ", "))
+    reason = F.when(F.col("findings") != "", F.col("findings"))
     if require_id:
         reason = reason.when(F.get("fields", 0).isNull(), "claim_id: missing")
     is_accepted = F.col("reject_reason").isNull()
@@ -84,7 +83,7 @@ def check_records(records: DataFrame, require_id: bool = False) -> DataFrame:
     )
     origin = (name for name in records.columns if name != "record_text")
     return (
-        _with_violations(records)
+        _with_findings(records)
         .withColumn("reject_reason", reason)
         .withColumn("fields", F.when(is_accepted, F.col("fields")))
         .withColumn("record_text", F.when(~is_accepted, F.col("record_text")))

@@ -1,11 +1,9 @@
 """Jobs that score the backlog and commit the results to the claims table."""
 
 import logging
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from itertools import count, islice
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -51,18 +49,22 @@ class RunSummary:
 
 def _requests(table: ClaimsTable, model: Model, rulebook: Rulebook, limit: int | None) -> DataFrame:
     """A request for each eligible claim, or the first ``limit``, after all stored attempts."""
-    waiting, attempts, used = eligible(table.read()), table.attempts(), None
+    waiting, attempts = eligible(table.read()), table.attempts()
     if attempts is None:
-        waiting = waiting.withColumn("times_asked", F.lit(0))
+        waiting = waiting.selectExpr("*", "0L AS times_asked", "bigint(NULL) AS last_reply_id")
     else:
-        failures = attempts.where(~F.col("parsed")).groupBy("claim_id")
-        used = failures.agg(F.max("reply_id").alias("last_reply_id"))
-        asked = failures.agg(F.count("*").alias("times_asked"))
+        asked = (
+            attempts.where(~F.col("parsed"))
+            .groupBy("claim_id")
+            .agg(F.count("*").alias("times_asked"), F.max("reply_id").alias("last_reply_id"))
+        )
         waiting = waiting.join(asked, "claim_id", "left").fillna({"times_asked": 0})
+    wanted = None if attempts is None else waiting.select("claim_id", "last_reply_id")
     if limit is not None:
-        first = waiting.orderBy(*_QUEUE_ORDER).limit(limit).select("claim_id")
-        waiting = waiting.join(first, "claim_id", "left_semi")
-    return model.with_request(waiting, rulebook, used).select(*_QUEUED_COLUMNS)
+        first = waiting.orderBy(*_QUEUE_ORDER).limit(limit)
+        wanted = materialize(first.select(*_QUEUE_ORDER, "last_reply_id", "table_rows"), "batch")
+        waiting = join_on(unscored(table.read()), wanted, ["claim_id"])
+    return model.with_request(waiting, rulebook, wanted).select(*_QUEUED_COLUMNS)
 
 
 def _in_batches(
@@ -138,7 +140,6 @@ def process_backlog(
     batch_size: int | None = 10,
     *,
     max_batches: int | None = None,
-    max_sweeps: int | None = None,
     rulebook: Rulebook = STANDARD,
     now: datetime | None = None,
     before_commit: Callable[[int, DataFrame], None] | None = None,
@@ -150,8 +151,8 @@ def process_backlog(
     committed all or nothing, and a later run resumes from what is stored. ``before_commit`` gets
     each batch's number and rows, and may raise to refuse it.
     """
-    if any(limit is not None and limit < 1 for limit in (batch_size, max_batches, max_sweeps)):
-        raise ValueError("sizes and limits must be at least 1, or None for no limit")
+    if any(limit is not None and limit < 1 for limit in (batch_size, max_batches)):
+        raise ValueError("batch_size and max_batches must be at least 1, or None for no limit")
     remaining = unscored(table.read()).count()
     if remaining == 0:
         return _record(table, RunSummary("NO_WORK", message="no claim is waiting for a score"))
@@ -160,12 +161,11 @@ def process_backlog(
     # A lone batch is picked out of the backlog, which spares sorting and storing the rest.
     limit, batch_size = (batch_size, None) if max_batches == 1 else (None, batch_size)
     try:
-        for sweep_no in islice(count(), max_sweeps):
-            if sweep_no % (model.answers_per_request or math.inf) == 0:
-                requests = _requests(table, model, rulebook, limit)
-            requests = run.sweep(_in_batches(requests, batch_size), max_batches)
-            if requests is None:
-                break
+        requests, sweeps = _requests(table, model, rulebook, limit), 0
+        while (requests := run.sweep(_in_batches(requests, batch_size), max_batches)) is not None:
+            sweeps += 1
+            if sweeps == model.answers_per_request:
+                requests, sweeps = _requests(table, model, rulebook, limit), 0
     except Exception as error:
         failed = run.batches_run + 1
         log.error("batch %d failed and was not committed: %s", failed, error)

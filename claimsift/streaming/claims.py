@@ -46,7 +46,8 @@ def score_arrivals(
     def score(waiting: DataFrame, batch_id: int) -> None:
         if results.has(batch_id):
             return
-        requests = model.with_request(waiting, rulebook).select(
+        wanted = waiting.selectExpr("claim_id", "bigint(NULL) AS last_reply_id").distinct()
+        requests = model.with_request(waiting, rulebook, wanted).select(
             *REQUEST_COLUMNS, F.col("processing_status").alias("old_status")
         )
         attempts = attempt_scoring(requests, model, rulebook, now).withColumn(

@@ -86,7 +86,7 @@ def test_json_is_parsed_once_for_each_way_of_reading_it(plan_of, name, ways):
 
 def test_a_filter_on_the_verdict_does_not_split_records_again(plan_of, table):
     plan = plan_of(accepted(check_records(table("upload_records"))))
-    assert (plan.count("regexp_extract_all"), plan.count("zip_with")) == (1, 1)
+    assert (plan.count("regexp_extract_all"), plan.count("age: bad_bigint")) == (1, 1)
 
 
 def test_short_lists_are_cut_before_the_shuffle(plan_of):
