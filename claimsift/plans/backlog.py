@@ -71,12 +71,11 @@ def _in_batches(
     requests: DataFrame, batch_size: int | None, order: Sequence[str] = _QUEUE_ORDER
 ) -> Iterator[DataFrame]:
     """The requests in order. They are stored numbered, so a batch reads only its own."""
-    if batch_size is not None:
-        requests = materialize(requests, "backlog")
     if batch_size is None or (size := requests.count()) <= batch_size:
         yield requests
         return
-    numbered = materialize(rank_all(requests, [*map(F.col, order)], "place"), "numbered-backlog")
+    ranked = rank_all(materialize(requests, "backlog"), [*map(F.col, order)], "place")
+    numbered = materialize(ranked, "numbered-backlog")
     for first in range(1, size + 1, batch_size):
         yield numbered.where(F.col("place").between(first, first + batch_size - 1)).drop("place")
 

@@ -8,6 +8,7 @@ from hashlib import sha256
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.errors import PythonException
 
 from claimsift.operators.models import LiveModel, complete
 from claimsift.operators.replies import read_replies
@@ -106,11 +107,12 @@ def test_a_late_failure_keeps_the_answers_of_earlier_batches(spark, tmp_path):
     good = answer()
 
     def backend(_model_name, prompt):
-        assert "Claim ID: c" not in prompt
+        if "Claim ID: c" in prompt:
+            raise ConnectionError("the model is down")
         return good
 
     data_dir = write_tables(tmp_path, claims=[claim("a"), claim("b"), claim("c")])
-    with pytest.raises(RuntimeError, match="batch 2"):
+    with pytest.raises(PythonException, match="the model is down"):
         live = LiveModel(backend, "m", tasks=1)
         model.score_claims_live_model(spark, data_dir, data_dir, model=live, batch_size=2)
     other = LiveModel(lambda _model_name, _prompt: good, "other", tasks=1)
