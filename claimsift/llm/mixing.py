@@ -47,7 +47,7 @@ def listed_weights(weights: DataFrame) -> Weighting:
 def _sampling_units(docs: DataFrame, priority: Column | None) -> DataFrame:
     """Each distinct document with its ``size``, ``priority``, ``rows`` and their ``words``."""
     size = F.size(words("text")).cast("bigint").alias("size")
-    given = F.lit(priority).cast("double").alias("given")
+    given = F.nanvl(F.lit(priority).cast("double"), F.lit(0.0)).alias("given")
     chosen = F.ceil(F.log2(F.col("size") + 1)) if priority is None else F.max("given")
     return (
         docs.select("doc_id", text_hash(), "source", size, given)

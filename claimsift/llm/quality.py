@@ -143,7 +143,8 @@ def measure_quality(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
 def _holdout(measured: DataFrame, labels: DataFrame, budget: RiskBudget) -> DataFrame:
     """Good and bad documents by stratum and by the number of cutoffs that would reject them."""
-    verdicts = labels.groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good")).dropna()
+    is_good = F.bool_or(F.col("quality").cast("boolean")).alias("is_good")
+    verdicts = labels.groupBy("doc_id").agg(is_good).dropna()
     exceeded = F.filter(F.lit(CANDIDATE_CUTOFFS), lambda cutoff: F.col("severity") > cutoff)
     histogram = materialize(
         join_on(measured.where(~F.col("base_failed")), verdicts, ["doc_id"])
