@@ -6,6 +6,8 @@ resumes from its checkpoint without losing or repeating rows, and none drops a r
 unless you give it a ``max_lateness``.
 """
 
+from threading import Lock
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
@@ -27,15 +30,16 @@ def start(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> St
     """
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     defaults = _STATE_SETTINGS | partitions
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     # A query copies the session's settings when it starts.
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        return job.option("checkpointLocation", checkpoint_dir).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            return job.option("checkpointLocation", checkpoint_dir).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def drain(spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str) -> None:
