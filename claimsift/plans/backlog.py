@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.numbers import sum_or_zero
@@ -113,20 +113,19 @@ class _Run:
         return attempts.where(~F.col("parsed")).drop("parsed")
 
     def _commit(self, requests: DataFrame) -> None:
-        batch_no, tally = self.batches_run + 1, Observation()
-        attempts = (
-            attempt_scoring(requests, self.model, self.rulebook, self.now)
-            .selectExpr("*", f"bigint({self._run_no}) AS run_no", f"bigint({batch_no}) AS batch_no")
-            .observe(
-                tally,
-                F.count_if("parsed").alias("claims"),
-                sum_or_zero(F.when(F.col("parsed"), F.col("table_rows"))).alias("rows"),
-            )
+        batch_no = self.batches_run + 1
+        attempts = attempt_scoring(requests, self.model, self.rulebook, self.now).selectExpr(
+            "*", f"bigint({self._run_no}) AS run_no", f"bigint({batch_no}) AS batch_no"
         )
         with self._batches.transaction(attempts) as written:
+            # Not an Observation: in Spark 4.1 one makes the session unserialisable, and with it
+            # every regression model that is trained afterwards.
+            scored = written.agg(
+                F.count_if("parsed").alias("claims"),
+                sum_or_zero(F.when(F.col("parsed"), F.col("table_rows"))).alias("rows"),
+            ).first()
             if self.before_commit is not None:
                 self.before_commit(batch_no, written)
-        scored = tally.get
         self.batches_run = batch_no
         self.processed += scored["rows"]
         self.remaining -= scored["claims"]
