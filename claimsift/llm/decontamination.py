@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.evaluation import let, once
 from claimsift.llm.arrays import between, index_range, total, with_reach
-from claimsift.llm.joins import likely_among, lookup_table
+from claimsift.llm.joins import DOCUMENT_KEY, likely_among, lookup_table, text_hash
 from claimsift.llm.text import terms
 from claimsift.operators.keyed import join_on
 from claimsift.sources.scratch import materialize
@@ -22,18 +22,18 @@ END = ""
 
 
 def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
-    """The postings ``(term, doc_id, position)`` of all documents, to be stored and searched.
+    """The postings ``(term, doc_id, text_hash, position)`` of all documents, to be stored.
 
     With ``vocabulary(term)``, the index holds only those terms and answers only for them.
     """
-    postings = docs.select(
-        "doc_id", F.posexplode(F.array_append(terms("text"), END)).alias("position", "term")
+    postings = docs.select("doc_id", text_hash(), "text").select(
+        *DOCUMENT_KEY, F.posexplode(F.array_append(terms("text"), END)).alias("position", "term")
     )
     if vocabulary is not None:
         end = docs.sparkSession.range(1).select(F.lit(END))
         wanted = lookup_table(vocabulary.select("term").union(end).distinct(), "vocabulary")
         postings = postings.join(wanted, "term", "left_semi")
-    return postings.select("term", "doc_id", "position")
+    return postings.select("term", *DOCUMENT_KEY, "position")
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -83,15 +83,15 @@ def _intersect(index: DataFrame, planned: DataFrame, slop: int) -> DataFrame:
     position = F.col("position")
     rarest = index.join(probes, F.col("term") == F.col("rarest")).select(
         "probe",
-        "doc_id",
+        *DOCUMENT_KEY,
         position.alias("anchor"),
         F.explode(F.sequence(position - slop, position + slop)).alias("place"),
     )
     second = index.join(probes, F.col("term") == F.col("second")).select(
-        "probe", "doc_id", (position - F.col("gap")).alias("place")
+        "probe", *DOCUMENT_KEY, (position - F.col("gap")).alias("place")
     )
-    both = join_on(rarest, second, ["probe", "doc_id", "place"], "left_semi", nulls_match=True)
-    return both.drop("place").distinct()
+    keys = ["probe", *DOCUMENT_KEY, "place"]
+    return join_on(rarest, second, keys, "left_semi", nulls_match=True).drop("place").distinct()
 
 
 def _surroundings(index: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
@@ -99,9 +99,9 @@ def _surroundings(index: DataFrame, anchors: DataFrame, reach: int) -> DataFrame
     around = F.sequence(F.col("anchor") - reach, F.col("anchor") + reach)
     # Spark would take the places for as few as the anchors, and might broadcast them.
     places = anchors.withColumn("position", F.explode(around)).hint("merge")
-    suspects = likely_among(index, anchors, "doc_id")
+    suspects = likely_among(index, anchors, "text_hash")
     return (
-        join_on(places, suspects, ["doc_id", "position"], nulls_match=True)
+        join_on(places, suspects, [*DOCUMENT_KEY, "position"], nulls_match=True)
         .groupBy(*anchors.columns)
         .agg(F.collect_set(F.struct("position", "term")).alias("nearby"))
     )
@@ -112,9 +112,10 @@ def search(
 ) -> DataFrame:
     """Each occurrence of a window of ``benchmark(item_id, text)`` in a stored index.
 
-    The columns are ``doc_id``, ``item_id``, the words from ``start`` up to ``end``, and ``drift``:
-    how far the worst placed word stands from where the rarest word would have it. A drift of 0 is
-    an exact phrase; up to ``slop`` it is a proximity match, as after an insertion or a swap.
+    The columns are ``doc_id``, ``text_hash``, ``item_id``, the words from ``start`` up to ``end``,
+    and ``drift``: how far the worst placed word stands from where the rarest word would have it. A
+    drift of 0 is an exact phrase; up to ``slop`` it is a proximity match, as after an insertion or
+    a swap.
     """
     windows = benchmark_windows(benchmark, width)
     planned = materialize(_plan_probes(index, windows), "phrases")
@@ -129,7 +130,7 @@ def search(
     occurrences = (
         join_on(_surroundings(index, anchors, width - 1 + slop), planned, ["probe"])
         .select(
-            "doc_id",
+            *DOCUMENT_KEY,
             "phrase",
             start.alias("start"),
             (start + F.size("phrase")).alias("end"),
@@ -138,7 +139,7 @@ def search(
         .where(F.col("drift") <= slop)
     )
     return join_on(occurrences, windows, ["phrase"]).select(
-        "doc_id", "item_id", "start", "end", "drift"
+        *DOCUMENT_KEY, "item_id", "start", "end", "drift"
     )
 
 
@@ -151,15 +152,15 @@ def find_contamination(
     it ``contaminated``. ``near_item_ids`` are the further items that have only proximity matches.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
-    listed. Rows that share a ``doc_id``, null included, are searched as one document and each get
-    its findings. Equally rare terms are taken in alphabetical order. No rows give none.
+    listed. Each row is judged by its own text, also if its id is null or shared, and repeated rows
+    give repeated results. Equally rare terms are taken in alphabetical order. No rows give none.
     """
     vocabulary = benchmark.select(F.explode(terms("text")).alias("term"))
     index = materialize(build_index(docs, vocabulary), "postings")
     exact = F.col("drift") == 0
     findings = (
         search(index, benchmark, width, slop)
-        .groupBy("doc_id")
+        .groupBy(*DOCUMENT_KEY)
         .agg(
             F.collect_set(F.when(exact, F.struct("start", "end"))).alias("spans"),
             F.collect_set(F.when(exact, F.col("item_id"))).alias("item_ids"),
@@ -168,15 +169,16 @@ def find_contamination(
         .withColumn("near_item_ids", F.array_except("near_item_ids", "item_ids"))
     )
     lengths = index.where(F.col("term") == END).select(
-        "doc_id", F.col("position").cast("bigint").alias("n_words")
+        *DOCUMENT_KEY, F.col("position").cast("bigint").alias("n_words")
     )
-    lists = {name: F.sort_array(F.coalesce(name, F.array())) for name in findings.columns[1:]}
+    listed = findings.drop(*DOCUMENT_KEY).columns
+    lists = {name: F.sort_array(F.coalesce(name, F.array())) for name in listed}
     new_words = with_reach(
         F.col("spans"),
         lambda span, reach: F.greatest(span["end"] - F.greatest(span["start"], reach), F.lit(0)),
     )
     return (
-        join_on(lengths, findings, ["doc_id"], "left", nulls_match=True)
+        join_on(lengths, findings, DOCUMENT_KEY, "left", nulls_match=True)
         .withColumns(lists)
         .withColumns({"n_hit": total(new_words), "contaminated": F.size("spans") > 0})
     )

@@ -34,12 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage, with all rows of their ids.
+    """Drop the rows that hold a benchmark passage.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and so does a clean text that shares its id with a dropped one.
     """
     findings = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"), slop=0)
-    return without_documents(docs, findings.where("contaminated").select("doc_id"))
+    return without_documents(docs, findings.where("contaminated").select(*DOCUMENT_KEY))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from claimsift.llm import queries
 from claimsift.llm.decontamination import build_index, find_contamination, search
 from claimsift.llm.joins import BROADCAST_LIMIT_SETTING
 from claimsift.sources.scratch import materialize
-from tests.llm.corpus import assert_rows, documents, read_rows, table, terms_of
+from tests.llm.corpus import assert_rows, documents, read_rows, table, terms_of, write_corpus
 
 
 def searched_plainly(docs: list[dict], items: list[dict]) -> list[dict]:
@@ -58,7 +58,7 @@ def test_proximity_matches_are_told_from_exact_ones_without_a_broadcast(spark, c
 def test_a_full_index_serves_benchmarks_that_come_later(spark):
     index = materialize(build_index(documents(spark, ["to be or not to be", "be to"])), "index")
     items = table(spark, "benchmark", [(1, "To be"), (2, "or not"), (3, "to see")])
-    assert sorted(search(index, items).collect()) == [
+    assert sorted(search(index, items).drop("text_hash").collect()) == [
         (0, 1, 0, 2, 0),
         (0, 1, 4, 6, 0),
         (0, 2, 2, 4, 0),
@@ -68,3 +68,13 @@ def test_a_full_index_serves_benchmarks_that_come_later(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(documents(spark, ["a b"]), table(spark, "benchmark", []))
     assert_rows(found, [{"n_words": 2, "n_hit": 0, "contaminated": False}])
+
+
+def test_texts_that_share_an_id_are_searched_apart(spark, tmp_path):
+    halves = ["a b c d e x x x x x", "y y y y y f g h i j"]
+    rows = [(doc_id, text) for doc_id in (1, None) for text in halves]
+    rows += [(2, "a b c d e f g h i j"), (2, "clean"), (None, "z a b c d e f g h i j")]
+    data_dir = write_corpus(tmp_path, documents=rows, benchmark=[(7, "a b c d e f g h i j")])
+    expected = searched_plainly(read_rows(data_dir, "documents"), read_rows(data_dir, "benchmark"))
+    assert [row["n_hit"] for row in expected] == [0, 0, 0, 0, 10, 0, 10]
+    assert_rows(queries.benchmark_overlap(spark, data_dir), expected)

@@ -56,5 +56,13 @@ def test_a_stage_takes_odd_rows_and_keeps_further_columns(spark, odd_corpus, nam
     assert {row[column] for row in rows for column in CLASHING} == {"mine"}
 
 
+def test_a_contaminated_row_does_not_take_clean_rows_of_its_id_along(spark, tmp_path):
+    rows = [(doc_id, prose(seed)) for doc_id in (1, None) for seed in (1, 2)]
+    data_dir = write_corpus(tmp_path, documents=rows, benchmark=[(1, prose(1, 12))])
+    docs = read_corpus_table(spark, data_dir, "documents")
+    kept = STAGES["decontamination"](spark, docs, data_dir).select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == {(1, prose(2)): 1, (None, prose(2)): 1}
+
+
 def test_no_documents_give_no_mix(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
