@@ -142,12 +142,18 @@ def measure_quality(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
 
 def _holdout(measured: DataFrame, labels: DataFrame, budget: RiskBudget) -> DataFrame:
-    """Good and bad documents by stratum and by the number of cutoffs that would reject them."""
+    """Good and bad documents by stratum and by the number of cutoffs that would reject them.
+
+    The binomial test needs independent trials, so a label counts once in a stratum however many
+    rows carry its id. The most severe of those rows stands for them.
+    """
     is_good = F.bool_or(F.col("quality").cast("boolean")).alias("is_good")
     verdicts = labels.groupBy("doc_id").agg(is_good).dropna()
     exceeded = F.filter(F.lit(CANDIDATE_CUTOFFS), lambda cutoff: F.col("severity") > cutoff)
     histogram = materialize(
         join_on(measured.where(~F.col("base_failed")), verdicts, ["doc_id"])
+        .groupBy("doc_id", "stratum", "is_good")
+        .agg(F.max("severity").alias("severity"))
         .groupBy("stratum", F.size(exceeded).alias("exceeded"))
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad")),
         "holdout",
@@ -211,7 +217,8 @@ def judge_quality(
     A null or empty text fails the base rule. A severity equal to the cutoff is kept. Null is a
     stratum like any other, and a stratum without labels belongs to the pool. Without a cutoff, as
     with no labels at all, only the base rule rejects. Labels with a null are ignored, and a
-    document labelled both ways counts as good. Repeated rows give repeated results.
+    document labelled both ways counts as good. Repeated rows give repeated results, but are no
+    further evidence for a cutoff.
     """
     measured = materialize(measure_quality(docs, stratum), "quality")
     cutoffs = lookup_table(select_cutoffs(measured, labels, budget), "cutoffs")

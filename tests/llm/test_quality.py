@@ -101,6 +101,13 @@ def test_small_null_and_unlabelled_strata_share_one_cutoff(spark):
     assert judge_quality(docs, table(spark, "labels", labels[50:])).where("NOT kept").isEmpty()
 
 
+def test_repeats_of_one_labelled_document_prove_no_cutoff(spark):
+    rows = [(1, prose(1), "a")] * 200 + [(2, prose(2).replace(" ", " | "), "a")]
+    labels = table(spark, "labels", [(1, 1), (2, 0)])
+    verdicts = judge_quality(table(spark, "documents", rows), labels)
+    assert_rows(verdicts, [{"cutoff": None, "kept": True}] * 201)
+
+
 def test_accuracy_on_labels_that_were_not_used(spark, data_root):
     docs, labels = (
         queries.read_corpus_table(spark, f"{data_root}/sf0.1", name)
