@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.evaluation import let
-from claimsift.llm.arrays import between, index_range
+from claimsift.llm.arrays import between, index_range, running_sum
 from claimsift.llm.joins import likely_among
 from claimsift.llm.reply_order import depth_first
 from claimsift.llm.text import normalised
@@ -22,19 +22,36 @@ from claimsift.sources.scratch import materialize
 _QUOTE_MARKS = r"^(?:[ \t]*+>)++[ \t]?"
 # How mail programs introduce a quote, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iu)\b(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió)\s?:\s*$"
+_CODE_FENCE = r"^[ \t]*+`{3,}+[^`]*+$"
 _SENTENCE_END = r"(?<=[.!?])\s+"
 _LAST_TURN = 2**63 - 1
 _MESSAGE = ("conv_id", "message")
 
 
-def _lines(text: Column) -> Column:
-    """Each line's quote ``level`` and ``body``, less the lines that only introduce a quote."""
+def _parse_levels(lines: Column) -> Column:
+    """Each line's quote ``level`` and ``body``. Between two code fences, '>' is no quote mark."""
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        body = F.regexp_replace(line, _QUOTE_MARKS, "")
+    def parse(line: Column, place: Column, fences: Column) -> Column:
+        so_far = F.get(fences, place)
+        is_code = (so_far % 2 == 1) & (so_far < F.element_at(fences, -1))
+        is_plain = is_code | ~line.contains(">")
+        marks = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
+        level = F.when(is_plain, 0).otherwise(marks)
+        body = F.when(is_plain, line).otherwise(F.regexp_replace(line, _QUOTE_MARKS, ""))
         return F.struct(level.alias("level"), body.alias("body"), body.rlike(r"\S").alias("filled"))
 
+    def is_fence(line: Column) -> Column:
+        return (line.contains("```") & line.rlike(_CODE_FENCE)).cast("int")
+
+    return let(
+        running_sum(F.transform(lines, is_fence)),
+        lambda fences: F.transform(lines, lambda line, place: parse(line, place, fences)),
+    )
+
+
+def _lines(text: Column) -> Column:
+    """The parsed lines of a text, less those that only introduce a quote."""
+
     def without_attributions(lines: Column) -> Column:
         def is_content(line: Column, place: Column) -> Column:
             following, after_that = F.get(lines, place + 1), F.get(lines, place + 2)
@@ -44,7 +61,7 @@ def _lines(text: Column) -> Column:
 
         return F.filter(lines, is_content)
 
-    return let(F.transform(F.split(text, "\n"), parse), without_attributions)
+    return let(let(F.split(text, "\n"), _parse_levels), without_attributions)
 
 
 def without_quotes(text: Column) -> Column:
@@ -158,6 +175,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     A message answers the ``parent_turn`` that it quotes at the shallowest level, and of those the
     one quoted most; without such a quote, the turn before it. ``position`` puts every message
     right after its parent's earlier answers and all that follows from them, as mail programs do.
+    Fenced code is the author's own text, so a prompt such as '>>>' stays in it.
 
     Null texts and roles stay null. Rows with a null ``conv_id`` form one conversation, and a null
     turn comes last. Rows that share a conversation and a turn are parts of one message and get the

@@ -5,7 +5,7 @@ from collections import defaultdict
 from random import Random
 
 from claimsift.llm import queries
-from claimsift.llm.quotations import as_chats, link_quotes, thread_messages
+from claimsift.llm.quotations import as_chats, link_quotes, thread_messages, without_quotes
 from claimsift.llm.reply_order import depth_first
 from tests.llm.corpus import assert_rows, prose, read_rows, table
 
@@ -81,6 +81,20 @@ def test_quoting_and_threading_is_a_round_trip(spark):
     )
 
 
+def test_prompts_in_fenced_code_are_no_quotes(spark):
+    code = "Try:\n```python\n>>> 1 + 1\n2\n```"
+    cases = {
+        code: code,
+        f"> How?\n\n{code}\n> Why?": code,
+        "> ```\n> >>> 1\n> ```\nQuoted code goes.": "Quoted code goes.",
+        "```\n> An open fence guards nothing.": "```",
+        "```inline```\n> Nor does this.\n```inline```": "```inline```\n```inline```",
+    }
+    messages = conversation(spark, list(cases))
+    cleaned = messages.select("turn", without_quotes(messages["text"])).collect()
+    assert sorted(cleaned) == list(enumerate(cases.values()))
+
+
 def test_order_of_a_long_chain_a_wide_star_and_a_bushy_tree(spark):
     random = Random(2)
     shapes = [lambda n: n - 1, lambda n: 0, random.randrange]
