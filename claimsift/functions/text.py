@@ -46,14 +46,30 @@ def first_sentence(text: Column) -> Column:
     return F.when(~is_blank(text), sentences[0])
 
 
+def _grouped_cents(number: Column) -> Column:
+    """The stored binary value with commas and two decimals; exact below 10^35.
+
+    Java prints only the digits that identify a double, which from about 10^13 are too few for
+    cents. Such a number is put together as a decimal, from parts that are each held exactly.
+    """
+    unit = 2**56
+    rest = number % float(unit)
+    units = ((number - rest) / float(unit)).cast("bigint").cast("decimal(19,0)")
+    whole = units * F.lit(unit).cast("decimal(17,0)") + rest.cast("bigint")
+    cents = F.rint(number % 1 * 100).cast("decimal(3,0)") * F.lit("0.01").cast("decimal(2,2)")
+    exact = F.format_number(whole.cast("decimal(35,0)") + cents, 2)
+    is_large = (F.abs(number) >= 1e12) & (F.abs(number) < 1e35)
+    return F.when(is_large, exact).otherwise(F.format_number(number, 2))
+
+
 def dollars(amount: Column) -> Column:
     """An amount for display, such as '$1,234.50'. Exact ties round to the even cent."""
-    return glue("$", F.format_number(amount, 2))
+    return glue("$", _grouped_cents(amount))
 
 
 def two_decimals(number: Column) -> Column:
     """A number for display, such as '0.35'. Exact ties round to the even hundredth."""
-    return F.replace(F.format_number(number, 2), F.lit(","))
+    return F.replace(_grouped_cents(number), F.lit(","))
 
 
 def plain_amount(amount: Column) -> Column:

@@ -42,6 +42,8 @@ def test_amounts_for_display_follow_the_stored_binary_value(spark):
     random = Random(0)
     amounts = [0.0, -0.001, 0.005, 0.125, 0.375, 1.005, -450.0, 999.995, 12345678.5]
     amounts += [random.randrange(10 ** random.randint(1, 14)) / 1000 for _ in range(2000)]
+    amounts += [1e15 + 0.125, -1e15 - 0.375, 1e12 + 0.999, 2.0**56, 2.0**63, 1e23, 9.99e34]
+    amounts += [random.uniform(-1, 1) * 10 ** random.randint(12, 35) for _ in range(2000)]
     assert evaluate(spark, text.dollars, amounts) == [f"${value:,.2f}" for value in amounts]
     assert evaluate(spark, text.two_decimals, amounts) == [f"{value:.2f}" for value in amounts]
 
