@@ -2,7 +2,8 @@
 
 A walk around a tree enters and leaves each message once. Every step knows the step before it from
 the message's parent, elder sibling and youngest child alone. Pointer doubling then counts the
-steps before each one, in a number of joins logarithmic in the longest conversation.
+steps before each one: first inside blocks of neighbouring turns, then from block to block, in a
+number of joins logarithmic in how often a walk changes blocks.
 """
 
 from functools import reduce
@@ -10,81 +11,118 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.evaluation import let
+from claimsift.llm.arrays import index_range
 from claimsift.operators.keyed import join_on
 from claimsift.operators.ordered import max_before, with_running
 from claimsift.sources.scratch import materialize
 
+# A block holds two steps for each turn at most. Its size affects the cost, never the order.
+TURNS_PER_BLOCK = 64
+
 
 def _step(message: str, entering: bool) -> Column:
     step = F.struct(F.col(message).alias("message"), F.lit(entering).alias("entering"))
     return F.when(F.col(message).isNotNull(), step)
 
 
-def _link(step: Column, before: Column, entered: Column, left: Column, settled: Column) -> Column:
+def _link(step: Column, before: Column, entered: Column, left: Column) -> Column:
     """A step, with the messages entered and left after the step ``before``, itself included."""
     return F.struct(
         step.alias("step"),
         before.alias("before"),
         entered.cast("bigint").alias("entered"),
         left.cast("bigint").alias("left"),
-        settled.alias("settled"),
     )
 
 
+def _extended(link: Column, earlier: Column) -> Column:
+    """The link, reaching as far back as the ``earlier`` one at which it ends."""
+    counts = (link[name] + earlier[name] for name in ("entered", "left"))
+    return _link(link["step"], earlier["before"], *counts)
+
+
 def _tour(replies: DataFrame) -> DataFrame:
+    """Each step's ``link`` to the step right before it."""
     families = replies.withColumn("family", F.struct("conv_id", "parent"))
     siblings = with_running(families, "family", ["message"], elder=max_before(F.col("message")))
     youngest = replies.groupBy("conv_id", "parent").agg(F.max("message"))
     youngest = youngest.toDF("conv_id", "message", "youngest")
     before_entering = F.coalesce(_step("elder", False), _step("parent", True))
     before_leaving = F.coalesce(_step("youngest", False), _step("message", True))
-    steps = F.array(
-        _link(_step("message", True), before_entering, F.lit(1), F.lit(0), F.lit(False)),
-        _link(_step("message", False), before_leaving, F.lit(0), F.lit(1), F.lit(False)),
+    links = F.array(
+        _link(_step("message", True), before_entering, F.lit(1), F.lit(0)),
+        _link(_step("message", False), before_leaving, F.lit(0), F.lit(1)),
     )
     related = join_on(siblings, youngest, ["conv_id", "message"], "left", nulls_match=True)
-    return related.select("conv_id", F.inline(steps))
+    return related.select("conv_id", F.explode(links).alias("link"))
+
 
+def _jump_within_blocks(tour: DataFrame, turns_per_block: int) -> DataFrame:
+    """Extend each link until it leaves its block. A block with a whole walk is ``settled``."""
+
+    def doubled(links: Column, _: Column) -> Column:
+        def extend(link: Column, earlier: Column) -> Column:
+            return F.when(earlier.isNull(), link).otherwise(_extended(link, earlier))
+
+        return let(
+            F.map_from_arrays(links["step"], links),
+            lambda by_step: F.transform(
+                links, lambda link: let(by_step[link["before"]], lambda found: extend(link, found))
+            ),
+        )
 
-def _jump(steps: DataFrame) -> DataFrame:
+    def ends_walk(link: Column) -> Column:
+        return link["before"].isNull() & (link["entered"] == link["left"])
+
+    block = F.expr(f"link.step.message div {turns_per_block:d}")
+    passes = index_range(0, F.ceil(F.log2(F.size("links"))).cast("int"))
+    return (
+        tour.groupBy("conv_id", block)
+        .agg(F.collect_list("link").alias("links"))
+        .withColumn("links", F.aggregate(passes, "links", doubled))
+        .withColumn("settled", F.exists("links", ends_walk))
+        .select("conv_id", F.explode("links").alias("link"), "settled")
+    )
+
+
+def _jump_across_blocks(steps: DataFrame) -> DataFrame:
     """Let each step look twice as far back.
 
     A step is *settled* once it has reached the start and no other step looks at it. It then takes
-    no part in later passes, so short conversations do not pay for long ones.
+    no part in later passes, so short conversations do not pay for long ones. All ``followers`` that
+    look at one step are from one block.
     """
-    reached_start = F.col("before").isNull()
-    followers = steps.where(~reached_start).select(
-        "conv_id", F.struct("step", "entered", "left").alias("next"), F.col("before").alias("step")
-    )
-    entered, left, follower = F.col("entered"), F.col("left"), F.col("next")
-    unchanged = _link(F.col("step"), F.col("before"), entered, left, follower.isNull())
-    advanced = _link(
-        follower["step"],
-        F.col("before"),
-        follower["entered"] + entered,
-        follower["left"] + left,
-        F.lit(False),
+    link, followers = F.col("link"), F.col("followers")
+    reached_start = link["before"].isNull()
+    looked_at = (
+        steps.where(~reached_start)
+        .groupBy("conv_id", link["before"].alias("step"))
+        .agg(F.collect_list(link).alias("followers"))
     )
-    outcome = F.array(F.when(reached_start, unchanged), F.when(follower.isNotNull(), advanced))
+    advanced = F.transform(followers, lambda follower: _extended(follower, link))
+    outcome = F.concat(F.array(F.when(reached_start, link)), F.coalesce(advanced, F.array()))
+    named = steps.select("conv_id", "link.step", link)
     return (
-        join_on(steps, followers, ["conv_id", "step"], "left", nulls_match=True)
-        .select("conv_id", F.inline(outcome))
-        .where(F.col("step").isNotNull())
+        join_on(named, looked_at, ["conv_id", "step"], "left", nulls_match=True)
+        .select("conv_id", F.explode(outcome).alias("link"), followers.isNull().alias("settled"))
+        .where(link.isNotNull())
     )
 
 
-def depth_first(replies: DataFrame) -> DataFrame:
+def depth_first(replies: DataFrame, turns_per_block: int = TURNS_PER_BLOCK) -> DataFrame:
     """The ``position`` and ``depth``, from 0, of each of ``replies(conv_id, message, parent)``.
 
-    A conversation is one tree, whose root has a null parent. Siblings come in ascending order.
+    A conversation is one tree of distinct messages, whose root has a null parent. Siblings come in
+    ascending order.
     """
-    steps, settled = materialize(_tour(replies), "tour"), []
-    while not steps.where(F.col("before").isNotNull()).isEmpty():
-        jumped = materialize(_jump(steps), "tour")
-        settled.append(jumped.where("settled"))
-        steps = jumped.where(~F.col("settled"))
+    steps, settled = materialize(_jump_within_blocks(_tour(replies), turns_per_block), "tour"), []
+    while not steps.where(F.col("link.before").isNotNull()).isEmpty():
+        settled.append(steps.where("settled"))
+        steps = materialize(_jump_across_blocks(steps.where(~F.col("settled"))), "tour")
     return (
         reduce(DataFrame.unionByName, settled, steps)
+        .select("conv_id", "link.*")
         .where("step.entering")
         .select(
             "conv_id",

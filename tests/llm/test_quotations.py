@@ -4,6 +4,8 @@ import textwrap
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from claimsift.llm import queries
 from claimsift.llm.quotations import as_chats, link_quotes, thread_messages, without_quotes
 from claimsift.llm.reply_order import depth_first
@@ -95,13 +97,14 @@ def test_prompts_in_fenced_code_are_no_quotes(spark):
     assert sorted(cleaned) == list(enumerate(cases.values()))
 
 
-def test_order_of_a_long_chain_a_wide_star_and_a_bushy_tree(spark):
+@pytest.mark.parametrize("turns_per_block", [3, 64])
+def test_order_of_a_long_chain_a_wide_star_and_a_bushy_tree(spark, turns_per_block):
     random = Random(2)
     shapes = [lambda n: n - 1, lambda n: 0, random.randrange]
     trees = [{0: None} | {n: parent_of(n) for n in range(1, 1500)} for parent_of in shapes]
     rows = [(number, *link) for number, tree in enumerate(trees) for link in tree.items()]
     replies = spark.createDataFrame(rows, "conv_id bigint, message bigint, parent bigint")
-    assert sorted(depth_first(replies).collect()) == sorted(
+    assert sorted(depth_first(replies, turns_per_block).collect()) == sorted(
         (number, message, *place)
         for number, tree in enumerate(trees)
         for message, place in walked_plainly(tree).items()
