@@ -62,7 +62,7 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
 def remove_repeats(
     docs: DataFrame,
     unit: str = "line",
-    min_chars: int = 30,
+    min_chars: int = 1,
     passage_words: int | None = 50,
     rank: Column | None = None,
 ) -> DataFrame:
@@ -70,8 +70,8 @@ def remove_repeats(
 
     A span has its ``start`` and ``end`` in the original text, in code points, and the document that
     its first unit is ``kept_in``. The occurrence that stays is the first by ``rank``, then by
-    ``doc_id``, nulls last, then by place. Lines with fewer than ``min_chars`` characters after
-    normalising, such as 'Yes.', repeat by chance and are no units. Every repeated passage of
+    ``doc_id``, nulls last, then by place. Every line that has a word is a unit, unless the caller
+    spares those with fewer than ``min_chars`` normalised characters. Every repeated passage of
     ``passage_words`` or more is removed but for a few words at its ends, and one of half that
     length may be; with None, only whole lines or paragraphs go.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimsift.llm import queries
 from claimsift.llm.repeated_lines import remove_repeats
-from tests.llm.corpus import assert_rows, documents, prose, read_rows
+from tests.llm.corpus import assert_rows, documents, prose, read_rows, write_corpus
 
 
 def content_of(line: str) -> str:
@@ -26,7 +26,7 @@ def deduplicated_plainly(docs: list[dict]) -> list[dict]:
         left, repeats = [], 0
         for line in re.finditer("[^\n]*\n|[^\n]+", doc["text"] or ""):
             content, place = content_of(line[0]), (doc["doc_id"], line.start())
-            if len(content) < 30 or first.setdefault(content, place) == place:
+            if not content or first.setdefault(content, place) == place:
                 left.append(line[0])
             else:
                 repeats += 1
@@ -81,6 +81,17 @@ def test_the_best_ranked_paragraph_stays(spark):
     ]
 
 
+def test_short_lines_are_removed_like_any_other(spark, tmp_path):
+    texts = ["All rights reserved\n--\nA", "one\nALL rights reserved.\n--\ntwo", "a\nthree"]
+    data_dir = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    result = queries.deduplicated_lines(spark, data_dir).orderBy("doc_id")
+    assert result.select("text", "removed_spans").collect() == [
+        (texts[0], ""),
+        ("one\n--\ntwo", "4:25"),
+        ("three", "0:2"),
+    ]
+
+
 def test_only_units_of_the_least_length_are_removed(spark):
     result = remove_repeats(documents(spark, ["ab\nabc\n--\nab\nabc\n--"]), min_chars=3)
     assert result.first().text == "ab\nabc\n--\nab\n--"
