@@ -4,12 +4,15 @@ Units are compared by a 128-bit digest of their words, so case, spacing and punc
 matter. The earliest occurrence of each is found by aggregation: a line that a third of all
 documents share costs one row per task.
 
-A long passage that was pasted into the middle of a line makes no line repeat. So runs of words,
-placed by their content, are units too and go through the same grouping.
+A long passage that was pasted into the middle of a line makes no line repeat. So every window of
+a passage's length that occurred before is removed too. To spare a row per word, neighbouring
+windows form runs, placed by their content, which go through the same grouping as lines. Only runs
+that share a seed and yet differ, as at the ends of a passage, are compared window by window.
 """
 
 import re
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,39 +26,88 @@ from claimsift.sources.scratch import materialize
 send_with_tasks(text_units)
 
 _UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)+")}
+_PLACE = (*DOCUMENT_KEY, "start")
 
 
-def _occurrences(docs: DataFrame, cutter: Cutter, rank: Column) -> DataFrame:
-    folding = docs.sparkSession.sparkContext.broadcast(folding_table("LMN"))
+def _occurrences(ranked: DataFrame, cutter: Cutter, folding: Broadcast) -> DataFrame:
     return derive(
-        docs.select("doc_id", text_hash(), rank.alias("rank"), "text"),
+        ranked,
         lambda text: (cutter.units(text or "", folding.value),),
         ["text"],
-        "units array<struct<start: int, end: int, is_run: boolean, digest: binary>>",
+        "units array<struct<start: int, end: int, is_run: boolean, seed: bigint, digest: binary>>",
     ).select(*DOCUMENT_KEY, "rank", F.inline("units"))
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Per document that has any: its ``units`` that occurred before, and their numbers by kind."""
-    counts = occurrences.groupBy("digest").count()
-    repeated = materialize(counts.where(F.col("count") > 1).select("digest"), "repeated-units")
-    suspects = materialize(likely_among(occurrences, repeated, "digest"), "suspect-units")
-    place = (*DOCUMENT_KEY, "start")
+def _shared_seeds(units: DataFrame) -> DataFrame:
+    return units.groupBy("seed").count().where(F.col("count") > 1).select("seed")
+
+
+def _earliest(occurrences: DataFrame, *keys: str) -> DataFrame:
+    """Per key: its ``earliest`` occurrence, and whether it ``recurs``."""
     order = F.struct(
         F.col("rank").isNull().alias("unranked"),
         "rank",
         F.col("doc_id").isNull().alias("unnamed"),
-        *place,
+        *_PLACE,
+        "end",
+    )
+    recurs = F.count("*") > 1
+    return occurrences.groupBy(*keys).agg(F.min(order).alias("earliest"), recurs.alias("recurs"))
+
+
+def _later(occurrences: DataFrame, earliest: DataFrame, *keys: str) -> DataFrame:
+    """All occurrences but the earliest of each key, which stands beside them."""
+    is_later = F.struct(*_PLACE) != F.struct(*(f"earliest.{name}" for name in _PLACE))
+    return join_on(occurrences, earliest.where("recurs"), keys).where(is_later)
+
+
+def _later_windows(
+    ranked: DataFrame, originals: DataFrame, cutter: Cutter, folding: Broadcast
+) -> DataFrame:
+    """The windows that occurred before although the runs that they belong to did not."""
+    runs = originals.where("is_run").select("seed", "digest", "earliest.*")
+    unsettled = materialize(
+        join_on(runs, _shared_seeds(runs), ["seed"], "left_semi")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list(F.struct("start", "end", "digest")).alias("runs")),
+        "unsettled-runs",
     )
-    earliest = suspects.groupBy("digest", "is_run").agg(F.min(order).alias("earliest"))
-    removal = F.struct("start", "end", F.col("earliest.doc_id").alias("kept_in"), "is_run")
-    runs = F.size(F.filter("units", lambda unit: unit["is_run"])).cast("bigint")
+    texts = likely_among(ranked, unsettled, "text_hash")
+    windows = derive(
+        join_on(texts, unsettled, DOCUMENT_KEY, nulls_match=True),
+        lambda text, runs: (cutter.windows(text, runs, folding.value),),
+        ["text", "runs"],
+        "windows array<struct<start: int, end: int, digest: binary, opens: binary>>",
+    )
+    windows = materialize(windows.select(*DOCUMENT_KEY, "rank", F.inline("windows")), "windows")
+    later = _later(windows, _earliest(windows, "digest"), "digest")
+    source = F.struct("earliest.doc_id").alias("source")
+    return later.select(*_PLACE, "end", F.lit(True).alias("is_run"), source, "opens")
+
+
+def _repeats(ranked: DataFrame, cutter: Cutter) -> DataFrame:
+    """Per document that has any: its ``units`` and windows that occurred before, in order."""
+    folding = ranked.sparkSession.sparkContext.broadcast(folding_table("LMN"))
+    occurrences = materialize(_occurrences(ranked, cutter, folding), "units")
+    shared = materialize(_shared_seeds(occurrences), "shared-seeds")
+    suspects = materialize(likely_among(occurrences, shared, "seed"), "suspect-units")
+    originals = materialize(_earliest(suspects, "seed", "digest", "is_run"), "original-units")
+    windows = materialize(_later_windows(ranked, originals, cutter, folding), "later-windows")
+
+    # The earliest of equal runs does not keep its opening if that occurred earlier still.
+    keys = ("digest", "is_run")
+    openings = windows.select(F.col("opens").alias("digest"), "is_run", "source").dropna()
+    traced = join_on(originals.drop("seed"), openings.distinct(), keys, "left")
+    source = F.coalesce("source", F.struct("earliest.doc_id"))
+    units = _later(suspects, traced, *keys).withColumn("source", source)
+
+    removal = F.struct("start", "end", F.col("source.doc_id").alias("kept_in"), "is_run")
+    columns = (*DOCUMENT_KEY, removal.alias("unit"))
     return (
-        join_on(suspects, earliest, ["digest", "is_run"])
-        .where(F.struct(*place) != F.struct(*(f"earliest.{name}" for name in place)))
+        units.select(*columns)
+        .union(windows.select(*columns))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(removal)).alias("units"))
-        .withColumns({"n_repeated_units": F.size("units") - runs, "n_repeated_runs": runs})
+        .agg(F.sort_array(F.collect_set("unit")).alias("units"))
     )
 
 
@@ -72,8 +124,9 @@ def remove_repeats(
     its first unit is ``kept_in``. The occurrence that stays is the first by ``rank``, then by
     ``doc_id``, nulls last, then by place. Every line that has a word is a unit, unless the caller
     spares those with fewer than ``min_chars`` normalised characters. Every repeated passage of
-    ``passage_words`` or more is removed but for a few words at its ends, and one of half that
-    length may be; with None, only whole lines or paragraphs go.
+    ``passage_words`` or more is removed from its first word to its last; with None, only whole
+    lines or paragraphs go. ``n_repeated_units`` counts the repeated lines or paragraphs, and
+    ``n_repeated_runs`` the unbroken stretches that repeated passages cover.
 
     Null and empty texts stay as they are. Rows equal in id and text are one document and get the
     same result; different texts under one id are ordered by their hash. No rows give none.
@@ -81,14 +134,15 @@ def remove_repeats(
     if unit not in _UNIT_ENDS:
         raise ValueError(f"unit must be one of {sorted(_UNIT_ENDS)}")
     cutter = Cutter(_UNIT_ENDS[unit], min_chars, passage_words)
-    occurrences = _occurrences(docs, cutter, F.lit(0) if rank is None else rank)
-    later = _later_occurrences(materialize(occurrences, "units"))
+    rank = F.lit(0) if rank is None else rank
+    later = _repeats(docs.select("doc_id", text_hash(), rank.alias("rank"), "text"), cutter)
     keyed = docs.select("doc_id", text_hash(), "text")
     marked = join_on(keyed, later, DOCUMENT_KEY, "left", nulls_match=True).drop("text_hash")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return derive(
-        marked.fillna({"n_repeated_units": 0, "n_repeated_runs": 0}),
+        marked,
         cut_out,
         ["text", "units"],
+        "n_repeated_units bigint, n_repeated_runs bigint, "
         f"text string, removed array<struct<start: int, end: int, kept_in: {id_type}>>",
     )

@@ -22,65 +22,106 @@ def folding_table(categories: str) -> np.ndarray:
     return np.fromiter(map(folded, map(chr, range(sys.maxunicode + 1))), np.uint32)
 
 
+class _Words:
+    """The hashes of a text's folded words, and where the words stand."""
+
+    def __init__(self, text: str, folding: np.ndarray):
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        folded = folding.take(codes)
+        spelt = folded.tobytes().decode("utf-32-le").encode().split()
+        edges = np.flatnonzero(np.diff(folded != _SPACE, prepend=False, append=False))
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))
+        self.sums = np.concatenate(([np.uint64(0)], self.hashes.cumsum())).view(np.int64)
+        self.starts = np.append(edges[::2], len(text))
+        self.chars_before = np.concatenate(([0], (edges[1::2] - edges[::2] + 1).cumsum()))
+        self._line_ends = np.append(np.flatnonzero(codes == _LINE_END), len(text))
+
+    def bounds(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ranges of words start and end: with the signs after them, but not a line end."""
+        next_line_ends = self._line_ends[self._line_ends.searchsorted(self.starts[stop - 1])]
+        return self.starts[first], np.minimum(self.starts[stop], next_line_ends)
+
+    def digest(self, first: int, stop: int) -> bytes:
+        return xxhash.xxh3_128_digest(self.hashes[first:stop])
+
+
 @dataclass(frozen=True)
 class Cutter:
-    """Cuts a text after each ``unit_end``, and into runs of words that cover long passages."""
+    """Cuts a text after each ``unit_end``, and into runs of its windows of ``passage_words``."""
 
     unit_end: Pattern
     min_chars: int
     passage_words: int | None
 
-    def _runs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each run, and the word after its last.
+    def _runs(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word of each run, the word after its last, and its seed.
 
-        A run is half a passage long. Of those within any stretch of ``passage_words``, the one with
-        the least hash is taken (Schleimer et al., 2003). So equal passages share runs wherever they
-        stand, and these leave no gaps between them.
+        A window's seed is the least hash of any stretch of half its length within it (Schleimer et
+        al., 2003). A run spans all windows that take their seed from the same place. So every
+        window belongs to one run, and equal windows to different runs with equal seeds.
         """
-        if self.passage_words is None or len(words) < self.passage_words:
-            return np.empty(0, int), np.empty(0, int)
+        if self.passage_words is None or len(words.hashes) < self.passage_words:
+            return np.empty(0, int), np.empty(0, int), np.empty(0, int)
         length = self.passage_words // 2 + 1
-        sums = np.concatenate(([np.uint64(0)], words.cumsum()))
-        hashes = sums[length:] - sums[:-length]
+        hashes = words.sums[length:] - words.sums[:-length]
         choices = sliding_window_view(hashes, self.passage_words - length + 1)
-        first = np.unique(choices.argmin(axis=1) + np.arange(len(choices)))
-        return first, first + length
+        chosen = choices.argmin(axis=1) + np.arange(len(choices))
+        first = np.flatnonzero(np.diff(chosen, prepend=-1))
+        last = np.append(first[1:], len(chosen)) - 1
+        return first, last + self.passage_words, hashes[chosen[first]]
 
-    def units(self, text: str, folding: np.ndarray) -> list[tuple[int, int, bool, bytes]]:
-        """Each unit's start and end, whether it is a run, and the digest of its folded words."""
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        folded = folding.take(codes)
-        spelt = folded.tobytes().decode("utf-32-le").encode().split()
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))
-        edges = np.flatnonzero(np.diff(folded != _SPACE, prepend=False, append=False))
-        word_starts = np.append(edges[::2], len(text))
-        chars_before = np.concatenate(([0], (edges[1::2] - edges[::2] + 1).cumsum()))
+    def units(self, text: str, folding: np.ndarray) -> list[tuple[int, int, bool, int, bytes]]:
+        """Each unit's start and end, whether it is a run, its seed, and the digest of its words.
 
+        The seed of a line or paragraph is a short hash of all its words.
+        """
+        words = _Words(text, folding)
         cuts = np.array([0, *(end.end() for end in self.unit_end.finditer(text)), len(text)])
-        bounds = word_starts.searchsorted(cuts)
-        is_long = np.diff(chars_before[bounds]) > max(self.min_chars, 1)
-        whole = np.stack((cuts[:-1], cuts[1:], bounds[:-1], bounds[1:]), axis=1)[is_long]
-
-        # A run takes the signs and spaces after its last word along, but not a line end.
-        first, stop = self._runs(words)
-        line_ends = np.append(np.flatnonzero(codes == _LINE_END), len(text))
-        next_line_ends = line_ends[line_ends.searchsorted(word_starts[stop - 1])]
-        ends = np.minimum(word_starts[stop], next_line_ends)
-        runs = np.stack((word_starts[first], ends, first, stop), axis=1)
+        bounds = words.starts.searchsorted(cuts)
+        is_long = np.diff(words.chars_before[bounds]) > max(self.min_chars, 1)
+        sums = np.diff(words.sums[bounds])
+        whole = np.stack((cuts[:-1], cuts[1:], bounds[:-1], bounds[1:], sums), axis=1)[is_long]
+
+        first, stop, seeds = self._runs(words)
+        runs = np.stack((*words.bounds(first, stop), first, stop, seeds), axis=1)
         return [
-            (start, end, found is runs, xxhash.xxh3_128_digest(words[first_word:stop_word]))
+            (start, end, found is runs, seed, words.digest(first_word, stop_word))
             for found in (whole, runs)
-            for start, end, first_word, stop_word in found.tolist()
+            for start, end, first_word, stop_word, seed in found.tolist()
         ]
 
-
-def cut_out(text: str | None, units: list[dict] | None) -> tuple[str | None, list[dict]]:
-    """The text without the units, which are sorted, and the spans that they merge into."""
+    def windows(
+        self, text: str, runs: list[dict], folding: np.ndarray
+    ) -> list[tuple[int, int, bytes, bytes | None]]:
+        """Each window's start, end and digest, and the digest of the run that it opens, if any."""
+        words, found = _Words(text, folding), []
+        for run in runs:
+            first, stop = words.starts.searchsorted((run["start"], run["end"])).tolist()
+            places = np.arange(first, stop - self.passage_words + 1)
+            starts, ends = words.bounds(places, places + self.passage_words)
+            for place, start, end in zip(places.tolist(), starts.tolist(), ends.tolist()):
+                digest = words.digest(place, place + self.passage_words)
+                found.append((start, end, digest, run["digest"] if place == first else None))
+        return found
+
+
+def _merged(units: list[dict]) -> list[dict]:
     spans = []
-    for unit in units or ():
+    for unit in units:
         if spans and unit["start"] <= spans[-1]["end"]:
             spans[-1]["end"] = max(spans[-1]["end"], unit["end"])
         else:
-            spans.append(unit)
+            spans.append(dict(unit))
+    return spans
+
+
+def cut_out(text: str | None, units: list[dict] | None) -> tuple[int, int, str | None, list[dict]]:
+    """The text without the units, which are sorted, and the spans that they merge into.
+
+    Before these come the number of whole units, and that of the unbroken runs of repeated words.
+    """
+    units = units or []
+    spans, runs = _merged(units), [unit for unit in units if unit["is_run"]]
     starts, ends = (0, *(span["end"] for span in spans)), (*(span["start"] for span in spans), None)
-    return text and "".join(text[start:end] for start, end in zip(starts, ends)), spans
+    left = text and "".join(text[start:end] for start, end in zip(starts, ends))
+    return len(units) - len(runs), len(_merged(runs)), left, spans

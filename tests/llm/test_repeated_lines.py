@@ -70,6 +70,44 @@ def test_a_passage_inside_a_line_is_caught_and_a_short_one_is_not(spark):
             assert row.text == texts[row.doc_id]
 
 
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    texts, expected = [], []
+    for length in (49, 50, 51, 65, 74, 75, 200):
+        passage, kept_in = prose(length, length), len(texts)
+        for number in range(kept_in, kept_in + 60):
+            before = f"🚗 {prose(1000 + number, number % 40)} a{number}, "
+            after = f"z{number} {prose(2000 + number, number % 30)}"
+            texts.append(f"{before}{passage} {after}")
+            if length < 50 or number == kept_in:
+                expected.append((texts[-1], [], 0))
+            else:
+                span = (len(before), len(before) + len(passage) + 1, kept_in)
+                expected.append((before + after, [span], 1))
+    result = remove_repeats(documents(spark, texts)).orderBy("doc_id")
+    assert result.select("text", "removed", "n_repeated_runs").collect() == expected
+
+
+def test_removed_spans_equal_those_of_comparing_every_line_and_window(spark, corpus_dir):
+    first, expected = {}, []
+    for doc in in_order(read_rows(corpus_dir, "documents")):
+        text = doc["text"] or ""
+        words = list(re.finditer("[^ ]+", "".join(content_of(char) or " " for char in text)))
+        spelt, starts = [word[0] for word in words], [*(word.start() for word in words), len(text)]
+        lines = re.finditer("[^\n]*\n|[^\n]+", text)
+        pieces = [(content_of(line[0]), *line.span()) for line in lines]
+        for at in range(len(words) - 49):
+            last = text[starts[at + 49] : starts[at + 50]].split("\n")[0]
+            pieces.append((tuple(spelt[at : at + 50]), starts[at], starts[at + 49] + len(last)))
+        gone = bytearray(len(text))
+        for content, start, end in pieces:
+            place = (doc["doc_id"], start)
+            if content and first.setdefault(content, place) != place:
+                gone[start:end] = b"x" * (end - start)
+        spans = ",".join(f"{span.start()}:{span.end()}" for span in re.finditer(b"x+", gone))
+        expected.append({"doc_id": doc["doc_id"], "removed_spans": spans})
+    assert_rows(queries.deduplicated_lines(spark, corpus_dir), expected)
+
+
 def test_the_best_ranked_paragraph_stays(spark):
     shared = f"{prose(0, 5)}\n{prose(1, 5)}"
     texts = [f"🚗\n\n{shared}\n\n\nend", f"{shared}\nmore", shared.replace("\n", ", ").title()]
