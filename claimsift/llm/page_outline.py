@@ -47,6 +47,7 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits; none that long is a character.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_LANGUAGE = re.compile(r"""<html[^<>]*?[\s:]lang\s*+=\s*+["']?([\w-]++)""", re.IGNORECASE)
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 # Whatever is left open runs to the end of the page, as in a browser, so nothing is scanned twice.
@@ -186,7 +187,7 @@ class Outline:
 
     def __init__(self, html: str | None):
         reader = _Reader((html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-        self._runs, self._elements = reader.runs, reader.elements
+        self._html, self._runs, self._elements = html or "", reader.runs, reader.elements
         page_chars = self._elements[-1].chars
         self._furniture = [each for each in self._elements if each.is_furniture(page_chars)]
         runs = zip(self._runs, self._covered(self._furniture))
@@ -227,6 +228,12 @@ class Outline:
         """The blocks that hold text."""
         return [each for each in self._elements if each.chars and each.tag in _BLOCK]
 
+    def layout(self) -> int:
+        """A hash of the declared language and of where in the markup the article stands."""
+        language = _LANGUAGE.search(self._html)
+        marks = (language and language[1].lower(), sorted({each.path for each in self._article}))
+        return xxhash.xxh64_intdigest(repr(marks).encode()) >> 1
+
     def touching_article(self) -> set[Element]:
         """The subtrees in or around the marked article, or else the container with most text."""
         containers = (each for each in self._elements if each.tag in _CONTAINERS)

@@ -5,6 +5,9 @@ pages of one host belongs to that host's template and is deleted. Adverts and re
 differ from page to page, and a small host has too few pages to compare, so whatever the markup
 itself declares as furniture goes as well.
 
+A large host has several templates, so subtrees are also counted within each of its sections: the
+pages that agree in their first folder, their declared language and the place of their article.
+
 Pages are parsed twice, once to count and once to cut, so that only digests are shuffled.
 """
 
@@ -28,13 +31,13 @@ _ANY_PAGE = -1
 
 @dataclass(frozen=True)
 class Recurrence:
-    """How many of a host's distinct pages, and what share of them, must hold a subtree."""
+    """How many distinct pages of a host or a section, and what share, must hold a subtree."""
 
     pages: int
     share: float
 
     def is_met(self) -> Column:
-        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
+        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("all_pages"))
 
 
 AROUND_ARTICLE = Recurrence(pages=3, share=0.1)
@@ -48,35 +51,52 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, authority, 1)), F.lit(""))
 
 
+def _folder_of(url: Column) -> Column:
+    """The first folder of the address's path; empty if it has none."""
+    return F.regexp_extract(url, r"^[^/?#]*//[^/?#]*/([^/?#]*)/", 1)
+
+
+def _located(pages: DataFrame, *columns: str) -> DataFrame:
+    url = F.col("url")
+    return pages.select(host_of(url).alias("host"), _folder_of(url).alias("folder"), *columns)
+
+
 def learn_templates(
     pages: DataFrame, around: Recurrence = AROUND_ARTICLE, inside: Recurrence = IN_ARTICLE
 ) -> DataFrame:
-    """Per ``host``, the digests to delete ``around_article`` and ``in_article``.
+    """Per ``host`` and ``folder``, the digests to delete ``around_article`` and ``in_article``.
+
+    A null folder stands for the whole host. A folder's digests are mixed with the layout that they
+    recur in, so they match only pages of that section.
 
-    Copies of an article count as one page, so they do not turn it into a template. A host's lists
-    cannot exceed the subtrees of its average page divided by the share, however large it is.
+    Copies of an article count as one page, so they do not turn it into a template. Per layout, a
+    list cannot exceed the subtrees of the average page divided by the share.
     """
 
     def digests(html: str | None) -> tuple:
         outline = Outline(html)
         subtrees = {subtree.digest for subtree in outline.subtrees()}
-        return outline.article_digest(), [_ANY_PAGE, *subtrees]
+        return outline.article_digest(), outline.layout(), [_ANY_PAGE, *subtrees]
 
-    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
+    hosted = _located(pages, "html").dropna()
+    scope = ("host", "folder", "layout")
+    section_and_host = F.array(F.struct("folder", "layout"), F.lit(None))
     counts = materialize(
-        derive(hosted, digests, ["html"], "article bigint, digests array<bigint>")
-        .select("host", "article", F.explode("digests").alias("digest"))
-        .groupBy("host", "digest")
+        derive(hosted, digests, ["html"], "article bigint, layout bigint, digests array<bigint>")
+        .select("host", F.inline(section_and_host), "article", "digests")
+        .select(*scope, "article", F.explode("digests").alias("digest"))
+        .groupBy(*scope, "digest")
         .agg(F.count_distinct("article").alias("pages"))
         .where(F.col("pages") >= min(around.pages, inside.pages)),
         "subtrees",
     )
     is_total = F.col("digest") == _ANY_PAGE
-    totals = counts.where(is_total).select("host", F.col("pages").alias("host_pages"))
+    totals = counts.where(is_total).select(*scope, F.col("pages").alias("all_pages"))
     return (
-        join_on(counts.where(~is_total), totals, ["host"])
+        join_on(counts.where(~is_total), totals, scope, nulls_match=True)
         .where(around.is_met() | inside.is_met())
-        .groupBy("host")
+        .withColumn("digest", F.col("digest").bitwiseXOR(F.zeroifnull("layout")))
+        .groupBy("host", "folder")
         .agg(
             F.collect_list(F.when(around.is_met(), F.col("digest"))).alias("around_article"),
             F.collect_list(F.when(inside.is_met(), F.col("digest"))).alias("in_article"),
@@ -94,23 +114,27 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     its markup alone. Repeated rows give repeated results, and no rows give none.
     """
 
-    def cut(html: str | None, around_article: list | None, in_article: list | None) -> tuple:
+    def cut(html: str | None, *lists: list | None) -> tuple:
         outline = Outline(html)
-        around, inside = set(around_article or ()), set(in_article or ())
-        guarded = outline.touching_article()
+        around, inside, section_around, section_inside = (set(each or ()) for each in lists)
+        guarded, layout = outline.touching_article(), outline.layout()
         recurring = [
             subtree
             for subtree in outline.subtrees()
             if subtree.digest in (inside if subtree in guarded else around)
+            or subtree.digest ^ layout in (section_inside if subtree in guarded else section_around)
         ]
         text = outline.text(without=recurring)
         return text, len(text), len(recurring)
 
-    templates = learn_templates(pages) if templates is None else templates
-    hosted = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
+    stored = lookup_table(learn_templates(pages) if templates is None else templates, "templates")
+    lists = {"around_article": "section_around", "in_article": "section_inside"}
+    of_hosts = stored.where(F.col("folder").isNull()).drop("folder")
+    hosted = join_on(_located(pages, "page_id", "url", "html"), of_hosts, ["host"], "left")
+    filed = join_on(hosted, stored.withColumnsRenamed(lists), ["host", "folder"], "left")
     return derive(
-        join_on(hosted, lookup_table(templates, "templates"), ["host"], "left").drop("host"),
+        filed.drop("host", "folder"),
         cut,
-        ["html", "around_article", "in_article"],
+        ["html", *lists, *lists.values()],
         "text string, n_chars bigint, n_template_subtrees bigint",
     )

@@ -62,6 +62,22 @@ def test_inside_an_article_only_what_nearly_all_pages_hold_is_template(spark):
     assert texts_of(spark, pages) == ["\n".join(body) for body in bodies]
 
 
+def test_a_small_section_of_a_large_host_has_its_own_template(spark):
+    sections = [
+        ("http://a.test/shop/item", "<main>{}<p>Prices may change.</main>"),
+        ("http://a.test/item", '<html lang="de"><main>{}<p>Ohne Gewähr.</main>'),
+        ("http://a.test/item", "<main class=wiki>{}<p>Anyone may edit.</main>"),
+    ]
+    sections = sections * 6 + [("http://a.test/item", "<main>{}</main>")] * 60
+    bodies = [[prose(seed), *["A common saying."] * (seed % 2)] for seed in range(len(sections))]
+    bodies[-1] += ["Prices may change.", "Ohne Gewähr."]
+    pages = [
+        (url, frame.format("<p>" + "<p>".join(body)))
+        for (url, frame), body in zip(sections, bodies)
+    ]
+    assert texts_of(spark, pages) == ["\n".join(body) for body in bodies]
+
+
 def test_copies_of_an_article_are_not_its_template(spark):
     pages = [("http://a.test", f"<p class=ad>{n}<article>{prose(0)}</article>") for n in range(20)]
     assert set(texts_of(spark, pages)) == {prose(0)}
