@@ -7,6 +7,8 @@ the same conversation that said it first, which keeps that join many-to-one.
 Only digests and turn numbers are shuffled until the last join, and no step gathers a conversation.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,17 +201,20 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def as_chats(threaded: DataFrame, messages_per_part: int = 256) -> DataFrame:
+def as_chats(
+    threaded: DataFrame, messages_per_part: int = 256, also: Sequence[str] = ()
+) -> DataFrame:
     """Threaded messages as training records: ``messages`` of ``role`` and ``content``, in order.
 
     A long conversation goes on in further rows, numbered by ``part``. Messages with no text of
-    their own are left out, and repeated rows appear once.
+    their own are left out, and repeated rows appear once. ``also`` names further columns for
+    each message to carry.
     """
     part = F.floor(F.col("position") / messages_per_part).alias("part")
-    message = F.struct("position", "role", F.col("text").alias("content"))
+    message = F.struct(F.col("position").alias("at"), "role", F.col("text").alias("content"), *also)
     in_order = F.sort_array(F.collect_set(message))
     return (
         threaded.where(F.col("text").rlike(r"\S"))
         .groupBy("conv_id", part)
-        .agg(F.transform(in_order, lambda each: each.dropFields("position")).alias("messages"))
+        .agg(F.transform(in_order, lambda each: each.dropFields("at")).alias("messages"))
     )
