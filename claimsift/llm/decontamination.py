@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.evaluation import let, once
 from claimsift.llm.arrays import between, index_range, total, with_reach
-from claimsift.llm.joins import DOCUMENT_KEY, likely_among, lookup_table, text_hash
+from claimsift.llm.joins import DOCUMENT_KEY, lookup_table, text_hash
 from claimsift.llm.text import terms
-from claimsift.operators.keyed import join_on
+from claimsift.operators.keyed import join_on, likely_among
 from claimsift.sources.scratch import materialize
 
 WINDOW_WORDS = 10

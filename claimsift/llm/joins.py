@@ -5,12 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.keyed import join_on
+from claimsift.operators.keyed import join_on, likely_among, surely_not_among
 from claimsift.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.claimsift.llm.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
-_FILTER_WORDS = 1 << 19
 
 # What ties a result to its document, even where an id is null or stands beside several texts.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -33,25 +32,6 @@ def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     return F.broadcast(stored) if (size or 0) <= limit else stored
 
 
-def _sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
-    """A Bloom filter with one hash. Its 2^19 words of 64 bits bound the broadcast."""
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, how)
-
-
-def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` occurs in ``wanted`` and a few others, without shuffling ``rows``.
-
-    Use it to thin out the large side before an exact join. From some ten million keys on, it lets
-    more and more rows through and leaves the work to that join.
-    """
-    return _sieve(rows, wanted, key, "left_semi")
-
-
 def packed(docs: DataFrame, *also: str) -> DataFrame:
     """``DOCUMENT_KEY`` beside the whole row as the struct ``document``, where no name can clash."""
     return docs.select("doc_id", text_hash(), *also, F.struct("*").alias("document"))
@@ -66,7 +46,7 @@ def revise_documents(
     """
     changes = materialize(changes, "changes")
     touched = revise(likely_among(packed(docs), changes, "doc_id"), changes)
-    untouched = _sieve(packed(docs), changes, "doc_id", "left_anti")
+    untouched = surely_not_among(packed(docs), changes, "doc_id")
     return untouched.select("document.*").union(touched.select("document.*"))
 
 

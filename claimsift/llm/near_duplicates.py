@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.llm import shingles
-from claimsift.llm.joins import DOCUMENT_KEY, likely_among, revise_documents, text_hash
+from claimsift.llm.joins import DOCUMENT_KEY, revise_documents, text_hash
 from claimsift.llm.shingles import Sketcher, shingle_set
 from claimsift.llm.tasks import derive, send_with_tasks
 from claimsift.operators.components import connected_components
-from claimsift.operators.keyed import join_on
+from claimsift.operators.keyed import join_on, likely_among
 from claimsift.sources.scratch import materialize
 
 send_with_tasks(shingles)

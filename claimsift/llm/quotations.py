@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.evaluation import let
 from claimsift.llm.arrays import between, index_range, running_sum
-from claimsift.llm.joins import likely_among
 from claimsift.llm.reply_order import depth_first
 from claimsift.llm.text import normalised
-from claimsift.operators.keyed import join_on
+from claimsift.operators.keyed import join_on, likely_among
 from claimsift.operators.ordered import max_before, with_running
 from claimsift.sources.scratch import materialize
 

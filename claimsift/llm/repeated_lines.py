@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm import text_units
-from claimsift.llm.joins import DOCUMENT_KEY, likely_among, text_hash
+from claimsift.llm.joins import DOCUMENT_KEY, text_hash
 from claimsift.llm.tasks import derive, send_with_tasks
 from claimsift.llm.text_units import Cutter, cut_out, folding_table
-from claimsift.operators.keyed import join_on
-from claimsift.sources.scratch import materialize
+from claimsift.operators.keyed import join_on, likely_among, with_changes
+from claimsift.sources.scratch import Store, materialize, workspace
 
 send_with_tasks(text_units)
 
@@ -62,11 +62,11 @@ def _later(occurrences: DataFrame, earliest: DataFrame, *keys: str) -> DataFrame
 
 
 def _later_windows(
-    ranked: DataFrame, originals: DataFrame, cutter: Cutter, folding: Broadcast
+    ranked: DataFrame, originals: DataFrame, cutter: Cutter, folding: Broadcast, store: Store
 ) -> DataFrame:
     """The windows that occurred before although the runs that they belong to did not."""
     runs = originals.where("is_run").select("seed", "digest", "earliest.*")
-    unsettled = materialize(
+    unsettled = store(
         join_on(runs, _shared_seeds(runs), ["seed"], "left_semi")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list(F.struct("start", "end", "digest")).alias("runs")),
@@ -79,25 +79,31 @@ def _later_windows(
         ["text", "runs"],
         "windows array<struct<start: int, end: int, digest: binary, opens: binary>>",
     )
-    windows = materialize(windows.select(*DOCUMENT_KEY, "rank", F.inline("windows")), "windows")
+    windows = store(windows.select(*DOCUMENT_KEY, "rank", F.inline("windows")), "windows")
     later = _later(windows, _earliest(windows, "digest"), "digest")
     source = F.struct("earliest.doc_id").alias("source")
     return later.select(*_PLACE, "end", F.lit(True).alias("is_run"), source, "opens")
 
 
-def _repeats(ranked: DataFrame, cutter: Cutter) -> DataFrame:
+def _repeats(ranked: DataFrame, cutter: Cutter, store: Store) -> DataFrame:
     """Per document that has any: its ``units`` and windows that occurred before, in order."""
-    folding = ranked.sparkSession.sparkContext.broadcast(folding_table("LMN"))
-    occurrences = materialize(_occurrences(ranked, cutter, folding), "units")
-    shared = materialize(_shared_seeds(occurrences), "shared-seeds")
-    suspects = materialize(likely_among(occurrences, shared, "seed"), "suspect-units")
-    originals = materialize(_earliest(suspects, "seed", "digest", "is_run"), "original-units")
-    windows = materialize(_later_windows(ranked, originals, cutter, folding), "later-windows")
+    spark = ranked.sparkSession
+    folding = spark.sparkContext.broadcast(folding_table("LMN"))
+    with workspace(spark) as store_briefly:
+        occurrences = store_briefly(_occurrences(ranked, cutter, folding), "units")
+        shared = store_briefly(_shared_seeds(occurrences), "shared-seeds")
+        suspects = store(likely_among(occurrences, shared, "seed"), "suspect-units")
+    originals = store(_earliest(suspects, "seed", "digest", "is_run"), "original-units")
+    with workspace(spark) as store_briefly:
+        later = _later_windows(ranked, originals, cutter, folding, store_briefly)
+        windows = store(later, "later-windows")
 
     # The earliest of equal runs does not keep its opening if that occurred earlier still.
     keys = ("digest", "is_run")
     openings = windows.select(F.col("opens").alias("digest"), "is_run", "source").dropna()
-    traced = join_on(originals.drop("seed"), openings.distinct(), keys, "left")
+    recurring = originals.where("recurs").drop("seed")
+    # Stored, because a join that follows another on the same keys cannot split a frequent line.
+    traced = store(join_on(recurring, openings.distinct(), keys, "left"), "traced-units")
     source = F.coalesce("source", F.struct("earliest.doc_id"))
     units = _later(suspects, traced, *keys).withColumn("source", source)
 
@@ -135,9 +141,11 @@ def remove_repeats(
         raise ValueError(f"unit must be one of {sorted(_UNIT_ENDS)}")
     cutter = Cutter(_UNIT_ENDS[unit], min_chars, passage_words)
     rank = F.lit(0) if rank is None else rank
-    later = _repeats(docs.select("doc_id", text_hash(), rank.alias("rank"), "text"), cutter)
+    ranked = docs.select("doc_id", text_hash(), rank.alias("rank"), "text")
+    with workspace(docs.sparkSession) as store:
+        later = materialize(_repeats(ranked, cutter, store), "repeats")
     keyed = docs.select("doc_id", text_hash(), "text")
-    marked = join_on(keyed, later, DOCUMENT_KEY, "left", nulls_match=True).drop("text_hash")
+    marked = with_changes(keyed, later, DOCUMENT_KEY, nulls_match=True).drop("text_hash")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return derive(
         marked,

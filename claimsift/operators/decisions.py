@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.functions.text import choose, is_blank, strip
-from claimsift.operators.keyed import join_on, last_per_key
+from claimsift.operators.keyed import join_on, last_per_key, never_broadcast, with_changes
 from claimsift.operators.ordered import max_before, min_after, sum_before, with_running
 from claimsift.rulebook import DECISION_BY_TIER, DECISIONS
 from claimsift.schema import TIER
@@ -19,6 +19,14 @@ from claimsift.schema import TIER
 # Among a claim's valid submissions, the last in this order is in force.
 PRECEDENCE = ("submitted_at", "decision_id")
 
+# What ``decision_changes`` reads of a claim.
+DECISION_INPUTS = (
+    "claim_id",
+    "ai_recommended_action",
+    "adjuster_final_decision",
+    "adjuster_reviewed_at",
+)
+
 
 def one_submission(
     spark: SparkSession,
@@ -126,7 +134,7 @@ def record_decisions(claims: DataFrame, in_force: DataFrame) -> DataFrame:
         for name, value in _adjuster_values(form).items()
     }
     return (
-        join_on(claims, _as_forms(in_force), ["claim_id"], "left")
+        with_changes(claims, _as_forms(in_force), ["claim_id"])
         .withColumns({**assignments, "decision_id": form.decision_id, "updated": updated})
         .drop("form")
     )
@@ -140,7 +148,8 @@ def apply_decisions(claims: DataFrame, submissions: DataFrame) -> DataFrame:
 def decision_changes(claims: DataFrame, submissions: DataFrame, *kept: str) -> DataFrame:
     """Only the rows that ``apply_decisions`` overwrites: new values beside the replaced ones."""
     form = F.col("form")
-    return join_on(claims, _as_forms(decisions_in_force(submissions)), ["claim_id"]).select(
+    forms = never_broadcast(_as_forms(decisions_in_force(submissions)))
+    return join_on(claims, forms, ["claim_id"]).select(
         "claim_id",
         *kept,
         "form.decision_id",

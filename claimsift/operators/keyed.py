@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsift.session import prefer
 
 _LANES = 512
+_FILTER_WORDS = 1 << 19
 
 
 def lane() -> Column:
@@ -46,6 +47,51 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the rows so that neither side of their next join passes through a single machine.
+
+    Spark guesses a side's size from its compressed files and the share of columns in use. For
+    parsed or repetitive texts the guess is so low that gigabytes count as small enough.
+    """
+    return rows.hint("merge")
+
+
+def _sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A Bloom filter with one hash. Its 2^19 words of 64 bits bound the broadcast."""
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All rows whose ``keys`` occur in ``wanted`` and a few others, without shuffling ``rows``.
+
+    Use it to thin out the large side before an exact join. From some ten million keys on, it lets
+    more and more rows through and leaves the work to that join.
+    """
+    return _sieve(rows, wanted, keys, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows that ``likely_among`` leaves out."""
+    return _sieve(rows, wanted, keys, "left_anti")
+
+
+def with_changes(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """A left join for wide rows: those that no change can match go around the shuffle.
+
+    Both sides are read twice, so store a side first if its rows could differ between readings.
+    """
+    touched = likely_among(rows, changes, *keys)
+    joined = join_on(touched, never_broadcast(changes), keys, "left", nulls_match)
+    return joined.unionByName(surely_not_among(rows, changes, *keys), allowMissingColumns=True)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ can be merged only if its id names exactly one unscored row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.keyed import join_on
+from claimsift.operators.keyed import join_on, never_broadcast, with_changes
 from claimsift.operators.scoring import unscored
 from claimsift.schema import RESULT_COLUMNS, SCORE
 
@@ -64,7 +64,7 @@ def merge_results(claims: DataFrame, results: DataFrame) -> DataFrame:
         name: F.expr(f"IF(result IS NULL, {name}, result.{name})") for name in RESULT_COLUMNS
     }
     return (
-        join_on(claims, changes, ["claim_id"], "left")
+        with_changes(claims, changes, ["claim_id"])
         .withColumns({**assignments, "updated": F.col("result").isNotNull()})
         .drop("result")
     )
@@ -72,5 +72,6 @@ def merge_results(claims: DataFrame, results: DataFrame) -> DataFrame:
 
 def merged_row_count(claims: DataFrame, results: DataFrame) -> DataFrame:
     """One row: how many claims rows a merge of ``results``, one per id, updates."""
-    matched = join_on(claims, results.select("claim_id"), ["claim_id"], "left_semi")
+    ids = never_broadcast(results.select("claim_id"))
+    matched = join_on(claims, ids, ["claim_id"], "left_semi")
     return matched.agg(F.count("*").alias("rows_updated"))

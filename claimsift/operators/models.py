@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.operators.keyed import join_on
+from claimsift.operators.keyed import join_on, never_broadcast
 from claimsift.operators.prompts import PROMPT_PARTS, prompt_from, with_prompt_parts
 from claimsift.operators.replies import read_replies
 from claimsift.operators.scoring import with_audit_trail, with_column_rules, with_triage
@@ -130,7 +130,8 @@ class LoggedModel:
             .groupBy("claim_id")
             .agg(F.sort_array(F.collect_list(F.struct(*parts))).alias("question"))
         )
-        return with_column_rules(claims, rulebook).join(upcoming, "claim_id", "left")
+        flagged = with_column_rules(claims, rulebook)
+        return flagged.join(never_broadcast(upcoming), "claim_id", "left")
 
     def answer(self, requests: DataFrame, rulebook: Rulebook) -> DataFrame:
         reply = F.get("question", 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions import json_text
 from claimsift.functions.times import month_of
-from claimsift.operators.keyed import first_per_key
+from claimsift.operators.keyed import first_per_key, never_broadcast
 from claimsift.schema import SCORE
 
 # The strings that count as a true verdict, in any case.
@@ -103,7 +103,7 @@ def unanswered_claims(claims: DataFrame, replies: DataFrame) -> DataFrame:
     backlog = claims.where(F.col(SCORE).isNull()).select("claim_id").dropna().distinct()
     reason = F.when(F.col("attempts").isNull(), "never_answered").otherwise("unparsed")
     return (
-        backlog.join(attempts, "claim_id", "left")
+        backlog.join(never_broadcast(attempts), "claim_id", "left")
         .where(~F.col("answered").eqNullSafe(True))
         .select(
             "claim_id",

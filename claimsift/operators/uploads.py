@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.keyed import join_on, last_per_key
+from claimsift.operators.keyed import join_on, last_per_key, never_broadcast, with_changes
 from claimsift.operators.ordered import sum_before, with_running
 from claimsift.operators.records import check_records
 from claimsift.schema import ADJUSTER_COLUMNS, INPUT_COLUMNS, SCORING_COLUMNS
@@ -72,11 +72,14 @@ def upsert_claims(claims: DataFrame, uploads: DataFrame) -> DataFrame:
     to the backlog; its adjuster's decision stays. A different status alone is no change, because
     scoring moves the status on while senders keep writing the original one.
     """
-    sent = uploads.select("claim_id", F.struct(*INPUT_COLUMNS).alias("sent"))
+    ids = claims.select("claim_id").distinct().withColumn("known", F.lit(True))
+    # Each side has an id once, so a plain join is even, and it keeps the uploads where they are.
+    marked = materialize(uploads.join(never_broadcast(ids), "claim_id", "left"), "uploads")
+    sent = marked.where("known").select("claim_id", F.struct(*INPUT_COLUMNS).alias("sent"))
     facts = [name for name in INPUT_COLUMNS if name != "processing_status"]
     same_facts = " AND ".join(f"{name} <=> sent.{name}" for name in facts)
     existing = (
-        join_on(claims, sent, ["claim_id"], "left")
+        with_changes(claims, sent, ["claim_id"])
         .withColumn("changed", F.expr(f"sent IS NOT NULL AND NOT ({same_facts})"))
         .selectExpr(
             *(f"IF(changed, sent.{name}, {name}) AS {name}" for name in INPUT_COLUMNS),
@@ -85,7 +88,7 @@ def upsert_claims(claims: DataFrame, uploads: DataFrame) -> DataFrame:
             "IF(changed, 'updated', 'unchanged') AS outcome",
         )
     )
-    new = join_on(uploads, claims.select("claim_id").distinct(), ["claim_id"], "left_anti")
+    new = marked.where(F.col("known").isNull()).drop("known")
     return existing.unionByName(
         new.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True
     )

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators.dashboards import view_definitions
+from claimsift.operators.keyed import likely_among, never_broadcast, surely_not_among
 from claimsift.rulebook import RULE_FLAGS
 from claimsift.schema import (
     ADJUSTER_COLUMNS,
@@ -56,6 +58,22 @@ def _current_rows(snapshot: str, batches: str | None, decisions: str | None, *mo
     return f"SELECT {', '.join((*values.values(), *more))} FROM {source}"
 
 
+def _overlaid(
+    snapshot: DataFrame, changes: dict[str, DataFrame], traces: Sequence[str], is_stored: bool
+) -> DataFrame:
+    """Rows of a snapshot with the committed changes laid over them, and their ``traces``."""
+    offered = {
+        "outcome": "claim.outcome" if is_stored else "string(NULL)",
+        "scored_now": "score.claim_id IS NOT NULL" if "batches" in changes else "false",
+        "row_variant": _ROW_VARIANT,
+    }
+    names = (f"{{{name}}}" if name in changes else None for name in ("batches", "decisions"))
+    more = (f"{offered[name]} AS {name}" for name in traces)
+    text = _current_rows("{snapshot}", *names, *more)
+    relations = {name: never_broadcast(rows) for name, rows in changes.items()}
+    return snapshot.sparkSession.sql(text, snapshot=snapshot, **relations)
+
+
 class ClaimsTable:
     """A snapshot of the claims, plus the scoring batches and the decisions committed since.
 
@@ -101,21 +119,29 @@ class ClaimsTable:
         whether a batch has ``scored_now``, and the ``row_variant`` by which decisions are stored.
         """
         version = self._version()
-        snapshot = self._snapshot(version)
-        changes = {
-            name: part.read_all() for name, part in self._changes_on(version).items() if part.has(1)
-        }
+        snapshot, changes = self._snapshot(version), self._committed_changes(version)
         if not changes and not traces:
             return snapshot.drop("outcome")
-        offered = {
-            "outcome": "claim.outcome" if version else "string(NULL)",
-            "scored_now": "score.claim_id IS NOT NULL" if "batches" in changes else "false",
-            "row_variant": _ROW_VARIANT,
+        if not changes:
+            return _overlaid(snapshot, {}, traces, version > 0)
+        # Claims that no commit names go around the joins.
+        ids = reduce(DataFrame.union, (rows.select("claim_id") for rows in changes.values()))
+        touched = _overlaid(likely_among(snapshot, ids, "claim_id"), changes, traces, version > 0)
+        untouched = _overlaid(surely_not_among(snapshot, ids, "claim_id"), {}, traces, version > 0)
+        return touched.union(untouched)
+
+    def read_around(self, named: DataFrame, *traces: str) -> DataFrame:
+        """The rows of ``read`` whose ``claim_id`` occurs in ``named``, and a few others.
+
+        The remaining claims and their changes are scanned, but not shuffled.
+        """
+        version = self._version()
+        snapshot = likely_among(self._snapshot(version), named, "claim_id")
+        changes = {
+            name: likely_among(rows, named, "claim_id")
+            for name, rows in self._committed_changes(version).items()
         }
-        names = (f"{{{name}}}" if name in changes else None for name in ("batches", "decisions"))
-        more = (f"{offered[name]} AS {name}" for name in traces)
-        text = _current_rows("{snapshot}", *names, *more)
-        return self.spark.sql(text, snapshot=snapshot, **changes)
+        return _overlaid(snapshot, changes, traces, version > 0)
 
     def replace(self, claims: DataFrame) -> DataFrame:
         """Make ``claims`` the new snapshot, all or nothing, and return it read back.
@@ -185,5 +211,13 @@ class ClaimsTable:
             "decisions": self._part(f"decisions/on-{version:08d}", None),
         }
 
+    def _committed_changes(self, version: int) -> dict[str, DataFrame]:
+        takes_effect = {"batches": "parsed", "decisions": "reject_reason IS NULL"}
+        return {
+            name: part.read_all().where(takes_effect[name])
+            for name, part in self._changes_on(version).items()
+            if part.has(1)
+        }
+
     def _part(self, name: str, schema: str | None) -> CommittedTable:
         return CommittedTable(self.spark, f"{self.path}/{name}", schema, self._after_commit)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from claimsift.operators import decisions
 from claimsift.operators.backtests import rescore_retired
-from claimsift.operators.keyed import join_on
+from claimsift.operators.keyed import never_broadcast
 from claimsift.operators.samples import STANDARD_QUOTAS, Quota, review_sample
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.rulebook import STANDARD, Rulebook
+from claimsift.sources.scratch import materialize
 
 
 def write_review_sample(table: ClaimsTable, quotas: Sequence[Quota] = STANDARD_QUOTAS) -> DataFrame:
@@ -18,6 +19,11 @@ def write_review_sample(table: ClaimsTable, quotas: Sequence[Quota] = STANDARD_Q
     return table.side_table("review_sample").commit(review_sample(table.read(), quotas))
 
 
+def _refused(submissions: DataFrame, claims: DataFrame) -> DataFrame:
+    ids = never_broadcast(claims.select("claim_id").distinct())
+    return decisions.refused_decisions(submissions, ids)
+
+
 def store_decisions(
     submissions: DataFrame, table: ClaimsTable, traces: Sequence[str] = ()
 ) -> DataFrame:
@@ -27,7 +33,7 @@ def store_decisions(
     a new snapshot, with the given ``traces`` of the old one; for a few, use ``commit_decisions``.
     """
     claims = table.read(*traces)
-    refused = decisions.refused_decisions(submissions, claims.select("claim_id").distinct())
+    refused = _refused(submissions, table.read_around(submissions))
     table.side_table("refused_decisions").commit(refused)
     return table.replace(decisions.apply_decisions(claims, submissions).drop("decision_id"))
 
@@ -38,10 +44,10 @@ def commit_decisions(submissions: DataFrame, table: ClaimsTable) -> DataFrame:
     Returns the commit read back: each overwritten row with its new adjuster columns and what they
     replaced, and each ``refused`` submission with its ``reject_reason``.
     """
-    claims, commits = table.read("row_variant"), table.decisions()
+    named, commits = table.read_around(submissions, "row_variant"), table.decisions()
+    claims = materialize(named.select(*decisions.DECISION_INPUTS, "row_variant"), "named-claims")
     changes = decisions.decision_changes(claims, submissions, "row_variant")
-    named = join_on(claims, submissions.select("claim_id").distinct(), ["claim_id"], "left_semi")
-    refused = decisions.refused_decisions(submissions, named.select("claim_id").distinct()).select(
+    refused = _refused(submissions, claims).select(
         "claim_id", "decision_id", "reject_reason", F.struct(*submissions.columns).alias("refused")
     )
     entries = changes.unionByName(refused, allowMissingColumns=True)

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from uuid import uuid4
 
@@ -70,3 +72,14 @@ def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> st
     filesystem.mkdirs(hadoop_path)
     filesystem.deleteOnExit(hadoop_path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a new name under ``parent``, and remove it when the block ends."""
+    folder = create_transient_folder(spark, parent, prefix)
+    filesystem, hadoop_path = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(hadoop_path, True)

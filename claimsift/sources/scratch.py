@@ -1,10 +1,19 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.sources.filesystem import create_transient_folder, escape_glob, unique_path
+from claimsift.sources.filesystem import (
+    create_transient_folder,
+    escape_glob,
+    temporary_folder,
+    unique_path,
+)
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +44,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors, and later steps get column
     pruning and a true size for planning joins.
     """
-    spark = rows.sparkSession
-    folder = transient_folder(spark, label)
+    return _stored_in(transient_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``materialize`` whose results last only until the block ends."""
+    with ExitStack() as folders:
+
+        def store(rows: DataFrame, label: str) -> DataFrame:
+            folder = temporary_folder(spark, shared_folder(spark), f"claimsift-{label}")
+            return _stored_in(folders.enter_context(folder), rows)
+
+        yield store
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -2,13 +2,17 @@ import re
 import unicodedata
 from collections import Counter
 from itertools import batched
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimsift.llm import queries
 from claimsift.llm.repeated_lines import remove_repeats
+from claimsift.sources.scratch import shared_folder
 from tests.llm.corpus import assert_rows, documents, prose, read_rows, write_corpus
+from tests.traffic import traffic_of
 
 
 def content_of(line: str) -> str:
@@ -138,3 +142,14 @@ def test_only_units_of_the_least_length_are_removed(spark):
 def test_an_unknown_unit_is_refused(spark):
     with pytest.raises(ValueError):
         remove_repeats(documents(spark, []), "word")
+
+
+def test_working_tables_are_given_up_and_clean_texts_are_not_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    texts = [prose(number, 8) for number in (*range(200), 0)]
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    result = remove_repeats(documents(spark, texts))
+    assert [folder.name.split("-")[1] for folder in set(scratch.iterdir()) - before] == ["repeats"]
+    assert 0 < max(traffic_of(spark, result.collect).shuffled_rows) < 10
+    assert [row.text for row in result.orderBy("doc_id").collect()] == [*texts[:-1], ""]
