@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators.dashboards import view_definitions
-from claimsift.operators.keyed import likely_among, never_broadcast, surely_not_among
+from claimsift.operators.keyed import likely_among, surely_not_among
 from claimsift.rulebook import RULE_FLAGS
 from claimsift.schema import (
     ADJUSTER_COLUMNS,
@@ -35,9 +35,11 @@ _ROW_VARIANT = "xxhash64(claim.ai_recommended_action)"
 def _current_rows(snapshot: str, batches: str | None, decisions: str | None, *more: str) -> str:
     """SQL that lays the committed changes over a snapshot, each given as the name of a relation."""
     values = {name: f"claim.{name}" for name in CLAIM_COLUMNS}
-    source = f"{snapshot} claim"
+    source, hints = f"{snapshot} claim", []
 
     def overwrite(columns: Sequence[str], change: str) -> None:
+        # The hint of never_broadcast, in a form that a published view keeps too.
+        hints.append(f"/*+ MERGE({change}) */")
         for name in columns:
             values[name] = f"IF({change}.claim_id IS NULL, claim.{name}, {change}.{name}) AS {name}"
 
@@ -55,7 +57,7 @@ def _current_rows(snapshot: str, batches: str | None, decisions: str | None, *mo
                     FROM {decisions} WHERE reject_reason IS NULL GROUP BY claim_id, row_variant)
             ) decision ON xxhash64(decision.claim_id) = xxhash64(claim.claim_id)
                 AND decision.claim_id = claim.claim_id AND decision.row_variant = {_ROW_VARIANT}"""
-    return f"SELECT {', '.join((*values.values(), *more))} FROM {source}"
+    return f"SELECT {' '.join(hints)} {', '.join((*values.values(), *more))} FROM {source}"
 
 
 def _overlaid(
@@ -70,8 +72,7 @@ def _overlaid(
     names = (f"{{{name}}}" if name in changes else None for name in ("batches", "decisions"))
     more = (f"{offered[name]} AS {name}" for name in traces)
     text = _current_rows("{snapshot}", *names, *more)
-    relations = {name: never_broadcast(rows) for name, rows in changes.items()}
-    return snapshot.sparkSession.sql(text, snapshot=snapshot, **relations)
+    return snapshot.sparkSession.sql(text, snapshot=snapshot, **changes)
 
 
 class ClaimsTable:

@@ -48,6 +48,17 @@ def test_the_commits_behind_live_views_broadcast_no_table(traffic):
     assert traffic("live_views").broadcast_tables() == []
 
 
+def test_a_published_view_broadcasts_neither_scores_nor_decisions(spark, data_dir, tmp_path):
+    queries, out_dir = catalog(), str(tmp_path)
+    ClaimsTable(spark, out_dir, ClaimsTable(spark, data_dir).read()).publish("overlaid")
+    queries["process_batch"](spark, data_dir, out_dir)
+    queries["record_decisions"](spark, data_dir, out_dir)
+    view, rows = spark.table("overlaid.claims"), []
+    assert traffic_of(spark, lambda: rows.extend(view.collect())).broadcast_tables() == []
+    scored = [(row.claim_id, row.adjuster_id) for row in rows if row.ai_model_used]
+    assert (len(rows), scored) == (CLAIMS, [("C1", "A1")])
+
+
 def test_small_commits_broadcast_no_decisions_and_shuffle_only_their_claims(traffic):
     moved = traffic("record_decisions")
     assert moved.broadcast_tables() == []
