@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.keyed import join_on, last_per_key, never_broadcast, with_changes
+from claimsift.operators.keyed import (
+    join_on,
+    last_per_key,
+    likely_among,
+    surely_not_among,
+    with_changes,
+)
 from claimsift.operators.ordered import sum_before, with_running
 from claimsift.operators.records import check_records
 from claimsift.schema import ADJUSTER_COLUMNS, INPUT_COLUMNS, SCORING_COLUMNS
@@ -60,9 +66,15 @@ def upload_file_report(records: DataFrame) -> DataFrame:
 
 
 def newest_uploads(uploads: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """The input columns of each claim's last upload in the order of the ``arrival`` columns."""
+    """The input columns of each claim's last upload in the order of the ``arrival`` columns.
+
+    Claims that were sent once go around the shuffle. ``uploads`` is read several times for that,
+    so store it first.
+    """
     inputs = uploads.select(*INPUT_COLUMNS, *arrival)
-    return last_per_key(inputs, ["claim_id"], arrival).select(*INPUT_COLUMNS)
+    resent = inputs.groupBy("claim_id").count().where(F.col("count") > 1)
+    newest = last_per_key(likely_among(inputs, resent, "claim_id"), ["claim_id"], arrival)
+    return newest.unionByName(surely_not_among(inputs, resent, "claim_id")).select(*INPUT_COLUMNS)
 
 
 def upsert_claims(claims: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -72,9 +84,9 @@ def upsert_claims(claims: DataFrame, uploads: DataFrame) -> DataFrame:
     to the backlog; its adjuster's decision stays. A different status alone is no change, because
     scoring moves the status on while senders keep writing the original one.
     """
-    ids = claims.select("claim_id").distinct().withColumn("known", F.lit(True))
-    # Each side has an id once, so a plain join is even, and it keeps the uploads where they are.
-    marked = materialize(uploads.join(never_broadcast(ids), "claim_id", "left"), "uploads")
+    named = likely_among(claims.select("claim_id"), uploads, "claim_id").distinct()
+    ids = materialize(named, "known-ids").withColumn("known", F.lit(True))
+    marked = materialize(with_changes(uploads, ids, ["claim_id"]), "uploads")
     sent = marked.where("known").select("claim_id", F.struct(*INPUT_COLUMNS).alias("sent"))
     facts = [name for name in INPUT_COLUMNS if name != "processing_status"]
     same_facts = " AND ".join(f"{name} <=> sent.{name}" for name in facts)

@@ -27,6 +27,9 @@ _BATCH_SCHEMA = f"""
     {", ".join(f"{flag} boolean" for flag in RULE_FLAGS)}, table_rows bigint,
     reply_id bigint, ai_raw string, parsed boolean"""
 
+# Commits are mostly text and are kept for good, so a denser codec than Spark's default pays off.
+_COMPRESSION = "zstd"
+
 # Whether a decision overrides depends on the row's recommended action, and rows that share an id
 # can differ in that only as they do in the snapshot.
 _ROW_VARIANT = "xxhash64(claim.ai_recommended_action)"
@@ -221,4 +224,5 @@ class ClaimsTable:
         }
 
     def _part(self, name: str, schema: str | None) -> CommittedTable:
-        return CommittedTable(self.spark, f"{self.path}/{name}", schema, self._after_commit)
+        path = f"{self.path}/{name}"
+        return CommittedTable(self.spark, path, schema, self._after_commit, _COMPRESSION)

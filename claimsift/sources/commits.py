@@ -72,6 +72,7 @@ class CommittedTable(Commits):
     """Commits of rows. Read ``latest()`` if each replaces the table, ``read_all()`` if each adds.
 
     With a declared ``schema``, a table without commits reads as empty instead of failing.
+    ``compression`` names a Parquet codec and defaults to the session's.
     """
 
     def __init__(
@@ -80,15 +81,17 @@ class CommittedTable(Commits):
         path: str,
         schema: str | None = None,
         on_commit: Callable[[], None] | None = None,
+        compression: str | None = None,
     ) -> None:
         super().__init__(spark, path, on_commit)
         self.schema = schema
+        self._compression = compression
 
     @contextmanager
     def transaction(self, rows: DataFrame, number: int | None = None) -> Iterator[DataFrame]:
         """Write the rows and yield them read back; commit them unless the block raises."""
         with self.new_folder(number) as folder:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=self._compression)
             yield self.spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:

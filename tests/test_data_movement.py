@@ -3,6 +3,7 @@
 All claims, answers and decisions here are made up for the tests.
 """
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimsift.plans.claims_table import ClaimsTable
@@ -87,5 +88,27 @@ def test_the_cycle_shuffles_no_untouched_claim_to_decide(
     assert (claims.count(), scored.collect()) == (CLAIMS + 1, [("C1", "A1")])
 
 
+def test_an_upsert_shuffles_only_the_ids_of_claims_that_are_new_and_sent_once(spark, tmp_path):
+    story = "It was hit while parked. " * 70
+    new = [claim(f"N{n}", claim_narrative=story) for n in range(CLAIMS)]
+    sent = [*new, claim("N0", witnesses=3), claim("C1", witnesses=2)]
+    data_dir = write_tables(
+        tmp_path, claims=[claim("C1"), claim(None)], upload_records=upload([*map(csv_record, sent)])
+    )
+    upsert = catalog()["upsert_uploaded_claims"]
+    moved = traffic_of(spark, lambda: upsert(spark, data_dir, data_dir))
+    assert 0 < sum(moved.shuffled_bytes) < CLAIMS * len(story) / 4
+    claims = ClaimsTable(spark, data_dir).read("outcome")
+    amended = claims.where("witnesses > 1").select("claim_id", "witnesses", "outcome").collect()
+    assert sorted(amended) == [("C1", 2, "updated"), ("N0", 3, "inserted")]
+    assert claims.count() == CLAIMS + 2
+
+
+def test_snapshots_are_stored_with_a_dense_codec(spark, data_dir, tmp_path):
+    ClaimsTable(spark, str(tmp_path)).replace(ClaimsTable(spark, data_dir).read())
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_a_lookup_shuffles_only_opened_claims(traffic, too_large_to_broadcast):
     assert 0 < max(traffic("claim_lookup").shuffled_rows) < 10

@@ -1,5 +1,6 @@
 """The shuffles and broadcasts that a piece of work causes, from the session's own records."""
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -8,9 +9,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The number of rows in each shuffle, and the columns of each broadcast."""
+    """The rows and uncompressed bytes of each shuffle, and the columns of each broadcast."""
 
     shuffled_rows: list[int] = field(default_factory=list)
+    shuffled_bytes: list[float] = field(default_factory=list)
     broadcast_columns: list[str] = field(default_factory=list)
 
     def broadcast_tables(self) -> list[str]:
@@ -22,6 +24,11 @@ def _each(sequence) -> Iterator:
     return (sequence.apply(place) for place in range(sequence.size()))
 
 
+def _bytes(shown: str) -> float:
+    number, unit = re.search(r"([\d.]+) (\w*B)", shown).groups()
+    return float(number) * 1024 ** ("B", "KiB", "MiB", "GiB").index(unit)
+
+
 def traffic_of(spark: SparkSession, work: Callable[[], object]) -> Traffic:
     """Do the work, and tell what its queries moved."""
     store = spark._jsparkSession.sharedState().statusStore()
@@ -44,6 +51,11 @@ def traffic_of(spark: SparkSession, work: Callable[[], object]) -> Traffic:
                     for metric in _each(node.metrics())
                     if metric.name() == "shuffle records written"
                 )
+                traffic.shuffled_bytes += (
+                    _bytes(shown.get(str(metric.accumulatorId()), "0 B"))
+                    for metric in _each(node.metrics())
+                    if metric.name() == "data size"
+                )
         lines = store.execution(number).get().physicalPlanDescription().splitlines()
         traffic.broadcast_columns += (
             inputs for line, inputs in zip(lines, lines[1:]) if line.endswith(") BroadcastExchange")
