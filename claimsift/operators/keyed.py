@@ -56,13 +56,18 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _bit(hashed: Column, shift: int) -> Column:
+    place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def _sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A Bloom filter with one hash. Its 2^19 words of 64 bits bound the broadcast."""
+    """A Bloom filter with three bits per key in one word. Its 2^19 words bound the broadcast."""
     hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
+    bits = _bit(hashed, 0).bitwiseOR(_bit(hashed, 6)).bitwiseOR(_bit(hashed, 12))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(bitmap), is_set, how)
 
 

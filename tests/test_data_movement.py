@@ -6,6 +6,7 @@ All claims, answers and decisions here are made up for the tests.
 import pyarrow.parquet as pq
 import pytest
 
+from claimsift.operators import keyed
 from claimsift.plans.claims_table import ClaimsTable
 from claimsift.queries import catalog
 from tests.tables import NOON, answer, claim, csv_record, reply, submission, upload, write_tables
@@ -112,3 +113,9 @@ def test_snapshots_are_stored_with_a_dense_codec(spark, data_dir, tmp_path):
 
 def test_a_lookup_shuffles_only_opened_claims(traffic, too_large_to_broadcast):
     assert 0 < max(traffic("claim_lookup").shuffled_rows) < 10
+
+
+def test_a_million_changes_send_few_other_rows_through_the_shuffle(spark):
+    changed, others = spark.range(1_000_000), spark.range(-100_000, 0)
+    assert keyed.likely_among(others, changed, "id").count() < 500
+    assert keyed.surely_not_among(changed, changed, "id").count() == 0
