@@ -9,6 +9,8 @@ from claimsift.session import prefer
 
 _LANES = 512
 _FILTER_WORDS = 1 << 19
+_FEWEST_WORDS = 1 << 10
+_KEYS_PER_WORD = 3
 
 
 def lane() -> Column:
@@ -61,27 +63,38 @@ def _bit(hashed: Column, shift: int) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
-def _sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _words_for(key_count: int | None) -> int:
+    if key_count is None:
+        return _FILTER_WORDS
+    return min(max(key_count // _KEYS_PER_WORD, _FEWEST_WORDS), _FILTER_WORDS)
+
+
+def _sieve(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str, key_count: int | None = None
+) -> DataFrame:
     """A Bloom filter with three bits per key in one word. Its 2^19 words bound the broadcast."""
     hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_words_for(key_count)))
     bits = _bit(hashed, 0).bitwiseOR(_bit(hashed, 6)).bitwiseOR(_bit(hashed, 12))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(bitmap), is_set, how)
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+def likely_among(
+    rows: DataFrame, wanted: DataFrame, *keys: str, key_count: int | None = None
+) -> DataFrame:
     """All rows whose ``keys`` occur in ``wanted`` and a few others, without shuffling ``rows``.
 
     Use it to thin out the large side before an exact join. From some ten million keys on, it lets
-    more and more rows through and leaves the work to that join.
+    more and more rows through and leaves the work to that join. A rough ``key_count`` of ``wanted``
+    lets it broadcast a smaller filter; a wrong one loses no row.
     """
-    return _sieve(rows, wanted, keys, "left_semi")
+    return _sieve(rows, wanted, keys, "left_semi", key_count)
 
 
 def surely_not_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The rows that ``likely_among`` leaves out."""
+    """The rows that ``likely_among`` leaves out when it is given no ``key_count``."""
     return _sieve(rows, wanted, keys, "left_anti")
 
 

@@ -137,12 +137,13 @@ class ClaimsTable:
     def read_around(self, named: DataFrame, *traces: str) -> DataFrame:
         """The rows of ``read`` whose ``claim_id`` occurs in ``named``, and a few others.
 
-        The remaining claims and their changes are scanned, but not shuffled.
+        The remaining claims and their changes are scanned, but not shuffled. ``named`` is counted
+        first, so that each of many small commits broadcasts only as large a filter as it needs.
         """
-        version = self._version()
-        snapshot = likely_among(self._snapshot(version), named, "claim_id")
+        version, size = self._version(), named.count()
+        snapshot = likely_among(self._snapshot(version), named, "claim_id", key_count=size)
         changes = {
-            name: likely_among(rows, named, "claim_id")
+            name: likely_among(rows, named, "claim_id", key_count=size)
             for name, rows in self._committed_changes(version).items()
         }
         return _overlaid(snapshot, changes, traces, version > 0)

@@ -119,3 +119,13 @@ def test_a_million_changes_send_few_other_rows_through_the_shuffle(spark):
     changed, others = spark.range(1_000_000), spark.range(-100_000, 0)
     assert keyed.likely_among(others, changed, "id").count() < 500
     assert keyed.surely_not_among(changed, changed, "id").count() == 0
+
+
+def test_a_commit_broadcasts_far_fewer_rows_than_it_has_submissions(spark, tmp_path):
+    submissions = [submission(n, f"C{n}") for n in range(6000)]
+    claims = [claim(f"C{n}") for n in range(CLAIMS)]
+    data_dir, rows = write_tables(tmp_path, claims=claims, adjuster_decisions=submissions), []
+    record = catalog()["record_decisions"]
+    moved = traffic_of(spark, lambda: rows.extend(record(spark, data_dir).collect()))
+    assert sorted(row.decision_id for row in rows) == list(range(CLAIMS))
+    assert 0 < sum(moved.broadcast_rows) < len(submissions) / 2

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The rows and uncompressed bytes of each shuffle, and the columns of each broadcast."""
+    """The rows and uncompressed bytes of each shuffle, and each broadcast's rows and columns."""
 
     shuffled_rows: list[int] = field(default_factory=list)
     shuffled_bytes: list[float] = field(default_factory=list)
+    broadcast_rows: list[int] = field(default_factory=list)
     broadcast_columns: list[str] = field(default_factory=list)
 
     def broadcast_tables(self) -> list[str]:
@@ -56,6 +57,12 @@ def traffic_of(spark: SparkSession, work: Callable[[], object]) -> Traffic:
                     for metric in _each(node.metrics())
                     if metric.name() == "data size"
                 )
+            if node.name() == "BroadcastExchange":
+                traffic.broadcast_rows += (
+                    int(shown.get(str(metric.accumulatorId()), "0").replace(",", ""))
+                    for metric in _each(node.metrics())
+                    if metric.name() == "number of output rows"
+                )
         lines = store.execution(number).get().physicalPlanDescription().splitlines()
         traffic.broadcast_columns += (
             inputs for line, inputs in zip(lines, lines[1:]) if line.endswith(") BroadcastExchange")
