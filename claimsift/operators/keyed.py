@@ -98,6 +98,19 @@ def surely_not_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFram
     return _sieve(rows, wanted, keys, "left_anti")
 
 
+def exactly_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """A semi join for wide rows, which shuffles their keys but hardly any whole row.
+
+    The keys that ``likely_among`` lets through by mistake fill a second filter, and only the rows
+    that pass this one too need the exact join. Both sides are read several times, so store a side
+    first if its rows could differ between readings.
+    """
+    likely, exact = likely_among(rows, wanted, *keys), never_broadcast(wanted)
+    strays = join_on(likely.select(*keys), exact, keys, "left_anti")
+    confirmed = join_on(likely_among(likely, strays, *keys), exact, keys, "left_semi")
+    return confirmed.unionByName(surely_not_among(likely, strays, *keys))
+
+
 def with_changes(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.text import dollars, or_default, two_decimals
-from claimsift.operators.keyed import join_on, likely_among, never_broadcast
+from claimsift.operators.keyed import exactly_among, join_on
 from claimsift.operators.ordered import rank_all, sort_spread
 from claimsift.operators.scoring import scored
 from claimsift.rulebook import CRITICAL, HIGH, LOW, STATUS_BY_TIER
@@ -148,8 +148,7 @@ def find_claim(claims: DataFrame, claim_id: str) -> DataFrame:
 def opened_claims(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """The rows of every claim whose detail screen was opened."""
     opened = requests.where(F.col("screen") == "detail").select("claim_id").distinct()
-    likely = likely_among(claims, opened, "claim_id")
-    return join_on(likely, never_broadcast(opened), ["claim_id"], "left_semi")
+    return exactly_among(claims, opened.where(F.col("claim_id").isNotNull()), "claim_id")
 
 
 def decision_context(requests: DataFrame, claims: DataFrame) -> DataFrame:

@@ -129,3 +129,27 @@ def test_a_commit_broadcasts_far_fewer_rows_than_it_has_submissions(spark, tmp_p
     moved = traffic_of(spark, lambda: rows.extend(record(spark, data_dir).collect()))
     assert sorted(row.decision_id for row in rows) == list(range(CLAIMS))
     assert 0 < sum(moved.broadcast_rows) < len(submissions) / 2
+
+
+def test_a_lookup_shuffles_the_ids_of_opened_claims_but_not_their_texts(spark, tmp_path):
+    story = "It was hit while parked. " * 70
+    claims = [claim(f"C{n}", claim_narrative=story) for n in range(CLAIMS)]
+    openings = [
+        {"request_id": n, "requested_at": NOON, "screen": "detail", "claim_id": f"C{n}"}
+        for n in range(0, CLAIMS, 2)
+    ]
+    data_dir, rows = write_tables(tmp_path, claims=claims, portal_requests=openings), []
+    lookup = catalog()["claim_lookup"]
+    moved = traffic_of(spark, lambda: rows.extend(lookup(spark, data_dir).collect()))
+    assert sorted(row.claim_id for row in rows) == sorted(each["claim_id"] for each in openings)
+    assert moved.broadcast_tables() == []
+    assert 0 < sum(moved.shuffled_bytes) < len(openings) * len(story) / 4
+
+
+@pytest.mark.parametrize("words", [1, 16, 1 << 19])
+def test_the_semi_join_is_exact_however_full_its_filters_are(spark, monkeypatch, words):
+    monkeypatch.setattr(keyed, "_FILTER_WORDS", words)
+    rows = spark.range(3000).selectExpr("id", "string(nullif(id % 1000, 0)) AS key")
+    wanted = spark.range(0, 2400, 4).selectExpr("string(nullif(id % 1200, 0)) AS key")
+    expected = sorted(rows.join(wanted, "key", "left_semi").select(*rows.columns).collect())
+    assert sorted(keyed.exactly_among(rows, wanted, "key").collect()) == expected
